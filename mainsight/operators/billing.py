@@ -51,6 +51,8 @@ UNKNOWN_ANOMALY = Anomaly(0, 0, False)
 
 _PLACEHOLDERS = ("nan", "none")
 _DECIMALS = ("start_index", "end_index", "actual_volume", "billed_volume", "adjustment", "latitude", "longitude")
+_DATES = ("start_date", "end_date", "fitted_date")
+_TEXTS = tuple(name for name in BILLING_TEXT_COLUMNS if name not in (*_DECIMALS, *_DATES, "credit"))
 _CONSUMPTION_VALUES = (
     "weight",
     "actual_volume",
@@ -73,22 +75,22 @@ def typed_rows(export: DataFrame, as_of: date) -> DataFrame:
 
     Text that cannot be read becomes null and never fails the job.
     """
-    texts = export.withColumns({name: trimmed(name) for name in BILLING_TEXT_COLUMNS}).withColumns(
-        {name: without_placeholders(F.col(name), _PLACEHOLDERS) for name in BILLING_TEXT_COLUMNS}
+    # Texts and dates are read before the keys and numbers after them. Together they would make one generated method
+    # too long for the JVM to compile, which halves the speed.
+    texts = export.withColumns({name: trimmed(name) for name in (*_TEXTS, *_DATES)}).withColumns(
+        {
+            **{name: without_placeholders(F.col(name), _PLACEHOLDERS) for name in _TEXTS},
+            **{name: parse_billing_date(F.col(name)) for name in _DATES},
+        }
     )
     keyed = with_parsed_columns(
         texts,
         contract_no=F.col("contract_no"),
+        end_date=F.col("end_date"),
         area_code=area_code(F.col("locality"), F.col("sector_no")),
-        end_date=parse_billing_date(F.col("end_date")),
     )
     typed = keyed.withColumns(
-        {
-            **{name: parse_number(name) for name in _DECIMALS},
-            "credit": parse_whole_number("credit", "int"),
-            "start_date": parse_billing_date(F.col("start_date")),
-            "fitted_date": parse_billing_date(F.col("fitted_date")),
-        }
+        {**{name: parse_number(name) for name in _DECIMALS}, "credit": parse_whole_number("credit", "int")}
     )
     days = F.datediff("end_date", "start_date")
     return typed.withColumns(

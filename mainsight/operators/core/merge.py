@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mainsight.functions.logic import first_match
 
 CHANGE_TYPE = "change_type"
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
 def merge_rows(
@@ -35,8 +36,8 @@ def merge_rows(
     if newer_by:
         old_rank, new_rank = (F.struct(*(f"{side}.{name}" for name in newer_by)) for side in ("old", "new"))
         updated &= new_rank >= old_rank
-    pairs = pairs.withColumn(CHANGE_TYPE, first_match([(inserted, "inserted"), (updated, "updated")], "kept"))
-    written = F.col(CHANGE_TYPE) != "kept"
+    pairs = pairs.withColumn(CHANGE_TYPE, first_match([(inserted, INSERTED), (updated, UPDATED)], KEPT))
+    written = F.col(CHANGE_TYPE) != KEPT
 
     def merged(name: str) -> Column:
         if name not in batch.columns:

@@ -53,7 +53,7 @@ def checked_lines(entries: EntryTables, service_units: DataFrame, code_lists: Da
 def entry_figures(checked: DataFrame) -> DataFrame:
     """One figure per month, centre and published type: that of the last line entered."""
     valid = checked.where(F.col("outcome") == rules.VALID).withColumn("type_code", F.col("published_code"))
-    return keep_last(valid, ["period_month", "centre_code", "type_code"], ["line_id"]).select(
+    return keep_last(valid, ["period_month", "centre_code", "type_code", "data_type"], ["line_id"]).select(
         *rules.KEY,
         "data_type",
         *rules.VALUES,

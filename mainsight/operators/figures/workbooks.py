@@ -36,8 +36,8 @@ _UNKNOWN_LABEL_REASONS = {
     lists.INDICATORS: "libelle_indicateur_inconnu",
     lists.COMPLAINTS: "libelle_reclamation_inconnu",
 }
-# Landed files in different folders may share a name, so a sheet is known by its file's path.
-_SHEET = ("file_path", "sheet_name")
+# Landed files in different folders may share a name, so a block is known by its file's path.
+_BLOCK = ("file_path", "sheet_name", "data_type")
 
 
 def from_cell_table(workbook_cells: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def checked_cells(cells: DataFrame, service_units: DataFrame, code_lists: DataFr
 
 def workbook_figures(checked: DataFrame) -> DataFrame:
     """One figure per month, province, centre and type: the last valid cell, so an empty revision erases nothing."""
-    winners = keep_last(checked.where(F.col("outcome") == rules.VALID), rules.KEY, [*CELL_ORDER, "file_path"])
+    valid = checked.where(F.col("outcome") == rules.VALID)
+    winners = keep_last(valid, [*rules.KEY, "data_type"], [*CELL_ORDER, "file_path"])
     return winners.withColumns(rules.complaint_figures(F.col("raw_value"), unused=None)).select(
         *rules.KEY,
         "data_type",
@@ -111,29 +112,37 @@ def _with_province(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
     longest_first = F.sort_array(F.collect_list(F.struct(-F.length("spelling"), "province_code", "spelling")))
     named = rows.withColumns({"_aliases": aliases.select(longest_first).scalar(), "_name": folded("file_name")})
     contained = F.filter("_aliases", lambda alias: F.col("_name").contains(alias["spelling"]))
-    province = F.when(F.col("_name").isNotNull(), F.get(contained, 0)["province_code"])
-    return with_parsed_columns(named, province_code=province).drop("_aliases", "_name")
+    return with_parsed_columns(named, province_code=F.get(contained, 0)["province_code"]).drop("_aliases", "_name")
+
+
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """The cells that lie in a block, with its `data_type` and whether they are in its header row."""
+    row_no = F.col("row_no")
+    data_type = first_match((row_no.between(*block), name) for name, block in BLOCKS.items())
+    is_header = row_no.isin(*(block.header_row for block in BLOCKS.values()))
+    return cells.where(data_type.isNotNull()).withColumns({"data_type": data_type, "is_header": is_header})
 
 
 def _labels(cells: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The labelled data rows of the workbooks whose province is known."""
-    row_no = F.col("row_no")
-    data_type = first_match((row_no.between(block.header_row + 1, block.last_row), name) for name, block in BLOCKS.items())
-    labels = cells.where((F.col("col_no") == 0) & data_type.isNotNull() & ~is_blank("cell_text")).select(
-        *_SHEET, "file_name", "row_no", data_type.alias("data_type"), trimmed("cell_text").alias("item_label")
-    )
-    return _with_province(labels, code_lists).where(F.col("province_code").isNotNull())
+    labels = _in_blocks(cells).where((F.col("col_no") == 0) & ~F.col("is_header") & ~is_blank("cell_text"))
+    rows = labels.select(*_BLOCK, "file_name", "row_no", trimmed("cell_text").alias("item_label"))
+    return _with_province(rows, code_lists).where(F.col("province_code").isNotNull())
 
 
 def _unfolded(labels: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each label with each month column of its block. A block has at most 22 labels, which bounds the fan-out."""
-    header_rows = {block.header_row: name for name, block in BLOCKS.items()}
-    values = cells.where(F.col("col_no") > 0)
-    headers = with_parsed_columns(
-        values.where(F.col("row_no").isin(*header_rows)),
-        data_type=mapped(F.col("row_no"), header_rows),
-        period_month=parse_month_header(F.col("cell_text"), F.col("cell_type")),
+    """Each label with each month column of its block.
+
+    A column of a block has at most 23 cells. They are gathered into one row before they are shuffled, and each of the
+    block's at most 22 labels then picks its own.
+    """
+    month = F.when(F.col("is_header"), parse_month_header(F.col("cell_text"), F.col("cell_type")))
+    # A cell that was delivered twice must not repeat its key in the map.
+    texts = F.map_from_entries(F.collect_set(F.struct("row_no", "cell_text")))
+    columns = (
+        _in_blocks(cells.where(F.col("col_no") > 0))
+        .groupBy(*_BLOCK, "col_no")
+        .agg(F.max(month).alias("period_month"), texts.alias("texts"))
+        .where(F.col("period_month").isNotNull())
     )
-    months = headers.where(F.col("period_month").isNotNull()).select(*_SHEET, "data_type", "col_no", "period_month")
-    address = [*_SHEET, "row_no", "col_no"]
-    return labels.join(months, [*_SHEET, "data_type"]).join(values.select(*address, "cell_text"), address, "left")
+    return labels.join(columns, list(_BLOCK)).withColumn("cell_text", F.try_element_at("texts", "row_no")).drop("texts")

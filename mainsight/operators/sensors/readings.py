@@ -113,6 +113,11 @@ def of_kind(readings: DataFrame, kind: str) -> DataFrame:
     return readings.where(F.col("kind") == kind)
 
 
+def reading_day() -> Column:
+    """The calendar day of a reading, by which the reading table is partitioned."""
+    return F.col("read_at").cast("date").alias("reading_day")
+
+
 def measure_value() -> Column:
     """Whichever of the six measures is set."""
     return F.coalesce(*MEASURES)
@@ -175,5 +180,5 @@ def _graded_and_routed(winners: DataFrame) -> DataFrame:
         "file_name",
         "sent_at",
         "record_id",
-        F.col("read_at").cast("date").alias("reading_day"),
+        reading_day(),
     )

@@ -20,7 +20,7 @@ def load_billing(run: Run, export: DataFrame, service_units: DataFrame, as_of: d
     """
     warehouse = run.warehouse
     typed, _ = run.together(
-        lambda: run.keep(CLEANED, billing.typed_rows(export, as_of)), lambda: run.keep(EXTRACTED, export)
+        lambda: run.keep(CLEANED, billing.typed_rows(export, as_of)), lambda: run.trace(EXTRACTED, export)
     )
     run.together(
         lambda: upsert_customers(warehouse, typed, service_units),
@@ -48,19 +48,20 @@ def upsert_customers(warehouse: Warehouse, typed: DataFrame, service_units: Data
 
 def upsert_consumption(warehouse: Warehouse, typed: DataFrame, service_units: DataFrame) -> None:
     """Add and correct consumption rows. A stored row keeps its area, and yields only to a row that arrived later."""
-    batch = materialize(billing.consumption(typed, service_units))
+    batch = billing.consumption(typed, service_units)
     warehouse.table("consumption").upsert(batch, insert_only=["area_code"], newer_by=["row_id"])
 
 
 def upsert_anomalies(warehouse: Warehouse, typed: DataFrame, service_units: DataFrame) -> None:
     """Add and correct anomaly rows. A later normal reading removes none."""
-    warehouse.table("anomalies").upsert(materialize(billing.anomalies(typed, service_units)), newer_by=["row_id"])
+    warehouse.table("anomalies").upsert(billing.anomalies(typed, service_units), newer_by=["row_id"])
 
 
 def load_water_balance(run: Run, cells: DataFrame, service_units: DataFrame) -> None:
     """Load the efficiency history and the supply matrices into the balance table."""
     checked = run.keep(EXTRACTED, balance.checked_rows(cells, service_units))
+    cleaned = balance.water_balance(checked, service_units)
     run.together(
-        lambda: run.warehouse.table("balance").upsert(run.keep(CLEANED, balance.water_balance(checked, service_units))),
+        lambda: run.warehouse.table("balance").upsert(run.trace(CLEANED, cleaned)),
         lambda: run.keep(REJECTED, checked.where(F.col("reject_reason").isNotNull())),
     )

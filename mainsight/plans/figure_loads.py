@@ -1,5 +1,7 @@
 """The loads of the indicator and complaint tables. The origin is part of their key, so no load disturbs the other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ FIGURE_TABLES = {lists.INDICATORS: "indicators", lists.COMPLAINTS: "complaints"}
 def load_workbook_cells(run: Run, workbook_cells: DataFrame, service_units: DataFrame, code_lists: DataFrame) -> None:
     """Load the provinces' workbooks from the table of extracted cells."""
     cells = workbooks.from_cell_table(workbook_cells)
-    run.together(lambda: _load_cells(run, cells, service_units, code_lists), lambda: run.keep(EXTRACTED, cells))
+    run.together(lambda: _load_cells(run, cells, service_units, code_lists), lambda: run.trace(EXTRACTED, cells))
 
 
 def load_workbook_files(run: Run, files: DataFrame, service_units: DataFrame, code_lists: DataFrame) -> None:
@@ -68,9 +70,9 @@ def _load_cells(run: Run, cells: DataFrame, service_units: DataFrame, code_lists
 
 
 def _store(run: Run, checked: DataFrame, figures: DataFrame) -> None:
-    cleaned, _ = run.together(lambda: run.keep(CLEANED, figures), lambda: run.keep(REJECTED, rules.rejected(checked)))
-
-    def upsert(data_type: str) -> None:
-        run.warehouse.table(FIGURE_TABLES[data_type]).upsert(cleaned.where(F.col("data_type") == data_type))
-
-    run.together(lambda: upsert(lists.INDICATORS), lambda: upsert(lists.COMPLAINTS))
+    cleaned = run.trace(CLEANED, figures)
+    upserts = (
+        partial(run.warehouse.table(table).upsert, cleaned.where(F.col("data_type") == data_type))
+        for data_type, table in FIGURE_TABLES.items()
+    )
+    run.together(*upserts, lambda: run.keep(REJECTED, rules.rejected(checked)))

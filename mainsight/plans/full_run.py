@@ -69,7 +69,8 @@ def load_feeds(
     def attempt(feed: str) -> FeedOutcome:
         if feed not in feeds:
             return FeedOutcome(feed, SKIPPED)
-        run, started, status, error = Run(warehouse, feed, run_id), time.monotonic(), SUCCEEDED, ""
+        run = Run(warehouse, feed, run_id, full_trail=True)
+        started, status, error = time.monotonic(), SUCCEEDED, ""
         try:
             loads[feed](run)
         except Exception as failure:

@@ -19,12 +19,17 @@ EXTRACTED, CLEANED, REJECTED = "extracted", "cleaned", "rejected"
 
 
 class Run:
-    """A run of the job `job`. Its id is the time at which it started, unless an earlier run is being repeated."""
+    """A run of the job `job`. Its id is the time at which it started, unless an earlier run is being repeated.
 
-    def __init__(self, warehouse: Warehouse, job: str, run_id: str | None = None):
+    Rejected rows and findings are always kept. With `full_trail`, so are the extracted and cleaned rows of every
+    load, at the price of writing them once more.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, run_id: str | None = None, full_trail: bool = False):
         self.warehouse = warehouse
         self.job = job
         self.run_id = run_id or new_run_id()
+        self.full_trail = full_trail
         self.row_counts: dict[str, int] = {}
 
     def keep(self, stage: str, rows: DataFrame) -> DataFrame:
@@ -39,6 +44,10 @@ class Run:
         log.info("%s run %s: %d %s rows", self.job, self.run_id, self.row_counts[stage], stage)
         return snapshots.read(self.run_id).drop(RUN_ID)
 
+    def trace(self, stage: str, rows: DataFrame) -> DataFrame:
+        """`keep` if this run leaves a full trail; else just `rows`."""
+        return self.keep(stage, rows) if self.full_trail else rows
+
     def report(self, finding: str, rows: DataFrame) -> None:
         """Keep rows that somebody should look at, and warn if there are any."""
         self.keep(finding, rows)
@@ -52,7 +61,10 @@ class Run:
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of the rows of a load: extracted = rejected + duplicates + loaded."""
+    """What became of the rows of a load: extracted = rejected + duplicates + loaded.
+
+    A duplicate lost its key to another row of the load or to a newer stored one.
+    """
 
     extracted: int
     rejected: int

@@ -64,12 +64,12 @@ def _load(
     insert_only: Sequence[str] = (),
 ) -> LoadCounts:
     table = run.warehouse.table("readings")
-    *_, total = run.together(
-        lambda: table.upsert(run.keep(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
+    loaded, _, total = run.together(
+        lambda: table.upsert(run.trace(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
         lambda: run.keep(REJECTED, readings.rejected(extracted, points)),
         lambda: run.row_counts[EXTRACTED] if EXTRACTED in run.row_counts else extracted.count(),
     )
-    rejected, loaded = run.row_counts[REJECTED], run.row_counts[CLEANED]
+    rejected = run.row_counts[REJECTED]
     counts = LoadCounts(extracted=total, rejected=rejected, duplicates=total - rejected - loaded, loaded=loaded)
     log.info("%s run %s: %s", run.job, run.run_id, counts)
     return counts

@@ -14,11 +14,12 @@ import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mainsight.operators.core.merge import CHANGE_TYPE, merge_rows
+from mainsight.operators.core.merge import CHANGE_TYPE, KEPT, merge_rows
+from mainsight.session import materialize
 from mainsight.storage.folders import Folder
 
 _VERSION_PREFIX = "version="
@@ -68,29 +69,30 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
         """Replace the partitions that `rows` fall in; those in `cleared` are replaced even if no row does."""
-        with self._new_version(rows.schema) as version:
-            target = f"{self._folder.uri}/{version}"
-            if self.partition_by is None:
-                rows.write.mode("append").parquet(target)
-                return
-            # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-            clustered = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.key)
-            clustered.write.mode("append").partitionBy(self.partition_by).parquet(target)
-            for value in cleared:
-                self._folder.make_folder(f"{version}/{self.partition_by}={value}")
+        self._write(self._balanced(rows), cleared)
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows`, which lack the partition column, the partition `value`. This needs no shuffle."""
         with self._new_version(StructType(list(rows.schema)).add(self.partition_by, "string")) as version:
             rows.write.parquet(f"{self._folder.uri}/{version}/{self.partition_by}={value}")
 
-    def upsert(self, batch: DataFrame, *, insert_only: Sequence[str] = (), newer_by: Sequence[str] = ()) -> None:
-        """Merge a batch with one row per key, as `merge_rows` does. Only its partitions are read and rewritten."""
+    def upsert(self, batch: DataFrame, *, insert_only: Sequence[str] = (), newer_by: Sequence[str] = ()) -> int:
+        """Merge a batch with one row per key, as `merge_rows` does; returns how many rows it inserted or updated.
+
+        Only the partitions that the batch falls in are read and written again.
+        """
         with self._writing:
             if self.exists():
+                batch = materialize(batch) if self.partition_by else batch
                 stored = self.read(self.partitions_of(batch))
-                batch = merge_rows(stored, batch, self.key, insert_only=insert_only, newer_by=newer_by)
-            self.replace_partitions(batch.drop(CHANGE_TYPE))
+                merged = merge_rows(stored, batch, self.key, insert_only=insert_only, newer_by=newer_by)
+                is_written = F.col(CHANGE_TYPE) != KEPT
+            else:
+                merged, is_written = batch, F.lit(True)
+            # Counted after the last shuffle, where a task that is run again does not count twice.
+            written = Observation()
+            self._write(self._balanced(merged).observe(written, F.count_if(is_written).alias("rows")).drop(CHANGE_TYPE))
+            return written.get["rows"]
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that equal a row of `groups` in its columns, and add `rows` in their place."""
@@ -116,6 +118,19 @@ class Table:
         current = set(self._current_folders(versions).values())
         return [f"{self._folder.uri}/{folder}" for folder in sorted(written - current)]
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files, yet spreads a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
+        writer = rows.write
+        if self.partition_by:
+            writer = rows.sortWithinPartitions(self.partition_by, *self.key).write.partitionBy(self.partition_by)
+        with self._new_version(rows.schema) as version:
+            writer.mode("append").parquet(f"{self._folder.uri}/{version}")
+            for value in cleared:
+                self._folder.make_folder(f"{version}/{self.partition_by}={value}")
+
     @contextmanager
     def _new_version(self, schema: StructType) -> Iterator[str]:
         with self._writing:

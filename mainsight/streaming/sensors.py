@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mainsight.functions.dates import month_of
 from mainsight.operators.core.lookup import lookup
-from mainsight.operators.sensors import flow, status
+from mainsight.operators.sensors import flow, readings, status
 from mainsight.plans import sensor_loads
-from mainsight.plans.runs import CLEANED, Run
+from mainsight.plans.runs import Run
 from mainsight.session import materialize
 from mainsight.sources.logger_files import ROOT_SOURCES
 from mainsight.sources.schemas import SCHEMAS
@@ -113,11 +113,11 @@ def _load_and_revise_days(
 ) -> None:
     """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings."""
     warehouse = run.warehouse
-    sensor_loads.load_readings(run, batch, points)
-    touched = materialize(warehouse.snapshots(run.job, CLEANED).read(run.run_id).select(*_POINT_DAY).distinct())
+    days = readings.valid(readings.from_extract(batch), points).select("point_code", readings.reading_day()).distinct()
+    _, touched = run.together(lambda: sensor_loads.load_readings(run, batch, points), lambda: materialize(days))
     stored = warehouse.table("readings")
-    readings = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
+    revised = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
     month = month_of("reading_day")
     warehouse.table(table).replace_groups(
-        touched.withColumn("period_month", month), summarise(readings).withColumn("period_month", month)
+        touched.withColumn("period_month", month), summarise(revised).withColumn("period_month", month)
     )
