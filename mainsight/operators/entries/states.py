@@ -42,23 +42,26 @@ def is_administrator(role: str) -> Column:
     return is_true(F.col(role).isin(DP_ADMIN, SUPER_ADMIN))
 
 
-def is_seen_by(role_view: str) -> Column:
-    """Whether a role's dashboard counts a line: administrators see no drafts, the region only what reached it."""
-    state = F.col("line_state")
-    no_draft = ~state.eqNullSafe(DRAFT)
-    views = {AGENT: F.lit(True), DP_ADMIN: no_draft, SUPER_ADMIN: no_draft, REGIONAL_ADMIN: state.isin(*REGIONAL_STATES)}
-    return views[role_view]
+def is_in(*states: str) -> Column:
+    """Whether a line is in one of these states."""
+    return F.col("line_state").isin(*states)
 
 
-def count_in(*states: str) -> Column:
-    """The number of lines in any of these states."""
-    return F.count_if(F.col("line_state").isin(*states))
+def is_seen_by(role_view: str) -> Column:
+    """Whether a role's dashboard counts a line: administrators see no drafts, the region only what reached it."""
+    if role_view == AGENT:
+        return F.lit(True)
+    if role_view in (DP_ADMIN, SUPER_ADMIN):
+        return ~F.col("line_state").eqNullSafe(DRAFT)
+    if role_view == REGIONAL_ADMIN:
+        return is_in(*REGIONAL_STATES)
+    raise ValueError(f"Unknown role: {role_view}")
 
 
 def with_batch_state(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `line_count`, a count per line state, `batch_state`, and the simpler `audit_state` used by audits."""
     counts = lines.groupBy("batch_id").agg(
-        F.count("*").alias("line_count"), *(count_in(state).alias(state) for state in LINE_STATES)
+        F.count("*").alias("line_count"), *(F.count_if(is_in(state)).alias(state) for state in LINE_STATES)
     )
 
     def any_line(state: str) -> Column:
