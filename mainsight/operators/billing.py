@@ -49,6 +49,7 @@ ANOMALIES = {
 }
 UNKNOWN_ANOMALY = Anomaly(0, 0, False)
 
+_DAY_BEYOND_ALL = 2**31 - 1
 _PLACEHOLDERS = ("nan", "none")
 _DECIMALS = ("start_index", "end_index", "actual_volume", "billed_volume", "adjustment", "latitude", "longitude")
 _DATES = ("start_date", "end_date", "fitted_date")
@@ -127,8 +128,7 @@ def customers(typed: DataFrame, service_units: DataFrame, prefer_dated: bool = F
 
     A row without that date counts as the latest of all, unless `prefer_dated` makes it the earliest.
     """
-    undated = date.min if prefer_dated else date.max
-    recency = F.coalesce(F.unix_date("end_date"), F.unix_date(F.lit(undated)) + (-1 if prefer_dated else 1))
+    recency = F.coalesce(F.unix_date("end_date"), F.lit(-_DAY_BEYOND_ALL if prefer_dated else _DAY_BEYOND_ALL))
     candidates = typed.where(F.col("contract_no").isNotNull()).withColumn("recency", recency)
     current = keep_last(with_known_area(candidates, service_units), ["contract_no"], CUSTOMER_PRECEDENCE)
     return current.select(

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.lookup import lookup
-from mainsight.session import materialize
+from mainsight.session import materialize_as_table
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`(node, component)` for every linked node but the least of its component, which names the component."""
-    edges = materialize(
+    edges = materialize_as_table(
         links.where(F.col(one_end) != F.col(other_end))
         .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -38,7 +38,8 @@ def flow_profile_clusters(readings: DataFrame, clusters: int = 4, seed: int = 42
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, predictionCol="cluster_no")
+        # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_no")
         assigned = k_means.fit(profiles).transform(profiles)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
     centres = assigned.groupBy("cluster_no").agg(mean_profile.alias("centre"))

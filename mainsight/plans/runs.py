@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mainsight.functions.dates import local_time
 from mainsight.session import together
 from mainsight.storage.snapshots import RUN_ID
 from mainsight.storage.warehouse import Warehouse
@@ -16,6 +17,7 @@ from mainsight.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 EXTRACTED, CLEANED, REJECTED = "extracted", "cleaned", "rejected"
+RUN_AT = "run_at"
 
 
 class Run:
@@ -28,21 +30,23 @@ class Run:
     def __init__(self, warehouse: Warehouse, job: str, run_id: str | None = None, full_trail: bool = False):
         self.warehouse = warehouse
         self.job = job
+        self.started_at = datetime.now()
         self.run_id = run_id or new_run_id()
         self.full_trail = full_trail
         self.row_counts: dict[str, int] = {}
 
     def keep(self, stage: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as this run's snapshot of a stage, count them, and return them as read back.
+        """Store `rows`, stamped with the run's time, as its snapshot of a stage; returns them as read back.
 
         The next stage works on what is returned, so it neither recomputes the rows nor can pick up an older run's.
         """
         snapshots = self.warehouse.snapshots(self.job, stage)
         written = Observation()
-        snapshots.store(self.run_id, rows.observe(written, F.count(F.lit(1)).alias("rows")))
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        snapshots.store(self.run_id, counted.withColumn(RUN_AT, local_time(self.started_at)))
         self.row_counts[stage] = written.get["rows"]
         log.info("%s run %s: %d %s rows", self.job, self.run_id, self.row_counts[stage], stage)
-        return snapshots.read(self.run_id).drop(RUN_ID)
+        return snapshots.read(self.run_id).drop(RUN_ID, RUN_AT)
 
     def trace(self, stage: str, rows: DataFrame) -> DataFrame:
         """`keep` if this run leaves a full trail; else just `rows`."""
@@ -73,5 +77,5 @@ class LoadCounts:
 
 
 def new_run_id() -> str:
-    """The present time, written so that run ids sort in time order."""
-    return datetime.now().strftime("%Y%m%d_%H%M%S_%f")
+    """The present time in UTC, so that run ids sort in time order even when the clocks go back."""
+    return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")

@@ -53,6 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for the steps of a loop. Spark measures a table, whereas a checkpoint inherits the size estimate
+    of its plan, and those multiply with every join until they are meaningless and slow to compute.
+    """
+    folder = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 
