@@ -89,18 +89,15 @@ def table_rows(extracted: DataFrame, points: DataFrame, precedence: Sequence[str
 def table_rows_of_runs(extracted: DataFrame, points: DataFrame) -> DataFrame:
     """What loading several nightly runs one after another gives, in one pass.
 
-    Each `sent_at` is one run. A reading has the values of the last run's winner and the source of the first run's.
+    Each `sent_at` is one run. A reading has the value and grade of the last run's winner, and the first run's source.
     """
-    values = F.struct("unit", "raw_value", "is_upstream", "is_downstream", "file_name", "sent_at", "record_id")
-    merged = (
-        valid(extracted, points)
-        .groupBy(*KEY)
-        .agg(
-            F.max_by(values, F.struct(*EXTRACT_PRECEDENCE)).alias("last"),
-            F.min_by("source_code", F.struct("sent_at", -F.col("record_id"))).alias("source_code"),
-        )
+    rows = _graded_and_routed(valid(extracted, points))
+    values = F.struct(*(name for name in rows.columns if name not in (*KEY, "source_code")))
+    merged = rows.groupBy(*KEY).agg(
+        F.min_by("source_code", F.struct("sent_at", -F.col("record_id"))).alias("source_code"),
+        F.max_by(values, F.struct(*EXTRACT_PRECEDENCE)).alias("last"),
     )
-    return _graded_and_routed(merged.select(*KEY, "source_code", "last.*"))
+    return merged.select(*KEY, "source_code", "last.*")
 
 
 def at_points(readings: DataFrame, points: DataFrame) -> DataFrame:
@@ -157,7 +154,7 @@ def _reject_rules(unknown_point: Column) -> list[tuple[Column, Column | str]]:
     ]
 
 
-def _graded_and_routed(winners: DataFrame) -> DataFrame:
+def _graded_and_routed(accepted: DataFrame) -> DataFrame:
     """Grade each value and put it, in its own unit, in the measure column for its kind and side."""
     value, kind = F.col("raw_value"), F.col("kind")
     upstream, downstream = is_true("is_upstream"), is_true("is_downstream")
@@ -170,7 +167,7 @@ def _graded_and_routed(winners: DataFrame) -> DataFrame:
         "volume": kind == "VOLUME",
     }
     normal = _limit("normal")
-    return winners.select(
+    return accepted.select(
         *KEY,
         "source_code",
         "unit",

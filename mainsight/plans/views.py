@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mainsight.operators import balance, billing, lists
+from mainsight.operators.figures import dimensions
 from mainsight.operators.figures import reports as figure_reports
 from mainsight.operators.sensors import counters, flow, series, status
 from mainsight.sources.inputs import Inputs
@@ -20,7 +21,7 @@ def publish_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
         (_sensor_views, ["readings"]),
         (_billing_views, ["customers", "consumption", "anomalies"]),
         (_balance_views, ["balance"]),
-        (_figure_views, ["indicators", "complaints", "centres", "indicator_types", "complaint_types"]),
+        (_figure_views, ["indicators", "complaints", "complaint_types"]),
     ]
     for define_views, tables in subjects:
         if all(warehouse.table(name).exists() for name in tables):
@@ -65,14 +66,10 @@ def _balance_views(inputs: Inputs, balances: DataFrame) -> dict[str, DataFrame]:
 
 
 def _figure_views(
-    inputs: Inputs,
-    indicators: DataFrame,
-    complaints: DataFrame,
-    centres: DataFrame,
-    indicator_types: DataFrame,
-    complaint_types: DataFrame,
+    inputs: Inputs, indicators: DataFrame, complaints: DataFrame, complaint_types: DataFrame
 ) -> dict[str, DataFrame]:
-    provinces = lists.provinces(inputs.code_lists)
+    centres, provinces = lists.centres_by_code(inputs.service_units), lists.provinces(inputs.code_lists)
+    indicator_types = dimensions.indicator_types(inputs.code_lists)
     return {
         "indicator_report": figure_reports.indicator_report(indicators, centres, provinces, indicator_types),
         "complaint_report": figure_reports.complaint_report(complaints, centres, complaint_types),

@@ -82,7 +82,7 @@ def kpi_dimensions_reload(spark: SparkSession, data_dir: str, warehouse_dir: str
 def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly service indicators of both origins, with province, centre and type names."""
     data = Derived(spark, data_dir)
-    centres = dimensions.centre_list(data.service_units, data.code_lists)
+    centres = lists.centres_by_code(data.service_units)
     types = dimensions.indicator_types(data.code_lists)
     return reports.indicator_report(data.figures, centres, lists.provinces(data.code_lists), types)
 
@@ -90,7 +90,7 @@ def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly complaints and service delays of both origins, with custom types flagged."""
     data = Derived(spark, data_dir)
-    centres = dimensions.centre_list(data.service_units, data.code_lists)
+    centres = lists.centres_by_code(data.service_units)
     return reports.complaint_report(data.figures, centres, dimensions.complaint_types(data.code_lists, data.entry_lines))
 
 

@@ -50,7 +50,6 @@ def reporting_views_publish(
         lambda: billing_loads.load_water_balance(Run(warehouse, "balance"), cells, units),
         lambda: figure_loads.load_workbook_cells(Run(warehouse, "workbooks"), cells, units, codes),
         lambda: figure_loads.load_approved_entries(Run(warehouse, "entries"), entries, units, codes),
-        lambda: figure_loads.reload_dimensions(warehouse, entries.lines, units, codes),
     )
     views = {name: spark.table(name) for name in publish_views(warehouse, inputs)}
     return table_counts(views).withColumnRenamed("table_name", "view_name")

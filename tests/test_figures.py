@@ -100,6 +100,12 @@ def test_a_revision_overrides_figures_but_erases_none_and_spares_the_other_origi
     assert reasons == ["id_type_indicateur_introuvable", "libelle_indicateur_inconnu"]
 
 
+def test_a_centre_without_a_listed_province_is_still_named_in_reports(spark, inputs_of):
+    cells = sheet("kpi", [["", "Jan-26"], ["Fuites", 1]], "Nord.xlsx", "C2")
+    report = figures.indicator_report(spark, inputs_of(workbook_cells=cells, service_units=UNITS, code_lists=CODES))
+    assert picked(report, "province_code", "centre_name") == [("DP1", "C2")]
+
+
 def test_published_lines_and_their_custom_types_outlast_a_reopening(spark, inputs_of, warehouse):
     def publish(state: str) -> list:
         lines = [

@@ -80,6 +80,16 @@ def test_a_later_night_corrects_the_value_but_not_the_source(spark, inputs_of, w
         ]
 
 
+def test_a_merged_reading_is_graded_by_the_source_that_sent_its_value(spark, inputs_of):
+    readings = [
+        reading("2026-01-01", 5, "PRESSION", source_code="PCWIN", extracted_at=datetime(2026, 2, 1)),
+        reading("2026-01-01", 50, "PRESSION", extracted_at=datetime(2026, 2, 2)),
+        reading(None, None),
+    ]
+    merged = sensor_feeds.readings_nightly_merge(spark, inputs_of(sensor_readings=readings, measure_points=[point()]))
+    assert picked(merged, "source_code", "raw_value", "quality") == [("PCWIN", 50, "GOOD")]
+
+
 def test_an_overlapping_scada_load_adds_no_duplicates_and_takes_corrections(spark, inputs_of, warehouse):
     stations = [{"station_id": 57}, {"station_id": 58}]
     variables = [{"variable_id": number, "variable_label": "Débit", "stations": stations} for number in (101, 201)]
