@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mainsight.plans import entry_commands, figure_loads, full_run, reference_data, sensor_loads
 from mainsight.plans.runs import Run
-from mainsight.plans.views import publish_views
+from mainsight.plans.spreadsheets import with_spreadsheets
+from mainsight.plans.views import publish_lookup_views, publish_views
 from mainsight.queries.catalog import QUERIES
 from mainsight.session import build_session
 from mainsight.sources.inputs import Inputs
@@ -36,25 +37,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the six feeds into the warehouse and check it."""
     warehouse, inputs = _open(spark, args)
-    if args.landing:
-        inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing))
     feeds = [feed for feed in ([args.only] if args.only else full_run.FEEDS) if feed not in args.skip]
     failed = False
     if not args.checks_only:
+        inputs = _with_spreadsheets(warehouse, inputs, args)
+        if args.landing:
+            inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing))
         since = args.scada_since or args.as_of - SCADA_LOOKBACK
-        for outcome in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds):
-            print(f"{outcome.feed:<10} {outcome.status:<10} {outcome.seconds:>7.1f} s  {outcome.error or outcome.stages}")
-            failed |= outcome.status == full_run.FAILED
+        for ended in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds):
+            print(f"{ended.feed:<10} {ended.status:<10} {ended.seconds:>7.1f} s  {ended.error or ended.stages}")
+            failed |= ended.status == full_run.FAILED
     if feeds and not args.no_checks:
-        for check in full_run.check_tables(warehouse, feeds).collect():
-            print(f"{check.feed:<10} {check.table_name:<12} {check.row_count:>12} rows, {check.repeated_keys} repeated keys")
-            failed |= check.repeated_keys > 0
+        for feed, table, rows, repeated in full_run.check_tables(warehouse, feeds).collect():
+            print(f"{feed:<10} {table:<12} {rows:>12} rows, {repeated} repeated keys")
+            failed |= repeated > 0
     return int(failed)
 
 
 def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or revise the calendar and the lists of points, areas, zones, sectors, centres and types."""
     warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    inputs = _with_spreadsheets(warehouse, inputs, args)
     reference_data.load_all(Run(warehouse, "reference_data"), inputs, args.as_of.date())
     lines = entry_commands.current_entries(warehouse, inputs).lines
     figure_loads.reload_dimensions(warehouse, lines, inputs.service_units, inputs.code_lists)
@@ -99,13 +102,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard views over the warehouse and run a SQL statement on them."""
-    publish_views(*_open(spark, args))
+    warehouse, inputs = _open(spark, args)
+    publish_views(warehouse, inputs)
+    publish_lookup_views(warehouse, inputs)
     _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on the input tables."""
-    _deliver(QUERIES[args.name](spark, args.inputs), args)
+    query = QUERIES[args.name]
+    writes = "warehouse_dir" in inspect.signature(query).parameters
+    _deliver(query(spark, args.inputs, warehouse_dir=args.warehouse) if writes else query(spark, args.inputs), args)
 
 
 def _list_queries() -> int:
@@ -120,6 +127,10 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inp
     return warehouse, reference_data.revised_inputs(warehouse, Inputs(spark, args.inputs))
 
 
+def _with_spreadsheets(warehouse: Warehouse, inputs: Inputs, args: argparse.Namespace) -> Inputs:
+    return with_spreadsheets(Run(warehouse, "spreadsheets"), inputs, args.spreadsheets) if args.spreadsheets else inputs
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -133,7 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--master", help="Spark master, if spark-submit does not set it")
     storing = argparse.ArgumentParser(add_help=False, parents=[reading])
     storing.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    storing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time to take as now")
+    storing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
+    loading = argparse.ArgumentParser(add_help=False, parents=[storing])
+    loading.add_argument("--spreadsheets", help="folder of .xlsx files by feed, read instead of the extracted tables")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="new folder to write the whole result to, instead of showing some rows")
     showing.add_argument("--rows", type=int, default=20, help="number of rows to show")
@@ -146,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    load = add("load", _load, storing)
+    load = add("load", _load, loading)
     load.add_argument("--only", choices=full_run.FEEDS, help="load just this feed")
     load.add_argument("--skip", choices=full_run.FEEDS, nargs="+", default=[], help="leave these feeds out")
     load.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of landed files")
@@ -154,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     checks.add_argument("--checks-only", action="store_true", help="load nothing, only check what is stored")
     checks.add_argument("--no-checks", action="store_true", help="load without checking")
 
-    add("reference-data", _load_reference_data, storing)
+    add("reference-data", _load_reference_data, loading)
     add("commands", _apply_commands, storing).add_argument(
         "--only", choices=entry_commands.COMMAND_JOBS, help="apply just this sort of command"
     )
@@ -168,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         with_scada.add_argument("--scada-since", type=datetime.fromisoformat, help="earliest SCADA time to load")
 
     add("sql", _sql, storing, showing).add_argument("statement")
-    add("query", _query, reading, showing).add_argument("name", choices=QUERIES, metavar="name")
+    query = add("query", _query, reading, showing)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--warehouse", help="where a job that writes does so; without it, the job is a trial run")
     add("queries", _list_queries)
     return parser

@@ -19,7 +19,6 @@ from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.selection import keep_last
 from mainsight.operators.figures import rules
 from mainsight.sources.sheets import CELL_ORDER, feed_cells
-from mainsight.sources.workbooks import UNREADABLE
 
 
 class Block(NamedTuple):
@@ -45,12 +44,6 @@ def from_cell_table(workbook_cells: DataFrame) -> DataFrame:
     return feed_cells(workbook_cells, "kpi").withColumn("file_path", F.col("file_name"))
 
 
-def from_file_cells(file_cells: DataFrame) -> DataFrame:
-    """The cells of landed indicator workbooks that could be read."""
-    readable = file_cells.where(F.col("cell_type") != UNREADABLE)
-    return readable.withColumn("file_name", F.substring_index("file_path", "/", -1))
-
-
 def files_without_province(cells: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The workbooks that are skipped because their name holds no province."""
     files = _with_province(cells.select("file_path", "file_name").distinct(), code_lists)

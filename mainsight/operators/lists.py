@@ -53,6 +53,16 @@ def sectors(service_units: DataFrame) -> DataFrame:
     )
 
 
+def zone_catalog(service_units: DataFrame) -> DataFrame:
+    """The active zones as dashboards list them."""
+    return active_zones(service_units).drop("aliases", "is_active")
+
+
+def sector_catalog(service_units: DataFrame) -> DataFrame:
+    """The active sectors as dashboards list them, with their pipe length to the metre."""
+    return sectors(service_units).where("is_active").drop("is_active").withColumn("length_km", F.round("length_km", 3))
+
+
 def areas(service_units: DataFrame) -> DataFrame:
     """The billing areas, with the weights that share each among pressure zones."""
     return _one_per_code(service_units, "area").select(

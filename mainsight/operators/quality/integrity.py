@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.functions.logic import names_that_hold
+from mainsight.functions.logic import mapped, names_that_hold
 from mainsight.functions.text import trimmed
 from mainsight.operators import lists
 from mainsight.operators.core.frames import union_all
@@ -107,12 +107,8 @@ def offending_rows(constraints: Sequence[Constraints]) -> DataFrame:
 
 def violation_counts(constraints: Sequence[Constraints], offending: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every rule with its number of violations, even 0, and the size of its table from `table_counts`."""
-    rule_names = F.map_from_arrays(
-        F.lit([table.table_name for table in constraints]), F.array(*(F.lit(list(table.rules)) for table in constraints))
-    )
-    checked = sizes.select(
-        F.explode(rule_names[F.col("table_name")]).alias("rule_name"), F.col("row_count").alias("checked_rows")
-    )
+    rule_names = mapped(F.col("table_name"), {table.table_name: F.lit(list(table.rules)) for table in constraints})
+    checked = sizes.select(F.explode(rule_names).alias("rule_name"), F.col("row_count").alias("checked_rows"))
     found = offending.groupBy("rule_name").agg(F.count("*").alias("violations"))
     return checked.join(found, "rule_name", "left").fillna(0, "violations")
 

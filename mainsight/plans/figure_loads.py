@@ -11,7 +11,7 @@ from mainsight.operators.entries.tables import EntryTables
 from mainsight.operators.figures import approved, dimensions, rules, workbooks
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, Run
 from mainsight.session import materialize, together
-from mainsight.sources.workbooks import UNREADABLE, file_cells
+from mainsight.sources.workbooks import file_cells, readable_cells, unreadable_files
 from mainsight.storage.warehouse import Warehouse
 
 FIGURE_TABLES = {lists.INDICATORS: "indicators", lists.COMPLAINTS: "complaints"}
@@ -27,8 +27,8 @@ def load_workbook_files(run: Run, files: DataFrame, service_units: DataFrame, co
     """Load the provinces' workbooks from landed files. An unreadable file is reported and stops nothing."""
     extracted = run.keep(EXTRACTED, file_cells(files))
     run.together(
-        lambda: _load_cells(run, workbooks.from_file_cells(extracted), service_units, code_lists),
-        lambda: run.report("unreadable_files", extracted.where(F.col("cell_type") == UNREADABLE).select("file_path")),
+        lambda: _load_cells(run, readable_cells(extracted), service_units, code_lists),
+        lambda: run.report("unreadable_files", unreadable_files(extracted)),
     )
 
 
@@ -66,7 +66,10 @@ def _load_cells(run: Run, cells: DataFrame, service_units: DataFrame, code_lists
         checked = materialize(workbooks.checked_cells(cells, service_units, code_lists))
         _store(run, checked, workbooks.workbook_figures(checked))
 
-    run.together(load, lambda: run.report("files_without_province", workbooks.files_without_province(cells, code_lists)))
+    def report_skipped_files() -> None:
+        run.report("files_without_province", workbooks.files_without_province(cells, code_lists))
+
+    run.together(load, report_skipped_files)
 
 
 def _store(run: Run, checked: DataFrame, figures: DataFrame) -> None:

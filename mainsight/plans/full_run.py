@@ -109,7 +109,9 @@ def _loads(
             run, inputs.scada_archive, inputs.scada_variables, inputs.measure_points, scada_since
         ),
         "balance": lambda run: billing_loads.load_water_balance(run, inputs.workbook_cells, inputs.service_units),
-        "billing": lambda run: billing_loads.load_billing(run, inputs.billing_export, inputs.service_units, as_of.date()),
+        "billing": lambda run: billing_loads.load_billing(
+            run, inputs.billing_export, inputs.service_units, as_of.date()
+        ),
     }
 
 

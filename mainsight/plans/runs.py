@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from mainsight.functions.dates import local_time
 from mainsight.session import together
-from mainsight.storage.snapshots import RUN_ID
 from mainsight.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,10 +42,10 @@ class Run:
         snapshots = self.warehouse.snapshots(self.job, stage)
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        snapshots.store(self.run_id, counted.withColumn(RUN_AT, local_time(self.started_at)))
+        stored = snapshots.store(self.run_id, counted.withColumn(RUN_AT, local_time(self.started_at)))
         self.row_counts[stage] = written.get["rows"]
         log.info("%s run %s: %d %s rows", self.job, self.run_id, self.row_counts[stage], stage)
-        return snapshots.read(self.run_id).drop(RUN_ID, RUN_AT)
+        return stored.drop(RUN_AT)
 
     def trace(self, stage: str, rows: DataFrame) -> DataFrame:
         """`keep` if this run leaves a full trail; else just `rows`."""

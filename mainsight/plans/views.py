@@ -26,6 +26,23 @@ def publish_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
     for define_views, tables in subjects:
         if all(warehouse.table(name).exists() for name in tables):
             views |= define_views(inputs, *map(warehouse.read, tables))
+    return _publish(views)
+
+
+def publish_lookup_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
+    """Likewise for the views that dashboards filter and drill down by, the calendar and the status map included."""
+    views = {
+        "zone_catalog": lists.zone_catalog(inputs.service_units),
+        "sector_catalog": lists.sector_catalog(inputs.service_units),
+        **{name: warehouse.read(name) for name in ("calendar", "point_status") if warehouse.table(name).exists()},
+    }
+    if (readings := warehouse.read_if_stored("readings")) is not None:
+        views["counter_readings"] = counters.counter_readings(readings, inputs.measure_points)
+        views["regulator_readings"] = series.regulator_readings(readings, inputs.measure_points)
+    return _publish(views)
+
+
+def _publish(views: dict[str, DataFrame]) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -91,7 +91,8 @@ def complaint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly complaints and service delays of both origins, with custom types flagged."""
     data = Derived(spark, data_dir)
     centres = lists.centres_by_code(data.service_units)
-    return reports.complaint_report(data.figures, centres, dimensions.complaint_types(data.code_lists, data.entry_lines))
+    types = dimensions.complaint_types(data.code_lists, data.entry_lines)
+    return reports.complaint_report(data.figures, centres, types)
 
 
 def kpi_origin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

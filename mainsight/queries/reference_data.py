@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mainsight.operators import lists
 from mainsight.operators.core.lookup import lookup
@@ -111,13 +110,12 @@ def sector_lengths_update(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active pressure zones, with roll-up zones and reservoirs flagged."""
-    return lists.active_zones(Inputs(spark, data_dir).service_units).drop("aliases", "is_active")
+    return lists.zone_catalog(Inputs(spark, data_dir).service_units)
 
 
 def sector_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active sectors, with their pipe length to the metre."""
-    active = lists.sectors(Inputs(spark, data_dir).service_units).where("is_active").drop("is_active")
-    return active.withColumn("length_km", F.round("length_km", 3))
+    return lists.sector_catalog(Inputs(spark, data_dir).service_units)
 
 
 def linked_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,8 @@ def reading_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def latest_extract_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every nightly extraction, unchecked, as its own snapshot; returns the newest."""
     snapshots = Warehouse(spark, warehouse_dir).snapshots("readings", EXTRACTED)
-    snapshots.store_runs(Inputs(spark, data_dir).sensor_readings.withColumn(RUN_ID, compact_time(F.col("extracted_at"))))
+    extracted = Inputs(spark, data_dir).sensor_readings
+    snapshots.store_runs(extracted.withColumn(RUN_ID, compact_time(F.col("extracted_at"))))
     return snapshots.read().select(
         "reading_id",
         RUN_ID,

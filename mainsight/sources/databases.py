@@ -29,7 +29,9 @@ def read_scada_database(
     return scada_tables(archive, table("NumericInformations"), table("NumericInformationStation"), table("Stations"))
 
 
-def scada_tables(archive: DataFrame, variables: DataFrame, links: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
+def scada_tables(
+    archive: DataFrame, variables: DataFrame, links: DataFrame, stations: DataFrame
+) -> dict[str, DataFrame]:
     """The database's four tables, however they were read, as the two input tables."""
     variable_id = F.col("numericInformation_id").cast("bigint").alias("variable_id")
     station = F.struct(F.col("station_id").cast("bigint").alias("station_id"), F.col("label").alias("station_name"))

@@ -45,6 +45,9 @@ KIND_UNITS = {
 }
 DEFAULT_UNITS = {"PRESSION": "m", "DEBIT": "m3/hr", "INDEX": "m3", "VOLUME": "m3"}
 
+LONG_FILE_BYTES = 4 * 2**20
+LINES_PER_PIECE = 20_000
+
 _SERIES_HEADER = r"(?md)^(?=.*,)(?=.*(?i:time))(?!.*Site Name).*"
 _COUNTER_HEADER = r"(?md)^(?=.*\t)(?=.*(?i:date)).*"
 _SITE_LINE = r"(?md)^.*Site Name.*"
@@ -130,6 +133,7 @@ def _decoded(files: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     named = use_all_cores(wanted, "file_path").withColumns(
         {
             "source_code": source_code,
+            "file_bytes": F.octet_length("content"),
             "point_code": zero_padded(pieces[0], 4),
             "channel_no": F.coalesce(zero_padded(F.get(pieces, 1), 2), F.lit("01")),
             "is_counter": F.upper(name).contains("_INX"),
@@ -167,8 +171,17 @@ def _classified(headed: DataFrame) -> DataFrame:
 
 
 def _with_lines(decoded: DataFrame) -> DataFrame:
-    lines = decoded.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1).drop("text")
+    """One row per line. A long file is cut into pieces that other tasks share; no other file is shuffled."""
+    files = decoded.withColumns({"lines": F.split("text", "\n"), "first_line_no": F.lit(1)}).drop("text")
+    is_long = F.col("file_bytes") > LONG_FILE_BYTES
+    pieces = (
+        files.where(is_long)
+        .withColumn("first_line_no", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))))
+        .withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_PIECE))
+        .repartition(decoded.sparkSession.sparkContext.defaultParallelism, "file_path", "first_line_no")
+    )
+    lines = files.where(~is_long).unionByName(pieces).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("lines")
 
 
 def _field(line: Column, index: int) -> Column:

@@ -7,6 +7,7 @@ values are taken; all that is done with them afterwards is ordinary Spark work o
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -14,11 +15,15 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.session import use_all_cores
 
+# This is the only Python that runs on executors. Sending it along with the tasks spares installing the package there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WORKBOOK_ROOT = "workbooks"
 UNREADABLE = "unreadable"
 
@@ -43,6 +48,17 @@ def file_cells(files: DataFrame, root: str = WORKBOOK_ROOT) -> DataFrame:
     return use_all_cores(workbooks.select("file_path", "content"), "file_path").mapInPandas(_unpack_files, schema)
 
 
+def readable_cells(cells: DataFrame) -> DataFrame:
+    """The rows of `file_cells` that are cells, with the last piece of their path as `file_name`."""
+    readable = cells.where(F.col("cell_type") != UNREADABLE)
+    return readable.withColumn("file_name", F.substring_index("file_path", "/", -1))
+
+
+def unreadable_files(cells: DataFrame) -> DataFrame:
+    """The paths of the files that `file_cells` could not read."""
+    return cells.where(F.col("cell_type") == UNREADABLE).select("file_path")
+
+
 def _unpack_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["content"], strict=True):

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,21 +9,26 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()
 
-    def exists(self, relative: str = ".") -> bool:
-        return self._files.exists(self._below(relative))
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
 
-    def names(self, relative: str = ".") -> list[str]:
-        """The names of what a subfolder holds; none if it is missing."""
-        if not self.exists(relative):
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, both relative to this folder."""
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        matches = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}"))
+        if matches is None:
             return []
-        entries = self._files.listStatus(self._below(relative))
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        # Joined inside the JVM, as fetching each path would be a call of its own.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.removeprefix(f"{self.uri}/") for path in listing.splitlines()]
 
     def make_folder(self, relative: str) -> None:
         self._files.mkdirs(self._below(relative))

@@ -20,11 +20,11 @@ class Snapshots:
         """The stored runs, oldest first."""
         return self._table.partitions()
 
-    def store(self, run_id: str, rows: DataFrame) -> None:
-        """Make `rows` the snapshot of one run, even if there are none. No other snapshot changes."""
+    def store(self, run_id: str, rows: DataFrame) -> DataFrame:
+        """Make `rows`, even none, the snapshot of one run and change no other; returns them as read back."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
             raise ValueError(f"A run id holds only letters, digits, '_' and '-', unlike {run_id!r}")
-        self._table.replace_partition(run_id, rows)
+        return self._table.replace_partition(run_id, rows)
 
     def store_runs(self, rows: DataFrame) -> None:
         """Store in one pass the snapshots of all the runs that the column `run_id` names."""

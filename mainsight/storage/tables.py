@@ -32,6 +32,10 @@ class NotStoredError(LookupError):
     """A table or snapshot was asked for that no job has written."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another application changed a table during a write, which was therefore given up and can be run again."""
+
+
 class Table:
     """A stored table with one row per `key`, optionally split by a date or run id in `partition_by`."""
 
@@ -40,121 +44,140 @@ class Table:
         self.key = tuple(key)
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
-        self._writing = threading.RLock()
+        self._writing = threading.Lock()
 
     def exists(self) -> bool:
-        return bool(self._finished_versions())
+        """Whether any write has finished, even one of no rows."""
+        return bool(self._versions(_FINISHED_FILE))
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as sorted text."""
-        return sorted(self._current_folders(self._finished_versions()))
+        return sorted(self._current_folders(self._versions(_FINISHED_FILE))) if self.partition_by else []
+
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that `rows` fall in, at most one per day; `None` if the table has no partitions."""
+        if self.partition_by is None:
+            return None
+        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
+        return [value or _NULL_PARTITION for (value,) in values.collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later writes do not change the result."""
-        versions = self._finished_versions()
+        versions = self._versions(_FINISHED_FILE)
         if not versions:
             raise NotStoredError(f"Nothing is stored at {self._folder.uri}")
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"{versions[-1]}/{_SCHEMA_FILE}")))
         folders = self._current_folders(versions)
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*(f"{self._folder.uri}/{folders[value]}" for value in sorted(wanted))).select(
-            *schema.names
-        )
+        paths = (f"{self._folder.uri}/{folders[value]}" for value in sorted(wanted))
+        return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self._writing:
-            self.replace_partitions(rows, self.partitions() if self.partition_by else ())
-
-    def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in; those in `cleared` are replaced even if no row does."""
-        self._write(self._balanced(rows), cleared)
+        with self._new_version() as version:
+            self._write(version, self._balanced(rows), cleared=self.partitions())
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in."""
+        with self._new_version() as version:
+            self._write(version, self._balanced(rows))
+
+    def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which lack the partition column, the partition `value`; returns them as read back."""
+        with self._new_version() as version:
+            self._claim(version, StructType(list(rows.schema)).add(self.partition_by, "string"))
+            path = f"{self._folder.uri}/{version}/{self.partition_by}={value}"
+            rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def replace_partition(self, value: str, rows: DataFrame) -> None:
-        """Make `rows`, which lack the partition column, the partition `value`. This needs no shuffle."""
-        with self._new_version(StructType(list(rows.schema)).add(self.partition_by, "string")) as version:
-            rows.write.parquet(f"{self._folder.uri}/{version}/{self.partition_by}={value}")
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Drop the stored rows that equal a row of `groups` in its columns, and add `rows` in their place."""
+        with self._new_version() as version:
+            touched = None
+            if self.exists():
+                touched = self.partitions_of(groups)
+                rows = rows.unionByName(self.read(touched).join(groups, groups.columns, "left_anti"))
+            self._write(version, self._balanced(rows), cleared=touched or ())
 
     def upsert(self, batch: DataFrame, *, insert_only: Sequence[str] = (), newer_by: Sequence[str] = ()) -> int:
         """Merge a batch with one row per key, as `merge_rows` does; returns how many rows it inserted or updated.
 
         Only the partitions that the batch falls in are read and written again.
         """
-        with self._writing:
+        with self._new_version() as version:
+            merged, is_written = batch, F.lit(True)
             if self.exists():
                 batch = materialize(batch) if self.partition_by else batch
                 stored = self.read(self.partitions_of(batch))
                 merged = merge_rows(stored, batch, self.key, insert_only=insert_only, newer_by=newer_by)
                 is_written = F.col(CHANGE_TYPE) != KEPT
-            else:
-                merged, is_written = batch, F.lit(True)
             # Counted after the last shuffle, where a task that is run again does not count twice.
             written = Observation()
-            self._write(self._balanced(merged).observe(written, F.count_if(is_written).alias("rows")).drop(CHANGE_TYPE))
-            return written.get["rows"]
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that equal a row of `groups` in its columns, and add `rows` in their place."""
-        with self._writing:
-            if not self.exists():
-                self.replace_partitions(rows)
-                return
-            touched = self.partitions_of(groups)
-            others = self.read(touched).join(groups, groups.columns, "left_anti")
-            self.replace_partitions(rows.unionByName(others), touched or ())
-
-    def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that `rows` fall in, at most one per day; `None` if the table has no partitions."""
-        if self.partition_by is None:
-            return None
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return [value or _NULL_PARTITION for (value,) in values.collect()]
+            counted = self._balanced(merged).observe(written, F.count_if(is_written).alias("rows"))
+            self._write(version, counted.drop(CHANGE_TYPE))
+        return written.get["rows"]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire. This library deletes none."""
-        versions = self._finished_versions()
-        written = {folder for version in versions for folder in self._current_folders([version]).values()}
-        current = set(self._current_folders(versions).values())
-        return [f"{self._folder.uri}/{folder}" for folder in sorted(written - current)]
+        finished = self._versions(_FINISHED_FILE)
+        if not finished:
+            return []
+        current = set(self._current_folders(finished).values())
+        in_use = {_version_of(folder) for folder in current}
+        started = self._versions(_SCHEMA_FILE)
+        unused = [version for version in started[: started.index(finished[-1])] if version not in in_use]
+        if self.partition_by:
+            written = self._folder.find(f"{_VERSION_PREFIX}*/{self.partition_by}=*")
+            unused += [folder for folder in written if _version_of(folder) in in_use and folder not in current]
+        return [f"{self._folder.uri}/{folder}" for folder in unused]
+
+    @contextmanager
+    def _new_version(self) -> Iterator[str]:
+        """The name of the next folder, which is marked as finished if the block ends without error."""
+        with self._writing:
+            based_on = self._versions(_FINISHED_FILE)[-1:]
+            taken = map(_number_of, self._folder.find(f"{_VERSION_PREFIX}*"))
+            version = f"{_VERSION_PREFIX}{max(taken, default=0) + 1}"
+            self._folder.make_folder(version)
+            yield version
+            if self._versions(_FINISHED_FILE)[-1:] != based_on:
+                raise ConcurrentWriteError(f"Another application wrote to {self._folder.uri} in the meantime")
+            self._folder.create_file(f"{version}/{_FINISHED_FILE}")
+
+    def _claim(self, version: str, schema: StructType) -> None:
+        """Record the schema, which a folder without rows could not tell. This fails if the folder is taken."""
+        self._folder.create_file(f"{version}/{_SCHEMA_FILE}", schema.json())
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each partition few files, yet spreads a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
+    def _write(self, version: str, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
+        """Fill a new folder. The `cleared` partitions get a subfolder even without rows, which hides older ones."""
+        self._claim(version, rows.schema)
         writer = rows.write
         if self.partition_by:
             writer = rows.sortWithinPartitions(self.partition_by, *self.key).write.partitionBy(self.partition_by)
-        with self._new_version(rows.schema) as version:
-            writer.mode("append").parquet(f"{self._folder.uri}/{version}")
-            for value in cleared:
-                self._folder.make_folder(f"{version}/{self.partition_by}={value}")
+        writer.mode("append").parquet(f"{self._folder.uri}/{version}")
+        for value in cleared:
+            self._folder.make_folder(f"{version}/{self.partition_by}={value}")
 
-    @contextmanager
-    def _new_version(self, schema: StructType) -> Iterator[str]:
-        with self._writing:
-            version = f"{_VERSION_PREFIX}{max(self._version_numbers(), default=0) + 1}"
-            self._folder.create_file(f"{version}/{_SCHEMA_FILE}", schema.json())
-            yield version
-            self._folder.create_file(f"{version}/{_FINISHED_FILE}")
+    def _versions(self, marker_file: str) -> list[str]:
+        """The folders that hold this file, oldest first."""
+        return sorted(map(_version_of, self._folder.find(f"{_VERSION_PREFIX}*/{marker_file}")), key=_number_of)
 
-    def _version_numbers(self) -> list[int]:
-        names = self._folder.names()
-        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX))
+    def _current_folders(self, finished: Sequence[str]) -> dict[str, str]:
+        """Each partition's subfolder in the newest of the `finished` folders that has it."""
+        if self.partition_by is None:
+            return {"": finished[-1]}
+        readable = set(finished)
+        written = sorted(self._folder.find(f"{_VERSION_PREFIX}*/{self.partition_by}=*"), key=_number_of)
+        return {folder.rpartition("=")[2]: folder for folder in written if _version_of(folder) in readable}
 
-    def _finished_versions(self) -> list[str]:
-        versions = (f"{_VERSION_PREFIX}{number}" for number in self._version_numbers())
-        return [version for version in versions if self._folder.exists(f"{version}/{_FINISHED_FILE}")]
 
-    def _current_folders(self, versions: Sequence[str]) -> dict[str, str]:
-        """Each partition's folder in the last of `versions` that has it."""
-        if self.partition_by is None:
-            return {"": versions[-1]} if versions else {}
-        prefix = f"{self.partition_by}="
-        return {
-            name.removeprefix(prefix): f"{version}/{name}"
-            for version in versions
-            for name in self._folder.names(version)
-            if name.startswith(prefix)
-        }
+def _version_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _number_of(path: str) -> int:
+    return int(_version_of(path).removeprefix(_VERSION_PREFIX))

@@ -43,9 +43,11 @@ def ingest_logger_files(
     Like all streams here it takes what has arrived and then ends, unless `every` gives an interval (`"10 minutes"`).
     Started again on the same warehouse, it resumes where it stopped.
     """
-    return _start(
-        warehouse, "logger_stream", files, every, lambda run, batch: sensor_loads.load_logger_files(run, batch, points, sources)
-    )
+
+    def load(run: Run, batch: DataFrame) -> None:
+        sensor_loads.load_logger_files(run, batch, points, sources)
+
+    return _start(warehouse, "logger_stream", files, every, load)
 
 
 def ingest_scada_archive(
@@ -104,8 +106,9 @@ def _start(
     def process_batch(batch: DataFrame, batch_no: int) -> None:
         process(Run(warehouse, name, f"batch_{batch_no:010d}"), batch)
 
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", warehouse.stream_checkpoint(name))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(process_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
 
 
 def _load_and_revise_days(

@@ -10,7 +10,7 @@ from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED
 from mainsight.queries import sql
 from mainsight.queries.catalog import QUERIES
 from mainsight.storage.warehouse import Warehouse
-from tests.building import picked
+from tests.building import at, picked, sheet, unit, workbook_of
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -38,7 +38,8 @@ def test_a_failed_feed_is_reported_and_the_others_still_run(nights):
 
 
 def test_a_restart_completes_the_run_without_duplicates(nights, small_data):
-    assert assert_matches_sql(full_run.check_tables(nights[0]), connect(small_data), sql.statement("warehouse_full_run"))
+    checks = full_run.check_tables(nights[0])
+    assert assert_matches_sql(checks, connect(small_data), sql.statement("warehouse_full_run")) == 10
 
 
 @pytest.mark.parametrize("stage", [EXTRACTED, CLEANED, REJECTED])
@@ -73,6 +74,21 @@ def test_the_status_map_is_refreshed_from_the_stored_readings(spark, nights, sma
     assert not nights[0].read("point_status").where("last_activity IS NOT NULL").isEmpty()
 
 
+def test_spreadsheet_files_revise_the_lists_and_correct_earlier_exports(spark, inputs_of, warehouse, tmp_path):
+    where = ["--inputs", inputs_of(service_units=[unit(1, "zone", "NORD")]), "--warehouse", warehouse.root]
+
+    def run(folder: str, feed: str, rows: list, *command: str) -> None:
+        (tmp_path / folder / feed).mkdir(parents=True)
+        (tmp_path / folder / feed / "a.xlsx").write_bytes(workbook_of(sheet(feed, rows)))
+        assert main([*command, *where, "--spreadsheets", str(tmp_path / folder)], spark) == 0
+
+    run("lists", "allocation", [["loc_sec", "NOM_ETAGE"], ["1_2", "nord"]], "reference-data")
+    for month, volumes in {"january": [1, 2, 3], "february": [4]}.items():
+        rows = [["police", "loc", "sec", "dt_rlv02", "CONSO"], *(["c", 1, 2, at("2026-01-05"), v] for v in volumes)]
+        run(month, "billing", rows, "load", "--only", "billing")
+        assert picked(warehouse.read("consumption"), "zone_code", "actual_volume") == [("NORD", volumes[-1])]
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -3,10 +3,13 @@
 import logging
 import os
 
+from pyspark.sql import functions as F
+
 from mainsight.plans import sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, LoadCounts, Run
 from mainsight.queries import sensor_feeds
 from mainsight.sources.inputs import Inputs
+from mainsight.sources.logger_files import LONG_FILE_BYTES
 from tests.building import at, landed, picked, point, series_file
 from tests.comparing import rows_of
 
@@ -52,6 +55,16 @@ def test_readable_lines_after_the_header_become_readings(spark, inputs_of):
     ]
 
 
+def test_a_long_file_is_shared_among_tasks_and_keeps_every_line(spark, inputs_of):
+    count = LONG_FILE_BYTES // 15
+    files = [landed("live/1.csv", series_file(*(f"05/01/2026,{line_no}" for line_no in range(4, count + 4))))]
+    readings = sensor_feeds.logger_file_readings(spark, inputs_of(landing_files=files))
+    lines, misplaced, tasks = readings.withColumn("task", F.spark_partition_id()).select(
+        F.count_distinct("line_no"), F.count_if(F.col("raw_value") != F.col("line_no")), F.count_distinct("task")
+    ).first()
+    assert (lines, misplaced) == (count, 0) and tasks > 1
+
+
 def test_a_load_accounts_for_every_row_and_an_older_file_never_wins(spark, inputs_of, warehouse):
     newer = landed("live/1.csv", series_file("05/01/2026,2", "06/01/2026,3", "06/01/2026,4", "07/01/2026,1e9"))
     older = landed("archive/1.csv", series_file("05/01/2026,1", "07/01/2026,5"), modified_at="2026-02-01")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mainsight.session import shared_folder
 from mainsight.storage.snapshots import Snapshots
-from mainsight.storage.tables import NotStoredError, Table
+from mainsight.storage.tables import ConcurrentWriteError, NotStoredError, Table
 from tests.building import picked
 from tests.comparing import rows_of
 
@@ -40,13 +40,27 @@ def test_an_upsert_writes_only_the_partitions_of_its_batch(table, days):
 def test_a_reader_keeps_its_rows_and_a_failed_write_changes_nothing(table, days):
     table.upsert(days(("a", 1, 10)))
     opened = table.read()
-    failing = days(("a", 1, 11), ("b", 2, 12)).repartition(2)
+    failure = F.when(F.col("name") == "b", F.raise_error("disk full")).otherwise(1)
     with pytest.raises(Exception, match="disk full"):
-        table.replace(failing.withColumn("value", F.when(F.col("name") == "b", F.raise_error("disk full")).otherwise(1)))
+        table.replace(days(("a", 1, 11), ("b", 2, 12)).repartition(2).withColumn("value", failure))
     assert picked(table.read(), "value") == [10]
     table.upsert(days(("a", 1, 13)))
     assert picked(table.read(), "value") == [13]
     assert picked(opened, "value") == [10]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1", "version=2"]
+
+
+def test_a_write_is_given_up_rather_than_undo_that_of_another_application(spark, tmp_path, table, days, monkeypatch):
+    def read_then_lose_the_race(partitions, read=table.read):
+        stored = read(partitions)
+        Table(spark, str(tmp_path / "a table"), table.key, table.partition_by).upsert(days(("b", 1, 20)))
+        return stored
+
+    table.upsert(days(("a", 1, 10)))
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(table, "read", read_then_lose_the_race)
+        table.upsert(days(("c", 1, 30)))
+    assert picked(table.read(), "value") == [10, 20]
 
 
 def test_replacing_empties_the_partitions_that_are_left_without_rows(table, days):
