@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.functions.dates import parse_month_label
@@ -220,7 +220,23 @@ def billed_volume_reconciliation(balance: DataFrame, zone_totals: DataFrame, ser
     )
 
 
-def _key_rules() -> list:
+def zone_group_balance(balance: DataFrame, zone_groups: DataFrame) -> DataFrame:
+    """The monthly balance of each group of linked zones, which no error in the weights of its areas can distort.
+
+    Only zones with both volumes count; `is_complete` says whether these are all the zones of the group.
+    """
+    totals = (
+        balance.where(F.col("lost").isNotNull())
+        .join(zone_groups, "zone_code")
+        .groupBy("group_code", "period_month", "group_zones")
+        .agg(F.count("*").alias("zones"), *(F.sum(name).alias(name) for name in ("supplied", "billed", "lost")))
+    )
+    return totals.withColumns(
+        {"efficiency": ratio(F.col("billed"), F.col("supplied")), "is_complete": F.col("zones") == F.col("group_zones")}
+    ).drop("group_zones")
+
+
+def _key_rules() -> list[tuple[Column, str]]:
     return [(F.col("period_month").isNull(), "mois_invalide"), (F.col("zone_code").isNull(), "etage_inconnu")]
 
 

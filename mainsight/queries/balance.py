@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators import balance, billing
+from mainsight.operators.reference_data import network
 from mainsight.plans import billing_loads
 from mainsight.plans.runs import Run
 from mainsight.queries.defaults import SUMMARY_SINCE
@@ -66,3 +67,9 @@ def billed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     data = Derived(spark, data_dir)
     zone_totals = billing.zone_consumption(data.consumption, data.customers, data.service_units)
     return balance.billed_volume_reconciliation(data.balance, zone_totals, data.service_units)
+
+
+def zone_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly balance of each group of zones that share billing areas, which is certain where theirs is not."""
+    data = Derived(spark, data_dir)
+    return balance.zone_group_balance(data.balance, network.linked_zone_groups(data.service_units))

@@ -100,6 +100,11 @@ def kpi_origin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.origin_comparison(Derived(spark, data_dir).figures)
 
 
+def figure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the indicator and complaint tables hold per origin and province."""
+    return reports.figure_coverage(Derived(spark, data_dir).figures)
+
+
 def most_reported_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten indicator types with the most figures."""
     data = Derived(spark, data_dir)

@@ -71,6 +71,22 @@ def reading_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.reading_collisions(Derived(spark, data_dir).sensor_readings)
 
 
+def collision_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each logger's readings collide, and how often the colliding values disagree."""
+    return sensors.collision_hotspots(Derived(spark, data_dir).sensor_readings)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the readings of each source take to arrive."""
+    data = Derived(spark, data_dir)
+    return sensors.late_arrivals(readings.valid(readings.from_extract(data.sensor_readings), data.measure_points))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages of a day or more of every channel, which leave holes in the daily reports."""
+    return sensors.reading_gaps(Derived(spark, data_dir).readings)
+
+
 def unclassified_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header labels that no rule recognises, with hints on what they measure."""
     return sensors.unclassified_labels(Derived(spark, data_dir).sensor_readings)

@@ -8,7 +8,8 @@ WITH history AS (
     WHERE reject_reason IS NULL AND supplied IS NOT NULL
     ORDER BY file_name DESC, sheet_name DESC, row_no DESC, col_no DESC
 ), merged AS (
-    SELECT zone_code, period_month, customers, coalesce(supply.supplied, history.supplied) AS supplied, billed, efficiency
+    SELECT zone_code, period_month, customers, coalesce(supply.supplied, history.supplied) AS supplied, billed,
+        efficiency
     FROM history FULL JOIN supply USING (zone_code, period_month)
 )
 SELECT zone_code, period_month, customers, supplied, billed, supplied - billed AS lost,

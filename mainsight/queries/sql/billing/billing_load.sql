@@ -1,7 +1,8 @@
 -- The consumption table.
 -- Uses: billing_typed_rows, area_weights
 WITH shared AS (
-    SELECT t.*, e.file_name, coalesce(zone_code, 'ETAGE_INCONNU') AS zone_code, coalesce(weight, 1)::DECIMAL(6, 4) AS weight
+    SELECT t.*, e.file_name, coalesce(zone_code, 'ETAGE_INCONNU') AS zone_code,
+        coalesce(weight, 1)::DECIMAL(6, 4) AS weight
     FROM billing_typed_rows t JOIN billing_export e USING (row_id) LEFT JOIN area_weights USING (area_code)
     WHERE t.contract_no IS NOT NULL AND billing_month IS NOT NULL
       AND area_code IN (SELECT unit_code FROM service_units WHERE unit_type = 'area')

@@ -7,7 +7,8 @@ WITH trimmed AS (
     FROM trimmed
 ), numbers AS (
     SELECT row_id, nullif(regexp_extract(
-        replace(regexp_replace(COLUMNS('_index|_volume|adjustment|credit|itude'), '[ \xA0\x{202F}]', '', 'g'), ',', '.'),
+        replace(regexp_replace(COLUMNS('_index|_volume|adjustment|credit|itude'), '[ \xA0\x{202F}]', '', 'g'), ',',
+            '.'),
         '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'), '')::DOUBLE
     FROM texts
 ), dates AS (

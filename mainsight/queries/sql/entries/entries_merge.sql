@@ -2,7 +2,8 @@
 -- Uses: pending_commands
 WITH forms AS (
     SELECT action_id, acted_at, unit_id AS centre_id,
-        date_trunc('month', try_cast(given ->> 'month' AS DATE))::DATE AS period_month, given ->> 'data_type' AS data_type,
+        date_trunc('month', try_cast(given ->> 'month' AS DATE))::DATE AS period_month,
+        given ->> 'data_type' AS data_type,
         CASE WHEN (given ->> 'submit') IS DISTINCT FROM 'true' THEN 'brouillon'
              WHEN by_administrator THEN 'valide_dp' ELSE 'soumis' END AS line_state,
         json_extract(given, '$.values[*]') AS items
@@ -11,7 +12,8 @@ WITH forms AS (
       AND data_type IN ('indicateurs', 'reclamations')
 ), written AS (
     SELECT centre_id, period_month, data_type, item ->> 'type_code' AS type_code,
-        try_cast(item ->> 'value' AS DOUBLE) AS raw_value, line_state, acted_at AS modified_at, count(*) OVER line AS writes
+        try_cast(item ->> 'value' AS DOUBLE) AS raw_value, line_state, acted_at AS modified_at,
+        count(*) OVER line AS writes
     FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM forms)
     WHERE raw_value > 0 AND type_code IS NOT NULL
     WINDOW line AS (PARTITION BY centre_id, period_month, data_type, type_code)

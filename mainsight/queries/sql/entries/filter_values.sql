@@ -4,7 +4,8 @@ WITH years (list_name, year) AS (
     UNION
     SELECT 'audit_year', year(acted_at) FROM app_actions WHERE NOT is_pending AND acted_at IS NOT NULL
 )
-SELECT list_name, year::VARCHAR AS choice, row_number() OVER (PARTITION BY list_name ORDER BY year DESC) AS list_position
+SELECT list_name, year::VARCHAR AS choice,
+    row_number() OVER (PARTITION BY list_name ORDER BY year DESC) AS list_position
 FROM years
 UNION ALL
 SELECT list_name, code, row_number() OVER (PARTITION BY list_name ORDER BY display_order NULLS FIRST, code)

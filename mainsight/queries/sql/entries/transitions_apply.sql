@@ -6,7 +6,8 @@ WITH RECURSIVE commands AS (
     FROM pending_commands LEFT JOIN known_users recipient ON recipient.user_code = (given ->> 'recipient')
     WHERE action_code IN ('SOUMISSION', 'RESOUMISSION', 'DEMANDE_MODIF', 'FIN_MODIF')
 ), replay AS (
-    SELECT line_id, batch_id, line_state, 0::BIGINT AS changes, 0::BIGINT AS auto_approvals, modified_at, 0::BIGINT AS step
+    SELECT line_id, batch_id, line_state, 0::BIGINT AS changes, 0::BIGINT AS auto_approvals, modified_at,
+        0::BIGINT AS step
     FROM entry_lines
     UNION ALL
     SELECT line_id, batch_id, coalesce(new_state, line_state), changes + (new_state IS NOT NULL)::BIGINT,

@@ -8,7 +8,8 @@ WITH records AS (
     SELECT key.point AS point_code, key.channel AS channel, first(label ORDER BY sheet_order) AS label
     FROM records GROUP BY 1, 2
 ), stored AS (
-    SELECT point_code, entry.channel AS channel, first(entry.display_label ORDER BY position) AS label, true AS is_stored
+    SELECT point_code, entry.channel AS channel, first(entry.display_label ORDER BY position) AS label,
+        true AS is_stored
     FROM (SELECT point_code, unnest(channel_labels) AS entry, generate_subscripts(channel_labels, 1) AS position
           FROM measure_points)
     GROUP BY 1, 2

@@ -2,7 +2,8 @@
 -- Uses: sheet_records
 WITH listed AS (
     SELECT DISTINCT ON (point_code)
-        printf('%04d', trunc(cells['Id PMAC'].number)::BIGINT) AS point_code, cells['Point de mesure'].text AS name, cells
+        printf('%04d', trunc(cells['Id PMAC'].number)::BIGINT) AS point_code, cells['Point de mesure'].text AS name,
+        cells
     FROM sheet_records WHERE feed = 'points' AND point_code IS NOT NULL AND name IS NOT NULL ORDER BY sheet_order
 )
 SELECT point_code, name AS point_name, coalesce(source_code, 'PMAC_LIVE') AS source_code,

@@ -84,7 +84,8 @@ def area(unit_id: int, code: str, **weights: str) -> dict:
 
 
 def code(list_name: str, value: str, **values) -> dict:
-    return {"code": value, "list_name": list_name, "title": value.title(), "is_active": True, "aliases": [value]} | values
+    row = {"code": value, "list_name": list_name, "title": value.title()}
+    return row | {"is_active": True, "aliases": [value]} | values
 
 
 def export_row(contract: str | None, end_date: str | None, **values) -> dict:
@@ -133,7 +134,7 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "", styles: str =
     relations = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
         **{
-            f"worksheets/sheet{number}.xml": ("worksheet", f"<worksheet {main}><sheetData>{xml}</sheetData></worksheet>")
+            f"worksheets/{number}.xml": ("worksheet", f"<worksheet {main}><sheetData>{xml}</sheetData></worksheet>")
             for number, xml in enumerate(sheets.values())
         },
         "sharedStrings.xml": ("sharedStrings", f"<sst {main}>{shared_strings}</sst>"),
@@ -146,7 +147,9 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "", styles: str =
     )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>')
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook {main} xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         for target, (_, xml) in parts.items():
             archive.writestr(f"xl/{target}", xml)
@@ -163,4 +166,6 @@ def workbook_of(cells: Sequence[Mapping]) -> bytes:
         address = f"{chr(ord('A') + high - 1) if high else ''}{chr(ord('A') + low)}{row_no}"
         xml = f'<c r="{address}" t="{codes[cell["cell_type"]]}"><v>{escape(cell["cell_text"])}</v></c>'
         rows[row_no] = rows.get(row_no, "") + xml
-    return workbook({name: "".join(f'<row r="{n}">{xml}</row>' for n, xml in rows.items()) for name, rows in sheets.items()})
+    return workbook(
+        {name: "".join(f'<row r="{n}">{xml}</row>' for n, xml in rows.items()) for name, rows in sheets.items()}
+    )

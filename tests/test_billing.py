@@ -27,8 +27,11 @@ UNITS = [
 
 
 def test_thirty_day_consumption_needs_a_positive_period(spark, inputs_of):
-    rows = [export_row("c", "2026-02-01", start_date=start, actual_volume="62") for start in ("01/01/2026", "2026-02-01")]
-    rows.append(export_row(" NaN ", "2026-02-01", start_date="2026-02-02", actual_volume="62", fitted_date="2016-04-01"))
+    rows = [
+        export_row("c", "2026-02-01", start_date="01/01/2026", actual_volume="62"),
+        export_row("c", "2026-02-01", start_date="2026-02-01", actual_volume="62"),
+        export_row(" NaN ", "2026-02-01", start_date="2026-02-02", actual_volume="62", fitted_date="2016-04-01"),
+    ]
     typed = billing.billing_typed_rows(spark, inputs_of(billing_export=rows))
     assert_same_rows(
         picked(typed, "contract_no", "days", "volume_30d", "meter_age"),
@@ -114,7 +117,12 @@ def test_the_supply_matrix_outranks_the_history(spark, inputs_of, warehouse):
         [70, "Mois 01/2026", "Étage Nord", 2, 2, 2],
         [0.5, "Feb-26", "Etage Nord"],
     ]
-    supply = [["Zone", "Jan-26", "Mar-26", "Cumul"], ["", "m3", "m3"], ["Étage Nord", "1 000", 0, 5], ["Étage Nord", "-"]]
+    supply = [
+        ["Zone", "Jan-26", "Mar-26", "Cumul"],
+        ["", "m3", "m3"],
+        ["Étage Nord", "1 000", 0, 5],
+        ["Étage Nord", "-"],
+    ]
     data = inputs_of(workbook_cells=sheet("history", history) + sheet("supply", supply), service_units=UNITS)
     for _ in range(2):
         assert rows_of(balance.water_balance_load(spark, data, warehouse.root)) == [

@@ -77,17 +77,18 @@ def test_new_ids_follow_the_taken_ones_without_gaps(spark):
 def test_quantiles_are_exact(rows, records):
     fractions = {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
     values = rows.dropna().withColumn("value", F.col("amount") * F.pmod("step", F.lit(7)) / 3)
-    expected = [
-        (group[0][0], *np.quantile([amount * (step % 7) / 3 for _, step, amount in group], [*fractions.values()]).tolist())
-        for group in by_group(record for record in records if None not in record)
-    ]
+    expected = []
+    for group in by_group(record for record in records if None not in record):
+        numbers = [amount * (step % 7) / 3 for _, step, amount in group]
+        expected.append((group[0][0], *np.quantile(numbers, list(fractions.values())).tolist()))
     assert_same_rows(rows_of(exact_quantiles(values, ["name"], "value", fractions)), expected)
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):
-    chain = random.Random(3).sample(range(200), 200)
-    links = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (500, 501), (501, 502), (502, 500), (600, 600)]
-    expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in range(301, 400)] + [(501, 500), (502, 500)]
+    chain = pairwise(random.Random(3).sample(range(200), 200))
+    star = ((399, leaf) for leaf in range(300, 399))
+    links = [*chain, *star, *pairwise([500, 501, 502, 500]), (600, 600)]
+    expected = [(node, nodes[0]) for nodes in (range(200), range(300, 400), range(500, 503)) for node in nodes[1:]]
     assert_same_rows(rows_of(connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")), expected)
 
 

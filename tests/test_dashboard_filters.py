@@ -11,7 +11,7 @@ from tests.building import at, batch, code, command, line, picked, unit, write_i
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> str:
-    logins = {1: ("agent", "2025-01-05"), 2: ("agent", "2025-02-05"), 3: ("other", "2025-02-06"), 4: ("agent", "2026-02-05")}
+    logins = [("agent", "2025-01-05"), ("agent", "2025-02-05"), ("other", "2025-02-06"), ("agent", "2026-02-05")]
     tables = {
         "service_units": [unit(number, "centre", f"C{number}", province_code=f"DP{number}") for number in (1, 2)],
         "code_lists": [
@@ -21,10 +21,15 @@ def data(spark, tmp_path_factory) -> str:
             code("user", "other", province_code="DP2"),
         ],
         "entry_batches": [batch(1), batch(2, period_month=date(2025, 2, 1)), batch(3, centre_id=2, created_by="other")],
-        "entry_lines": [line(1, 1, "brouillon"), line(2, 1, "valide_dp"), line(3, 2, "soumis"), line(4, 3, "brouillon")],
+        "entry_lines": [
+            line(1, 1, "brouillon"),
+            line(2, 1, "valide_dp"),
+            line(3, 2, "soumis"),
+            line(4, 3, "brouillon"),
+        ],
         "app_actions": [
             command("LOGIN", user, action_id=number, acted_at=at(day), is_pending=False)
-            for number, (user, day) in logins.items()
+            for number, (user, day) in enumerate(logins, start=1)
         ],
     }
     return write_inputs(tmp_path_factory.mktemp("inputs"), tables)

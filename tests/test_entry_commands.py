@@ -57,13 +57,16 @@ def busy_queue(spark, tmp_path_factory) -> str:
         state = dice.choice(["en_attente", "traite", None])
         return {"recipient": dice.choice(users), "request_state": state, "requested_at": moment()}
 
+    def figure() -> dict:
+        return {"type_code": dice.choice([*types, None]), "value": dice.choice([1.5, 7, 0, -1, None])}
+
     def form() -> dict:
         return {
             "centre": dice.choice(["C1", "C1", "C2", "C9", None]),
             "month": dice.choice(["2001-01-01", "2001-01-01", "2002-01-01", "2026-03-01", "2026-02-30", None]),
             "data_type": dice.choice(["indicateurs", "indicateurs", "reclamations", "autre"]),
             "submit": dice.choice([True, False, None]),
-            "values": some(lambda: {"type_code": dice.choice([*types, None]), "value": dice.choice([1.5, 7, 0, -1, None])}),
+            "values": some(figure),
         }
 
     details = {
@@ -154,7 +157,8 @@ def test_forms_create_batches_and_lines_under_unused_ids(apply, warehouse):
         (7, 3, 2.9, 2, 0),
         (8, 3, 4, 0, 4),
     ]
-    assert picked(stored.decisions, "line_id", "decision_position", "stage") == [(7, 1, "dp"), (8, 1, "dp"), (8, 2, "dp")]
+    approvals = picked(stored.decisions, "line_id", "decision_position", "stage")
+    assert approvals == [(7, 1, "dp"), (8, 1, "dp"), (8, 2, "dp")]
     assert picked(refused_commands(warehouse), "refuse_reason") == ["utilisateur_inconnu"]
 
 

@@ -36,8 +36,11 @@ def test_approximate_quartiles_are_within_one_percent_of_their_rank(spark, mediu
 
 def test_approximate_counts_are_within_five_percent(spark, data_root):
     data = str(data_root / "sf0.1")
-    counts = "count(*), count(DISTINCT contract_no), count(DISTINCT meter_no), count(DISTINCT area_code)"
-    exact = over(data, "billing_values", f"SELECT coalesce(file_name, 'ALL'), {counts} FROM t GROUP BY ROLLUP (file_name)")
+    counts = """
+        SELECT coalesce(file_name, 'ALL'), count(*),
+            count(DISTINCT contract_no), count(DISTINCT meter_no), count(DISTINCT area_code)
+        FROM t GROUP BY ROLLUP (file_name)"""
+    exact = over(data, "billing_values", counts)
     estimates = {name: figures for name, *figures in rows_of(quality.billing_profile_approx(spark, data))}
     assert len(estimates) == len(exact)
     for name, rows, *distinct in exact:
@@ -45,8 +48,11 @@ def test_approximate_counts_are_within_five_percent(spark, data_root):
 
 
 def test_clusters_are_tight_and_their_distances_exact(spark, medium_data):
-    hours = "SELECT point_code, channel, hour(read_at) AS h, median(flow) AS m FROM t WHERE quality = 'GOOD' GROUP BY ALL"
-    days = f"SELECT point_code, channel, list(m ORDER BY h) FROM ({hours}) GROUP BY ALL HAVING count(m) = 24 AND sum(m) > 0"
+    days = """
+        SELECT point_code, channel, list(flow ORDER BY hour)
+        FROM (SELECT point_code, channel, hour(read_at) AS hour, median(flow) AS flow
+              FROM t WHERE quality = 'GOOD' GROUP BY ALL)
+        GROUP BY ALL HAVING count(flow) = 24 AND sum(flow) > 0"""
     medians = {(code, channel): values for code, channel, values in over(medium_data, "readings_load", days)}
     rows = rows_of(sensor_reports.flow_profile_clusters(spark, medium_data))
     assert [row[:2] for row in rows] == sorted(medians) and len(rows) >= 20
@@ -64,16 +70,16 @@ def test_clusters_are_tight_and_their_distances_exact(spark, medium_data):
 @pytest.mark.parametrize(("hours", "expected"), [(24, [(0, 5, 0.0)]), (23, [])])
 def test_clustering_copes_with_one_profile_or_none(spark, inputs_of, hours, expected):
     readings = [reading(f"2026-01-01 {hour:02d}:00", 2 if hour in (5, 9) else 1) for hour in range(hours)]
-    clusters = sensor_reports.flow_profile_clusters(spark, inputs_of(sensor_readings=readings, measure_points=[point()]))
+    data = inputs_of(sensor_readings=readings, measure_points=[point()])
+    clusters = sensor_reports.flow_profile_clusters(spark, data)
     assert picked(clusters, "cluster_no", "peak_hour", "distance") == expected
 
 
 def test_the_forecast_beats_each_counters_median(spark, medium_data):
-    training = f"FROM t WHERE reading_day < '{FORECAST_FROM}' AND day_volume >= 0 GROUP BY ALL HAVING count(*) >= 28"
-    medians = {
-        (code, channel): value
-        for code, channel, value in over(medium_data, "daily_volume", f"SELECT point_code, channel, median(day_volume) {training}")
-    }
+    training = f"""
+        SELECT point_code, channel, median(day_volume) FROM t
+        WHERE reading_day < '{FORECAST_FROM}' AND day_volume >= 0 GROUP BY ALL HAVING count(*) >= 28"""
+    medians = {(code, channel): value for code, channel, value in over(medium_data, "daily_volume", training)}
     known = over(medium_data, "daily_volume", "SELECT point_code, channel, reading_day, day_volume FROM t")
     actuals = {row[:3]: row[3] for row in known}
     rows = rows_of(sensor_reports.daily_volume_forecast(spark, medium_data))
@@ -95,8 +101,8 @@ def test_the_forecast_ignores_spikes_resets_and_later_days(spark):
     rows = [("A", "1", day, volume(day)) for day in days] + [("B", "1", day, 0.0) for day in days]
     rows += [("too short", "1", day, 1.0) for day in days[13:]]
     volumes = spark.createDataFrame(rows, "point_code string, channel string, reading_day date, day_volume double")
-    forecast = volume_forecast.daily_volume_forecast(volumes, FORECAST_FROM).withColumn("weekend", F.weekday("reading_day") >= 5)
-    assert set(picked(forecast, "point_code", "weekend", "predicted_volume")) == {
+    forecast = volume_forecast.daily_volume_forecast(volumes, FORECAST_FROM)
+    assert set(rows_of(forecast.select("point_code", F.weekday("reading_day") >= 5, "predicted_volume"))) == {
         ("A", False, 100),
         ("A", True, 50),
         ("B", False, 0),
@@ -108,7 +114,8 @@ def test_the_fault_risk_ranks_faults_above_sound_readings(spark, medium_data):
     rows = rows_of(billing.meter_fault_risk(spark, medium_data))
     outcomes = f"""
         SELECT contract_no, billing_month, arg_max(coalesce(end_code IN ('K', 'P', 'E'), false), row_id) FROM t
-        WHERE contract_no IS NOT NULL AND billing_month IN ('{FIRST_SCORED_MONTH}', '{LAST_SCORED_MONTH}') GROUP BY ALL"""
+        WHERE contract_no IS NOT NULL AND billing_month IN ('{FIRST_SCORED_MONTH}', '{LAST_SCORED_MONTH}')
+        GROUP BY ALL"""
     assert_same_rows([(*row[:2], row[3]) for row in rows], over(medium_data, "billing_typed_rows", outcomes))
     faulty, sound = (np.array([risk for *_, risk, is_fault in rows if is_fault == wanted]) for wanted in (True, False))
     assert len(faulty) >= 30 and all(0 <= row[2] <= 1 for row in rows)
@@ -120,7 +127,9 @@ def test_the_features_know_nothing_of_the_reading_that_they_foretell(spark, smal
     typed = Derived(spark, small_data).typed_billing
     hindsight = {"end_code": "K", "fitted_date": date(1999, 1, 1), "actual_volume": 0.0}
     is_last = F.col("billing_month") >= LAST_SCORED_MONTH
-    altered = typed.withColumns({name: F.when(is_last, value).otherwise(F.col(name)) for name, value in hindsight.items()})
+    altered = typed.withColumns(
+        {name: F.when(is_last, value).otherwise(F.col(name)) for name, value in hindsight.items()}
+    )
     before, after = (
         rows_of(meter_risk.monthly_features(rows).where(F.col("billing_month") <= LAST_SCORED_MONTH).drop("is_fault"))
         for rows in (typed, altered)

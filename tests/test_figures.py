@@ -79,7 +79,8 @@ def test_files_written_from_the_cell_table_load_like_that_table(spark, small_dat
 
 def test_a_revision_overrides_figures_but_erases_none_and_spares_the_other_origin(spark, inputs_of, warehouse):
     header = ["", "Jan-26", "Feb-26", "Récap"]
-    first = {0: header, 1: ["Fuites", 1, 2, 3], 22: ["Ancien", 4], 23: header, 34: ["Coupures", "2,9"], 35: ["Fuites", 9]}
+    first = {0: header, 1: ["Fuites", 1, 2, 3], 22: ["Ancien", 4]}
+    first |= {23: header, 34: ["Coupures", "2,9"], 35: ["Fuites", 9]}
     cells = sheet("kpi", first, "a NORD  cotier.xlsx", "Vallée") + sheet("kpi", first, "Sud.xlsx", "Vallée")
     cells += sheet("kpi", [header, ["fuites", 10, "n/d"]], "b Nord Côtier.xlsx", "Vallée")
     cells += sheet("kpi", [header[:2], ["Fuites", 5], ["Inconnu", 6]], "Nord.xlsx", "Recap DP")

@@ -109,5 +109,6 @@ def test_files_are_decoded_by_the_first_encoding_that_fits(spark):
 
 
 def test_broken_json_gives_nothing_rather_than_its_first_fields(spark):
-    expected = {'{"a": "x\\ny"}': "x\ny", '{"a": 1.5}': "1.5", "{}": None, '{"a": "x", "b': None, "{'a': 'x'}": None}
-    assert_maps(spark, lambda value: parse_json_object(value, "a string")["a"], expected | {'{"a": "x"} y': None, None: None})
+    expected = {'{"a": "x\\ny"}': "x\ny", '{"a": 1.5}': "1.5"}
+    without_value = ["{}", '{"a": "x", "b', "{'a': 'x'}", '{"a": "x"} y', None]
+    assert_maps(spark, lambda value: parse_json_object(value, "a string")["a"], expected | dict.fromkeys(without_value))

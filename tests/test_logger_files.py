@@ -43,8 +43,8 @@ def test_the_header_decides_kind_unit_and_sides(spark, inputs_of):
 
 
 def test_readable_lines_after_the_header_become_readings(spark, inputs_of):
-    lines = ["05/01/2026,11.5", ' "05/01/2026 00:10" ,"12,25"', "05/01/2026 00:20,n/a", "31/02/2026,1", "06/01/2026,NaN"]
-    series = "01/01/2026,99\n" + series_file(*lines, "07/01/2026").replace("NORD", "Cœur")
+    lines = ["05/01/2026,11.5", ' "05/01/2026 00:10" ,"12,25"', "05/01/2026 00:20,n/a", "31/02/2026,1"]
+    series = "01/01/2026,99\n" + series_file(*lines, "06/01/2026,NaN", "07/01/2026").replace("NORD", "Cœur")
     counter = "Date - Heure\tV_INDEX3\r\n05/01/2026 08:00:00\t1 200,5\tok\r\n05/01/2026 09:00,7"
     files = [landed("live/1.csv", series.encode("cp1252")), landed("live/2_INX.csv", counter), landed("live/3.csv", "")]
     assert rows_of(sensor_feeds.logger_file_readings(spark, inputs_of(landing_files=files))) == [

@@ -15,7 +15,8 @@ from mainsight.storage.warehouse import Warehouse
 from tests.building import area, batch, export_row, picked, point, sheet, unit, write_inputs
 from tests.comparing import rows_of
 
-TABLES = ("calendar", "points", "channel_labels", "point_groups", "group_members", "areas", "area_zones", "zones", "sectors")
+POINT_TABLES = ("points", "channel_labels", "point_groups", "group_members")
+TABLES = ("calendar", *POINT_TABLES, "areas", "area_zones", "zones", "sectors")
 
 SHEETS = {
     "points": [

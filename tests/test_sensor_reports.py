@@ -47,7 +47,7 @@ def test_volumes_bridge_no_gap_and_keep_resets(spark, inputs_of):
 
 
 def test_the_previous_flow_may_be_long_ago_but_is_never_a_superseded_one(spark, inputs_of):
-    flows = [("2000-01-01", 1), ("2026-01-01 23:00", 9), ("2026-01-01 23:00", 2), ("2026-02-01", 1e9), ("2026-03-01", 3)]
+    flows = [("2000-01-01", 1), ("2026-01-01", 9), ("2026-01-01", 2), ("2026-02-01", 1e9), ("2026-03-01", 3)]
     data = inputs_of(sensor_readings=[reading(*flow) for flow in flows], measure_points=[point()])
     pairs = picked(sensor_reports.reading_series(spark, data), "measure_value", "previous_flow")
     assert_same_rows(pairs, [(1.0, None), (2.0, 1.0), (3.0, 2.0)])
@@ -86,5 +86,6 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_order_of_the_rows(spark, sm
     everything = drawn(data.readings, size=10**6)
     assert len(set(sample)) == 10 and set(sample) <= set(everything) and len(everything) == data.readings.count()
     assert drawn(data.readings.repartition(5)) == sample != drawn(data.readings, seed=43)
-    flow_shares = [sum(row[1] == "DEBIT" for row in rows) / len(rows) for rows in (drawn(data.readings, 2000), everything)]
+    large_sample = drawn(data.readings, size=2000)
+    flow_shares = [sum(row[1] == "DEBIT" for row in rows) / len(rows) for rows in (large_sample, everything)]
     assert flow_shares[0] == pytest.approx(flow_shares[1], abs=0.04)

@@ -86,7 +86,8 @@ def test_the_status_map_follows_corrections_and_late_readings(warehouse, lists,
     def after(*readings) -> list:
         stream = deliver("sensor_readings", *readings)
         sensors.maintain_point_status(warehouse, stream, lists.measure_points, lambda: AS_OF).awaitTermination()
-        status = picked(warehouse.read("point_status"), "point_code", "status", "last_pressure", "mean_pressure", "readings")
+        stored = warehouse.read("point_status")
+        status = picked(stored, "point_code", "status", "last_pressure", "mean_pressure", "readings")
         assert status[1] == ("PCWIN_57", "INACTIF", None, None, None)
         return status[0][1:]
 
