@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load has more generated classes than the default cache holds, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,8 +75,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's size estimate, which scales the sizes of the input files by the columns kept and runs no job."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
