@@ -19,6 +19,7 @@ from mainsight.operators import lists
 from mainsight.operators.core.frames import with_parsed_columns
 from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.selection import keep_first, keep_last
+from mainsight.session import use_all_cores
 from mainsight.sources.schemas import BILLING_TEXT_COLUMNS
 
 LARGE_CONSUMER_CATEGORY = "G"
@@ -78,7 +79,8 @@ def typed_rows(export: DataFrame, as_of: date) -> DataFrame:
     """
     # Texts and dates are read before the keys and numbers after them. Together they would make one generated method
     # too long for the JVM to compile, which halves the speed.
-    texts = export.withColumns({name: trimmed(name) for name in (*_TEXTS, *_DATES)}).withColumns(
+    texts = use_all_cores(export, "row_id").withColumns({name: trimmed(name) for name in (*_TEXTS, *_DATES)})
+    texts = texts.withColumns(
         {
             **{name: without_placeholders(F.col(name), _PLACEHOLDERS) for name in _TEXTS},
             **{name: parse_billing_date(F.col(name)) for name in _DATES},
@@ -158,15 +160,14 @@ def consumption(typed: DataFrame, service_units: DataFrame) -> DataFrame:
 
     The last row to arrive gives the figures, and the first gives the area, as loading them one by one would.
     """
-    merged = (
+    return (
         _in_zones(typed, service_units, "inner")
         .groupBy("contract_no", "billing_month", "zone_code")
         .agg(
             F.min_by("area_code", "row_id").alias("area_code"),
-            F.max_by(F.struct(*_CONSUMPTION_VALUES), F.struct("row_id", "weight")).alias("last"),
+            *(F.max_by(name, "row_id").alias(name) for name in _CONSUMPTION_VALUES),
         )
     )
-    return merged.select("contract_no", "billing_month", "zone_code", "area_code", "last.*")
 
 
 def anomalies(typed: DataFrame, service_units: DataFrame) -> DataFrame:
@@ -176,9 +177,8 @@ def anomalies(typed: DataFrame, service_units: DataFrame) -> DataFrame:
         "anomaly_type", mapped(F.col("end_code"), types, UNKNOWN_ANOMALY.anomaly_type)
     )
     key = ["contract_no", "billing_month", "zone_code", "anomaly_type"]
-    return keep_last(_in_zones(abnormal, service_units, "left"), key, ["row_id", "weight"]).select(
-        *key, "end_date", "weight", "row_id"
-    )
+    latest = keep_last(_in_zones(abnormal, service_units, "left"), key, ["row_id"])
+    return latest.select(*key, "end_date", "weight", "row_id")
 
 
 def zone_consumption(consumed: DataFrame, customer_rows: DataFrame, service_units: DataFrame) -> DataFrame:
@@ -259,13 +259,17 @@ def latest_month_billing(consumed: DataFrame) -> DataFrame:
 def _in_zones(typed: DataFrame, service_units: DataFrame, how: str) -> DataFrame:
     """The rows with a contract and a month, once per zone of their area; without any, whole in the unknown zone."""
     dated = typed.where(F.col("contract_no").isNotNull() & F.col("billing_month").isNotNull())
-    shares = lists.areas(service_units).select("area_code", F.posexplode_outer("zone_weights").alias("entry", "share"))
-    unshared = F.col("entry").isNull()
+    whole = {"zone_code": F.lit(lists.UNKNOWN_ZONE), "weight": F.lit(1).cast("decimal(6,4)")}
+    unshared = F.array(F.struct(*(value.alias(name) for name, value in whole.items())))
+    entries = F.when(F.size("zone_weights") > 0, F.col("zone_weights")).otherwise(unshared)
+    shares = (
+        lists.areas(service_units)
+        .select("area_code", F.inline(entries))
+        .groupBy("area_code", "zone_code")
+        .agg(F.max("weight").alias("weight"), F.lit(True).alias("is_known_area"))
+    )
     return lookup(dated, shares, "area_code", how, spread_by="row_id").withColumns(
-        {
-            "zone_code": F.when(unshared, lists.UNKNOWN_ZONE).otherwise(F.col("share.zone_code")),
-            "weight": F.when(unshared, F.lit(1).cast("decimal(6,4)")).otherwise(F.col("share.weight")),
-        }
+        {name: F.when(F.col("is_known_area"), F.col(name)).otherwise(value) for name, value in whole.items()}
     )
 
 

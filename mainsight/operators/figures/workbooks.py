@@ -138,4 +138,6 @@ def _unfolded(labels: DataFrame, cells: DataFrame) -> DataFrame:
         .agg(F.max(month).alias("period_month"), texts.alias("texts"))
         .where(F.col("period_month").isNotNull())
     )
-    return labels.join(columns, list(_BLOCK)).withColumn("cell_text", F.try_element_at("texts", "row_no")).drop("texts")
+    # Both sides grow with the workbooks, and faster than their compressed files suggest, so neither is broadcast.
+    grid = labels.hint("merge").join(columns, list(_BLOCK))
+    return grid.withColumn("cell_text", F.try_element_at("texts", "row_no")).drop("texts")

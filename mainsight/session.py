@@ -85,12 +85,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that are costly to parse when their scan is too small to give every core a task.
+    """Deal out rows that are costly to parse when their input is less than one full split per core.
 
     A larger input is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
+    if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
     return rows.repartition(cores, key)
