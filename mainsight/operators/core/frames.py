@@ -30,5 +30,6 @@ def unnest(rows: DataFrame, items: str, position: str, *context: str) -> DataFra
 
 
 def single_row(spark: SparkSession, **values: Any) -> DataFrame:
-    """One row of literal values."""
-    return spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    """One row of literal values. They come from a generator, so that a join on one of them stays an equi-join."""
+    row = F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(row)))

@@ -1,11 +1,10 @@
-"""The monthly loads: billing exports and the water balance."""
+"""The monthly load of billing exports."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mainsight.operators import balance, billing
+from mainsight.operators import billing
 from mainsight.operators.core.sequences import with_new_ids
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, Run
 from mainsight.session import materialize
@@ -55,13 +54,3 @@ def upsert_consumption(warehouse: Warehouse, typed: DataFrame, service_units: Da
 def upsert_anomalies(warehouse: Warehouse, typed: DataFrame, service_units: DataFrame) -> None:
     """Add and correct anomaly rows. A later normal reading removes none."""
     warehouse.table("anomalies").upsert(billing.anomalies(typed, service_units), newer_by=["row_id"])
-
-
-def load_water_balance(run: Run, cells: DataFrame, service_units: DataFrame) -> None:
-    """Load the efficiency history and the supply matrices into the balance table."""
-    checked = run.keep(EXTRACTED, balance.checked_rows(cells, service_units))
-    cleaned = balance.water_balance(checked, service_units)
-    run.together(
-        lambda: run.warehouse.table("balance").upsert(run.trace(CLEANED, cleaned)),
-        lambda: run.keep(REJECTED, checked.where(F.col("reject_reason").isNotNull())),
-    )

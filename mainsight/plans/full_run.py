@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mainsight.operators.core.frames import single_row, union_all
 from mainsight.operators.figures.rules import ENTRY_ORIGIN, WORKBOOK_ORIGIN
-from mainsight.plans import billing_loads, figure_loads, sensor_loads
+from mainsight.plans import balance_loads, billing_loads, figure_loads, sensor_loads
 from mainsight.plans.entry_commands import current_entries
 from mainsight.plans.runs import Run, new_run_id
 from mainsight.session import together
@@ -108,7 +108,7 @@ def _loads(
         "scada": lambda run: sensor_loads.load_scada_archive(
             run, inputs.scada_archive, inputs.scada_variables, inputs.measure_points, scada_since
         ),
-        "balance": lambda run: billing_loads.load_water_balance(run, inputs.workbook_cells, inputs.service_units),
+        "balance": lambda run: balance_loads.load_water_balance(run, inputs.workbook_cells, inputs.service_units),
         "billing": lambda run: billing_loads.load_billing(
             run, inputs.billing_export, inputs.service_units, as_of.date()
         ),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators import balance, billing
 from mainsight.operators.reference_data import network
-from mainsight.plans import billing_loads
+from mainsight.plans import balance_loads
 from mainsight.plans.runs import Run
 from mainsight.queries.defaults import SUMMARY_SINCE
 from mainsight.queries.derived import Derived
@@ -29,7 +29,7 @@ def efficiency_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def water_balance_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge history and supply into supplied, billed and lost volume per zone and month; returns the balance table."""
     data, warehouse = Derived(spark, data_dir), Warehouse(spark, warehouse_dir)
-    billing_loads.load_water_balance(Run(warehouse, "balance"), data.workbook_cells, data.service_units)
+    balance_loads.load_water_balance(Run(warehouse, "balance"), data.workbook_cells, data.service_units)
     return warehouse.read("balance")
 
 

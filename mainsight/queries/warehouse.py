@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators.quality.integrity import table_counts
-from mainsight.plans import billing_loads, figure_loads, full_run, sensor_loads
+from mainsight.plans import balance_loads, billing_loads, figure_loads, full_run, sensor_loads
 from mainsight.plans.entry_commands import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.views import publish_views
@@ -47,7 +47,7 @@ def reporting_views_publish(
         spark,
         lambda: sensor_loads.load_readings(Run(warehouse, "readings"), inputs.sensor_readings, inputs.measure_points),
         lambda: billing_loads.load_billing(Run(warehouse, "billing"), inputs.billing_export, units, as_of.date()),
-        lambda: billing_loads.load_water_balance(Run(warehouse, "balance"), cells, units),
+        lambda: balance_loads.load_water_balance(Run(warehouse, "balance"), cells, units),
         lambda: figure_loads.load_workbook_cells(Run(warehouse, "workbooks"), cells, units, codes),
         lambda: figure_loads.load_approved_entries(Run(warehouse, "entries"), entries, units, codes),
     )
