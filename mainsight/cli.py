@@ -14,10 +14,11 @@ from mainsight.plans.runs import Run
 from mainsight.plans.spreadsheets import with_spreadsheets
 from mainsight.plans.views import publish_lookup_views, publish_views
 from mainsight.queries.catalog import QUERIES
+from mainsight.sensor_rules import DEFAULT_RULES, read_rules
 from mainsight.session import build_session
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import landing_roots, read_landing_folder, stream_files
-from mainsight.storage.warehouse import Warehouse
+from mainsight.storage.warehouse import LAYOUTS, Warehouse
 from mainsight.streaming import sensors as streams
 
 # How far back a nightly load re-reads the SCADA archive, to pick up values that were archived late.
@@ -42,9 +43,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     if not args.checks_only:
         inputs = _with_spreadsheets(warehouse, inputs, args)
         if args.landing:
-            inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing))
+            inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing, args.rules.logger_roots))
         since = args.scada_since or args.as_of - SCADA_LOOKBACK
-        for ended in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds):
+        for ended in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds, args.rules):
             print(f"{ended.feed:<10} {ended.status:<10} {ended.seconds:>7.1f} s  {ended.error or ended.stages}")
             failed |= ended.status == full_run.FAILED
     if feeds and not args.no_checks:
@@ -81,22 +82,22 @@ def _refresh_status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what arrives in a folder, and resume where the same stream last stopped."""
     warehouse, inputs = _open(spark, args)
-    points, every = inputs.measure_points, args.every
+    points, options = inputs.measure_points, {"every": args.every, "rules": args.rules}
 
     def arriving(table: str) -> DataFrame:
         return streams.stream_table(spark, args.folder, table)
 
     match args.stream:
         case "logger":
-            files = stream_files(spark, landing_roots(args.folder))
-            query = streams.ingest_logger_files(warehouse, files, points, every=every)
+            files = stream_files(spark, landing_roots(args.folder, args.rules.logger_roots))
+            query = streams.ingest_logger_files(warehouse, files, points, **options)
         case "scada":
             archive, since = arriving("scada_archive"), args.scada_since or datetime.min
-            query = streams.ingest_scada_archive(warehouse, archive, inputs.scada_variables, points, since, every)
+            query = streams.ingest_scada_archive(warehouse, archive, inputs.scada_variables, points, since, **options)
         case "point-status":
-            query = streams.maintain_point_status(warehouse, arriving("sensor_readings"), points, every=every)
+            query = streams.maintain_point_status(warehouse, arriving("sensor_readings"), points, **options)
         case _:
-            query = streams.maintain_daily_min_flow(warehouse, arriving("sensor_readings"), points, every)
+            query = streams.maintain_daily_min_flow(warehouse, arriving("sensor_readings"), points, **options)
     query.awaitTermination()
 
 
@@ -115,6 +116,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.inputs, warehouse_dir=args.warehouse) if writes else query(spark, args.inputs), args)
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the table folders that a retention job may expire once no running query reads them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in LAYOUTS:
+        for folder in warehouse.table(name).superseded_folders():
+            print(folder)
+
+
 def _list_queries() -> int:
     """List the named queries."""
     for name, query in QUERIES.items():
@@ -139,9 +148,10 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
+    running = argparse.ArgumentParser(add_help=False)
+    running.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    reading = argparse.ArgumentParser(add_help=False, parents=[running])
     reading.add_argument("--inputs", required=True, help="folder of the input tables")
-    reading.add_argument("--master", help="Spark master, if spark-submit does not set it")
     storing = argparse.ArgumentParser(add_help=False, parents=[reading])
     storing.add_argument("--warehouse", required=True, help="folder of the warehouse")
     storing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
@@ -177,12 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=["logger", "scada", "point-status", "min-flow"])
     stream.add_argument("folder", help="landing folder for the logger stream, else a folder of arriving Parquet files")
     stream.add_argument("--every", help="keep running and look this often, like '10 minutes'")
-    for with_scada in (load, stream):
-        with_scada.add_argument("--scada-since", type=datetime.fromisoformat, help="earliest SCADA time to load")
+    for with_sensors in (load, stream):
+        with_sensors.add_argument("--scada-since", type=datetime.fromisoformat, help="earliest SCADA time to load")
+        with_sensors.add_argument("--rules", type=read_rules, default=DEFAULT_RULES, help="TOML file of sensor rules")
 
     add("sql", _sql, storing, showing).add_argument("statement")
     query = add("query", _query, reading, showing)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--warehouse", help="where a job that writes does so; without it, the job is a trial run")
     add("queries", _list_queries)
+    add("superseded", _list_superseded, running).add_argument("--warehouse", required=True)
     return parser

@@ -21,6 +21,8 @@ _BASE_LETTERS = {
     if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
 }
 
+_NO_MATCH = "(?!)"
+
 
 def trimmed(text: Column | str) -> Column:
     """Without outer white space of any kind; Spark's own `trim` removes only plain spaces."""
@@ -60,7 +62,7 @@ def folded(text: Column | str) -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether one of `words` occurs anywhere in the text."""
-    return text.rlike("|".join(map(re.escape, words)))
+    return text.rlike("|".join(map(re.escape, words)) or _NO_MATCH)
 
 
 def joined(texts: Column, separator: str) -> Column:

@@ -11,8 +11,7 @@ from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.merge import CHANGE_TYPE, merge_rows
 from mainsight.operators.core.selection import keep_first
 from mainsight.operators.core.sequences import with_position
-from mainsight.sources.logger_files import ROOT_SOURCES
-from mainsight.sources.scada import SCADA_SOURCE
+from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
 from mainsight.sources.sheets import RECORD_ORDER, feed_cells, sheet_records
 
 # The headers of the logger list, the station list and the label list.
@@ -85,7 +84,7 @@ def logger_records(cells: DataFrame) -> DataFrame:
         *RECORD_ORDER,
         logger_point_code(parse_whole_number("logger_id")).alias("point_code"),
         non_blank(name).alias("point_name"),
-        F.lit(ROOT_SOURCES["live"]).alias("source_code"),
+        F.lit(DEFAULT_RULES.logger_roots["live"]).alias("source_code"),
         _group_name(),
         parse_number("latitude").alias("latitude"),
         parse_number("longitude").alias("longitude"),

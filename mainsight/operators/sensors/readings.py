@@ -4,10 +4,9 @@ All feeds come here in one shape, with three columns that say where a reading ca
 extracted or its file was written), `file_name`, and `record_id` (its arrival number, line number or variable).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,10 @@ from mainsight.functions.logic import first_match, is_true, mapped
 from mainsight.functions.numbers import has_value, nan_to_null
 from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.selection import keep_last
-from mainsight.sources.logger_files import ROOT_SOURCES
-from mainsight.sources.scada import SCADA_SOURCE
+from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE, FeedRules, SensorRules
 
 KEY = ("point_code", "kind", "channel", "read_at")
 MEASURES = ("flow", "pressure", "upstream_pressure", "downstream_pressure", "counter", "volume")
-SOURCES = (*ROOT_SOURCES.values(), SCADA_SOURCE)
 UNKNOWN_POINT = "point_mesure_introuvable"
 
 # Among the valid copies of a reading, the one that is greatest in these columns wins.
@@ -29,21 +26,7 @@ EXTRACT_PRECEDENCE = ("sent_at", "record_id")
 LOGGER_PRECEDENCE = ("sent_at", "file_name", "record_id")
 SCADA_PRECEDENCE = ("record_id", "raw_value")
 
-
-class Limits(NamedTuple):
-    """A value below 0 or above `normal` is suspect; one whose magnitude is above `absolute` is rejected."""
-
-    normal: float
-    absolute: float
-
-
-# Plausible values by kind. Loggers measure pressure in metres and SCADA in bar; other kinds have no limits.
-LOGGER_LIMITS = {
-    "PRESSION": Limits(200, 500),
-    "DEBIT": Limits(5_000, 50_000),
-    "INDEX": Limits(999_999_999_999, 999_999_999_999),
-}
-SCADA_LIMITS = LOGGER_LIMITS | {"PRESSION": Limits(20, 100), "VOLUME": Limits(100_000, 1_000_000)}
+_NORMAL_MAXIMUM, _ABSOLUTE_LIMIT = 0, 1
 
 
 def from_extract(sensor_readings: DataFrame) -> DataFrame:
@@ -63,17 +46,17 @@ def from_scada_values(values: DataFrame) -> DataFrame:
     return renamed.withColumn("sent_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def valid(extracted: DataFrame, points: DataFrame) -> DataFrame:
+def valid(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The readings that break no rule, copies included."""
-    rules = _reject_rules(unknown_point=F.lit(False))
-    plausible = extracted.where(reduce(and_, (~broken for broken, _ in rules)))
+    flaws = _flaws(rules, unknown_point=F.lit(False))
+    plausible = extracted.where(reduce(and_, (~broken for broken, _ in flaws)))
     return at_points(plausible, points)
 
 
-def rejected(extracted: DataFrame, points: DataFrame) -> DataFrame:
+def rejected(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """All other readings, each with the first rule that it breaks in `reject_reason`."""
     flagged = flag_known(extracted, points, "point_code", "_is_known", spread_by="read_at")
-    reason = first_match(_reject_rules(unknown_point=~F.col("_is_known")))
+    reason = first_match(_flaws(rules, unknown_point=~F.col("_is_known")))
     return (
         flagged.withColumns({"reject_reason": reason, "raw_value": nan_to_null("raw_value")})
         .where(F.col("reject_reason").isNotNull())
@@ -81,17 +64,22 @@ def rejected(extracted: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def table_rows(extracted: DataFrame, points: DataFrame, precedence: Sequence[str] = EXTRACT_PRECEDENCE) -> DataFrame:
+def table_rows(
+    extracted: DataFrame,
+    points: DataFrame,
+    precedence: Sequence[str] = EXTRACT_PRECEDENCE,
+    rules: SensorRules = DEFAULT_RULES,
+) -> DataFrame:
     """One graded row per point, kind, channel and time. A rejected copy never displaces a valid one."""
-    return _graded_and_routed(keep_last(valid(extracted, points), KEY, precedence))
+    return _graded_and_routed(keep_last(valid(extracted, points, rules), KEY, precedence), rules)
 
 
-def table_rows_of_runs(extracted: DataFrame, points: DataFrame) -> DataFrame:
+def table_rows_of_runs(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """What loading several nightly runs one after another gives, in one pass.
 
     Each `sent_at` is one run. A reading has the value and grade of the last run's winner, and the first run's source.
     """
-    rows = _graded_and_routed(valid(extracted, points))
+    rows = _graded_and_routed(valid(extracted, points, rules), rules)
     values = F.struct(*(name for name in rows.columns if name not in (*KEY, "source_code")))
     merged = rows.groupBy(*KEY).agg(
         F.min_by("source_code", F.struct("sent_at", -F.col("record_id"))).alias("source_code"),
@@ -130,31 +118,33 @@ def grade(suspect: Column) -> Column:
     return F.when(suspect, "SUSPECT").otherwise("GOOD")
 
 
-def has_known_source() -> Column:
+def has_known_source(rules: SensorRules = DEFAULT_RULES) -> Column:
     """Whether a reading names one of the warehouse's sources."""
-    return F.col("source_code").isNotNull() & F.col("source_code").isin(*SOURCES)
+    return F.col("source_code").isNotNull() & F.col("source_code").isin(*rules.sources)
+
 
+def _limit(rules: SensorRules, which: int) -> Column:
+    """One of the two limits of a reading's feed and kind; null if there are none."""
 
-def _limit(name: str) -> Column:
-    def by_kind(limits: Mapping[str, Limits]) -> Column:
-        return mapped(F.col("kind"), {kind: float(getattr(limit, name)) for kind, limit in limits.items()})
+    def by_kind(feed: FeedRules) -> Column:
+        return mapped(F.col("kind"), {kind: float(limits[which]) for kind, limits in feed.limits.items()})
 
-    return F.when(F.col("source_code") == SCADA_SOURCE, by_kind(SCADA_LIMITS)).otherwise(by_kind(LOGGER_LIMITS))
+    return F.when(F.col("source_code") == SCADA_SOURCE, by_kind(rules.scada)).otherwise(by_kind(rules.logger))
 
 
-def _reject_rules(unknown_point: Column) -> list[tuple[Column, Column | str]]:
+def _flaws(rules: SensorRules, unknown_point: Column) -> list[tuple[Column, Column | str]]:
     """What makes a reading unfit to load, with its reason, in order of priority. No condition is ever null."""
     no_time = F.when(F.col("source_code") == SCADA_SOURCE, "datehe_invalide").otherwise("date_heure_invalide")
     return [
         (~has_value("raw_value"), "valeur_null"),
         (F.col("read_at").isNull(), no_time),
-        (~has_known_source(), "source_mesure_introuvable"),
+        (~has_known_source(rules), "source_mesure_introuvable"),
         (unknown_point, UNKNOWN_POINT),
-        (is_true(F.abs("raw_value") > _limit("absolute")), "valeur_BAD_seuil_absolu"),
+        (is_true(F.abs("raw_value") > _limit(rules, _ABSOLUTE_LIMIT)), "valeur_BAD_seuil_absolu"),
     ]
 
 
-def _graded_and_routed(accepted: DataFrame) -> DataFrame:
+def _graded_and_routed(accepted: DataFrame, rules: SensorRules) -> DataFrame:
     """Grade each value and put it, in its own unit, in the measure column for its kind and side."""
     value, kind = F.col("raw_value"), F.col("kind")
     upstream, downstream = is_true("is_upstream"), is_true("is_downstream")
@@ -166,7 +156,7 @@ def _graded_and_routed(accepted: DataFrame) -> DataFrame:
         "counter": kind == "INDEX",
         "volume": kind == "VOLUME",
     }
-    normal = _limit("normal")
+    normal = _limit(rules, _NORMAL_MAXIMUM)
     return accepted.select(
         *KEY,
         "source_code",

@@ -16,9 +16,9 @@ from mainsight.operators.figures.rules import ENTRY_ORIGIN, WORKBOOK_ORIGIN
 from mainsight.plans import balance_loads, billing_loads, figure_loads, sensor_loads
 from mainsight.plans.entry_commands import current_entries
 from mainsight.plans.runs import Run, new_run_id
+from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE, SensorRules
 from mainsight.session import together
 from mainsight.sources.inputs import Inputs
-from mainsight.sources.scada import SCADA_SOURCE
 from mainsight.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,12 @@ class FeedOutcome:
 
 
 def load_feeds(
-    warehouse: Warehouse, inputs: Inputs, as_of: datetime, scada_since: datetime, feeds: Collection[str] = tuple(FEEDS)
+    warehouse: Warehouse,
+    inputs: Inputs,
+    as_of: datetime,
+    scada_since: datetime,
+    feeds: Collection[str] = tuple(FEEDS),
+    rules: SensorRules = DEFAULT_RULES,
 ) -> list[FeedOutcome]:
     """Load `feeds` side by side, and store and return how each of the six ended.
 
@@ -64,7 +69,7 @@ def load_feeds(
     if unknown := set(feeds) - FEEDS.keys():
         raise ValueError(f"Unknown feeds: {', '.join(sorted(unknown))}")
     run_id = new_run_id()
-    loads = _loads(warehouse, inputs, as_of, scada_since)
+    loads = _loads(inputs, as_of, scada_since, rules)
 
     def attempt(feed: str) -> FeedOutcome:
         if feed not in feeds:
@@ -94,7 +99,7 @@ def check_tables(warehouse: Warehouse, feeds: Collection[str] = tuple(FEEDS)) ->
 
 
 def _loads(
-    warehouse: Warehouse, inputs: Inputs, as_of: datetime, scada_since: datetime
+    inputs: Inputs, as_of: datetime, scada_since: datetime, rules: SensorRules
 ) -> dict[str, Callable[[Run], object]]:
     """Each load opens its inputs only when it runs, so that a missing table fails just the feeds that need it."""
     return {
@@ -102,11 +107,11 @@ def _loads(
             run, inputs.workbook_cells, inputs.service_units, inputs.code_lists
         ),
         "entries": lambda run: figure_loads.load_approved_entries(
-            run, current_entries(warehouse, inputs), inputs.service_units, inputs.code_lists
+            run, current_entries(run.warehouse, inputs), inputs.service_units, inputs.code_lists
         ),
-        "logger": lambda run: sensor_loads.load_logger_files(run, inputs.landing_files, inputs.measure_points),
+        "logger": lambda run: sensor_loads.load_logger_files(run, inputs.landing_files, inputs.measure_points, rules),
         "scada": lambda run: sensor_loads.load_scada_archive(
-            run, inputs.scada_archive, inputs.scada_variables, inputs.measure_points, scada_since
+            run, inputs.scada_archive, inputs.scada_variables, inputs.measure_points, scada_since, rules
         ),
         "balance": lambda run: balance_loads.load_water_balance(run, inputs.workbook_cells, inputs.service_units),
         "billing": lambda run: billing_loads.load_billing(

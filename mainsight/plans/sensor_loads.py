@@ -1,53 +1,67 @@
 """The loads of the reading table, which all sensor feeds share, and the reports that are stored beside it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from mainsight.operators.sensors import readings, status
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, LoadCounts, Run
+from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
 from mainsight.sources import logger_files, scada
 from mainsight.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def load_logger_files(
-    run: Run, files: DataFrame, points: DataFrame, sources: Mapping[str, str] = logger_files.ROOT_SOURCES
-) -> LoadCounts:
+def load_logger_files(run: Run, files: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> LoadCounts:
     """Load landed logger files. A stored reading is replaced only by one from a file that is at least as new."""
-    extracted = run.keep(EXTRACTED, readings.from_logger_lines(logger_files.file_readings(files, sources)))
-    cleaned = readings.table_rows(extracted, points, readings.LOGGER_PRECEDENCE)
-    return _load(run, extracted, points, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
+    extracted = run.keep(EXTRACTED, readings.from_logger_lines(logger_files.file_readings(files, rules)))
+    cleaned = readings.table_rows(extracted, points, readings.LOGGER_PRECEDENCE, rules)
+    rejected = readings.rejected(extracted, points, rules)
+    return _load(run, extracted, cleaned, rejected, newer_by=readings.LOGGER_PRECEDENCE)
 
 
 def load_scada_archive(
-    run: Run, archive: DataFrame, variables: DataFrame, points: DataFrame, since: datetime, is_partial: bool = False
+    run: Run,
+    archive: DataFrame,
+    variables: DataFrame,
+    points: DataFrame,
+    since: datetime,
+    rules: SensorRules = DEFAULT_RULES,
+    is_partial: bool = False,
 ) -> LoadCounts:
     """Load the archive's values from `since` on.
 
     The archive is the truth, so its values overwrite stored ones. If `archive` `is_partial`, as a stream's batch
     is, a stored value may be the rightful winner of its key, and the two compete.
     """
-    extracted = run.keep(EXTRACTED, readings.from_scada_values(scada.archive_readings(archive, variables, since)))
-    cleaned = readings.table_rows(extracted, points, readings.SCADA_PRECEDENCE)
-    return _load(run, extracted, points, cleaned, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
+    values = scada.archive_readings(archive, variables, since, rules)
+    extracted = run.keep(EXTRACTED, readings.from_scada_values(values))
+    cleaned = readings.table_rows(extracted, points, readings.SCADA_PRECEDENCE, rules)
+    rejected = readings.rejected(extracted, points, rules)
+    return _load(run, extracted, cleaned, rejected, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
 
 
-def load_readings(run: Run, sensor_readings: DataFrame, points: DataFrame) -> LoadCounts:
+def load_readings(
+    run: Run, sensor_readings: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES
+) -> LoadCounts:
     """Load already extracted readings. The latest extraction of a reading wins, in whatever order they are loaded."""
     extracted = readings.from_extract(sensor_readings)
-    cleaned = readings.table_rows(extracted, points)
-    return _load(run, extracted, points, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
+    cleaned = readings.table_rows(extracted, points, rules=rules)
+    rejected = readings.rejected(extracted, points, rules)
+    return _load(run, extracted, cleaned, rejected, newer_by=readings.EXTRACT_PRECEDENCE)
 
 
-def merge_nightly_runs(run: Run, sensor_readings: DataFrame, points: DataFrame) -> LoadCounts:
+def merge_nightly_runs(
+    run: Run, sensor_readings: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES
+) -> LoadCounts:
     """Merge one or more nights' extractions: late rows are added, corrections overwrite, the first source stays."""
     extracted = readings.from_extract(sensor_readings)
-    cleaned = readings.table_rows_of_runs(extracted, points)
-    return _load(run, extracted, points, cleaned, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
+    cleaned = readings.table_rows_of_runs(extracted, points, rules)
+    rejected = readings.rejected(extracted, points, rules)
+    return _load(run, extracted, cleaned, rejected, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
 
 
 def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFrame, as_of: datetime) -> None:
@@ -58,18 +72,18 @@ def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFr
 def _load(
     run: Run,
     extracted: DataFrame,
-    points: DataFrame,
     cleaned: DataFrame,
+    rejected: DataFrame,
     newer_by: Sequence[str],
     insert_only: Sequence[str] = (),
 ) -> LoadCounts:
     table = run.warehouse.table("readings")
     loaded, _, total = run.together(
         lambda: table.upsert(run.trace(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
-        lambda: run.keep(REJECTED, readings.rejected(extracted, points)),
+        lambda: run.keep(REJECTED, rejected),
         lambda: run.row_counts[EXTRACTED] if EXTRACTED in run.row_counts else extracted.count(),
     )
-    rejected = run.row_counts[REJECTED]
-    counts = LoadCounts(extracted=total, rejected=rejected, duplicates=total - rejected - loaded, loaded=loaded)
+    rejects = run.row_counts[REJECTED]
+    counts = LoadCounts(extracted=total, rejected=rejects, duplicates=total - rejects - loaded, loaded=loaded)
     log.info("%s run %s: %s", run.job, run.run_id, counts)
     return counts

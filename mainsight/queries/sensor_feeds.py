@@ -1,6 +1,7 @@
 """From logger files, the SCADA archive and extracted readings to the reading table."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from mainsight.operators.sensors.readings import KEY, MEASURES
 from mainsight.plans import sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, Run
 from mainsight.queries.defaults import SCADA_SINCE
+from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
 from mainsight.sources import logger_files, scada
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import read_files, read_landing_folder
@@ -27,7 +29,8 @@ def logger_file_inventory(spark: SparkSession, data_dir: str, roots: Mapping[str
     """
     if roots is None:
         return logger_files.file_inventory(Inputs(spark, data_dir).landing_files)
-    return logger_files.file_inventory(read_files(spark, {folder: folder for folder in roots}), roots)
+    files = read_files(spark, {folder: folder for folder in roots})
+    return logger_files.file_inventory(files, replace(DEFAULT_RULES, logger_roots=roots))
 
 
 def logger_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +59,9 @@ def logger_files_load(
 ) -> DataFrame:
     """Load landed logger files into the reading table, setting bad rows aside; returns the stored logger readings."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    files = read_landing_folder(spark, landing_dir) if landing_dir else inputs.landing_files
+    files = read_landing_folder(spark, landing_dir, DEFAULT_RULES.logger_roots) if landing_dir else inputs.landing_files
     sensor_loads.load_logger_files(Run(warehouse, "logger"), files, inputs.measure_points)
-    stored = warehouse.read("readings").where(F.col("source_code") != scada.SCADA_SOURCE)
+    stored = warehouse.read("readings").where(F.col("source_code") != SCADA_SOURCE)
     return stored.withColumnRenamed("file_name", "file_path").select(
         "point_code", "channel", "read_at", "kind", "source_code", "unit", "quality", *MEASURES, "file_path"
     )
@@ -72,7 +75,7 @@ def scada_archive_load(
     sensor_loads.load_scada_archive(
         Run(warehouse, "scada"), inputs.scada_archive, inputs.scada_variables, inputs.measure_points, since
     )
-    stored = warehouse.read("readings").where(F.col("source_code") == scada.SCADA_SOURCE)
+    stored = warehouse.read("readings").where(F.col("source_code") == SCADA_SOURCE)
     return stored.withColumnRenamed("record_id", "variable_id").select(
         "point_code", "channel", "read_at", "kind", "variable_id", "unit", "quality", *MEASURES
     )

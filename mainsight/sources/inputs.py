@@ -21,7 +21,7 @@ class Inputs:
     """The tables `<folder>/<name>.parquet`, each opened when it is first used.
 
     A keyword argument supplies a table from elsewhere instead, for example from a landing folder or a database:
-    `Inputs(spark, folder, landing_files=read_landing_folder(spark, landing))`.
+    `Inputs(spark, folder, landing_files=read_files(spark, roots))`.
     """
 
     sensor_readings = _table("sensor_readings", "Extracted logger and SCADA readings, not yet checked.")

@@ -1,7 +1,7 @@
 """Folders of dropped files as a table of files: `file_path`, `modified_at`, `content`."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,17 @@ from mainsight.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-LANDING_SUBFOLDERS = ("live", "archive", "workbooks")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landing_roots(folder: str) -> dict[str, str]:
-    """The roots of a landing folder with the usual subfolders."""
-    return {name: f"{str(folder).rstrip('/')}/{name}" for name in LANDING_SUBFOLDERS}
+def landing_roots(folder: str, subfolders: Iterable[str]) -> dict[str, str]:
+    """Subfolders of one landing folder as roots."""
+    return {name: f"{str(folder).rstrip('/')}/{name}" for name in subfolders}
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below `live/`, `archive/` and `workbooks/` of one folder."""
-    return read_files(spark, landing_roots(folder))
+def read_landing_folder(spark: SparkSession, folder: str, subfolders: Iterable[str]) -> DataFrame:
+    """The files below some subfolders of one folder, with their paths relative to it."""
+    return read_files(spark, landing_roots(folder, subfolders))
 
 
 def read_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:

@@ -5,8 +5,6 @@ counter file `12_02_INX.csv` has a header `Date - Heure<TAB><label>` and `time<T
 computed from a file's own row with built-in functions, so there is no join and no Python on the executors.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,32 +15,14 @@ from mainsight.functions.logic import first_match, mapped
 from mainsight.functions.numbers import parse_number
 from mainsight.functions.text import contains_any, trimmed, unquoted
 from mainsight.operators.core.frames import with_parsed_columns
+from mainsight.sensor_rules import DEFAULT_RULES, FeedRules, SensorRules
 from mainsight.session import use_all_cores
 
-# The source code of the files below each root.
-ROOT_SOURCES = {"live": "PMAC_LIVE", "archive": "PMAC_ARCHIVE"}
-
 # Alarm lists, logs and lock files, and the folders that hold no readings.
 SKIPPED_NAME_PARTS = ("_ALM", "_LOG", "~$")
 SKIPPED_FOLDERS = ("BACKUP", "LOG")
 
-# Words in a header's label that tell the kind of measure and the side of a regulator. The first kind that matches
-# wins, and a trailing space is part of its word.
-KIND_WORDS = {
-    "PRESSION": ("press", "aval", "amont", "inlet", "outlet"),
-    "DEBIT": ("debit", "débit", "flow", "deb ", "entree", "entrée", "ent ", "sor", "st "),
-    "INDEX": ("index", "compteur"),
-    "VOLUME": ("vol",),
-}
-UPSTREAM_WORDS = ("amont", "inlet", "entree", "entrée", "ent ", "in ")
-DOWNSTREAM_WORDS = ("aval", "outlet", "sortie", "sor ", "st ", "out ")
-
-# Units that tell the kind where no word does, and each kind's unit where the header leaves it empty.
-KIND_UNITS = {
-    "PRESSION": ("m", "bar", "mbar"),
-    "DEBIT": ("cum/hr", "m3/hr", "m3/h", "l/s", "cuft/hr", "ft3/hr"),
-    "INDEX": ("m3", "cum"),
-}
+# The unit of each kind where the label tells the kind and the header leaves the unit empty.
 DEFAULT_UNITS = {"PRESSION": "m", "DEBIT": "m3/hr", "INDEX": "m3", "VOLUME": "m3"}
 
 LONG_FILE_BYTES = 4 * 2**20
@@ -54,9 +34,9 @@ _SITE_LINE = r"(?md)^.*Site Name.*"
 _FILLED_LINE = r"(?dU)\S.*"
 
 
-def file_inventory(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES) -> DataFrame:
+def file_inventory(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The logger files worth loading, with point, channel number, encoding and number of non-blank lines."""
-    return _decoded(files, sources).select(
+    return _decoded(files, rules).select(
         "file_path",
         "source_code",
         "point_code",
@@ -67,25 +47,25 @@ def file_inventory(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES)
     )
 
 
-def file_lines(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES) -> DataFrame:
+def file_lines(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The decoded non-blank lines of the logger files; `line_no` counts all lines from 1."""
-    lines = _with_lines(_decoded(files, sources))
+    lines = _with_lines(_decoded(files, rules))
     return lines.where(trimmed("line") != "").select("file_path", "line_no", "encoding", "line")
 
 
-def file_channels(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES) -> DataFrame:
+def file_channels(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """What each logger file with a header measures, in which unit and on which side of a regulator."""
-    return _classified(_with_header(_decoded(files, sources))).select(
+    return _classified(_with_header(_decoded(files, rules)), rules.logger).select(
         "file_path", "kind", "channel", "unit", "is_upstream", "is_downstream"
     )
 
 
-def file_readings(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES) -> DataFrame:
+def file_readings(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """One row per readable line after a file's header, with all that is known of its file.
 
     A line is readable if it has a real time and either a number or `nan`, which gives a null value.
     """
-    described = _classified(_with_header(_decoded(files, sources))).withColumns(
+    described = _classified(_with_header(_decoded(files, rules)), rules.logger).withColumns(
         {
             "header_line_no": F.array_position(F.split("text", "\n"), F.col("header")),
             "site_name": F.when(~F.col("is_counter"), _field(F.regexp_extract("text", _SITE_LINE, 0), 1)),
@@ -118,11 +98,11 @@ def file_readings(files: DataFrame, sources: Mapping[str, str] = ROOT_SOURCES) -
     )
 
 
-def _decoded(files: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+def _decoded(files: DataFrame, rules: SensorRules) -> DataFrame:
     """The wanted files with their text and what their path says."""
     path = F.col("file_path")
     name = F.substring_index(path, "/", -1)
-    source_code = first_match((path.startswith(f"{root}/"), code) for root, code in sources.items())
+    source_code = first_match((path.startswith(f"{root}/"), code) for root, code in rules.logger_roots.items())
     wanted = files.where(
         source_code.isNotNull()
         & path.endswith(".csv")
@@ -151,21 +131,21 @@ def _with_header(decoded: DataFrame) -> DataFrame:
     return with_parsed_columns(decoded, header=header).where(F.col("header") != "")
 
 
-def _classified(headed: DataFrame) -> DataFrame:
+def _classified(headed: DataFrame, rules: FeedRules) -> DataFrame:
     """Add kind, channel, unit and sides. A counter file has no label and no unit, which makes it an INDEX in m3."""
     series_header = F.when(~F.col("is_counter"), F.col("header"))
     labelled = headed.withColumns(
         {"header_label": _field(series_header, 1), "unit": F.coalesce(_field(series_header, 2), F.lit("m3"))}
     ).withColumn("label", F.lower(F.coalesce(trimmed("header_label"), F.lit(""))))
     label, unit = F.col("label"), F.col("unit")
-    kind_by_word = first_match((contains_any(label, words), kind) for kind, words in KIND_WORDS.items())
-    kind_by_unit = first_match(((F.lower(unit).isin(*units), kind) for kind, units in KIND_UNITS.items()), "AUTRE")
+    kind_by_word = first_match((contains_any(label, words), kind) for kind, words in rules.kind_words.items())
+    kind_by_unit = first_match((F.lower(unit).isin(*units), kind) for kind, units in rules.kind_units.items())
     return labelled.withColumns(
         {
-            "kind": F.coalesce(kind_by_word, kind_by_unit),
+            "kind": F.coalesce(kind_by_word, kind_by_unit, F.lit("AUTRE")),
             "unit": F.when(unit == "", mapped(kind_by_word, DEFAULT_UNITS, "")).otherwise(unit),
-            "is_upstream": contains_any(label, UPSTREAM_WORDS),
-            "is_downstream": contains_any(label, DOWNSTREAM_WORDS),
+            "is_upstream": contains_any(label, rules.upstream_words),
+            "is_downstream": contains_any(label, rules.downstream_words),
         }
     ).withColumn("channel", channel_code("kind", "channel_no"))
 

@@ -10,32 +10,25 @@ from mainsight.functions.keys import channel_code, scada_point_code
 from mainsight.functions.logic import first_match
 from mainsight.functions.text import contains_any, trimmed
 from mainsight.operators.core.lookup import lookup
+from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE, FeedRules, SensorRules
 
-SCADA_SOURCE = "PCWIN"
 
-# Words in a variable's label, and units, that tell what it measures and on which side of a regulator.
-PRESSURE_UNITS = ("m", "bar", "mbar")
-FRENCH_FLOW_WORDS = ("debit", "débit")
-FLOW_UNITS = ("m3/h", "m3/hr", "l/s", "cum/hr")
-COUNTER_WORDS = ("comptage", "index")
-UPSTREAM_WORDS = ("amont", "inlet", "entree", "entrée")
-DOWNSTREAM_WORDS = ("aval", "outlet", "sortie")
-
-
-def variable_catalog(variables: DataFrame) -> DataFrame:
+def variable_catalog(variables: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """Every variable's kind, channel, display class, nature, granularity and sides."""
-    return _classified(variables).select(
+    return _classified(variables, rules.scada).select(
         "variable_id", "kind", "channel", "display_class", "nature", "granularity", "is_upstream", "is_downstream"
     )
 
 
-def archive_readings(archive: DataFrame, variables: DataFrame, since: datetime) -> DataFrame:
+def archive_readings(
+    archive: DataFrame, variables: DataFrame, since: datetime, rules: SensorRules = DEFAULT_RULES
+) -> DataFrame:
     """The archived values from `since` on, once for each station of their variable.
 
     Variables are classified before the join, so that work is done once per variable and not once per value.
     """
     channels = (
-        _classified(variables)
+        _classified(variables, rules.scada)
         .withColumn("station", F.explode("stations"))
         .select(
             "variable_id",
@@ -53,7 +46,7 @@ def archive_readings(archive: DataFrame, variables: DataFrame, since: datetime)
     return readings.withColumn("source_code", F.lit(SCADA_SOURCE))
 
 
-def _classified(variables: DataFrame) -> DataFrame:
+def _classified(variables: DataFrame, rules: FeedRules) -> DataFrame:
     plain = variables.withColumns(
         {
             "_label": F.lower(F.coalesce("variable_label", F.lit(""))),
@@ -65,35 +58,32 @@ def _classified(variables: DataFrame) -> DataFrame:
     channel_no = F.format_string("%02d", F.pmod("variable_id", F.lit(100)))
     return plain.withColumns(
         {
-            "kind": _kind(label, unit),
+            "kind": _kind(label, unit, rules),
             **_display_class_and_nature(label, unit),
             "granularity": F.when(label.contains("jour"), "JOURNALIER").otherwise("INSTANTANE"),
-            "is_upstream": contains_any(label, UPSTREAM_WORDS),
-            "is_downstream": contains_any(label, DOWNSTREAM_WORDS),
+            "is_upstream": contains_any(label, rules.upstream_words),
+            "is_downstream": contains_any(label, rules.downstream_words),
         }
     ).withColumn("channel", channel_code("kind", channel_no))
 
 
-def _kind(label: Column, unit: Column) -> Column:
-    return first_match(
-        [
-            (label.contains("vol") & label.contains("journ"), "VOLUME"),
-            (label.contains("press") | unit.isin(*PRESSURE_UNITS), "PRESSION"),
-            (contains_any(label, (*FRENCH_FLOW_WORDS, "flow")) | unit.isin(*FLOW_UNITS), "DEBIT"),
-            (contains_any(label, (*COUNTER_WORDS, "cumul")), "INDEX"),
-        ],
-        "AUTRE",
-    )
+def _kind(label: Column, unit: Column, rules: FeedRules) -> Column:
+    """A daily volume, else the first kind with one of its words in the label or with that unit."""
+    kinds = [
+        (contains_any(label, words) | unit.isin(list(rules.kind_units.get(kind, ()))), kind)
+        for kind, words in rules.kind_words.items()
+    ]
+    return first_match([(label.contains("vol") & label.contains("journ"), "VOLUME"), *kinds], "AUTRE")
 
 
 def _display_class_and_nature(label: Column, unit: Column) -> dict[str, Column]:
     """Both come from the same five tests, which are stricter than those for the kind, but in different orders."""
-    flow_word = contains_any(label, FRENCH_FLOW_WORDS)
+    flow_word = contains_any(label, ("debit", "débit"))
     pressure = label.contains("pression") | (unit == "bar")
     daily_volume = label.contains("volume") & label.contains("journalier")
     minimum_flow = flow_word & label.contains("min")
     flow = flow_word | (unit == "m3/h")
-    counter = contains_any(label, COUNTER_WORDS)
+    counter = contains_any(label, ("comptage", "index"))
     display_classes = [
         (pressure, "PRESSION"),
         (daily_volume, "VOLUME_JOURNALIER"),

@@ -6,8 +6,9 @@ what they are and not by when they arrived. So the order and cut of the batches
 replayed after a stop writes the same rows again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +18,8 @@ from mainsight.operators.core.lookup import lookup
 from mainsight.operators.sensors import flow, readings, status
 from mainsight.plans import sensor_loads
 from mainsight.plans.runs import Run
+from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
 from mainsight.session import materialize
-from mainsight.sources.logger_files import ROOT_SOURCES
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.warehouse import Warehouse
 
@@ -35,8 +36,8 @@ def ingest_logger_files(
     warehouse: Warehouse,
     files: DataFrame,
     points: DataFrame,
-    sources: Mapping[str, str] = ROOT_SOURCES,
     every: str | None = None,
+    rules: SensorRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Load logger files as they land.
 
@@ -45,7 +46,7 @@ def ingest_logger_files(
     """
 
     def load(run: Run, batch: DataFrame) -> None:
-        sensor_loads.load_logger_files(run, batch, points, sources)
+        sensor_loads.load_logger_files(run, batch, points, rules)
 
     return _start(warehouse, "logger_stream", files, every, load)
 
@@ -57,11 +58,12 @@ def ingest_scada_archive(
     points: DataFrame,
     since: datetime,
     every: str | None = None,
+    rules: SensorRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Load new SCADA archive rows as they arrive."""
 
     def load(run: Run, batch: DataFrame) -> None:
-        sensor_loads.load_scada_archive(run, batch, variables, points, since, is_partial=True)
+        sensor_loads.load_scada_archive(run, batch, variables, points, since, rules, is_partial=True)
 
     return _start(warehouse, "scada_stream", archive, every, load)
 
@@ -72,6 +74,7 @@ def maintain_point_status(
     points: DataFrame,
     clock: Callable[[], datetime] = datetime.now,
     every: str | None = None,
+    rules: SensorRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Load extracted readings and, after each batch, store the status map as of `clock()`.
 
@@ -79,7 +82,7 @@ def maintain_point_status(
     """
 
     def refresh(run: Run, batch: DataFrame) -> None:
-        _load_and_revise_days(run, batch, points, "point_days", status.day_digests)
+        _load_and_revise_days(run, batch, points, rules, "point_days", status.day_digests)
         current = status.point_status_from_days(warehouse.read("point_days"), points, clock())
         warehouse.table("point_status").replace(current)
 
@@ -87,7 +90,11 @@ def maintain_point_status(
 
 
 def maintain_daily_min_flow(
-    warehouse: Warehouse, sensor_readings: DataFrame, points: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    sensor_readings: DataFrame,
+    points: DataFrame,
+    every: str | None = None,
+    rules: SensorRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Load extracted readings and revise the leak indicator for the days that they touch, however long ago.
 
@@ -95,7 +102,7 @@ def maintain_daily_min_flow(
     """
 
     def refresh(run: Run, batch: DataFrame) -> None:
-        _load_and_revise_days(run, batch, points, "daily_min_flow", lambda rows: flow.daily_min_flow(rows, points))
+        _load_and_revise_days(run, batch, points, rules, "daily_min_flow", partial(flow.daily_min_flow, points=points))
 
     return _start(warehouse, "daily_min_flow_stream", sensor_readings, every, refresh)
 
@@ -112,12 +119,18 @@ def _start(
 
 
 def _load_and_revise_days(
-    run: Run, batch: DataFrame, points: DataFrame, table: str, summarise: Callable[[DataFrame], DataFrame]
+    run: Run,
+    batch: DataFrame,
+    points: DataFrame,
+    rules: SensorRules,
+    table: str,
+    summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings."""
     warehouse = run.warehouse
-    days = readings.valid(readings.from_extract(batch), points).select("point_code", readings.reading_day()).distinct()
-    _, touched = run.together(lambda: sensor_loads.load_readings(run, batch, points), lambda: materialize(days))
+    valid = readings.valid(readings.from_extract(batch), points, rules)
+    days = valid.select("point_code", readings.reading_day()).distinct()
+    _, touched = run.together(lambda: sensor_loads.load_readings(run, batch, points, rules), lambda: materialize(days))
     stored = warehouse.table("readings")
     revised = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
     month = month_of("reading_day")

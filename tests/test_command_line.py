@@ -5,12 +5,16 @@ import shutil
 import pytest
 
 from mainsight.cli import main
+from mainsight.operators.entries.batches import batch_status
+from mainsight.operators.quality.integrity import repeated_keys
 from mainsight.plans import full_run
+from mainsight.plans.entry_commands import current_entries, taken_commands
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED
 from mainsight.queries import sql
 from mainsight.queries.catalog import QUERIES
+from mainsight.sources.inputs import Inputs
 from mainsight.storage.warehouse import Warehouse
-from tests.building import at, picked, sheet, unit, workbook_of
+from tests.building import at, picked, point, reading, sheet, unit, workbook_of, write_table
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -89,6 +93,35 @@ def test_spreadsheet_files_revise_the_lists_and_correct_earlier_exports(spark, i
         assert picked(warehouse.read("consumption"), "zone_code", "actual_volume") == [("NORD", volumes[-1])]
 
 
+def test_all_queued_commands_are_applied_and_leave_consistent_tables(spark, small_data, warehouse):
+    assert main(["commands", "--inputs", small_data, "--warehouse", warehouse.root], spark) == 0
+    inputs = Inputs(spark, small_data)
+    queued = picked(inputs.app_actions.where("is_pending"), "action_id")
+    assert set(picked(taken_commands(warehouse), "action_id")) == set(queued)
+    entries = current_entries(warehouse, inputs)
+    assert repeated_keys(entries.lines, ["line_id"]).isEmpty()
+    assert repeated_keys(entries.decisions, ["line_id", "decision_position"]).isEmpty()
+    assert entries.decisions.join(entries.lines, "line_id", "left_anti").isEmpty()
+    stored, recomputed = (picked(rows, "batch_id", "batch_state") for rows in (entries.batches, batch_status(entries)))
+    assert stored == recomputed
+
+
+def test_superseded_folders_are_listed_and_no_reader_needs_them(spark, nights, capsys):
+    assert main(["superseded", "--warehouse", nights[0].root], spark) == 0
+    folders = [line.partition("/tables/")[2] + "/" for line in capsys.readouterr().out.splitlines()]
+    in_use = [path for table in ("readings", "balance", "indicators") for path in nights[0].read(table).inputFiles()]
+    assert folders and not any(folder in path for folder in folders for path in in_use)
+
+
+def test_a_stream_takes_what_has_arrived_and_ends(spark, inputs_of, warehouse, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    readings = [reading(f"2026-01-01 {hour:02d}:00", hour + 3) for hour in range(10)]
+    write_table(tmp_path / "arrivals" / "night.parquet", "sensor_readings", readings)
+    where = ["--inputs", inputs_of(measure_points=[point()]), "--warehouse", warehouse.root]
+    assert main(["stream", *where, "min-flow", str(tmp_path / "arrivals")], spark) == 0
+    assert picked(warehouse.read("daily_min_flow"), "min_flow") == [3]
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

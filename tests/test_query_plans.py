@@ -60,5 +60,8 @@ def test_a_filter_on_a_report_prunes_the_stored_days(spark, small_data, warehous
 
 
 def test_the_generated_code_that_types_billing_rows_can_be_compiled(spark, small_data, capsys):
-    code = plan_of(Derived(spark, small_data).typed_billing, capsys, "codegen")
+    typed = Derived(spark, small_data).typed_billing
+    # An adaptive plan has no code until it has run.
+    typed.collect()
+    code = plan_of(typed, capsys, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD

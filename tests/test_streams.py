@@ -55,7 +55,7 @@ def test_a_landing_folder_is_watched(spark, warehouse, lists, tmp_path):
     for root, line in (("live", "05/01/2026,1"), ("archive", "06/01/2026,2")):
         (tmp_path / root / "a").mkdir(parents=True)
         (tmp_path / root / "a" / "1.csv").write_text(series_file(line))
-    files = stream_files(spark, landing_roots(str(tmp_path)))
+    files = stream_files(spark, landing_roots(str(tmp_path), ["live", "archive", "gone"]))
     sensors.ingest_logger_files(warehouse, files, lists.measure_points).awaitTermination()
     assert picked(warehouse.read("readings"), "file_name", "flow") == [("archive/a/1.csv", 2), ("live/a/1.csv", 1)]
 
