@@ -21,8 +21,8 @@ from mainsight.sources.landing import landing_roots, read_landing_folder, stream
 from mainsight.storage.warehouse import LAYOUTS, Warehouse
 from mainsight.streaming import sensors as streams
 
-# How far back a nightly load re-reads the SCADA archive, to pick up values that were archived late.
-SCADA_LOOKBACK = timedelta(days=90)
+# The first load takes the whole SCADA archive. Later ones read this far back, for values that were archived late.
+SCADA_LOOKBACK = timedelta(days=60)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -44,7 +44,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         inputs = _with_spreadsheets(warehouse, inputs, args)
         if args.landing:
             inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing, args.rules.logger_roots))
-        since = args.scada_since or args.as_of - SCADA_LOOKBACK
+        since = args.scada_since or _default_scada_start(warehouse, args.as_of)
         for ended in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds, args.rules):
             print(f"{ended.feed:<10} {ended.status:<10} {ended.seconds:>7.1f} s  {ended.error or ended.stages}")
             failed |= ended.status == full_run.FAILED
@@ -136,6 +136,10 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inp
     return warehouse, reference_data.revised_inputs(warehouse, Inputs(spark, args.inputs))
 
 
+def _default_scada_start(warehouse: Warehouse, as_of: datetime) -> datetime:
+    return as_of - SCADA_LOOKBACK if full_run.has_succeeded(warehouse, "scada") else datetime.min
+
+
 def _with_spreadsheets(warehouse: Warehouse, inputs: Inputs, args: argparse.Namespace) -> Inputs:
     return with_spreadsheets(Run(warehouse, "spreadsheets"), inputs, args.spreadsheets) if args.spreadsheets else inputs
 

@@ -6,7 +6,9 @@ that windows over single blocks give the result for the whole group.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from mainsight.session import materialize
 
 _BLOCK = "_block"
 _IS_CARRY = "_is_carry"
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 2**33
 
 
 def with_previous(
@@ -57,19 +61,33 @@ def with_total_before(
 
 
 def with_position(
-    rows: DataFrame, name: str, *, group: Sequence[str] = (), order: Sequence[Column | str], block: Column | None = None
+    rows: DataFrame, name: str, *, group: Sequence[str], order: Sequence[Column | str], block: Column | None = None
 ) -> DataFrame:
     """Add `name`: the row's position in its group, from 1. See `with_total_before` for `order` and `block`."""
     counted = with_total_before(rows, name, F.lit(1), group=group, order=order, block=block)
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_row_number(rows: DataFrame, name: str, *, order: Sequence[str], start: int = 1) -> DataFrame:
+    """Add `name`: the row's number among all rows, without gaps.
+
+    Each range of the order is numbered by its own task and stored. Only the ranges' sizes are collected.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    sizes = dict(ranges.groupBy(_BLOCK).count().collect())
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    first_of_range = F.lit(np.fromiter(firsts, dtype="int64"))[F.col(_BLOCK)]
+    return ranges.withColumn(name, first_of_range + F.col(name) % _IDS_PER_TASK).drop(_BLOCK)
+
+
 def with_new_ids(rows: DataFrame, name: str, *, order: Sequence[str], taken: DataFrame | None) -> DataFrame:
     """Number `rows` without gaps, starting after the greatest `name` in `taken`, and at 1 at the least."""
-    numbered = with_position(rows, name, order=order)
-    if taken is None:
-        return numbered
-    return numbered.withColumn(name, F.col(name) + taken.select(F.greatest(F.max(name), F.lit(0))).scalar())
+    greatest = 0 if taken is None else taken.select(F.greatest(F.max(name), F.lit(0))).first()[0]
+    return with_row_number(rows, name, order=order, start=greatest + 1)
 
 
 def _fold_earlier_rows(

@@ -10,7 +10,7 @@ from mainsight.operators.core.frames import unnest
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.merge import CHANGE_TYPE, merge_rows
 from mainsight.operators.core.selection import keep_first
-from mainsight.operators.core.sequences import with_position
+from mainsight.operators.core.sequences import with_row_number
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
 from mainsight.sources.sheets import RECORD_ORDER, feed_cells, sheet_records
 
@@ -151,7 +151,7 @@ def listed_members(stations: DataFrame) -> DataFrame:
 
 def merge_groups(groups: DataFrame, listed: DataFrame) -> DataFrame:
     """The groups after the station list. Those that it names are numbered for display, in text order."""
-    named = with_position(listed.select("group_name").distinct(), "display_order", order=["group_name"])
+    named = with_row_number(listed.select("group_name").distinct(), "display_order", order=["group_name"])
     unnumbered = groups.withColumn("display_order", F.lit(None).cast("bigint"))
     active = named.withColumn("is_active", F.lit(True))
     return merge_rows(unnumbered, active, ["group_name"], insert_only=["is_active"]).drop(CHANGE_TYPE)

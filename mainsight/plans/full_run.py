@@ -24,6 +24,7 @@ from mainsight.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
+_JOB, _SUMMARY = "full_run", "summary"
 
 
 class Feed(NamedTuple):
@@ -86,10 +87,17 @@ def load_feeds(
 
     outcomes = together(warehouse.spark, *(partial(attempt, feed) for feed in FEEDS))
     summary = union_all(single_row(warehouse.spark, **asdict(outcome)) for outcome in outcomes)
-    Run(warehouse, "full_run", run_id).keep("summary", summary.coalesce(1))
+    Run(warehouse, _JOB, run_id).keep(_SUMMARY, summary.coalesce(1))
     return outcomes
 
 
+def has_succeeded(warehouse: Warehouse, feed: str) -> bool:
+    """Whether any earlier run loaded this feed to the end."""
+    summaries = warehouse.snapshots(_JOB, _SUMMARY)
+    successes = (F.col("feed") == feed) & (F.col("status") == SUCCEEDED)
+    return bool(summaries.run_ids()) and not summaries.read_all().where(successes).isEmpty()
+
+
 def check_tables(warehouse: Warehouse, feeds: Collection[str] = tuple(FEEDS)) -> DataFrame:
     """Per feed and table: the feed's stored rows, and how many of their keys are stored more than once."""
     tables = dict.fromkeys(table for feed in feeds for table in FEEDS[feed].tables)

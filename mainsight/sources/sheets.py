@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mainsight.functions.logic import first_match
 from mainsight.functions.text import trimmed
 from mainsight.operators.core.lookup import lookup
-from mainsight.operators.core.sequences import with_position
+from mainsight.operators.core.sequences import with_row_number
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +88,8 @@ def billing_export_rows(cells: DataFrame, first_row_id: int = 1) -> DataFrame:
     """The cells of billing workbooks as rows of the billing export, numbered in sheet order."""
     if problem := _describe_missing_columns(cells, BILLING_HEADERS):
         log.warning("%s", problem)
-    numbered = with_position(sheet_records(cells, BILLING_HEADERS), "row_id", order=RECORD_ORDER)
-    return numbered.select((F.col("row_id") + (first_row_id - 1)).alias("row_id"), *BILLING_HEADERS, "file_name")
+    numbered = with_row_number(sheet_records(cells, BILLING_HEADERS), "row_id", order=RECORD_ORDER, start=first_row_id)
+    return numbered.select("row_id", *BILLING_HEADERS, "file_name")
 
 
 def _spellings(headers: Headers) -> dict[str, list[str]]:

@@ -62,6 +62,7 @@ def test_checks_alone_load_nothing_and_find_a_repeated_key(spark, nights, small_
 def test_one_feed_can_be_loaded_alone(spark, small_data, warehouse):
     assert main(["load", "--inputs", small_data, "--warehouse", warehouse.root, "--only", "balance"], spark) == 0
     assert warehouse.table("balance").exists() and not warehouse.table("readings").exists()
+    assert full_run.has_succeeded(warehouse, "balance") and not full_run.has_succeeded(warehouse, "scada")
 
 
 def test_views_read_the_stored_tables_and_can_be_published_again(spark, nights, small_data, tmp_path):

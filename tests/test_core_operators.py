@@ -12,11 +12,25 @@ from mainsight.operators.core.components import connected_components
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.merge import insert_missing, merge_rows, update_rows
 from mainsight.operators.core.quantiles import exact_quantiles
-from mainsight.operators.core.sequences import with_new_ids, with_position, with_previous, with_total_before
+from mainsight.operators.core.sequences import (
+    with_new_ids,
+    with_position,
+    with_previous,
+    with_row_number,
+    with_total_before,
+)
 from tests.building import picked
 from tests.comparing import assert_same_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keeps Spark from putting these few rows in one partition, which would leave nothing to carry between blocks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def records() -> list[tuple]:
     dice = random.Random(7)
@@ -68,6 +82,11 @@ def test_positions_follow_a_descending_order(rows, records):
     assert_same_rows(rows_of(with_position(rows, "place", group=["name"], order=[F.desc("step")])), expected)
 
 
+def test_row_numbers_run_on_from_range_to_range(rows, records):
+    expected = [(step, number) for number, step in enumerate(sorted(record[1] for record in records), start=10)]
+    assert_same_rows(picked(with_row_number(rows, "number", order=["step"], start=10), "step", "number"), expected)
+
+
 def test_new_ids_follow_the_taken_ones_without_gaps(spark):
     names = spark.sql("VALUES ('b'), ('c'), ('a')").toDF("name")
     assert rows_of(with_new_ids(names, "id", order=["name"], taken=spark.range(8))) == [("a", 8), ("b", 9), ("c", 10)]
