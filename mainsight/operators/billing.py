@@ -132,15 +132,16 @@ def customers(typed: DataFrame, service_units: DataFrame, prefer_dated: bool = F
     """
     recency = F.coalesce(F.unix_date("end_date"), F.lit(-_DAY_BEYOND_ALL if prefer_dated else _DAY_BEYOND_ALL))
     candidates = typed.where(F.col("contract_no").isNotNull()).withColumn("recency", recency)
-    current = keep_last(with_known_area(candidates, service_units), ["contract_no"], CUSTOMER_PRECEDENCE)
-    return current.select(
+    current = keep_last(candidates, ["contract_no"], CUSTOMER_PRECEDENCE)
+    areas = lists.areas(service_units).select("area_code", "area_id")
+    return lookup(current, areas, "area_code", spread_by="row_id").select(
         "contract_no",
         "row_id",
         "meter_no",
         "customer_name",
         "address",
         "category",
-        F.when(F.col("is_known_area"), F.col("area_code")).alias("area_code"),
+        F.when(F.col("area_id").isNotNull(), F.col("area_code")).alias("area_code"),
         "latitude",
         "longitude",
         "fitted_date",

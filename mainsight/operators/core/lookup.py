@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.session import fits_broadcast
+from mainsight.session import fits_broadcast, materialize_as_table
 
 SALTS = 8
 
@@ -29,6 +29,15 @@ def lookup(
 
 
 def flag_known(rows: DataFrame, members: DataFrame, on: str, flag: str, *, spread_by: str) -> DataFrame:
-    """Add the column `flag`: whether the row's `on` is among `members`, where it must be unique."""
-    known = members.select(on, F.lit(True).alias(flag))
-    return lookup(rows, known, on, spread_by=spread_by).withColumn(flag, F.col(flag).isNotNull())
+    """Add the column `flag`: whether the row's `on` is among `members`, where it must be unique.
+
+    However long the list is, the keys that it lacks are usually few. So if it is too long to broadcast, those keys
+    are found first, from one column, and are looked up instead. The rows are then not shuffled at all.
+    """
+    listed = members.select(on)
+    if fits_broadcast(listed):
+        is_known = F.col(flag).isNotNull()
+    else:
+        listed = materialize_as_table(rows.select(on).distinct().join(listed, on, "left_anti").hint("rebalance"))
+        is_known = F.col(flag).isNull() & F.col(on).isNotNull()
+    return lookup(rows, listed.withColumn(flag, F.lit(True)), on, spread_by=spread_by).withColumn(flag, is_known)

@@ -27,6 +27,7 @@ LOGGER_PRECEDENCE = ("sent_at", "file_name", "record_id")
 SCADA_PRECEDENCE = ("record_id", "raw_value")
 
 _NORMAL_MAXIMUM, _ABSOLUTE_LIMIT = 0, 1
+_IS_KNOWN = "_is_known"
 
 
 def from_extract(sensor_readings: DataFrame) -> DataFrame:
@@ -48,19 +49,17 @@ def from_scada_values(values: DataFrame) -> DataFrame:
 
 def valid(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The readings that break no rule, copies included."""
-    flaws = _flaws(rules, unknown_point=F.lit(False))
-    plausible = extracted.where(reduce(and_, (~broken for broken, _ in flaws)))
-    return at_points(plausible, points)
+    is_flawless = reduce(and_, (~broken for broken, _ in _flaws(rules)))
+    return _with_known_point(extracted, points).where(is_flawless).drop(_IS_KNOWN)
 
 
 def rejected(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """All other readings, each with the first rule that it breaks in `reject_reason`."""
-    flagged = flag_known(extracted, points, "point_code", "_is_known", spread_by="read_at")
-    reason = first_match(_flaws(rules, unknown_point=~F.col("_is_known")))
     return (
-        flagged.withColumns({"reject_reason": reason, "raw_value": nan_to_null("raw_value")})
+        _with_known_point(extracted, points)
+        .withColumns({"reject_reason": first_match(_flaws(rules)), "raw_value": nan_to_null("raw_value")})
         .where(F.col("reject_reason").isNotNull())
-        .drop("_is_known")
+        .drop(_IS_KNOWN)
     )
 
 
@@ -89,10 +88,15 @@ def table_rows_of_runs(extracted: DataFrame, points: DataFrame, rules: SensorRul
 
 
 def at_points(readings: DataFrame, points: DataFrame) -> DataFrame:
-    """The readings of the given points."""
+    """The readings of a minority of the points, such as the reservoirs."""
     return lookup(readings, points.select("point_code"), "point_code", "left_semi", spread_by="read_at")
 
 
+def of_active_points(summary: DataFrame, points: DataFrame) -> DataFrame:
+    """The rows of a summary that are of active points. Most points are, so it is cheaper to filter these last."""
+    return summary.join(points.where("is_active").select("point_code"), "point_code", "left_semi")
+
+
 def of_kind(readings: DataFrame, kind: str) -> DataFrame:
     """The readings of one kind. As the kind is part of the key, this filter reaches the scan."""
     return readings.where(F.col("kind") == kind)
@@ -132,14 +136,18 @@ def _limit(rules: SensorRules, which: int) -> Column:
     return F.when(F.col("source_code") == SCADA_SOURCE, by_kind(rules.scada)).otherwise(by_kind(rules.logger))
 
 
-def _flaws(rules: SensorRules, unknown_point: Column) -> list[tuple[Column, Column | str]]:
+def _with_known_point(extracted: DataFrame, points: DataFrame) -> DataFrame:
+    return flag_known(extracted, points, "point_code", _IS_KNOWN, spread_by="read_at")
+
+
+def _flaws(rules: SensorRules) -> list[tuple[Column, Column | str]]:
     """What makes a reading unfit to load, with its reason, in order of priority. No condition is ever null."""
     no_time = F.when(F.col("source_code") == SCADA_SOURCE, "datehe_invalide").otherwise("date_heure_invalide")
     return [
         (~has_value("raw_value"), "valeur_null"),
         (F.col("read_at").isNull(), no_time),
         (~has_known_source(rules), "source_mesure_introuvable"),
-        (unknown_point, UNKNOWN_POINT),
+        (~F.col(_IS_KNOWN), UNKNOWN_POINT),
         (is_true(F.abs("raw_value") > _limit(rules, _ABSOLUTE_LIMIT)), "valeur_BAD_seuil_absolu"),
     ]
 

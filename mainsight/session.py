@@ -56,10 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """`materialize` for the steps of a loop.
+    """`materialize` for rows whose true size matters, such as the steps of a loop.
 
-    Spark measures a table, whereas a checkpoint inherits the size estimate of its plan. Those multiply with every
-    join, until they are meaningless and slow to compute.
+    Spark measures a table, whereas a checkpoint inherits the size estimate of its plan. Those ignore filters and
+    multiply with every join, until they are meaningless and slow to compute.
     """
     folder = fresh_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

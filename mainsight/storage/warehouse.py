@@ -43,7 +43,6 @@ LAYOUTS = {
     "area_zones": Layout(("area_code", "zone_code")),
     "zones": Layout(("zone_code",)),
     "sectors": Layout(("sector_code",)),
-    "provinces": Layout(("province_code",)),
     "centres": Layout(("centre_code",)),
     "indicator_types": Layout(("type_code",)),
     "complaint_types": Layout(("type_code",)),

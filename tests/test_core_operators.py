@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.components import connected_components
-from mainsight.operators.core.lookup import lookup
+from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.merge import insert_missing, merge_rows, update_rows
 from mainsight.operators.core.quantiles import exact_quantiles
 from mainsight.operators.core.sequences import (
@@ -22,13 +22,7 @@ from mainsight.operators.core.sequences import (
 from tests.building import picked
 from tests.comparing import assert_same_rows, rows_of
 
-
-@pytest.fixture(autouse=True)
-def many_partitions(spark):
-    """Keeps Spark from putting these few rows in one partition, which would leave nothing to carry between blocks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +52,14 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, rows, without_bro
     assert rows_of(salted) == rows_of(rows.join(members, "name", how))
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_keys_are_known_alike_whether_the_list_or_what_it_lacks_is_looked_up(spark, rows, without_broadcast, limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    members = spark.sql("VALUES ('hot'), ('a'), ('z'), (NULL)").toDF("name")
+    flagged = picked(flag_known(rows, members, "name", "is_known", spread_by="step"), "name", "is_known")
+    assert flagged == [(name, name in ("hot", "a")) for name in picked(rows, "name")]
+
+
 def test_the_previous_value_crosses_blocks_and_skips_nulls(rows, records):
     expected = []
     for group in by_group(records):

@@ -7,6 +7,8 @@ import pytest
 from mainsight.operators.sensors import flow
 from mainsight.queries import balance, billing, entries, figures, sensor_feeds, sensor_reports
 from mainsight.queries.derived import Derived
+from mainsight.session import fits_broadcast
+from tests.building import picked, point, reading
 
 # HotSpot interprets, rather than compiles, any method with more bytecode than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -41,6 +43,15 @@ def test_the_leak_indicator_scans_only_flows_and_drops_copies_before_shuffling(s
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
+def test_a_point_list_too_long_to_broadcast_costs_no_shuffle_of_readings(spark, inputs_of, without_broadcast, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    readings = [reading("2026-01-01", 1), reading("2026-01-01", 1, point_code="unknown")]
+    data = Derived(spark, inputs_of(sensor_readings=readings, measure_points=[point(f"{n:04d}") for n in range(9000)]))
+    assert not fits_broadcast(data.measure_points.select("point_code"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(data.readings, capsys), re.MULTILINE)) == 1
+    assert picked(data.readings, "point_code") == ["0001"]
+
+
 def test_the_trailing_week_reaches_the_scan(spark, small_data, capsys):
     plan = plan_of(sensor_reports.trailing_week_stats(spark, small_data), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(read_at,2026-03-25", plan)
