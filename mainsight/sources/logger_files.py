@@ -132,7 +132,7 @@ def _with_header(decoded: DataFrame) -> DataFrame:
 
 
 def _classified(headed: DataFrame, rules: FeedRules) -> DataFrame:
-    """Add kind, channel, unit and sides. A counter file has no label and no unit, which makes it an INDEX in m3."""
+    """Add kind, channel, unit and sides. A counter file is an INDEX in m3 on neither side, whatever its label."""
     series_header = F.when(~F.col("is_counter"), F.col("header"))
     labelled = headed.withColumns(
         {"header_label": _field(series_header, 1), "unit": F.coalesce(_field(series_header, 2), F.lit("m3"))}
@@ -142,7 +142,7 @@ def _classified(headed: DataFrame, rules: FeedRules) -> DataFrame:
     kind_by_unit = first_match((F.lower(unit).isin(*units), kind) for kind, units in rules.kind_units.items())
     return labelled.withColumns(
         {
-            "kind": F.coalesce(kind_by_word, kind_by_unit, F.lit("AUTRE")),
+            "kind": F.coalesce(F.when(F.col("is_counter"), "INDEX"), kind_by_word, kind_by_unit, F.lit("AUTRE")),
             "unit": F.when(unit == "", mapped(kind_by_word, DEFAULT_UNITS, "")).otherwise(unit),
             "is_upstream": contains_any(label, rules.upstream_words),
             "is_downstream": contains_any(label, rules.downstream_words),
