@@ -118,6 +118,12 @@ def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.correction_history(data.entries, data.code_lists)
 
 
+def correction_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's corrections, one row per person, time and reason for the correction."""
+    data = Derived(spark, data_dir)
+    return history.correction_sessions(data.entries, data.code_lists)
+
+
 def corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that were corrected, how often and when last."""
     return history.corrected_lines(Derived(spark, data_dir).entries)

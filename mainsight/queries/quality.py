@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from mainsight.operators import billing
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.figures import rules
-from mainsight.operators.quality import integrity, profiles, sensors
+from mainsight.operators.quality import distributions, integrity, profiles, sensors
 from mainsight.operators.sensors import readings
 from mainsight.plans.runs import Run
 from mainsight.queries.derived import Derived
+from mainsight.session import materialize
 from mainsight.storage.warehouse import Warehouse
 
 UNKNOWN_POINTS_LISTED = 20
 UNKNOWN_AREAS_LISTED = 10
+PROFILED_TABLES = ("sensor_readings", "scada_archive", "billing_export", "entry_lines", "measure_points")
 
 
 def reject_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,6 +104,18 @@ def value_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.value_profile_approx(Derived(spark, data_dir).sensor_readings)
 
 
+def figure_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact distribution of each indicator and complaint type per origin, which shows up slips of unit."""
+    figures = materialize(Derived(spark, data_dir).figures.select("type_code", "origin", "raw_value"))
+    return distributions.distribution(figures, ["type_code", "origin"], "raw_value")
+
+
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column of the incoming tables is filled, so that a feed which drops one is noticed."""
+    data = Derived(spark, data_dir)
+    return distributions.column_completeness({name: getattr(data, name) for name in PROFILED_TABLES})
+
+
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the reading table holds: volume, period, filled measures and quality shares by source and kind."""
     return sensors.reading_coverage(Derived(spark, data_dir).readings)
