@@ -12,7 +12,7 @@ WITH RECURSIVE commands AS (
     FROM (
         SELECT r.* EXCLUDE (step), c.* EXCLUDE (line_id),
             (verdict = 'valide' OR (verdict = 'rejete' AND regexp_matches(reason, '[^\s\pZ]')))
-            AND CASE stage WHEN 'dp' THEN coalesce(line_state, '') NOT SIMILAR TO '(valide|rejete)_.*'
+            AND CASE stage WHEN 'dp' THEN NOT regexp_matches(coalesce(line_state, ''), '^(valide|rejete)_')
                            WHEN 'regional' THEN coalesce(line_state, '') NOT SIMILAR TO '(valide|rejete)_regional'
                 END AS is_allowed
         FROM replay r JOIN commands c ON c.line_id = r.line_id AND c.step = r.step + 1
