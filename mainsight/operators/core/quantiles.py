@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.lookup import lookup
-from mainsight.operators.core.sequences import with_total_before
-from mainsight.session import materialize
+from mainsight.operators.core.sequences import in_even_blocks, with_total_before
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -17,9 +16,11 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, fractions
     the counts are ranked across tasks, and only the values at the wanted ranks are kept. Neither the group columns
     nor the value may be null.
     """
-    tallies = materialize(rows.groupBy(*group, value).agg(F.count("*").alias("_copies")))
+    tallies = in_even_blocks(rows.groupBy(*group, value).agg(F.count("*").alias("_copies")), "_range", [*group, value])
     sizes = tallies.groupBy(*group).agg(F.sum("_copies").alias("_size"))
-    ranked = with_total_before(tallies, "_first_rank", F.col("_copies"), group=group, order=[value])
+    ranked = with_total_before(
+        tallies, "_first_rank", F.col("_copies"), group=group, order=[value], block=F.col("_range")
+    )
 
     def value_at(rank: Column) -> Column:
         offset = rank - F.col("_first_rank")

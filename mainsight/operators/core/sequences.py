@@ -37,25 +37,19 @@ def with_previous(
     )
 
 
-def with_total_before(
-    rows: DataFrame,
-    name: str,
-    amount: Column,
-    *,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column | None = None,
-) -> DataFrame:
-    """Add `name`: the sum of the whole number `amount` over the earlier rows of the group.
+def in_even_blocks(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add `name`: a block number for rows that have no natural one. `order` starts with the group's columns.
 
-    `order` must tell the rows of a group apart. Without a natural `block`, blocks of even size are found by range
-    partitioning. Their bounds come from a sample, so they are stored before use: a retried task must see the same.
+    The bounds of the blocks come from a sample, so the result is stored: a retried task must see the same blocks.
     """
-    rows = rows.withColumn(name, amount.cast("bigint"))
-    if block is None:
-        rows = materialize(rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    else:
-        rows = rows.withColumn(_BLOCK, block)
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, amount: Column, *, group: Sequence[str], order: Sequence[Column | str], block: Column
+) -> DataFrame:
+    """Add `name`: the sum of the whole number `amount` over the group's earlier rows. `order` may have no ties."""
+    rows = rows.withColumns({name: amount.cast("bigint"), _BLOCK: block})
     totals = _fold_earlier_rows(rows, name, group, order, summary=F.sum(name), fold=F.sum)
     return totals.withColumn(name, F.coalesce(name, F.lit(0)))
 
@@ -63,7 +57,9 @@ def with_total_before(
 def with_position(
     rows: DataFrame, name: str, *, group: Sequence[str], order: Sequence[Column | str], block: Column | None = None
 ) -> DataFrame:
-    """Add `name`: the row's position in its group, from 1. See `with_total_before` for `order` and `block`."""
+    """Add `name`: the row's position in its group, from 1. Without a natural `block`, even ones are found."""
+    if block is None:
+        rows, block = in_even_blocks(rows, _BLOCK, [*group, *order]), F.col(_BLOCK)
     counted = with_total_before(rows, name, F.lit(1), group=group, order=order, block=block)
     return counted.withColumn(name, F.col(name) + 1)
 

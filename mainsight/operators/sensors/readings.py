@@ -78,13 +78,16 @@ def table_rows_of_runs(extracted: DataFrame, points: DataFrame, rules: SensorRul
 
     Each `sent_at` is one run. A reading has the value and grade of the last run's winner, and the first run's source.
     """
-    rows = _graded_and_routed(valid(extracted, points, rules), rules)
-    values = F.struct(*(name for name in rows.columns if name not in (*KEY, "source_code")))
-    merged = rows.groupBy(*KEY).agg(
-        F.min_by("source_code", F.struct("sent_at", -F.col("record_id"))).alias("source_code"),
-        F.max_by(values, F.struct(*EXTRACT_PRECEDENCE)).alias("last"),
+    values = ("source_code", "unit", "raw_value", "is_upstream", "is_downstream", "file_name")
+    merged = (
+        valid(extracted, points, rules)
+        .groupBy(*KEY)
+        .agg(
+            F.min_by("source_code", F.struct("sent_at", -F.col("record_id"))).alias("first_source"),
+            F.max(F.struct(*EXTRACT_PRECEDENCE, *values)).alias("last"),
+        )
     )
-    return merged.select(*KEY, "source_code", "last.*")
+    return _graded_and_routed(merged.select("*", "last.*"), rules, stored_source="first_source")
 
 
 def at_points(readings: DataFrame, points: DataFrame) -> DataFrame:
@@ -152,8 +155,8 @@ def _flaws(rules: SensorRules) -> list[tuple[Column, Column | str]]:
     ]
 
 
-def _graded_and_routed(accepted: DataFrame, rules: SensorRules) -> DataFrame:
-    """Grade each value and put it, in its own unit, in the measure column for its kind and side."""
+def _graded_and_routed(accepted: DataFrame, rules: SensorRules, stored_source: str = "source_code") -> DataFrame:
+    """Grade each value by its own source's limits, and put it unconverted in the column for its kind and side."""
     value, kind = F.col("raw_value"), F.col("kind")
     upstream, downstream = is_true("is_upstream"), is_true("is_downstream")
     routes = {
@@ -167,7 +170,7 @@ def _graded_and_routed(accepted: DataFrame, rules: SensorRules) -> DataFrame:
     normal = _limit(rules, _NORMAL_MAXIMUM)
     return accepted.select(
         *KEY,
-        "source_code",
+        F.col(stored_source).alias("source_code"),
         "unit",
         grade(normal.isNotNull() & ((value < 0) | (value > normal))).alias("quality"),
         *(F.when(routes[measure], value).alias(measure) for measure in MEASURES),

@@ -13,6 +13,7 @@ from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.merge import insert_missing, merge_rows, update_rows
 from mainsight.operators.core.quantiles import exact_quantiles
 from mainsight.operators.core.sequences import (
+    in_even_blocks,
     with_new_ids,
     with_position,
     with_previous,
@@ -76,7 +77,10 @@ def test_running_totals_cross_sampled_blocks(rows, records):
     for group in by_group(records):
         totals = accumulate((amount or 0 for *_, amount in group), initial=0)
         expected += [(*record, total) for record, total in zip(group, totals, strict=False)]
-    assert_same_rows(rows_of(with_total_before(rows, "sum", F.col("amount"), group=["name"], order=["step"])), expected)
+    blocks = in_even_blocks(rows, "block", ["name", "step"])
+    totals = with_total_before(blocks, "sum", F.col("amount"), group=["name"], order=["step"], block=F.col("block"))
+    assert len(set(picked(blocks.where("name = 'hot'"), "block"))) > 1
+    assert_same_rows(rows_of(totals.drop("block")), expected)
 
 
 def test_positions_follow_a_descending_order(rows, records):
