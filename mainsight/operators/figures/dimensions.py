@@ -34,14 +34,18 @@ def indicator_types(code_lists: DataFrame) -> DataFrame:
     return _active_types(code_lists, lists.INDICATORS)
 
 
+def known_complaint_types(code_lists: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The active complaint types and the `stored` custom ones, which stay as they are because figures refer to them."""
+    active = _active_types(code_lists, lists.COMPLAINTS)
+    return active if stored is None else insert_missing(active, stored.where("is_custom"), ["type_code"])
+
+
 def complaint_types(code_lists: DataFrame, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The active complaint types, and a custom type for each freely typed title that an approved line uses.
+    """The known complaint types, and a new custom one for each other freely typed title that an approved line uses.
 
-    A custom type has the spelling of its first line. Once `stored`, it stays as it is, because figures refer to it.
+    A custom type has the spelling of its first line.
     """
-    types = _active_types(code_lists, lists.COMPLAINTS)
-    if stored is not None:
-        types = insert_missing(types, stored.where("is_custom"), ["type_code"])
+    types = known_complaint_types(code_lists, stored)
     first_uses = (
         lines.where((F.col("line_state") == APPROVED) & F.col("type_code").startswith(FREELY_TYPED_PREFIX))
         .groupBy("type_code")

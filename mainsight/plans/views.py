@@ -1,5 +1,7 @@
 """The dashboard views, published over the stored tables so that reports can query them by name in SQL."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from mainsight.operators import balance, billing, lists
@@ -7,8 +9,11 @@ from mainsight.operators.figures import dimensions
 from mainsight.operators.figures import reports as figure_reports
 from mainsight.operators.sensors import counters, flow, series, status
 from mainsight.sources.inputs import Inputs
+from mainsight.storage.tables import NotStoredError
 from mainsight.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def publish_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
     """Create or replace a temporary view for every report whose tables are stored, and return the views' names.
@@ -17,15 +22,11 @@ def publish_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
     the tables as they were when it was published, so publish again after a load.
     """
     views = {"point_catalog": status.point_catalog(inputs.measure_points)}
-    subjects = [
-        (_sensor_views, ["readings"]),
-        (_billing_views, ["customers", "consumption", "anomalies"]),
-        (_balance_views, ["balance"]),
-        (_figure_views, ["indicators", "complaints", "complaint_types"]),
-    ]
-    for define_views, tables in subjects:
-        if all(warehouse.table(name).exists() for name in tables):
-            views |= define_views(inputs, *map(warehouse.read, tables))
+    for define_views in (_sensor_views, _billing_views, _balance_views, _figure_views):
+        try:
+            views |= define_views(warehouse, inputs)
+        except NotStoredError as missing:
+            log.warning("Some views are not published: %s", missing)
     return _publish(views)
 
 
@@ -48,8 +49,8 @@ def _publish(views: dict[str, DataFrame]) -> list[str]:
     return list(views)
 
 
-def _sensor_views(inputs: Inputs, readings: DataFrame) -> dict[str, DataFrame]:
-    points = inputs.measure_points
+def _sensor_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    readings, points = warehouse.read("readings"), inputs.measure_points
     return {
         "reading_series": series.reading_series(readings, points),
         "daily_min_flow": flow.daily_min_flow(readings, points),
@@ -61,9 +62,8 @@ def _sensor_views(inputs: Inputs, readings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _billing_views(
-    inputs: Inputs, customers: DataFrame, consumption: DataFrame, anomalies: DataFrame
-) -> dict[str, DataFrame]:
+def _billing_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    customers, consumption, anomalies = map(warehouse.read, ("customers", "consumption", "anomalies"))
     units = inputs.service_units
     return {
         "zone_consumption": billing.zone_consumption(consumption, customers, units),
@@ -73,8 +73,8 @@ def _billing_views(
     }
 
 
-def _balance_views(inputs: Inputs, balances: DataFrame) -> dict[str, DataFrame]:
-    units = inputs.service_units
+def _balance_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    balances, units = warehouse.read("balance"), inputs.service_units
     return {
         "monthly_efficiency": balance.monthly_efficiency(balances, units),
         "efficiency_trend": balance.efficiency_trend(balances, units),
@@ -82,11 +82,11 @@ def _balance_views(inputs: Inputs, balances: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _figure_views(
-    inputs: Inputs, indicators: DataFrame, complaints: DataFrame, complaint_types: DataFrame
-) -> dict[str, DataFrame]:
+def _figure_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    indicators, complaints = map(warehouse.read, ("indicators", "complaints"))
     centres, provinces = lists.centres_by_code(inputs.service_units), lists.provinces(inputs.code_lists)
     indicator_types = dimensions.indicator_types(inputs.code_lists)
+    complaint_types = dimensions.known_complaint_types(inputs.code_lists, warehouse.read_if_stored("complaint_types"))
     return {
         "indicator_report": figure_reports.indicator_report(indicators, centres, provinces, indicator_types),
         "complaint_report": figure_reports.complaint_report(complaints, centres, complaint_types),

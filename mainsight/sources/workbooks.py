@@ -28,6 +28,7 @@ WORKBOOK_ROOT = "workbooks"
 UNREADABLE = "unreadable"
 
 _CELL_COLUMNS = {"sheet_name": "string", "row_no": "int", "col_no": "int", "cell_type": "string", "cell_text": "string"}
+_SHEET_ROWS, _SHEET_COLUMNS = range(2**20), range(2**14)
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, LookupError, ValueError, RuntimeError, OSError)
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
@@ -103,6 +104,8 @@ def _positioned_cells(sheet_xml: io.IOBase) -> Iterator[tuple[int, int, ElementT
             letters = cell.get("r", "").rstrip("0123456789")
             number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
             col_no = number - 1 if letters else col_no + 1
+            if row_no not in _SHEET_ROWS or col_no not in _SHEET_COLUMNS:
+                raise ValueError("A cell lies outside the sheet")
             yield row_no, col_no, cell
         row.clear()
 

@@ -126,14 +126,21 @@ def _load_and_revise_days(
     table: str,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings."""
-    warehouse = run.warehouse
+    """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings.
+
+    The table is first filled from all stored readings. From then on it follows only this stream's batches.
+    """
+    stored, summaries = run.warehouse.table("readings"), run.warehouse.table(table)
+    load = partial(sensor_loads.load_readings, run, batch, points, rules)
+    if not summaries.exists():
+        load()
+        summaries.replace(_with_month(summarise(stored.read())))
+        return
     valid = readings.valid(readings.from_extract(batch), points, rules)
-    days = valid.select("point_code", readings.reading_day()).distinct()
-    _, touched = run.together(lambda: sensor_loads.load_readings(run, batch, points, rules), lambda: materialize(days))
-    stored = warehouse.table("readings")
+    _, touched = run.together(load, lambda: materialize(valid.select("point_code", readings.reading_day()).distinct()))
     revised = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
-    month = month_of("reading_day")
-    warehouse.table(table).replace_groups(
-        touched.withColumn("period_month", month), summarise(revised).withColumn("period_month", month)
-    )
+    summaries.replace_groups(_with_month(touched), _with_month(summarise(revised)))
+
+
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("period_month", month_of("reading_day"))

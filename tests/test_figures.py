@@ -55,7 +55,12 @@ def test_broken_and_unplaced_files_are_reported_and_stop_nothing(spark, inputs_o
     def holding(value: float) -> bytes:
         return workbook_of(sheet("kpi", [["", "Jan-26"], ["Fuites", value]], name="VALLEE"))
 
-    broken = {"cut": holding(1)[:200], "empty": b"", "half": workbook({"A": "<row><c><v>1</v></c></row><row>"})}
+    broken = {
+        "cut": holding(1)[:200],
+        "empty": b"",
+        "half": workbook({"A": "<row><c><v>1</v></c></row><row>"}),
+        "outside": workbook({"A": '<row r="99999999999"><c><v>1</v></c></row>'}),
+    }
     files = [landed(f"workbooks/Nord {name}.xlsx", content) for name, content in broken.items()]
     files += [landed(f"workbooks/{path}.xlsx", holding(n)) for n, path in enumerate(["a/Nord", "b/Nord", "Nord/Sud"])]
     data = inputs_of(landing_files=files, service_units=UNITS, code_lists=CODES)

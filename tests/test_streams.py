@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from mainsight.plans import sensor_loads
 from mainsight.plans.runs import REJECTED
+from mainsight.queries import sensor_feeds
 from mainsight.queries.defaults import AS_OF
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import landing_roots, stream_files
@@ -82,6 +83,14 @@ def test_corrections_raise_a_days_minimum_and_can_remove_its_row(warehouse, list
     assert after(reading("2026-01-01 01:00", 2, source_code="PMAC_ARCHIVE"), reading("2026-01-02 00:00", -1)) == []
 
 
+def test_a_new_stream_takes_in_what_was_loaded_before_it(spark, inputs_of, warehouse, lists, deliver):
+    earlier = inputs_of(sensor_readings=[reading("2026-03-31 23:00", 7)], measure_points=[point()])
+    sensor_feeds.readings_load(spark, earlier, warehouse.root)
+    stream = deliver("sensor_readings", reading("2026-03-26", 1))
+    sensors.maintain_point_status(warehouse, stream, lists.measure_points, lambda: AS_OF).awaitTermination()
+    assert picked(warehouse.read("point_status"), "point_code", "last_flow", "readings")[0] == ("0001", 7, 2)
+
+
 def test_the_status_map_follows_corrections_and_late_readings(warehouse, lists, deliver):
     def after(*readings) -> list:
         stream = deliver("sensor_readings", *readings)
