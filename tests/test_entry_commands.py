@@ -162,6 +162,13 @@ def test_forms_create_batches_and_lines_under_unused_ids(apply, warehouse):
     assert picked(refused_commands(warehouse), "refuse_reason") == ["utilisateur_inconnu"]
 
 
+def test_the_id_of_a_deleted_batch_is_not_given_out_again(apply):
+    form = {"centre": "C1", "month": "2026-01-01", "data_type": "indicateurs"}
+    commands = [command("SUPPRESSION", batch_id=1), command("SAISIE", given=form)]
+    assert apply(entries.drafts_purge, [batch(1)], [], commands).batches.isEmpty()
+    assert picked(apply(entries.entries_merge, [batch(1)], [], commands).batches, "batch_id") == [2]
+
+
 def test_jobs_build_on_each_other_and_take_each_command_once(apply, warehouse, monkeypatch):
     def decide(stage: str, verdict: str) -> dict:
         return command("DECISION", "region", {"stage": stage, "verdict": verdict}, line_id=1)
