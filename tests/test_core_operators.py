@@ -93,6 +93,17 @@ def test_row_numbers_run_on_from_range_to_range(rows, records):
     assert_same_rows(picked(with_row_number(rows, "number", order=["step"], start=10), "step", "number"), expected)
 
 
+def test_numbers_stay_the_same_after_an_executor_and_all_that_it_held_are_lost(spark, records):
+    rows = spark.createDataFrame(records, "name string, step int, amount int")
+    numbered = with_row_number(with_position(rows, "place", group=["name"], order=["step"]), "number", order=["step"])
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert rows_of(numbered.select("*")) == before
+
+
 def test_new_ids_follow_the_taken_ones_without_gaps(spark):
     names = spark.sql("VALUES ('b'), ('c'), ('a')").toDF("name")
     assert rows_of(with_new_ids(names, "id", order=["name"], taken=spark.range(8))) == [("a", 8), ("b", 9), ("c", 10)]

@@ -23,7 +23,9 @@ def deliver(spark, tmp_path):
     folder.mkdir()
 
     def drop(table: str, *rows):
-        write_table(folder / f"{next(numbers)}.parquet", table, rows)
+        # A running stream must not see the file before it is whole, and it ignores names that start with a dot.
+        write_table(folder / ".arriving", table, rows)
+        (folder / ".arriving").rename(folder / f"{next(numbers)}.parquet")
         return sensors.stream_table(spark, folder, table, files_per_batch=1)
 
     return drop
@@ -69,6 +71,21 @@ def test_scada_rivals_compete_across_batches(warehouse, lists, deliver):
     assert picked(warehouse.read("readings"), "record_id", "flow") == [(201, 3)]
 
 
+def test_a_stream_with_an_interval_keeps_running(warehouse, lists, deliver):
+    def archived(day: str):
+        return deliver("scada_archive", {"variable_id": 101, "read_at": at(day), "raw_value": 1})
+
+    variables, points = lists.scada_variables, lists.measure_points
+    query = sensors.ingest_scada_archive(warehouse, archived("2026-01-02"), variables, points, datetime.min, "1 second")
+    try:
+        query.processAllAvailable()
+        archived("2026-01-03")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.table("readings").partitions() == ["2026-01-02", "2026-01-03"]
+
+
 def test_corrections_raise_a_days_minimum_and_can_remove_its_row(warehouse, lists, deliver):
     def after(*readings) -> list:
         stream = deliver("sensor_readings", *readings)
