@@ -5,7 +5,7 @@
     readings/version=2/reading_day=2026-03-31/
 
 Readers take each partition from the newest finished folder that has it. A job can therefore read the table that it
-is changing, a job that stops half-way changes nothing, and a running query keeps its files. A table takes one
+is changing, a write that stops half-way changes nothing, and a running query keeps its files. A table takes one
 writing application at a time.
 """
 

@@ -36,8 +36,9 @@ def test_one_huge_group_is_shared_among_tasks(spark, lopsided, without_broadcast
     assert max(tasks.field("counts").to_pylist()) < ROWS / 2
 
 
-def test_exact_quartiles_of_one_huge_group(spark, lopsided, without_broadcast, many_partitions):
-    assert assert_matches_sql(quality.value_profile(spark, lopsided), connect(lopsided), sql.statement("value_profile"))
+@pytest.mark.parametrize("query", [quality.value_profile, quality.reading_collisions, quality.duplicate_keys])
+def test_no_copy_of_one_huge_group_is_lost(spark, lopsided, without_broadcast, many_partitions, query):
+    assert assert_matches_sql(query(spark, lopsided), connect(lopsided), sql.statement(query.__name__)) > 0
 
 
 def test_a_run_on_empty_feeds_reports_zeros(spark, inputs_of):
