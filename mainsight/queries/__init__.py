@@ -1,6 +1,6 @@
 """Every load and report as a function of a session and a folder of input tables.
 
-`query(spark, data_dir)` returns a DataFrame. A report is computed straight from the input tables and stores nothing.
+`query(spark, data_dir)` returns a DataFrame. A report is computed straight from the input tables, with no warehouse.
 A job that writes also takes `warehouse_dir`; without it, the job fills a new warehouse in the shared scratch folder,
 which makes it a trial run. Where SQL can state a result, `sql/` has it, and the tests hold the two together.
 """
