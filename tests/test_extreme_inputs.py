@@ -49,6 +49,11 @@ def test_every_rule_is_reported_even_without_rows(spark, inputs_of):
     assert picked(quality.constraint_violations(spark, inputs_of()), "checked_rows", "violations") == [(0, 0)] * 10
 
 
+def test_totals_are_reported_even_without_rows(spark, inputs_of):
+    assert picked(quality.billing_profile_approx(spark, inputs_of()), "file_name", "contracts") == [("ALL", 0)]
+    assert picked(quality.reading_coverage(spark, inputs_of()), "kind", "readings") == [("ALL", 0)]
+
+
 def test_empty_lists_still_give_the_calendar_and_the_unknown_members(spark, inputs_of):
     sizes = picked(reference_data.reference_data_load(spark, inputs_of()), "table_name", "row_count")
     assert [size for size in sizes if size[1]] == [("calendar", 4018), ("sectors", 1), ("zones", 1)]
