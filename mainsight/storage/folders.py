@@ -33,11 +33,11 @@ class Folder:
     def make_folder(self, relative: str) -> None:
         self._files.mkdirs(self._below(relative))
 
-    def create_file(self, relative: str, text: str = "") -> None:
+    def create_file(self, relative: str, content: str | bytes = "") -> None:
         """Write a small new file; fails if it exists."""
         stream = self._files.create(self._below(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
