@@ -69,7 +69,7 @@ _FORMS = (
     _Form("ip", ("2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2###:&&&::&&&&:&&&:&&&&", "fe80::&&&&:&&&&:&&&&:&&&&")),
     _Form("card", _CARDS, finish=_with_luhn_digit),
     _Form("card", _CARDS, needs_lead=True, finish=_with_wrong_luhn_digit),
-    _Form("phone", ("(!##) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!## #######", "0!#/#######")),
+    _Form("phone", ("(!##) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!## #######", "0!#/#####")),
     _Form("phone", ("+1 (!##) ###-####", "+!# ! ## ## ## ##", "+!# !## #######", "+1-!##-###-####")),
     _Form("phone", ("!#########", "!## ### ###", "!##-####"), needs_lead=True),
     _Form("iban", ("DE00 #### #### #### #### ##", "ES00" + 20 * "#", "GB00^^^^" + 14 * "#"), finish=_with_iban_digits),
