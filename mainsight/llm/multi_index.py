@@ -27,6 +27,8 @@ from mainsight.session import materialize_as_table
 
 _PAIRS = "query_id long, vec_id long, score double, cell int"
 _QUERIES_AT_ONCE = 256
+# A small index gets small blocks, to use all partitions; but below this size a visit costs more than it finds.
+_LEAST_BLOCK = 512
 _KMEANS_ROUNDS = 12
 
 
@@ -151,6 +153,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_entries: int, entrie
     precision, so equal vectors tie exactly, and ties go to the smaller id.
     """
     spark, quantizer, sizes = queries.sparkSession, index.quantizer, index.cell_sizes
+    per_partition = math.ceil(sizes.sum() / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    entries_per_block = min(entries_per_block, max(per_partition, _LEAST_BLOCK))
     starts = np.cumsum(sizes) - sizes
     layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": starts, "size": sizes})
     position = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
