@@ -64,6 +64,7 @@ class _Form:
 
 
 _CARDS = ("!###############", "!### #### #### ####", "!###-####-####-####", "!###.####.####.####")
+_ACCOUNTS = ("DE00 #### #### #### #### ##", "ES00" + 20 * "#", "GB00^^^^" + 14 * "#")
 _FORMS = (
     _Form("email", ("~~~~~ [at] ~~~~~~ [dot] org", "~~~.~~~~~(at)~~~~~.com", "~~~~## {AT} ~~~~ {DOT} net")),
     _Form("ip", ("2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2###:&&&::&&&&:&&&:&&&&", "fe80::&&&&:&&&&:&&&&:&&&&")),
@@ -72,7 +73,7 @@ _FORMS = (
     _Form("phone", ("(!##) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!## #######", "0!#/#####")),
     _Form("phone", ("+1 (!##) ###-####", "+!# ! ## ## ## ##", "+!# !## #######", "+1-!##-###-####")),
     _Form("phone", ("!#########", "!## ### ###", "!##-####"), needs_lead=True),
-    _Form("iban", ("DE00 #### #### #### #### ##", "ES00" + 20 * "#", "GB00^^^^" + 14 * "#"), finish=_with_iban_digits),
+    _Form("iban", _ACCOUNTS, finish=_with_iban_digits),
     _Form("national_id", ("!##-##-####",)),
     _Form("national_id", ("!########", "!## ## ####"), needs_lead=True),
     _Form("secret", ("AKIA" + 16 * "%", "AKIA" + 16 * "^", "ghp_" + 35 * "*" + "#", "sk-#" + 31 * "*")),
@@ -81,8 +82,8 @@ _FORMS = (
     _Form(None, ("20##-0!-1#", "1#.0!.19##", "1#/0!/20##", "20##-0!-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "20##")),
     _Form(None, ("!.#", "!.##.##", "!.##", "!#", "!##", "!####", "! ### ###", "!##.###.###", "!#.######", "!#-!#")),
     _Form(None, ("978-#-###-#####-#", "!##.9##.#.##", "!# !# !# !# !#", "!####-####", "^^##" + 14 * "#", "!" + 21 * "#")),
-    _Form(None, ("&&&&&&&#-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~~~~~_~~~~~~_20##_~~~", "~~~~-~~~~~~~-~~~~-#", "~~~~~~~~")),
-    _Form(None, ("https://~~~~~.org/~~~~", "~~~~~~", "^~~~~~~~~", "~~~::~~~~~~", "~~~~~~~~~~~~~~~~~#")),
+    _Form(None, ("&&&&&&&#-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~~~~~_~~~~~~_20##_~~~", "~~~~-~~~~~~~-~~~~-#")),
+    _Form(None, ("https://~~~~~.org/~~~~", "~~~~~~", "~~~~~~~~", "^~~~~~~~~", "~~~::~~~~~~", "~~~~~~~~~~~~~~~~~#")),
 )
 
 
