@@ -1,6 +1,6 @@
 """Dates, times and month labels. Timestamps are local times without zone, whatever the session's zone is."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,3 +101,16 @@ def _real_month(year: Column, month: Column) -> Column:
 def _real_date(year: Column, month: Column, day: Column) -> Column:
     dash = F.lit("-")
     return F.concat(year, dash, month, dash, day).try_cast("date")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The exact seconds on the clock from one local time to another, whatever the session's zone is."""
+    start, end = (F.col(moment) if isinstance(moment, str) else moment for moment in (start, end))
+    return (end - start).cast("decimal(20,6)")
+
+
+def is_in_year(moment: str, year: int | None) -> Column:
+    """Whether a date or local time lies in the year, as a range that reaches the scan. `None` is any year."""
+    if year is None:
+        return F.lit(True)
+    return (F.col(moment) >= date(year, 1, 1)) & (F.col(moment) < date(year + 1, 1, 1))

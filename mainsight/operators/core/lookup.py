@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.session import fits_broadcast, materialize_as_table
+from mainsight.session import estimated_bytes, fits_broadcast, materialize_as_table
 
-SALTS = 8
+LEAST_SALTS = 8
 
 
 def lookup(
@@ -18,13 +18,16 @@ def lookup(
     `members` is broadcast only if it is within the session's broadcast limit. Beyond it, the join key is salted
     with a hash of `spread_by`, a column that varies among the rows of one member. That splits a hot member, and
     because the result is then not partitioned by the bare key, adaptive execution is free to split it further and
-    a following aggregation cannot inherit one oversized partition.
+    a following aggregation cannot inherit one oversized partition. Every salt copies the members, so there are as
+    many as keep the copies smaller than the rows, up to one per shuffle partition.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(min(estimated_bytes(rows) // max(estimated_bytes(members), 1), partitions), LEAST_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 

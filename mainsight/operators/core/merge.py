@@ -18,6 +18,7 @@ def merge_rows(
     *,
     insert_only: Sequence[str] = (),
     newer_by: Sequence[str] = (),
+    differs: str | None = None,
 ) -> DataFrame:
     """Upsert `batch` into `stored`, which both hold one row per key. Nothing is deleted.
 
@@ -25,7 +26,8 @@ def merge_rows(
     those in `insert_only`; columns that the batch lacks stay too. With `newer_by`, a batch row that is less than the
     stored one in these columns is ignored, so that batches may arrive in any order.
 
-    The result has the columns of `stored` and `change_type`: inserted, updated or kept.
+    The result has the columns of `stored` and `change_type`: inserted, updated or kept. `differs` names one more
+    column, which tells whether the row is new or has another value than before.
     """
     old = stored.withColumn("_present", F.lit(True)).alias("old")
     new = batch.withColumn("_present", F.lit(True)).alias("new")
@@ -45,7 +47,10 @@ def merge_rows(
         takes_new = inserted if name in insert_only else written
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
 
-    return pairs.select(*(merged(name).alias(name) for name in stored.columns), CHANGE_TYPE)
+    columns = [merged(name).alias(name) for name in stored.columns]
+    before = F.struct(*(f"old.{name}" for name in stored.columns))
+    flags = [(inserted | (F.struct(*columns) != before)).alias(differs)] if differs else []
+    return pairs.select(*columns, CHANGE_TYPE, *flags)
 
 
 def update_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.sequences import in_even_blocks, with_total_before
+from mainsight.session import measured
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -17,7 +18,7 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, fractions
     nor the value may be null.
     """
     tallies = in_even_blocks(rows.groupBy(*group, value).agg(F.count("*").alias("_copies")), "_range", [*group, value])
-    sizes = tallies.groupBy(*group).agg(F.sum("_copies").alias("_size"))
+    sizes = measured(tallies.groupBy(*group).agg(F.sum("_copies").alias("_size")))
     ranked = with_total_before(
         tallies, "_first_rank", F.col("_copies"), group=group, order=[value], block=F.col("_range")
     )

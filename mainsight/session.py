@@ -86,13 +86,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def rows_fit_broadcast(rows: DataFrame, count: int) -> bool:
+    """`fits_broadcast` for rows of short values that have been counted."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return count * rows._jdf.schema().defaultSize() <= limit
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """`rows` with a size that can be trusted. Spark takes an aggregate to be as large as its input."""
+    return rows if fits_broadcast(rows) else materialize_as_table(rows.hint("rebalance"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from less than one full split per core."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) < spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are costly to parse when their input is less than one full split per core.
 
     A larger input is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows

@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def has(self, relative: str) -> bool:
+        return self._files.exists(self._below(relative))
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, both relative to this folder."""
         literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
@@ -30,9 +33,6 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.removeprefix(f"{self.uri}/") for path in listing.splitlines()]
 
-    def make_folder(self, relative: str) -> None:
-        self._files.mkdirs(self._below(relative))
-
     def create_file(self, relative: str, content: str | bytes = "") -> None:
         """Write a small new file; fails if it exists."""
         stream = self._files.create(self._below(relative), False)

@@ -1,31 +1,33 @@
 """Parquet tables that are changed by writing a new folder, never by overwriting one.
 
-    readings/version=1/reading_day=2026-03-30/
-    readings/version=1/reading_day=2026-03-31/     superseded by
-    readings/version=2/reading_day=2026-03-31/
-
-Readers take each partition from the newest finished folder that has it. A job can therefore read the table that it
-is changing, a write that stops half-way changes nothing, and a running query keeps its files. A table takes one
-writing application at a time.
+    readings/version=1/reading_day=2026-03-31/piece=0/
+    readings/version=1/reading_day=2026-03-31/piece=1/     superseded by
+    readings/version=2/reading_day=2026-03-31/piece=1/
+
+A partition may be cut into pieces by a hash, and a write replaces only the pieces in which something changes. Each
+finished folder records which version holds every piece, so a reader opens only the newest. A job can therefore read
+the table that it is changing, a write that stops half-way changes nothing, and a running query keeps its files. A
+table takes one writing application at a time.
 """
 
 import json
 import threading
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mainsight.operators.core.merge import CHANGE_TYPE, KEPT, merge_rows
-from mainsight.session import materialize
+from mainsight.session import materialize, rows_fit_broadcast
 from mainsight.storage.folders import Folder
 
 _VERSION_PREFIX = "version="
-_SCHEMA_FILE = "_schema.json"
-_FINISHED_FILE = "_FINISHED"
+_PIECE = "piece"
+_SCHEMA_FILE, _CONTENTS_FILE, _FINISHED_FILE = "_schema.json", "_contents.json", "_FINISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DIFFERS = "_differs"
 
 
 class NotStoredError(LookupError):
@@ -36,148 +38,201 @@ class ConcurrentWriteError(RuntimeError):
     """Another application changed a table during a write, which was therefore given up and can be run again."""
 
 
+class _Contents(NamedTuple):
+    """A finished version, and for each subfolder, like `day=2026-03-31/piece=1`, the version that holds it."""
+
+    version: int
+    pieces: int
+    subfolders: dict[str, int]
+
+
 class Table:
-    """A stored table with one row per `key`, optionally split by a date or run id in `partition_by`."""
+    """A stored table with one row per `key`, optionally split by a date or name in `partition_by`.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: str | None = None):
+    `pieces` applies when the table is first written. A row's piece follows from its first other key column, so
+    that the late rows of one point or contract meet in one piece.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: str | None = None, pieces: int = 1
+    ):
         self.spark = spark
         self.key = tuple(key)
         self.partition_by = partition_by
+        self._unwritten = _Contents(0, pieces, {})
         self._folder = Folder(spark, path)
         self._writing = threading.Lock()
 
     def exists(self) -> bool:
         """Whether any write has finished, even one of no rows."""
-        return bool(self._versions(_FINISHED_FILE))
+        return self._contents().version > 0
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as sorted text."""
-        return sorted(self._current_folders(self._versions(_FINISHED_FILE))) if self.partition_by else []
+        return sorted(set(map(_partition_of, self._contents().subfolders))) if self.partition_by else []
 
-    def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that `rows` fall in, at most one per day; `None` if the table has no partitions."""
-        if self.partition_by is None:
-            return None
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return [value or _NULL_PARTITION for (value,) in values.collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The pieces of partitions that `rows` fall in, for `read`."""
+        return list(self._tally(rows, self._contents()))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later writes do not change the result."""
-        versions = self._versions(_FINISHED_FILE)
-        if not versions:
+        version, _, subfolders = self._contents()
+        if not version:
             raise NotStoredError(f"Nothing is stored at {self._folder.uri}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{versions[-1]}/{_SCHEMA_FILE}")))
-        folders = self._current_folders(versions)
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = (f"{self._folder.uri}/{folders[value]}" for value in sorted(wanted))
+        schema = StructType.fromJson(json.loads(self._folder.read_text(_path(version, _SCHEMA_FILE))))
+        wanted = set(subfolders if partitions is None else partitions)
+        chosen = (name for name in sorted(subfolders) if name in wanted or _partition_of(name) in wanted)
+        paths = (f"{self._folder.uri}/{_path(subfolders[name], name)}" for name in chosen)
         return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self._new_version() as version:
-            self._write(version, self._balanced(rows), cleared=self.partitions())
+        with self._writing:
+            base = self._contents()
+            self._write(base, self._balanced(rows, base), cleared=base.subfolders)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in."""
-        with self._new_version() as version:
-            self._write(version, self._balanced(rows))
+        """Replace the partitions that `rows` fall in, in a table without pieces."""
+        with self._writing:
+            base = self._contents()
+            self._write(base, self._balanced(rows, base))
 
     def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which lack the partition column, the partition `value`; returns them as read back."""
-        with self._new_version() as version:
-            self._claim(version, StructType(list(rows.schema)).add(self.partition_by, "string"))
-            path = f"{self._folder.uri}/{version}/{self.partition_by}={value}"
-            rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        subfolder = f"{self.partition_by}={value}"
+        schema = StructType(list(rows.schema)).add(self.partition_by, "string")
+        with self._writing:
+            path = self._add_version(self._contents(), schema, lambda path: rows.write.parquet(f"{path}/{subfolder}"))
+        return self.spark.read.schema(rows.schema).parquet(f"{path}/{subfolder}")
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that equal a row of `groups` in its columns, and add `rows` in their place."""
-        with self._new_version() as version:
-            touched = None
-            if self.exists():
-                touched = self.partitions_of(groups)
-                rows = rows.unionByName(self.read(touched).join(groups, groups.columns, "left_anti"))
-            self._write(version, self._balanced(rows), cleared=touched or ())
-
-    def upsert(self, batch: DataFrame, *, insert_only: Sequence[str] = (), newer_by: Sequence[str] = ()) -> int:
+        """Drop the stored rows that equal a row of `groups` in its columns, and add `rows` in their place.
+
+        Each of `rows` belongs to one of the groups, or to a new partition.
+        """
+        with self._writing:
+            base, touched = self._contents(), {}
+            if base.version:
+                touched = self._tally(groups, base)
+                others = _matching(self.read(touched), groups, sum(touched.values()), "left_anti")
+                rows = others.unionByName(rows, allowMissingColumns=True)
+            self._write(base, self._balanced(rows, base), cleared=touched)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        *,
+        key: Sequence[str] = (),
+        insert_only: Sequence[str] = (),
+        newer_by: Sequence[str] = (),
+    ) -> int:
         """Merge a batch with one row per key, as `merge_rows` does; returns how many rows it inserted or updated.
 
-        Only the partitions that the batch falls in are read and written again.
+        Only the pieces that the batch falls in are read, and only those in which a value changes are written again.
+        So loading the same rows twice writes nothing. `key` may name a part of the table's key that is enough here.
         """
-        with self._new_version() as version:
-            merged, is_written = batch, F.lit(True)
-            if self.exists():
-                batch = materialize(batch) if self.partition_by else batch
-                stored = self.read(self.partitions_of(batch))
-                merged = merge_rows(stored, batch, self.key, insert_only=insert_only, newer_by=newer_by)
-                is_written = F.col(CHANGE_TYPE) != KEPT
-            # Counted after the last shuffle, where a task that is run again does not count twice.
-            written = Observation()
-            counted = self._balanced(merged).observe(written, F.count_if(is_written).alias("rows"))
-            self._write(version, counted.drop(CHANGE_TYPE))
-        return written.get["rows"]
+        key = list(key or self.key)
+        with self._writing:
+            base = self._contents()
+            if not base.version:
+                # Counted after the last shuffle, where a task that is run again does not count twice.
+                written = Observation()
+                self._write(base, self._balanced(batch, base).observe(written, F.count(F.lit(1)).alias("rows")))
+                return written.get["rows"]
+
+            batch = materialize(batch)
+            touched = self._tally(batch, base)
+            rivals = _matching(self.read(touched), batch.select(key), sum(touched.values()), "left_semi")
+            merged = merge_rows(rivals, batch, key, insert_only=insert_only, newer_by=newer_by, differs=_DIFFERS)
+            winners = materialize(merged.where(F.col(CHANGE_TYPE) != KEPT).drop(CHANGE_TYPE))
+            tallies = winners.groupBy(self._subfolder(base)).agg(F.count("*"), F.count_if(_DIFFERS)).collect()
+            if changed := {subfolder: differing for subfolder, _, differing in tallies if differing}:
+                changes = winners.where(_DIFFERS).drop(_DIFFERS)
+                others = _matching(self.read(changed), changes.select(key), sum(changed.values()), "left_anti")
+                self._write(base, self._balanced(others.unionByName(changes), base))
+            return sum(won for _, won, _ in tallies)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire. This library deletes none."""
-        finished = self._versions(_FINISHED_FILE)
-        if not finished:
-            return []
-        current = set(self._current_folders(finished).values())
-        in_use = {_version_of(folder) for folder in current}
-        started = self._versions(_SCHEMA_FILE)
-        unused = [version for version in started[: started.index(finished[-1])] if version not in in_use]
-        if self.partition_by:
-            written = self._folder.find(f"{_VERSION_PREFIX}*/{self.partition_by}=*")
-            unused += [folder for folder in written if _version_of(folder) in in_use and folder not in current]
+        contents = self._contents()
+        in_use, unused = set(contents.subfolders.values()), []
+        for version in (version for version in self._started() if version < contents.version):
+            names = self._subfolders_in(version, contents) if version in in_use else [""]
+            unused += [_path(version, name) for name in names if contents.subfolders.get(name) != version]
         return [f"{self._folder.uri}/{folder}" for folder in unused]
 
-    @contextmanager
-    def _new_version(self) -> Iterator[str]:
-        """The name of the next folder, which is marked as finished if the block ends without error."""
-        with self._writing:
-            based_on = self._versions(_FINISHED_FILE)[-1:]
-            taken = map(_number_of, self._folder.find(f"{_VERSION_PREFIX}*"))
-            version = f"{_VERSION_PREFIX}{max(taken, default=0) + 1}"
-            self._folder.make_folder(version)
-            yield version
-            if self._versions(_FINISHED_FILE)[-1:] != based_on:
-                raise ConcurrentWriteError(f"Another application wrote to {self._folder.uri} in the meantime")
-            self._folder.create_file(f"{version}/{_FINISHED_FILE}")
-
-    def _claim(self, version: str, schema: StructType) -> None:
-        """Record the schema, which a folder without rows could not tell. This fails if the folder is taken."""
-        self._folder.create_file(f"{version}/{_SCHEMA_FILE}", schema.json())
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition few files, yet spreads a large one over many tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _write(self, version: str, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
-        """Fill a new folder. The `cleared` partitions get a subfolder even without rows, which hides older ones."""
-        self._claim(version, rows.schema)
-        writer = rows.write
-        if self.partition_by:
-            writer = rows.sortWithinPartitions(self.partition_by, *self.key).write.partitionBy(self.partition_by)
-        writer.mode("append").parquet(f"{self._folder.uri}/{version}")
-        for value in cleared:
-            self._folder.make_folder(f"{version}/{self.partition_by}={value}")
-
-    def _versions(self, marker_file: str) -> list[str]:
-        """The folders that hold this file, oldest first."""
-        return sorted(map(_version_of, self._folder.find(f"{_VERSION_PREFIX}*/{marker_file}")), key=_number_of)
-
-    def _current_folders(self, finished: Sequence[str]) -> dict[str, str]:
-        """Each partition's subfolder in the newest of the `finished` folders that has it."""
-        if self.partition_by is None:
-            return {"": finished[-1]}
-        readable = set(finished)
-        written = sorted(self._folder.find(f"{_VERSION_PREFIX}*/{self.partition_by}=*"), key=_number_of)
-        return {folder.rpartition("=")[2]: folder for folder in written if _version_of(folder) in readable}
-
-
-def _version_of(path: str) -> str:
-    return path.partition("/")[0]
-
-
-def _number_of(path: str) -> int:
-    return int(_version_of(path).removeprefix(_VERSION_PREFIX))
+    def _started(self) -> list[int]:
+        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in self._folder.find(f"{_VERSION_PREFIX}*"))
+
+    def _contents(self) -> _Contents:
+        for version in reversed(self._started()):
+            if self._folder.has(_path(version, _FINISHED_FILE)):
+                return _Contents(**json.loads(self._folder.read_text(_path(version, _CONTENTS_FILE))))
+        return self._unwritten
+
+    def _levels(self, contents: _Contents) -> dict[str, Column]:
+        """The columns that name the subfolders."""
+        levels = {self.partition_by: F.col(self.partition_by)} if self.partition_by else {}
+        if contents.pieces > 1:
+            hashed = next(name for name in self.key if name != self.partition_by)
+            levels[_PIECE] = F.pmod(F.xxhash64(hashed), F.lit(contents.pieces))
+        return levels
+
+    def _subfolder(self, contents: _Contents) -> Column:
+        steps = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in self._levels(contents).items()
+        )
+        return F.concat_ws("/", *steps)
+
+    def _tally(self, rows: DataFrame, contents: _Contents) -> dict[str, int]:
+        """The number of rows per subfolder."""
+        return dict(rows.groupBy(self._subfolder(contents)).count().collect())
+
+    def _subfolders_in(self, version: int, contents: _Contents) -> list[str]:
+        if not (pattern := "/".join(f"{name}=*" for name in self._levels(contents))):
+            return [""]
+        return [found.partition("/")[2] for found in self._folder.find(_path(version, pattern))]
+
+    def _balanced(self, rows: DataFrame, contents: _Contents) -> DataFrame:
+        """Rebalancing gives each subfolder few files, yet spreads a large one over many tasks."""
+        levels = self._levels(contents)
+        return rows.withColumns(levels).hint("rebalance", *levels) if levels else rows
+
+    def _write(self, base: _Contents, balanced: DataFrame, cleared: Iterable[str] = ()) -> None:
+        writer = balanced.write
+        if levels := list(self._levels(base)):
+            writer = balanced.sortWithinPartitions(*levels, *self.key).write.partitionBy(*levels)
+        self._add_version(base, balanced.drop(_PIECE).schema, writer.mode("append").parquet, cleared)
+
+    def _add_version(
+        self, base: _Contents, schema: StructType, fill: Callable[[str], None], cleared: Iterable[str] = ()
+    ) -> str:
+        """Fill the next folder and mark it as finished. Its subfolders and the `cleared` ones replace older ones."""
+        version = max(self._started(), default=0) + 1
+        # A folder without rows could not tell its schema. Writing it fails if the folder is taken.
+        self._folder.create_file(_path(version, _SCHEMA_FILE), schema.json())
+        fill(path := f"{self._folder.uri}/{_path(version)}")
+        if self._contents().version != base.version:
+            raise ConcurrentWriteError(f"Another application wrote to {self._folder.uri} in the meantime")
+        kept = {name: base.subfolders[name] for name in base.subfolders.keys() - set(cleared)}
+        contents = _Contents(version, base.pieces, kept | dict.fromkeys(self._subfolders_in(version, base), version))
+        self._folder.create_file(_path(version, _CONTENTS_FILE), json.dumps(contents._asdict()))
+        self._folder.create_file(_path(version, _FINISHED_FILE))
+        return path
+
+
+def _matching(stored: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
+    """A semi or anti join in which null equals null. Few keys are broadcast, so that no stored row is shuffled."""
+    equal = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    keys = F.broadcast(keys) if rows_fit_broadcast(keys, n_keys) else keys
+    return stored.alias("stored").join(keys.alias("keys"), equal, how)
+
+
+def _path(version: int, below: str = "") -> str:
+    return f"{_VERSION_PREFIX}{version}/{below}".rstrip("/")
+
+
+def _partition_of(subfolder: str) -> str:
+    return subfolder.partition("/")[0].partition("=")[2]

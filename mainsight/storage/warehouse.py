@@ -16,7 +16,12 @@ class Layout(NamedTuple):
     partition_by: str | None = None
 
 
-_FIGURE_KEY = ("period_month", "province_code", "centre_code", "type_code", "origin")
+# The province tells apart the provinces' own totals, which all have the same centre.
+ENTERED_FIGURE_KEY = ("period_month", "centre_code", "type_code", "origin")
+_FIGURE_KEY = (*ENTERED_FIGURE_KEY, "province_code")
+
+PIECES_SETTING = "spark.mainsight.pieces"
+_CORES_PER_PIECE = 16
 
 LAYOUTS = {
     # Facts
@@ -26,6 +31,10 @@ LAYOUTS = {
     "balance": Layout(("zone_code", "period_month"), "period_month"),
     "indicators": Layout(_FIGURE_KEY, "period_month"),
     "complaints": Layout(_FIGURE_KEY, "period_month"),
+    # The state of jobs. `entries` holds several tables, and many rows per batch.
+    "entries": Layout(("batch_id",), "part"),
+    "loaded_files": Layout(("file_path",)),
+    "quarantine": Layout(("record_id",)),
     # Stored reports
     "daily_sensor_summary": Layout(("point_code", "reading_day", "kind")),
     "period_balance": Layout(("point_code", "period_type", "period_start", "period_end")),
@@ -46,11 +55,15 @@ LAYOUTS = {
     "centres": Layout(("centre_code",)),
     "indicator_types": Layout(("type_code",)),
     "complaint_types": Layout(("type_code",)),
+    "anomaly_types": Layout(("anomaly_type",)),
 }
 
 
 class Warehouse:
-    """The tables and run snapshots below `root`; without one, a new empty warehouse in the shared folder."""
+    """The tables and run snapshots below `root`; without one, a new empty warehouse in the shared folder.
+
+    A new table's partitions are cut into as many pieces as `PIECES_SETTING` says, by default one per 16 cores.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -60,7 +73,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of that name: always the same object, so that concurrent loads take turns writing to it."""
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/tables/{name}", *LAYOUTS[name]))
+            layout, usual = LAYOUTS[name], max(self.spark.sparkContext.defaultParallelism // _CORES_PER_PIECE, 1)
+            pieces = int(self.spark.conf.get(PIECES_SETTING, str(usual))) if layout.partition_by else 1
+            self._tables.setdefault(name, Table(self.spark, f"{self.root}/tables/{name}", *layout, pieces))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

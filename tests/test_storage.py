@@ -37,6 +37,21 @@ def test_an_upsert_writes_only_the_partitions_of_its_batch(table, days):
     assert [Path(folder).parts[-2:] for folder in table.superseded_folders()] == [("version=1", "day=2026-01-02")]
 
 
+def test_a_repeated_load_writes_nothing_and_one_late_row_one_piece(spark, tmp_path, days):
+    table = Table(spark, str(tmp_path), key=["name", "day"], partition_by="day", pieces=4)
+    rows = [(name, day, "NULL" if name == "b" else 1) for name in "abcdefghijkl" for day in (1, 2)]
+    table.upsert(days(*rows))
+    files = set(table.read().inputFiles())
+    assert table.upsert(days(*rows)) == 24 and [path.name for path in tmp_path.iterdir()] == ["version=1"]
+
+    reopened = Table(spark, str(tmp_path), table.key, table.partition_by)
+    assert reopened.upsert(days(("a", 1, 1), ("b", 2, 7))) == 2
+    (rewritten,) = set(table.read().inputFiles()) - files
+    assert "version=2/day=2026-01-02/piece=" in rewritten and len(files) > 4
+    assert table.read().count() == 24 and picked(table.read(["2026-01-02"]).where("value > 1"), "name") == ["b"]
+    assert len(table.superseded_folders()) == 1
+
+
 def test_a_reader_keeps_its_rows_and_a_failed_write_changes_nothing(table, days):
     table.upsert(days(("a", 1, 10)))
     opened = table.read()
