@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from mainsight.plans.runs import EXTRACTED, Run
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import read_files
-from mainsight.sources.sheets import billing_export_rows, feed_cells
+from mainsight.sources.sheets import BILLING_HEADERS, billing_export_rows, feed_cells, missing_columns
 from mainsight.sources.workbooks import WORKBOOK_ROOT, file_cells, readable_cells, unreadable_files
 from mainsight.storage.warehouse import Warehouse
 
@@ -14,12 +14,14 @@ def with_spreadsheets(run: Run, inputs: Inputs, folder: str) -> Inputs:
     """`inputs` with the cells of the `.xlsx` files below `folder`, which has one subfolder per feed.
 
     The feeds are `kpi`, `history`, `supply`, `billing`, `points`, `stations`, `labels`, `allocation`, `zone_lengths`
-    and `sector_lengths`. The files are unpacked once, and those that cannot be read are reported.
+    and `sector_lengths`. The files are unpacked once. Those that cannot be read are reported, and so is every
+    billing sheet that lacks a column.
     """
     extracted = run.keep(EXTRACTED, file_cells(read_files(inputs.spark, {WORKBOOK_ROOT: folder})))
     run.report("unreadable_files", unreadable_files(extracted))
     below_root = F.split("file_path", "/", 3)
     cells = readable_cells(extracted).withColumns({"feed": below_root[1], "file_name": F.get(below_root, 2)})
+    run.report("billing_sheets_lacking_columns", missing_columns(feed_cells(cells, "billing"), BILLING_HEADERS))
     export = billing_export_rows(feed_cells(cells, "billing"), _last_billing_row(run.warehouse) + 1)
     return inputs.with_tables(workbook_cells=cells.drop("file_path"), billing_export=export)
 

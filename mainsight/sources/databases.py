@@ -1,32 +1,55 @@
 """The SCADA system's own database as the input tables `scada_archive` and `scada_variables`."""
 
+import tomllib
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class ScadaDatabase:
+    """`options` are those of Spark's JDBC source: the `url` and the credentials. The other texts name the tables."""
+
+    options: Mapping[str, str]
+    archive: str = "internal_numeric_archives"
+    variables: str = "NumericInformations"
+    links: str = "NumericInformationStation"
+    stations: str = "Stations"
+    connections: int = 16
+    oldest: datetime = datetime(2020, 1, 1)
+
+    @classmethod
+    def from_toml(cls, path: str) -> "ScadaDatabase":
+        """From a file with these fields as keys, and a section `[options]`."""
+        return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+    def table(self, spark: SparkSession, name: str, **more: str) -> DataFrame:
+        return spark.read.format("jdbc").options(**self.options, **more, dbtable=name, preferTimestampNTZ="true").load()
+
+
 def read_scada_database(
-    spark: SparkSession, options: Mapping[str, str], since: datetime, until: datetime, connections: int = 16
+    spark: SparkSession, database: ScadaDatabase, since: datetime, until: datetime
 ) -> dict[str, DataFrame]:
     """Read the database over JDBC, for `Inputs(spark, folder, **read_scada_database(...))`.
 
-    `options` are those of Spark's JDBC source: the `url` and the credentials. The archive is read over `connections`
-    parallel time ranges between `since` and `until`, and the filter on `since` runs in the database.
+    The archive is read in parallel time ranges. `since`, `oldest` and `until` only space these and cut nothing off:
+    the first and last range are open. A load's own filter on the time runs in the database.
     """
-
-    def table(name: str, **more: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**options, **more, dbtable=name, preferTimestampNTZ="true").load()
-
-    archive = table(
-        "internal_numeric_archives",
+    start = max(since, database.oldest)
+    archive = database.table(
+        spark,
+        database.archive,
         partitionColumn="date",
-        lowerBound=since.isoformat(sep=" "),
-        upperBound=until.isoformat(sep=" "),
-        numPartitions=str(connections),
+        lowerBound=start.isoformat(sep=" "),
+        upperBound=max(until, start).isoformat(sep=" "),
+        numPartitions=str(database.connections),
     )
-    return scada_tables(archive, table("NumericInformations"), table("NumericInformationStation"), table("Stations"))
+    lists = (database.table(spark, name) for name in (database.variables, database.links, database.stations))
+    return scada_tables(archive, *lists)
 
 
 def scada_tables(

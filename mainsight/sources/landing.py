@@ -1,18 +1,33 @@
-"""Folders of dropped files as a table of files: `file_path`, `modified_at`, `content`."""
+"""Folders of dropped files as a table of files: `file_path`, `modified_at`, `content`.
 
-import logging
-from collections.abc import Iterable, Mapping
+Spark's reader hides empty files and names that start with `_` or `.`, and cannot open just the files that a join
+has chosen. For these, the executors list and read the folders themselves, through `pyarrow.fs`.
+"""
 
+import logging
+import posixpath
+import sys
+from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainsight.operators.core.frames import union_all
+from mainsight.operators.core.frames import single_row, union_all
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Sending this module along with the tasks spares installing the package on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ENTRY_SCHEMA = "root string, uri string, below string, length bigint, modified_ms bigint"
+_HIDDEN_NAME = "/[_.]"
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def landing_roots(folder: str, subfolders: Iterable[str]) -> dict[str, str]:
@@ -29,22 +44,49 @@ def read_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     """All files below several roots, which may lie anywhere. A missing root is only a warning.
 
     `roots` maps a short name to a folder, and `file_path` is that name followed by the path below the folder.
-    Spark's listing leaves out empty files and names that start with `_` or `.`.
     """
+    uris = _existing(spark, roots)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = [_relative(reader.load(uri), name, uri) for name, uri in _existing(spark, roots).items()]
+    is_hidden = F.col("below").rlike(_HIDDEN_NAME) | (F.col("length") == 0)
+    found = [
+        reader.load(uri)
+        .withColumn("below", F.substr("path", F.lit(len(uri) + 1)))
+        .where(~is_hidden)
+        .select(
+            F.concat(F.lit(name), "below").alias("file_path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            "content",
+        )
+        for name, uri in uris.items()
+    ]
+    if listable := {name: uri for name, uri in uris.items() if _is_listable(uri)}:
+        found.append(with_content(list_files(spark, listable).where(is_hidden)))
     return union_all(found) if found else spark.createDataFrame([], SCHEMAS["landing_files"])
 
 
-def stream_files(spark: SparkSession, roots: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
-    """`read_files` as a stream of new files. A file is read once, so a re-sent one needs a new path."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    found = [_relative(reader.load(uri), name, uri) for name, uri in _existing(spark, roots).items()]
-    if not found:
-        raise FileNotFoundError(f"None of the folders to watch exists: {', '.join(map(str, roots.values()))}")
-    return union_all(found)
+def list_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+    """`file_path`, `modified_at` and `length` of every file below the roots, and where `with_content` finds it."""
+    uris = _existing(spark, roots)
+    if not uris:
+        raise FileNotFoundError(f"None of the folders exists: {', '.join(map(str, roots.values()))}")
+    unknown = F.lit(None).cast("bigint")
+    tops = union_all(
+        single_row(spark, root=name, uri=uri, below="", length=unknown, modified_ms=unknown)
+        for name, uri in uris.items()
+    )
+    children = tops.mapInArrow(lambda batches: _open_folders(batches, recursive=False), _ENTRY_SCHEMA)
+    entries = children.repartition(spark.sparkContext.defaultParallelism, "below").mapInArrow(
+        lambda batches: _open_folders(batches, recursive=True), _ENTRY_SCHEMA
+    )
+    return entries.where(F.col("length").isNotNull()).withColumns(
+        {"file_path": F.concat("root", "below"), "modified_at": F.timestamp_millis("modified_ms").cast("timestamp_ntz")}
+    )
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Rows of `list_files` as a table of files. A file that has gone in the meantime is left out."""
+    shared = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return shared.mapInArrow(_read_contents, SCHEMAS["landing_files"])
 
 
 def _existing(spark: SparkSession, roots: Mapping[str, str]) -> dict[str, str]:
@@ -58,9 +100,48 @@ def _existing(spark: SparkSession, roots: Mapping[str, str]) -> dict[str, str]:
     return existing
 
 
-def _relative(files: DataFrame, name: str, uri: str) -> DataFrame:
-    return files.select(
-        F.concat(F.lit(name), F.substr("path", F.lit(len(uri) + 1))).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+def _is_listable(uri: str) -> bool:
+    try:
+        _locate(uri)
+    except (pa.ArrowException, OSError) as failure:
+        log.warning("Empty files and names that start with _ or . cannot be read below %s: %s", uri, failure)
+        return False
+    return True
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without length, by the entries in it."""
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid())
+        for folder in batch.filter(batch["length"].is_null()).to_pylist():
+            files, root = _locate(folder["uri"])
+            found = files.get_file_info(FileSelector(root + folder["below"], allow_not_found=True, recursive=recursive))
+            entries = [
+                folder
+                | {"below": f"/{posixpath.relpath(info.path, root)}"}
+                | ({"length": info.size, "modified_ms": info.mtime_ns // 10**6} if info.is_file else {})
+                for info in found
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        schema = batch.select(["file_path", "modified_at"]).schema.append(pa.field("content", pa.binary()))
+        roots = {uri: _locate(uri) for uri in batch["uri"].unique().to_pylist()}
+        held, held_bytes = [], 0
+        for entry in batch.to_pylist():
+            files, root = roots[entry["uri"]]
+            try:
+                with files.open_input_file(root + entry["below"]) as stream:
+                    held.append(entry | {"content": stream.read()})
+            except FileNotFoundError:
+                continue
+            if (held_bytes := held_bytes + entry["length"]) > _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, schema)

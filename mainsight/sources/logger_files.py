@@ -16,7 +16,7 @@ from mainsight.functions.numbers import parse_number
 from mainsight.functions.text import contains_any, trimmed, unquoted
 from mainsight.operators.core.frames import with_parsed_columns
 from mainsight.sensor_rules import DEFAULT_RULES, FeedRules, SensorRules
-from mainsight.session import use_all_cores
+from mainsight.session import is_small, use_all_cores
 
 # Alarm lists, logs and lock files, and the folders that hold no readings.
 SKIPPED_NAME_PARTS = ("_ALM", "_LOG", "~$")
@@ -25,7 +25,6 @@ SKIPPED_FOLDERS = ("BACKUP", "LOG")
 # The unit of each kind where the label tells the kind and the header leaves the unit empty.
 DEFAULT_UNITS = {"PRESSION": "m", "DEBIT": "m3/hr", "INDEX": "m3", "VOLUME": "m3"}
 
-LONG_FILE_BYTES = 4 * 2**20
 LINES_PER_PIECE = 20_000
 
 _SERIES_HEADER = r"(?md)^(?=.*,)(?=.*(?i:time))(?!.*Site Name).*"
@@ -36,7 +35,7 @@ _FILLED_LINE = r"(?dU)\S.*"
 
 def file_inventory(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The logger files worth loading, with point, channel number, encoding and number of non-blank lines."""
-    return _decoded(files, rules).select(
+    return _decoded(use_all_cores(files, "file_path"), rules).select(
         "file_path",
         "source_code",
         "point_code",
@@ -49,15 +48,14 @@ def file_inventory(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Data
 
 def file_lines(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The decoded non-blank lines of the logger files; `line_no` counts all lines from 1."""
-    lines = _with_lines(_decoded(files, rules))
+    lines = _one_row_per_line(_decoded(files, rules), is_small(files))
     return lines.where(trimmed("line") != "").select("file_path", "line_no", "encoding", "line")
 
 
 def file_channels(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """What each logger file with a header measures, in which unit and on which side of a regulator."""
-    return _classified(_with_header(_decoded(files, rules)), rules.logger).select(
-        "file_path", "kind", "channel", "unit", "is_upstream", "is_downstream"
-    )
+    described = _classified(_with_header(_decoded(use_all_cores(files, "file_path"), rules)), rules.logger)
+    return described.select("file_path", "kind", "channel", "unit", "is_upstream", "is_downstream")
 
 
 def file_readings(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
@@ -67,14 +65,15 @@ def file_readings(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataF
     """
     described = _classified(_with_header(_decoded(files, rules)), rules.logger).withColumns(
         {
-            "header_line_no": F.array_position(F.split("text", "\n"), F.col("header")),
+            "header_line_no": F.array_position("lines", F.col("header")),
             "site_name": F.when(~F.col("is_counter"), _field(F.regexp_extract("text", _SITE_LINE, 0), 1)),
         }
     )
     # A series line is split only once, which keeps a decimal comma in its value.
     line = trimmed("line")
     fields = F.when(F.col("is_counter"), F.split(line, "\t", 3)).otherwise(F.split(line, ",", 2))
-    lines = _with_lines(described).where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", fields)
+    lines = _one_row_per_line(described, is_small(files))
+    lines = lines.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", fields)
     texts = lines.withColumns({"time_text": unquoted(F.get("fields", 0)), "value_text": unquoted(F.get("fields", 1))})
     parsed = with_parsed_columns(
         texts, read_at=parse_logger_time(F.col("time_text")), raw_value=parse_number("value_text")
@@ -99,28 +98,31 @@ def file_readings(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataF
 
 
 def _decoded(files: DataFrame, rules: SensorRules) -> DataFrame:
-    """The wanted files with their text and what their path says."""
+    """The wanted files with their text, its lines and what their path says. A root's own name skips nothing."""
     path = F.col("file_path")
     name = F.substring_index(path, "/", -1)
     source_code = first_match((path.startswith(f"{root}/"), code) for root, code in rules.logger_roots.items())
+    below_root = first_match(
+        (path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 1))) for root in rules.logger_roots
+    )
     wanted = files.where(
         source_code.isNotNull()
         & path.endswith(".csv")
         & ~contains_any(F.upper(name), SKIPPED_NAME_PARTS)
-        & ~contains_any(F.upper(path), (f"/{folder}/" for folder in SKIPPED_FOLDERS))
+        & ~contains_any(F.upper(below_root), (f"/{folder}/" for folder in SKIPPED_FOLDERS))
     )
     pieces = F.split(F.regexp_replace(name, r"(?i:_INX)?\.csv\z", ""), "_")
-    named = use_all_cores(wanted, "file_path").withColumns(
+    named = wanted.withColumns(
         {
             "source_code": source_code,
-            "file_bytes": F.octet_length("content"),
             "point_code": zero_padded(pieces[0], 4),
             "channel_no": F.coalesce(zero_padded(F.get(pieces, 1), 2), F.lit("01")),
             "is_counter": F.upper(name).contains("_INX"),
             "encoding": detect_encoding(F.col("content")),
         }
     )
-    return named.withColumn("text", decode_text(F.col("content"), F.col("encoding"))).drop("content")
+    decoded = named.withColumn("text", decode_text(F.col("content"), F.col("encoding"))).drop("content")
+    return decoded.withColumn("lines", F.split("text", "\n"))
 
 
 def _with_header(decoded: DataFrame) -> DataFrame:
@@ -150,17 +152,15 @@ def _classified(headed: DataFrame, rules: FeedRules) -> DataFrame:
     ).withColumn("channel", channel_code("kind", "channel_no"))
 
 
-def _with_lines(decoded: DataFrame) -> DataFrame:
-    """One row per line. A long file is cut into pieces that other tasks share; no other file is shuffled."""
-    files = decoded.withColumns({"lines": F.split("text", "\n"), "first_line_no": F.lit(1)}).drop("text")
-    is_long = F.col("file_bytes") > LONG_FILE_BYTES
-    pieces = (
-        files.where(is_long)
-        .withColumn("first_line_no", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))))
-        .withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_PIECE))
-        .repartition(decoded.sparkSession.sparkContext.defaultParallelism, "file_path", "first_line_no")
-    )
-    lines = files.where(~is_long).unionByName(pieces).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+def _one_row_per_line(decoded: DataFrame, is_small_input: bool) -> DataFrame:
+    """Every file is cut into pieces in one scan, and these are dealt out, so that tasks share a long file."""
+    firsts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))
+    pieces = decoded.drop("text").withColumn("first_line_no", F.explode(firsts))
+    pieces = pieces.withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_PIECE))
+    # Left to itself, Spark would give a small input to one task, as it knows nothing of the cost of parsing.
+    tasks = [decoded.sparkSession.sparkContext.defaultParallelism] if is_small_input else []
+    shared = pieces.repartition(*tasks, "file_path", "first_line_no")
+    lines = shared.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("lines")
 
 

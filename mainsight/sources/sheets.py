@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.functions.logic import first_match
+from mainsight.functions.logic import first_match, mapped
 from mainsight.functions.text import trimmed
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.sequences import with_row_number
+from mainsight.session import measured
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +75,18 @@ def sheet_records(cells: DataFrame, headers: Headers, flags: Sequence[str] = ())
         return F.count_if(is_field & ticked) > 0 if name in flags else F.max(F.when(is_field, text))
 
     columns = _header_cells(cells, headers).groupBy(*SHEET, "field").agg(F.min("col_no").alias("col_no"))
-    body = lookup(cells.where(F.col("row_no") > 0), columns, [*SHEET, "col_no"], spread_by="row_no")
+    body = lookup(cells.where(F.col("row_no") > 0), measured(columns), [*SHEET, "col_no"], spread_by="row_no")
     return body.groupBy(*RECORD_ORDER).agg(*(value(name).alias(name) for name in headers))
 
 
+def missing_columns(cells: DataFrame, headers: Headers) -> DataFrame:
+    """Every sheet that lacks a column, with the `missing` headers."""
+    usual = {name: spellings[0] for name, spellings in _spellings(headers).items()}
+    missing = F.array_except(F.lit(list(usual.values())), F.collect_set(mapped(F.col("field"), usual)))
+    sheets = _with_field(cells, headers).groupBy(*SHEET).agg(missing.alias("missing"))
+    return sheets.where(F.size("missing") > 0)
+
+
 def require_columns(cells: DataFrame, headers: Headers) -> None:
     """Fail, naming sheets and headers, unless every sheet has every column."""
     if problem := _describe_missing_columns(cells, headers):
@@ -108,12 +117,10 @@ def _header_cells(cells: DataFrame, headers: Headers) -> DataFrame:
 
 
 def _describe_missing_columns(cells: DataFrame, headers: Headers) -> str | None:
-    spellings = _spellings(headers)
-    missing = F.array_except(F.lit(list(headers)), F.collect_set("field"))
-    sheets = _with_field(cells, headers).groupBy(*SHEET).agg(missing.alias("missing"))
-    examples = sheets.where(F.size("missing") > 0).orderBy(*SHEET).take(_SHEETS_NAMED_IN_MESSAGES)
-    problems = (
-        f"sheet {sheet!r} of {file_name} lacks {', '.join(spellings[name][0] for name in names)}"
-        for file_name, sheet, names in examples
-    )
-    return f"Columns are missing: {'; '.join(problems)}" if examples else None
+    sheets = missing_columns(cells, headers)
+    examples = sheets.orderBy(*SHEET).take(_SHEETS_NAMED_IN_MESSAGES)
+    if not examples:
+        return None
+    problems = (f"sheet {sheet!r} of {file_name} lacks {', '.join(names)}" for file_name, sheet, names in examples)
+    count = sheets.count() if len(examples) == _SHEETS_NAMED_IN_MESSAGES else len(examples)
+    return f"Columns are missing in {count} sheets, such as: {'; '.join(problems)}"

@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from mainsight.session import use_all_cores
 
-# This is the only Python that runs on executors. Sending it along with the tasks spares installing the package there.
+# Sending this module along with the tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORKBOOK_ROOT = "workbooks"
 UNREADABLE = "unreadable"
+CELLS_AT_ONCE = 200_000
 
 _CELL_COLUMNS = {"sheet_name": "string", "row_no": "int", "col_no": "int", "cell_type": "string", "cell_text": "string"}
 _SHEET_ROWS, _SHEET_COLUMNS = range(2**20), range(2**14)
@@ -63,12 +65,19 @@ def unreadable_files(cells: DataFrame) -> DataFrame:
 def _unpack_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["content"], strict=True):
-            try:
-                cells = list(_workbook_cells(content))
-            except _DAMAGE:
-                cells = [("", -1, -1, UNREADABLE, None)]
-            if cells:
-                yield pd.DataFrame(cells, columns=list(_CELL_COLUMNS)).assign(file_path=path)
+            cells = _sound_cells(content)
+            while some := list(islice(cells, CELLS_AT_ONCE)):
+                yield pd.DataFrame(some, columns=list(_CELL_COLUMNS)).assign(file_path=path)
+
+
+def _sound_cells(content: bytes) -> Iterator[tuple]:
+    """All cells, or one mark if there is damage anywhere. A large workbook is read twice rather than held whole."""
+    try:
+        cells = _workbook_cells(content)
+        first = list(islice(cells, CELLS_AT_ONCE))
+        return _workbook_cells(content) if sum(1 for _ in cells) else iter(first)
+    except _DAMAGE:
+        return iter([("", -1, -1, UNREADABLE, None)])
 
 
 def _workbook_cells(content: bytes) -> Iterator[tuple]:

@@ -6,7 +6,7 @@ what they are and not by when they arrived. So the order and cut of the batches
 replayed after a stop writes the same rows again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -20,15 +20,18 @@ from mainsight.plans import sensor_loads
 from mainsight.plans.runs import Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
 from mainsight.session import materialize
+from mainsight.sources.landing import list_files, with_content
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.warehouse import Warehouse
 
 _POINT_DAY = ["point_code", "reading_day"]
+# Spark would ignore a file that is a week older than the newest, as one is that was copied with its time kept.
+_ANY_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder`, with the declared schema of the input table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
@@ -39,7 +42,7 @@ def ingest_logger_files(
     every: str | None = None,
     rules: SensorRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Load logger files as they land.
+    """Load a stream of logger files.
 
     Like all streams here it takes what has arrived and then ends, unless `every` gives an interval (`"10 minutes"`).
     Started again on the same warehouse, it resumes where it stopped.
@@ -51,6 +54,30 @@ def ingest_logger_files(
     return _start(warehouse, "logger_stream", files, every, load)
 
 
+def watch_logger_folders(
+    warehouse: Warehouse,
+    roots: Mapping[str, str],
+    points: DataFrame,
+    every: str | None = None,
+    rules: SensorRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Load logger files as they land below the roots, and again whenever one is sent anew under the same path.
+
+    Spark's file source reads a path only once. So each tick of a clock lists the folders instead, and reads the files
+    whose time or length is not the one in the table `loaded_files`. They are entered there once they are loaded.
+    """
+    loaded, identity = warehouse.table("loaded_files"), ["file_path", "modified_ms", "length"]
+
+    def load(run: Run, _: DataFrame) -> None:
+        listed = list_files(warehouse.spark, roots)
+        fresh = materialize(listed.join(loaded.read(), identity, "left_anti") if loaded.exists() else listed)
+        if not fresh.isEmpty():
+            sensor_loads.load_logger_files(run, with_content(fresh), points, rules)
+            loaded.upsert(fresh.select(identity))
+
+    return _start(warehouse, "logger_folders", _ticks(warehouse.spark), every, load)
+
+
 def ingest_scada_archive(
     warehouse: Warehouse,
     archive: DataFrame,
@@ -83,12 +110,23 @@ def maintain_point_status(
 
     def refresh(run: Run, batch: DataFrame) -> None:
         _load_and_revise_days(run, batch, points, rules, "point_days", status.day_digests)
-        current = status.point_status_from_days(warehouse.read("point_days"), points, clock())
-        warehouse.table("point_status").replace(current)
+        _store_status(warehouse, points, clock())
 
     return _start(warehouse, "point_status_stream", sensor_readings, every, refresh)
 
 
+def age_point_status(
+    warehouse: Warehouse, points: DataFrame, clock: Callable[[], datetime] = datetime.now, every: str | None = None
+) -> StreamingQuery:
+    """Store the status map again by the clock alone. Beside `maintain_point_status`, it shows when all feeds stop."""
+
+    def refresh(*_) -> None:
+        if warehouse.table("point_days").exists():
+            _store_status(warehouse, points, clock())
+
+    return _start(warehouse, "point_status_clock", _ticks(warehouse.spark), every, refresh)
+
+
 def maintain_daily_min_flow(
     warehouse: Warehouse,
     sensor_readings: DataFrame,
@@ -107,6 +145,15 @@ def maintain_daily_min_flow(
     return _start(warehouse, "daily_min_flow_stream", sensor_readings, every, refresh)
 
 
+def _store_status(warehouse: Warehouse, points: DataFrame, as_of: datetime) -> None:
+    warehouse.table("point_status").replace(status.point_status_from_days(warehouse.read("point_days"), points, as_of))
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+
+
 def _start(
     warehouse: Warehouse, name: str, stream: DataFrame, every: str | None, process: Callable[[Run, DataFrame], object]
 ) -> StreamingQuery:

@@ -9,7 +9,7 @@ from mainsight.plans import sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, LoadCounts, Run
 from mainsight.queries import sensor_feeds
 from mainsight.sources.inputs import Inputs
-from mainsight.sources.logger_files import LONG_FILE_BYTES
+from mainsight.sources.logger_files import LINES_PER_PIECE
 from tests.building import at, landed, picked, point, series_file
 from tests.comparing import rows_of
 
@@ -56,7 +56,7 @@ def test_readable_lines_after_the_header_become_readings(spark, inputs_of):
 
 
 def test_a_long_file_is_shared_among_tasks_and_keeps_every_line(spark, inputs_of):
-    count = LONG_FILE_BYTES // 15
+    count = 14 * LINES_PER_PIECE
     files = [landed("live/1.csv", series_file(*(f"05/01/2026,{line_no}" for line_no in range(4, count + 4))))]
     readings = sensor_feeds.logger_file_readings(spark, inputs_of(landing_files=files))
     lines, misplaced, tasks = readings.withColumn("task", F.spark_partition_id()).select(

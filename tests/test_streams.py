@@ -1,5 +1,7 @@
 """Streams end with the rows of their batch forms, whatever the order of the batches, and across stops."""
 
+import os
+import time
 from datetime import datetime
 from itertools import count
 
@@ -11,20 +13,25 @@ from mainsight.plans.runs import REJECTED
 from mainsight.queries import sensor_feeds
 from mainsight.queries.defaults import AS_OF
 from mainsight.sources.inputs import Inputs
-from mainsight.sources.landing import landing_roots, stream_files
+from mainsight.sources.landing import landing_roots
 from mainsight.streaming import sensors
 from tests.building import at, landed, picked, point, reading, series_file, write_table
 
 
+def backdate(path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Drops one more file of rows into a watched folder, and returns that folder's stream."""
     folder, numbers = tmp_path / "arrivals", count()
     folder.mkdir()
 
-    def drop(table: str, *rows):
+    def drop(table: str, *rows, days_old: int = 0):
         # A running stream must not see the file before it is whole, and it ignores names that start with a dot.
         write_table(folder / ".arriving", table, rows)
+        backdate(folder / ".arriving", days_old)
         (folder / ".arriving").rename(folder / f"{next(numbers)}.parquet")
         return sensors.stream_table(spark, folder, table, files_per_batch=1)
 
@@ -54,13 +61,33 @@ def test_a_replayed_batch_doubles_nothing_and_an_older_file_never_wins(warehouse
     assert picked(warehouse.snapshots("logger_stream", REJECTED).read_all(), "reject_reason") == ["valeur_null"]
 
 
-def test_a_landing_folder_is_watched(spark, warehouse, lists, tmp_path):
-    for root, line in (("live", "05/01/2026,1"), ("archive", "06/01/2026,2")):
-        (tmp_path / root / "a").mkdir(parents=True)
-        (tmp_path / root / "a" / "1.csv").write_text(series_file(line))
-    files = stream_files(spark, landing_roots(str(tmp_path), ["live", "archive", "gone"]))
-    sensors.ingest_logger_files(warehouse, files, lists.measure_points).awaitTermination()
-    assert picked(warehouse.read("readings"), "file_name", "flow") == [("archive/a/1.csv", 2), ("live/a/1.csv", 1)]
+def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once_each(warehouse, lists, tmp_path):
+    def land(path: str, *lines: str, days_old: int = 0) -> None:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(series_file(*lines))
+        backdate(tmp_path / path, days_old)
+
+    def watch() -> list:
+        roots = landing_roots(str(tmp_path), ["live", "archive", "gone"])
+        sensors.watch_logger_folders(warehouse, roots, lists.measure_points).awaitTermination()
+        return picked(warehouse.read("readings"), "file_name", "flow")
+
+    land("live/a/1.csv", "05/01/2026,1")
+    land("archive/a/1.csv", "06/01/2026,2")
+    assert watch() == [("archive/a/1.csv", 2), ("live/a/1.csv", 1)]
+    land("live/a/1.csv", "05/01/2026,3", "07/01/2026,4")
+    land("archive/_2025/1.csv", "01/12/2025,5", days_old=30)
+    expected = [("archive/_2025/1.csv", 5), ("archive/a/1.csv", 2), ("live/a/1.csv", 3), ("live/a/1.csv", 4)]
+    assert watch() == watch() == expected
+    assert warehouse.snapshots("logger_folders", "extracted").read_all().count() == 5
+
+
+def test_no_delivered_file_is_too_old(warehouse, lists, deliver):
+    variables, points = lists.scada_variables, lists.measure_points
+    for day, days_old in (("2026-01-02", 0), ("2026-01-03", 30)):
+        stream = deliver("scada_archive", {"variable_id": 101, "read_at": at(day), "raw_value": 1}, days_old=days_old)
+        sensors.ingest_scada_archive(warehouse, stream, variables, points, datetime.min).awaitTermination()
+    assert warehouse.table("readings").partitions() == ["2026-01-02", "2026-01-03"]
 
 
 def test_scada_rivals_compete_across_batches(warehouse, lists, deliver):
@@ -123,3 +150,5 @@ def test_the_status_map_follows_corrections_and_late_readings(warehouse, lists,
     assert after(*late_and_corrected) == ("ACTIF", 50, 30, 2)
     on_both_sides = reading("2026-03-31 23:00", 50, "PRESSION", is_upstream=True, is_downstream=True)
     assert after(on_both_sides) == ("ANCIEN", 10, 10, 2)
+    sensors.age_point_status(warehouse, lists.measure_points, lambda: datetime(2026, 5, 1)).awaitTermination()
+    assert picked(warehouse.read("point_status"), "status") == ["INACTIF", "INACTIF"]
