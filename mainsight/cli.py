@@ -4,26 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.plans import entry_commands, figure_loads, full_run, reference_data, sensor_loads
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.spreadsheets import with_spreadsheets
-from mainsight.plans.views import publish_lookup_views, publish_views
+from mainsight.plans.views import publish_lookup_views, publish_views, publish_workflow_views
 from mainsight.queries.catalog import QUERIES
 from mainsight.sensor_rules import DEFAULT_RULES, read_rules
 from mainsight.session import build_session
+from mainsight.sources.databases import ScadaDatabase, read_scada_database
 from mainsight.sources.inputs import Inputs
-from mainsight.sources.landing import landing_roots, read_landing_folder, stream_files
+from mainsight.sources.landing import landing_roots, read_landing_folder
 from mainsight.storage.warehouse import LAYOUTS, Warehouse
 from mainsight.streaming import sensors as streams
 
-# The first load takes the whole SCADA archive. Later ones read this far back, for values that were archived late.
-SCADA_LOOKBACK = timedelta(days=60)
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command; the exit code is 1 if a feed or a check failed."""
@@ -44,8 +43,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         inputs = _with_spreadsheets(warehouse, inputs, args)
         if args.landing:
             inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing, args.rules.logger_roots))
-        since = args.scada_since or _default_scada_start(warehouse, args.as_of)
-        for ended in full_run.load_feeds(warehouse, inputs, args.as_of, since, feeds, args.rules):
+        if args.scada_database and "scada" in feeds:
+            inputs = inputs.with_tables(**read_scada_database(spark, args.scada_database, args.scada_since, args.as_of))
+        for ended in full_run.load_feeds(warehouse, inputs, args.as_of, args.scada_since, feeds, args.rules):
             print(f"{ended.feed:<10} {ended.status:<10} {ended.seconds:>7.1f} s  {ended.error or ended.stages}")
             failed |= ended.status == full_run.FAILED
     if feeds and not args.no_checks:
@@ -60,17 +60,16 @@ def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
     inputs = _with_spreadsheets(warehouse, inputs, args)
     reference_data.load_all(Run(warehouse, "reference_data"), inputs, args.as_of.date())
-    lines = entry_commands.current_entries(warehouse, inputs).lines
+    lines = current_entries(warehouse, inputs).lines
     figure_loads.reload_dimensions(warehouse, lines, inputs.service_units, inputs.code_lists)
 
 
 def _apply_commands(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the entry application's queued commands that have not been applied yet."""
+    """Apply the entry application's queued commands that have not been applied yet, in their order of arrival."""
     warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
-    for job in [args.only] if args.only else entry_commands.COMMAND_JOBS:
-        entry_commands.apply_commands(warehouse, inputs, job)
-    refused = entry_commands.refused_commands(warehouse).groupBy("job", "refuse_reason")
-    refused.agg(F.count("*").alias("refused_so_far")).orderBy("job", "refuse_reason").show(100, truncate=False)
+    entry_commands.replay_queue(warehouse, inputs)
+    refused = entry_commands.refused_commands(warehouse).groupBy("action_code", "refuse_reason")
+    refused.agg(F.count("*").alias("refused_so_far")).orderBy("action_code", "refuse_reason").show(100, truncate=False)
 
 
 def _refresh_status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,13 +88,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     match args.stream:
         case "logger":
-            files = stream_files(spark, landing_roots(args.folder, args.rules.logger_roots))
-            query = streams.ingest_logger_files(warehouse, files, points, **options)
+            roots = landing_roots(args.folder, args.rules.logger_roots)
+            query = streams.watch_logger_folders(warehouse, roots, points, **options)
         case "scada":
-            archive, since = arriving("scada_archive"), args.scada_since or datetime.min
+            archive, since = arriving("scada_archive"), args.scada_since
             query = streams.ingest_scada_archive(warehouse, archive, inputs.scada_variables, points, since, **options)
         case "point-status":
             query = streams.maintain_point_status(warehouse, arriving("sensor_readings"), points, **options)
+            if args.every:
+                streams.age_point_status(warehouse, points, every=args.every)
         case _:
             query = streams.maintain_daily_min_flow(warehouse, arriving("sensor_readings"), points, **options)
     query.awaitTermination()
@@ -106,6 +107,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, inputs = _open(spark, args)
     publish_views(warehouse, inputs)
     publish_lookup_views(warehouse, inputs)
+    publish_workflow_views(current_entries(warehouse, inputs), inputs, args.as_of.date())
     _deliver(spark.sql(args.statement), args)
 
 
@@ -136,10 +138,6 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inp
     return warehouse, reference_data.revised_inputs(warehouse, Inputs(spark, args.inputs))
 
 
-def _default_scada_start(warehouse: Warehouse, as_of: datetime) -> datetime:
-    return as_of - SCADA_LOOKBACK if full_run.has_succeeded(warehouse, "scada") else datetime.min
-
-
 def _with_spreadsheets(warehouse: Warehouse, inputs: Inputs, args: argparse.Namespace) -> Inputs:
     return with_spreadsheets(Run(warehouse, "spreadsheets"), inputs, args.spreadsheets) if args.spreadsheets else inputs
 
@@ -177,14 +175,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", choices=full_run.FEEDS, help="load just this feed")
     load.add_argument("--skip", choices=full_run.FEEDS, nargs="+", default=[], help="leave these feeds out")
     load.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of landed files")
+    load.add_argument("--scada-database", type=ScadaDatabase.from_toml, help="TOML file naming a JDBC source for SCADA")
     checks = load.add_mutually_exclusive_group()
     checks.add_argument("--checks-only", action="store_true", help="load nothing, only check what is stored")
     checks.add_argument("--no-checks", action="store_true", help="load without checking")
 
     add("reference-data", _load_reference_data, loading)
-    add("commands", _apply_commands, storing).add_argument(
-        "--only", choices=entry_commands.COMMAND_JOBS, help="apply just this sort of command"
-    )
+    add("commands", _apply_commands, storing)
     add("refresh-status", _refresh_status, storing)
 
     stream = add("stream", _stream, storing)
@@ -192,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="landing folder for the logger stream, else a folder of arriving Parquet files")
     stream.add_argument("--every", help="keep running and look this often, like '10 minutes'")
     for with_sensors in (load, stream):
-        with_sensors.add_argument("--scada-since", type=datetime.fromisoformat, help="earliest SCADA time to load")
+        with_sensors.add_argument(
+            "--scada-since", type=datetime.fromisoformat, default=datetime.min, help="skip SCADA values before this"
+        )
         with_sensors.add_argument("--rules", type=read_rules, default=DEFAULT_RULES, help="TOML file of sensor rules")
 
     add("sql", _sql, storing, showing).add_argument("statement")

@@ -6,14 +6,17 @@ appends to a history without ever gathering it in one place, however long it get
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.functions.logic import is_true
+from mainsight.functions.text import non_blank
 from mainsight.operators.core.frames import union_all, unnest
 
 TRANSFER, REQUEST = "transfer", "request"
 OPEN_REQUEST, HANDLED_REQUEST = "en_attente", "traite"
+# The complaint type whose value is a text, and the name under which changes of that text are logged.
+FREE_TEXT_TYPE, TEXT_FIELD = "AUTRES", "commentaire_autre"
 
 # What identifies a line and never changes. Its decisions and corrections repeat it, which spares reports a join.
 LINE_CONTEXT = ("line_id", "batch_id", "type_code")
@@ -65,3 +68,8 @@ class EntryTables:
             corrections=unnest(decisions, "corrections", "correction_position", *DECISION_CONTEXT),
             handoffs=union_all([requests, transfers]),
         )
+
+
+def free_text(text: str) -> Column:
+    """The trimmed text if the row's `type_code` takes one; null if it does not, or if the text is blank."""
+    return F.when(F.col("type_code") == FREE_TEXT_TYPE, non_blank(text))

@@ -1,5 +1,6 @@
 """The loads of the indicator and complaint tables. The origin is part of their key, so no load disturbs the other."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from mainsight.operators.figures import approved, dimensions, rules, workbooks
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, Run
 from mainsight.session import materialize, together
 from mainsight.sources.workbooks import file_cells, readable_cells, unreadable_files
-from mainsight.storage.warehouse import Warehouse
+from mainsight.storage.warehouse import ENTERED_FIGURE_KEY, Warehouse
 
 FIGURE_TABLES = {lists.INDICATORS: "indicators", lists.COMPLAINTS: "complaints"}
 
@@ -38,7 +39,7 @@ def load_approved_entries(run: Run, entries: EntryTables, service_units: DataFra
         lambda: run.keep(EXTRACTED, approved.checked_lines(entries, service_units, code_lists)),
         lambda: _reload_complaint_types(run.warehouse, entries.lines, code_lists),
     )
-    _store(run, checked, approved.entry_figures(checked))
+    _store(run, checked, approved.entry_figures(checked), ENTERED_FIGURE_KEY)
 
 
 def reload_dimensions(warehouse: Warehouse, lines: DataFrame, service_units: DataFrame, code_lists: DataFrame) -> None:
@@ -72,10 +73,10 @@ def _load_cells(run: Run, cells: DataFrame, service_units: DataFrame, code_lists
     run.together(load, report_skipped_files)
 
 
-def _store(run: Run, checked: DataFrame, figures: DataFrame) -> None:
+def _store(run: Run, checked: DataFrame, figures: DataFrame, key: Sequence[str] = ()) -> None:
     cleaned = run.trace(CLEANED, figures)
     upserts = (
-        partial(run.warehouse.table(table).upsert, cleaned.where(F.col("data_type") == data_type))
+        partial(run.warehouse.table(table).upsert, cleaned.where(F.col("data_type") == data_type), key=key)
         for data_type, table in FIGURE_TABLES.items()
     )
     run.together(*upserts, lambda: run.keep(REJECTED, rules.rejected(checked)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mainsight.operators.core.frames import single_row, union_all
 from mainsight.operators.figures.rules import ENTRY_ORIGIN, WORKBOOK_ORIGIN
 from mainsight.plans import balance_loads, billing_loads, figure_loads, sensor_loads
-from mainsight.plans.entry_commands import current_entries
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run, new_run_id
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE, SensorRules
 from mainsight.session import together
@@ -91,13 +91,6 @@ def load_feeds(
     return outcomes
 
 
-def has_succeeded(warehouse: Warehouse, feed: str) -> bool:
-    """Whether any earlier run loaded this feed to the end."""
-    summaries = warehouse.snapshots(_JOB, _SUMMARY)
-    successes = (F.col("feed") == feed) & (F.col("status") == SUCCEEDED)
-    return bool(summaries.run_ids()) and not summaries.read_all().where(successes).isEmpty()
-
-
 def check_tables(warehouse: Warehouse, feeds: Collection[str] = tuple(FEEDS)) -> DataFrame:
     """Per feed and table: the feed's stored rows, and how many of their keys are stored more than once."""
     tables = dict.fromkeys(table for feed in feeds for table in FEEDS[feed].tables)

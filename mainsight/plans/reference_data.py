@@ -1,7 +1,8 @@
 """The on-demand loads that revise the stored lists from spreadsheets.
 
 A list starts as it stands in `measure_points` or `service_units`. Once a load has written it to the warehouse, later
-loads revise that copy, and `revised_inputs` hands it to the feeds and reports.
+loads revise that copy, and `revised_inputs` hands it to the feeds and reports. Members that appear in the input
+tables later are added to it; for those that both have, the warehouse's revision counts.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.operators import lists
-from mainsight.operators.core.merge import CHANGE_TYPE
+from mainsight.operators.core.merge import CHANGE_TYPE, insert_missing
 from mainsight.operators.quality.integrity import repeated_keys
 from mainsight.operators.reference_data import network, points
 from mainsight.operators.reference_data.calendar import calendar
@@ -36,12 +37,16 @@ _UNIT_LISTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def current_list(warehouse: Warehouse, inputs: Inputs, name: str) -> DataFrame:
-    """A flat list as the warehouse has it, else as the input tables have it."""
-    if warehouse.table(name).exists():
-        return warehouse.read(name)
+    """A flat list as the warehouse has it, with the members that only the input tables have."""
+    table = warehouse.table(name)
     if name in _POINT_LISTS:
-        return _POINT_LISTS[name](inputs.measure_points)
-    return _UNIT_LISTS[name](inputs.service_units)
+        given = _POINT_LISTS[name](inputs.measure_points)
+    else:
+        given = _UNIT_LISTS[name](inputs.service_units)
+    if not table.exists():
+        return given
+    stored = table.read()
+    return insert_missing(stored, given, table.key).select(stored.columns)
 
 
 def revised_inputs(warehouse: Warehouse, inputs: Inputs) -> Inputs:

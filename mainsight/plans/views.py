@@ -1,13 +1,18 @@
 """The dashboard views, published over the stored tables so that reports can query them by name in SQL."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mainsight.operators import balance, billing, lists
+from mainsight.operators.entries import batches, history, progress
+from mainsight.operators.entries.tables import EntryTables
 from mainsight.operators.figures import dimensions
 from mainsight.operators.figures import reports as figure_reports
 from mainsight.operators.sensors import counters, flow, series, status
+from mainsight.session import together
 from mainsight.sources.inputs import Inputs
 from mainsight.storage.tables import NotStoredError
 from mainsight.storage.warehouse import Warehouse
@@ -43,6 +48,27 @@ def publish_lookup_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
     return _publish(views)
 
 
+def publish_workflow_views(entries: EntryTables, inputs: Inputs, today: date) -> list[str]:
+    """Likewise for the queues, dashboards and histories of the entry workflow, over its current tables."""
+    codes = inputs.code_lists
+    placed = entries, inputs.service_units, codes
+    definitions = {
+        "batch_status": partial(batches.batch_status, entries),
+        "work_queues": partial(batches.work_queues, *placed),
+        "batch_listing": partial(batches.batch_listing, *placed),
+        "status_kpis": partial(progress.status_kpis, *placed),
+        "province_status": partial(progress.province_status, *placed),
+        "activity_timeline": partial(progress.activity_timeline, *placed),
+        "province_activity": partial(progress.province_activity, *placed, today),
+        "entry_lines_flat": partial(history.entry_lines_flat, *placed),
+        "free_text_complaints": partial(history.free_text_complaints, *placed),
+        "correction_history": partial(history.correction_history, entries, codes),
+        "correction_sessions": partial(history.correction_sessions, entries, codes),
+        "rejection_history": partial(history.rejection_history, entries, codes),
+    }
+    return _publish(dict(zip(definitions, together(inputs.spark, *definitions.values()), strict=True)))
+
+
 def _publish(views: dict[str, DataFrame]) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

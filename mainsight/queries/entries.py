@@ -4,15 +4,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.operators.entries import batches, history, progress, states
+from mainsight.operators.entries import batches, follow_up, history, progress, states
 from mainsight.operators.entries.progress import EVERYTHING, DashboardFilter
-from mainsight.plans.entry_commands import apply_commands
+from mainsight.plans.entry_commands import apply_commands, replay_queue
+from mainsight.plans.views import publish_workflow_views
 from mainsight.queries.defaults import AS_OF, AUDIT_YEAR
 from mainsight.queries.derived import Derived
 from mainsight.sources.inputs import Inputs
 from mainsight.storage.warehouse import Warehouse
 
 
+def workflow_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the whole queue of commands in its order of arrival; returns every remaining line as it is stored."""
+    inputs = Inputs(spark, data_dir)
+    return follow_up.line_overview(replay_queue(Warehouse(spark, warehouse_dir), inputs), inputs.entry_lines)
+
+
+def workflow_views_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Apply the queue and publish the workflow's views over the stored state; returns what they say of each batch."""
+    inputs = Inputs(spark, data_dir)
+    entries = replay_queue(Warehouse(spark, warehouse_dir), inputs)
+    views = {name: spark.table(name) for name in publish_workflow_views(entries, inputs, as_of.date())}
+    return follow_up.batch_overview(entries, inputs.entry_batches, views)
+
+
 def entries_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the queued entry forms; returns every stored and added line as it ends up."""
     return apply_commands(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir), "forms")
@@ -100,6 +117,18 @@ def province_activity(
     return progress.province_activity(data.entries, data.service_units, data.code_lists, as_of.date(), only)
 
 
+def approval_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from submission to each stage's decision, per province and reporting month."""
+    data = Derived(spark, data_dir)
+    return follow_up.approval_lead_times(data.entries, data.service_units, data.code_lists)
+
+
+def missing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chase list: which figures each centre still owes for each month, and which administrator to ask."""
+    data = Derived(spark, data_dir)
+    return follow_up.missing_entries(data.entries, data.service_units, data.code_lists)
+
+
 def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices for dashboard filters: years, provinces, centres, types and users."""
     data = Inputs(spark, data_dir)
@@ -112,6 +141,16 @@ def entry_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.entry_lines_flat(data.entries, data.service_units, data.code_lists)
 
 
+def free_text_complaints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The complaints whose value is a free text, as exported.
+
+    Given a warehouse, the queued forms and corrections are first applied there, and their texts are shown.
+    """
+    data = Derived(spark, data_dir)
+    entries = replay_queue(Warehouse(spark, warehouse_dir), data) if warehouse_dir else data.entries
+    return history.free_text_complaints(entries, data.service_units, data.code_lists)
+
+
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged change to an entered figure, with who made it and the decision behind it."""
     data = Derived(spark, data_dir)

@@ -7,7 +7,7 @@ from mainsight.operators import lists
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.figures import dimensions, reports, rules, workbooks
 from mainsight.plans import figure_loads
-from mainsight.plans.entry_commands import current_entries
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.queries.derived import Derived
 from mainsight.sources.landing import read_landing_folder
@@ -66,7 +66,8 @@ def approved_entries_load(spark: SparkSession, data_dir: str, warehouse_dir: str
 def kpi_dimensions_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the centre, indicator and complaint lists, custom complaint types included; returns all three."""
     data, warehouse = Derived(spark, data_dir), Warehouse(spark, warehouse_dir)
-    figure_loads.reload_dimensions(warehouse, data.entry_lines, data.service_units, data.code_lists)
+    lines = current_entries(warehouse, data).lines
+    figure_loads.reload_dimensions(warehouse, lines, data.service_units, data.code_lists)
     members = {
         "centre": warehouse.read("centres").withColumnsRenamed({"centre_code": "code", "centre_name": "title"}),
         "indicator": warehouse.read("indicator_types").withColumnRenamed("type_code", "code"),
@@ -100,6 +101,12 @@ def kpi_origin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.origin_comparison(Derived(spark, data_dir).figures)
 
 
+def province_kpi_rollup(spark: SparkSession, data_dir: str, preferred_origin: str = rules.ENTRY_ORIGIN) -> DataFrame:
+    """One monthly figure per province and type, and for the region, without counting totals or origins twice."""
+    data = Derived(spark, data_dir)
+    return reports.province_rollup(data.figures, lists.figure_types(data.code_lists), preferred_origin)
+
+
 def figure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the indicator and complaint tables hold per origin and province."""
     return reports.figure_coverage(Derived(spark, data_dir).figures)

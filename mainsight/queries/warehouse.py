@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators.quality.integrity import table_counts
 from mainsight.plans import balance_loads, billing_loads, figure_loads, full_run, sensor_loads
-from mainsight.plans.entry_commands import current_entries
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.views import publish_views
 from mainsight.queries.defaults import AS_OF, SCADA_SINCE

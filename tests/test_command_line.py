@@ -8,7 +8,8 @@ from mainsight.cli import main
 from mainsight.operators.entries.batches import batch_status
 from mainsight.operators.quality.integrity import repeated_keys
 from mainsight.plans import full_run
-from mainsight.plans.entry_commands import current_entries, taken_commands
+from mainsight.plans.entry_commands import taken_commands
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED
 from mainsight.queries import sql
 from mainsight.queries.catalog import QUERIES
@@ -62,7 +63,8 @@ def test_checks_alone_load_nothing_and_find_a_repeated_key(spark, nights, small_
 def test_one_feed_can_be_loaded_alone(spark, small_data, warehouse):
     assert main(["load", "--inputs", small_data, "--warehouse", warehouse.root, "--only", "balance"], spark) == 0
     assert warehouse.table("balance").exists() and not warehouse.table("readings").exists()
-    assert full_run.has_succeeded(warehouse, "balance") and not full_run.has_succeeded(warehouse, "scada")
+    summary = warehouse.snapshots("full_run", "summary").read()
+    assert picked(summary.where("status = 'succeeded'"), "feed") == ["balance"]
 
 
 def test_views_read_the_stored_tables_and_can_be_published_again(spark, nights, small_data, tmp_path):

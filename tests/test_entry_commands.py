@@ -6,10 +6,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from mainsight.operators.entries.states import LINE_STATES
-from mainsight.plans.entry_commands import current_entries, refused_commands
-from mainsight.plans.runs import Run
+from mainsight.plans.entry_commands import refused_commands
+from mainsight.plans.entry_state import current_entries
 from mainsight.queries import entries, sql
 from mainsight.sources.inputs import Inputs
+from mainsight.storage.folders import Folder
 from tests.building import at, batch, code, command, line, picked, unit, write_inputs
 from tests.comparing import assert_matches_sql, connect
 
@@ -178,13 +179,13 @@ def test_jobs_build_on_each_other_and_take_each_command_once(apply, warehouse, m
     commands += [decide("dp", "valide"), decide("regional", "rejete"), decide("regional", "valide")]
     assert picked(apply(entries.transitions_apply, *tables, commands).lines, "line_state") == ["valide_dp"]
 
-    def stop_before_finishing(run: Run, stage: str, rows, keep=Run.keep):
-        if stage == "commands":
+    def stop_before_finishing(folder: Folder, name: str, content="", create=Folder.create_file):
+        if name.endswith("_FINISHED"):
             raise InterruptedError
-        return keep(run, stage, rows)
+        create(folder, name, content)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Run, "keep", stop_before_finishing)
+        patch.setattr(Folder, "create_file", stop_before_finishing)
         apply(entries.decisions_apply, *tables, commands)
 
     for _ in range(2):
