@@ -220,20 +220,26 @@ def billed_volume_reconciliation(balance: DataFrame, zone_totals: DataFrame, ser
     )
 
 
-def zone_group_balance(balance: DataFrame, zone_groups: DataFrame) -> DataFrame:
+def zone_group_balance(balance: DataFrame, zone_groups: DataFrame, service_units: DataFrame) -> DataFrame:
     """The monthly balance of each group of linked zones, which no error in the weights of its areas can distort.
 
-    Only zones with both volumes count; `is_complete` says whether these are all the zones of the group.
+    Only zones with both volumes count; `is_complete` says whether these are all the zones of the group. A roll-up
+    zone repeats the volumes of others, so it is not added; `rollup_zones` tells how many the group has.
     """
+    members = zone_groups.join(lists.zones(service_units).select("zone_code", "is_rollup"), "zone_code")
+    rollups = members.groupBy("group_code").agg(F.count_if("is_rollup").alias("rollup_zones"))
     totals = (
         balance.where(F.col("lost").isNotNull())
-        .join(zone_groups, "zone_code")
+        .join(members.where(~F.col("is_rollup")), "zone_code")
         .groupBy("group_code", "period_month", "group_zones")
         .agg(F.count("*").alias("zones"), *(F.sum(name).alias(name) for name in ("supplied", "billed", "lost")))
     )
-    return totals.withColumns(
-        {"efficiency": ratio(F.col("billed"), F.col("supplied")), "is_complete": F.col("zones") == F.col("group_zones")}
-    ).drop("group_zones")
+    return (
+        totals.join(rollups, "group_code")
+        .withColumn("efficiency", ratio(F.col("billed"), F.col("supplied")))
+        .withColumn("is_complete", F.col("zones") + F.col("rollup_zones") == F.col("group_zones"))
+        .drop("group_zones")
+    )
 
 
 def _key_rules() -> list[tuple[Column, str]]:

@@ -7,7 +7,7 @@ weight, and the reports apply the weights.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainsight.functions.dates import month_of, parse_billing_date
@@ -16,14 +16,14 @@ from mainsight.functions.logic import first_match, is_true, mapped
 from mainsight.functions.numbers import parse_number, parse_whole_number, ratio
 from mainsight.functions.text import trimmed, without_placeholders
 from mainsight.operators import lists
-from mainsight.operators.core.frames import with_parsed_columns
+from mainsight.operators.core.frames import single_row, union_all, with_parsed_columns
 from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.selection import keep_first, keep_last
-from mainsight.session import use_all_cores
+from mainsight.session import materialize, use_all_cores
 from mainsight.sources.schemas import BILLING_TEXT_COLUMNS
 
 LARGE_CONSUMER_CATEGORY = "G"
-NORMAL_READING = "N"
+NORMAL_READING, METER_CHANGED = "N", "M"
 UNKNOWN_AREA = "loc_sec_inconnu"
 DAYS_PER_YEAR = 365.25
 
@@ -37,18 +37,20 @@ class Anomaly(NamedTuple):
     anomaly_type: int
     severity: int
     is_blocking: bool
+    anomaly_label: str
+    category: str = "Compteur"
 
 
 # The closing codes of a reading: absent, out of reach, stuck, changed, reversed and broken.
 ANOMALIES = {
-    "A": Anomaly(2, 2, False),
-    "I": Anomaly(3, 3, True),
-    "K": Anomaly(4, 4, True),
-    "M": Anomaly(5, 2, False),
-    "E": Anomaly(6, 4, True),
-    "P": Anomaly(7, 5, True),
+    "A": Anomaly(2, 2, False, "Client absent", "Client"),
+    "I": Anomaly(3, 3, True, "Compteur inaccessible"),
+    "K": Anomaly(4, 4, True, "Compteur bloqué"),
+    "M": Anomaly(5, 2, False, "Compteur changé/modifié"),
+    "E": Anomaly(6, 4, True, "Compteur à l'envers (inversé)"),
+    "P": Anomaly(7, 5, True, "Compteur en panne"),
 }
-UNKNOWN_ANOMALY = Anomaly(0, 0, False)
+UNKNOWN_ANOMALY = Anomaly(0, 0, False, "Anomalie Non Renseignée", "Autre")
 
 _DAY_BEYOND_ALL = 2**31 - 1
 _PLACEHOLDERS = ("nan", "none")
@@ -213,6 +215,42 @@ def zone_anomalies(anomaly_rows: DataFrame, service_units: DataFrame) -> DataFra
     )
 
 
+def anomaly_types(spark: SparkSession) -> DataFrame:
+    """The list of anomaly types, the unknown one included."""
+    types = ANOMALIES | {"INCONNU": UNKNOWN_ANOMALY}
+    return union_all(single_row(spark, anomaly_code=code, **types[code]._asdict()) for code in types).coalesce(1)
+
+
+def anomaly_breakdown(anomaly_rows: DataFrame, types: DataFrame) -> DataFrame:
+    """The network's anomalies per type. One in a shared area occurs once per zone, but has one customer."""
+    totals = anomaly_rows.groupBy("anomaly_type").agg(
+        F.count("*").alias("occurrences"), F.count_distinct("contract_no").alias("customers")
+    )
+    return types.select("anomaly_type", "anomaly_code", "anomaly_label", "category").join(totals, "anomaly_type")
+
+
+def meter_reading_audit(typed: DataFrame) -> DataFrame:
+    """How each contract's monthly reading joins up with the one before and with its own indexes.
+
+    Days or cubic metres between two readings were never billed, or billed twice if negative. `abnormal_run` counts
+    the abnormal readings in a row that end with this one.
+    """
+    month = ["contract_no", "billing_month"]
+    in_order = Window.partitionBy("contract_no").orderBy("billing_month")
+    indexed = F.col("end_index") - F.col("start_index")
+    is_abnormal = is_true(F.col("end_code") != NORMAL_READING)
+    last_normal = F.max(F.when(is_abnormal, 0).otherwise(F.col("number"))).over(in_order)
+    kept = keep_last(typed.dropna(subset=month), month, ["row_id"])
+    return kept.withColumn("number", F.row_number().over(in_order)).select(
+        *month,
+        F.lag("billing_month").over(in_order).alias("previous_month"),
+        F.datediff("start_date", F.lag("end_date").over(in_order)).alias("gap_days"),
+        (F.col("start_index") - F.lag("end_index").over(in_order)).alias("index_jump"),
+        F.when(~F.col("end_code").eqNullSafe(METER_CHANGED), F.col("actual_volume") - indexed).alias("volume_gap"),
+        (F.col("number") - last_normal).cast("bigint").alias("abnormal_run"),
+    )
+
+
 def zone_meter_age(consumed: DataFrame, customer_rows: DataFrame, service_units: DataFrame) -> DataFrame:
     """The weighted mean, least and greatest current age of the meters read in each zone and month."""
     ages = customer_rows.select("contract_no", "meter_age").where(F.col("meter_age").isNotNull())
@@ -245,16 +283,14 @@ def customer_main_zone(customer_rows: DataFrame, service_units: DataFrame) -> Da
 
 def latest_month_billing(consumed: DataFrame) -> DataFrame:
     """Customers and weighted billed volume per zone in the latest billing month."""
-    latest = consumed.select(F.max("billing_month")).scalar()
-    return (
-        consumed.where(F.col("billing_month") == latest)
-        .groupBy("zone_code", "billing_month")
-        .agg(
+    totals = materialize(
+        consumed.groupBy("zone_code", "billing_month").agg(
             _contracts().alias("customers"),
             F.sum(_weighted("billed_volume")).alias("billed_volume"),
             F.avg(F.col("weight").cast("double")).alias("mean_weight"),
         )
     )
+    return totals.where(F.col("billing_month") == totals.select(F.max("billing_month")).scalar())
 
 
 def _in_zones(typed: DataFrame, service_units: DataFrame, how: str) -> DataFrame:

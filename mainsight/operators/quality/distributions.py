@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.functions.numbers import has_value, percent
+from mainsight.functions.text import trimmed, without_placeholders
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.core.quantiles import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+# What exports write for a missing value, in any case.
+PLACEHOLDERS = ("nan", "none", "nat")
 
 # The rank of an approximate quartile is off by at most one part in this many.
 _SKETCH_ACCURACY = 500
@@ -37,16 +40,33 @@ def approximate_distribution(rows: DataFrame, group: Sequence[str], value: str)
     return groups.select(*group, "value_count", "min_value", *quartiles, "max_value")
 
 
-def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every column of every table with the number and share of its rows that are not null, from one pass each."""
-    counts = union_all(
-        rows.select(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
-        .unpivot("row_count", rows.columns, "column_name", "filled")
-        .withColumn("table_name", F.lit(table_name))
-        for table_name, rows in tables.items()
-    )
+def column_completeness(tables: Mapping[str, DataFrame], deliveries: Mapping[str, str]) -> DataFrame:
+    """Every column of every table with the number and share of its rows that hold a value, from one pass each.
+
+    Null, NaN, blank text, placeholders and empty lists or files hold none. `deliveries` names the column that tells
+    a table's file or run; each is counted apart, so that one which drops a column is not diluted by the others.
+    """
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        delivery = F.col(deliveries[name]) if name in deliveries else F.lit(None)
+        filled = (F.count_if(_holds_value(column, kind)).alias(column) for column, kind in rows.dtypes)
+        totals = rows.groupBy(delivery.cast("string").alias("delivery")).agg(F.count("*").alias("row_count"), *filled)
+        columns = totals.unpivot(["delivery", "row_count"], rows.columns, "column_name", "filled")
+        return columns.withColumn("table_name", F.lit(name))
+
+    counts = union_all(counted(name, rows) for name, rows in tables.items())
     share = percent(F.col("filled"), F.col("row_count"))
-    return counts.select("table_name", "column_name", "row_count", "filled", share.alias("filled_pct"))
+    return counts.select("table_name", "delivery", "column_name", "row_count", "filled", share.alias("filled_pct"))
+
+
+def _holds_value(column: str, kind: str) -> Column:
+    if kind == "string":
+        return without_placeholders(trimmed(column), PLACEHOLDERS).isNotNull()
+    if kind.startswith("array"):
+        return F.size(column) > 0
+    if kind == "binary":
+        return F.length(column) > 0
+    return has_value(column) if kind == "double" else F.col(column).isNotNull()
 
 
 def _count_and_range(value: str) -> list[Column]:

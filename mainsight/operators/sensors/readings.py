@@ -90,6 +90,22 @@ def table_rows_of_runs(extracted: DataFrame, points: DataFrame, rules: SensorRul
     return _graded_and_routed(merged.select("*", "last.*"), rules, stored_source="first_source")
 
 
+def quarantine_outcomes(held: DataFrame, still_held: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each reading that was `held` in quarantine: rejected again, loaded, or superseded by a later copy."""
+    reasons = still_held.select("record_id", F.col("reject_reason").alias("new_reason"))
+    identity = [*KEY, *EXTRACT_PRECEDENCE]
+    judged = held.join(reasons, "record_id", "left").join(stored.select(*identity, "quality"), identity, "left")
+    outcomes = [(F.col("new_reason").isNotNull(), "rejected"), (F.col("quality").isNotNull(), "loaded")]
+    return judged.select(
+        F.col("record_id").alias("reading_id"),
+        *KEY,
+        F.col("reject_reason").alias("old_reason"),
+        "new_reason",
+        first_match(outcomes, "superseded").alias("outcome"),
+        "quality",
+    )
+
+
 def at_points(readings: DataFrame, points: DataFrame) -> DataFrame:
     """The readings of a minority of the points, such as the reservoirs."""
     return lookup(readings, points.select("point_code"), "point_code", "left_semi", spread_by="read_at")

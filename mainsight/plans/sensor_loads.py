@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from mainsight.operators.sensors import readings, status
-from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, LoadCounts, Run
+from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, RUN_AT, LoadCounts, Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
 from mainsight.sources import logger_files, scada
+from mainsight.storage.snapshots import RUN_ID
 from mainsight.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,26 @@ def merge_nightly_runs(
     return _load(run, extracted, cleaned, rejected, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
 
 
+def quarantine_rejects(run: Run) -> None:
+    """Add the rows that this run of `load_readings` rejected to the table `quarantine`."""
+    rejected = run.warehouse.snapshots(run.job, REJECTED).read(run.run_id).drop(RUN_ID, RUN_AT)
+    run.warehouse.table("quarantine").upsert(rejected)
+
+
+def recheck_quarantine(run: Run, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Load the quarantined readings that pass under a revised list of points; returns what became of each.
+
+    The quarantine shrinks only after the readings are stored, so a run that stops is completed by the next.
+    """
+    warehouse = run.warehouse
+    held = warehouse.read("quarantine")
+    candidates = held.drop("reject_reason")
+    recovered = readings.table_rows(candidates, points, rules=rules)
+    warehouse.table("readings").upsert(recovered, newer_by=readings.EXTRACT_PRECEDENCE)
+    warehouse.table("quarantine").replace(readings.rejected(candidates, points, rules))
+    return readings.quarantine_outcomes(held, warehouse.read("quarantine"), warehouse.read("readings"))
+
+
 def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFrame, as_of: datetime) -> None:
     """Recompute and store the status map. Readers see the previous map until the new one is whole."""
     warehouse.table("point_status").replace(status.point_status(loaded, points, as_of))

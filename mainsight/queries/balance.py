@@ -72,4 +72,4 @@ def billed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def zone_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly balance of each group of zones that share billing areas, which is certain where theirs is not."""
     data = Derived(spark, data_dir)
-    return balance.zone_group_balance(data.balance, network.linked_zone_groups(data.service_units))
+    return balance.zone_group_balance(data.balance, network.linked_zone_groups(data.service_units), data.service_units)

@@ -87,6 +87,18 @@ def zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.zone_anomalies(data.anomalies, data.service_units)
 
 
+def anomaly_breakdown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the list of anomaly types; returns the network's meter anomalies and their customers per type."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.table("anomaly_types").replace(billing.anomaly_types(spark))
+    return billing.anomaly_breakdown(Derived(spark, data_dir).anomalies, warehouse.read("anomaly_types"))
+
+
+def meter_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where readings do not join up with the previous one or their own indexes, and how long a meter is unread."""
+    return billing.meter_reading_audit(Derived(spark, data_dir).typed_billing)
+
+
 def zone_meter_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted mean, least and greatest meter age per pressure zone and month."""
     data = Derived(spark, data_dir)

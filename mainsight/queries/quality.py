@@ -11,11 +11,13 @@ from mainsight.operators.sensors import readings
 from mainsight.plans.runs import Run
 from mainsight.queries.derived import Derived
 from mainsight.session import materialize
+from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.warehouse import Warehouse
 
 UNKNOWN_POINTS_LISTED = 20
 UNKNOWN_AREAS_LISTED = 10
-PROFILED_TABLES = ("sensor_readings", "scada_archive", "billing_export", "entry_lines", "measure_points")
+# The column that tells with which run or file a row came.
+DELIVERIES = {"sensor_readings": "extracted_at", "billing_export": "file_name", "workbook_cells": "file_name"}
 
 
 def reject_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -78,6 +80,11 @@ def collision_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.collision_hotspots(Derived(spark, data_dir).sensor_readings)
 
 
+def collision_file_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether colliding logger readings come from within one file or from several that overlap."""
+    return sensors.collision_file_histogram(Derived(spark, data_dir).sensor_readings)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days the readings of each source take to arrive."""
     data = Derived(spark, data_dir)
@@ -111,9 +118,9 @@ def figure_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each column of the incoming tables is filled, so that a feed which drops one is noticed."""
+    """How well each column of the incoming tables is filled per file or run, so that a dropped one is noticed."""
     data = Derived(spark, data_dir)
-    return distributions.column_completeness({name: getattr(data, name) for name in PROFILED_TABLES})
+    return distributions.column_completeness({name: getattr(data, name) for name in SCHEMAS}, DELIVERIES)
 
 
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

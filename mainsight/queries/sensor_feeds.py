@@ -11,7 +11,7 @@ from mainsight.functions.dates import compact_time, local_time
 from mainsight.functions.numbers import has_value
 from mainsight.operators.sensors import readings
 from mainsight.operators.sensors.readings import KEY, MEASURES
-from mainsight.plans import sensor_loads
+from mainsight.plans import reference_data, sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, Run
 from mainsight.queries.defaults import SCADA_SINCE
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
@@ -116,6 +116,23 @@ def reading_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the readings, revise the point lists, and load the quarantined readings that have become valid."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    load, revision = Run(warehouse, "readings"), Run(warehouse, "reference_data")
+
+    def load_under_the_old_list() -> None:
+        sensor_loads.load_readings(load, inputs.sensor_readings, inputs.measure_points)
+        sensor_loads.quarantine_rejects(load)
+
+    def revise_the_list() -> None:
+        reference_data.merge_logger_points(revision, inputs)
+        reference_data.merge_scada_stations(revision, inputs)
+
+    load.together(load_under_the_old_list, revise_the_list)
+    return sensor_loads.recheck_quarantine(Run(warehouse, "quarantine"), warehouse.read("points"))
+
+
 def latest_extract_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every nightly extraction, unchecked, as its own snapshot; returns the newest."""
     snapshots = Warehouse(spark, warehouse_dir).snapshots("readings", EXTRACTED)

@@ -1,12 +1,12 @@
 """Reports over the valid, de-duplicated readings: leaks, volumes, pressures and the state of the points."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators.models import flow_profiles, volume_forecast
-from mainsight.operators.sensors import counters, flow, series, status
+from mainsight.operators.sensors import counters, faults, flow, series, status
 from mainsight.plans import sensor_loads
 from mainsight.queries.defaults import AS_OF, CUSTOM_PERIODS, FORECAST_FROM
 from mainsight.queries.derived import Derived
@@ -24,6 +24,27 @@ def min_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.min_flow_trend(daily_min_flow(spark, data_dir))
 
 
+def night_flow(spark: SparkSession, data_dir: str, recent_days: int = 7, alarm_factor: float = 1.5) -> DataFrame:
+    """The burst alarm: each channel's lowest flow from 02:00 to 04:00 against its recent nights."""
+    data = Derived(spark, data_dir)
+    return flow.night_flow(data.readings, data.measure_points, recent_days, alarm_factor)
+
+
+def flow_counter_agreement(
+    spark: SparkSession, data_dir: str, min_hours: float = 20, tolerance: float = 0.1
+) -> DataFrame:
+    """Each point's daily flow integral against its counter volume, to find drifting meters and wrong units."""
+    data = Derived(spark, data_dir)
+    return faults.flow_counter_agreement(data.readings, data.measure_points, min_hours, tolerance)
+
+
+def flatline_periods(spark: SparkSession, data_dir: str, min_hours: float = 6, max_gap_hours: float = 2) -> DataFrame:
+    """Hours of unchanging flow or pressure: frozen sensors and shut valves, which distort the leak indicators."""
+    data = Derived(spark, data_dir)
+    limits = timedelta(hours=min_hours), timedelta(hours=max_gap_hours)
+    return faults.flatline_periods(data.readings, data.measure_points, *limits)
+
+
 def pseudo_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly efficiency of the network below each reservoir, estimated from minimum and mean outflow."""
     data = Derived(spark, data_dir)

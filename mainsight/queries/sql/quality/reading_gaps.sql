@@ -2,6 +2,7 @@
 -- Uses: readings_load
 SELECT point_code, kind, channel,
     lag(read_at) OVER (PARTITION BY point_code, kind, channel ORDER BY read_at) AS silent_after, read_at AS resumed_at,
-    (resumed_at::DATE - silent_after::DATE - 1)::INTEGER AS silent_days
+    CASE WHEN year(silent_after) >= 2010 THEN (resumed_at::DATE - silent_after::DATE - 1)::INTEGER END AS silent_days,
+    year(silent_after) < 2010 AS is_clock_fault
 FROM readings_load
-QUALIFY silent_days > 0
+QUALIFY resumed_at::DATE - silent_after::DATE > 1

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from mainsight.operators.sensors import flow
-from mainsight.queries import balance, billing, entries, figures, sensor_feeds, sensor_reports
+from mainsight.queries import balance, billing, entries, figures, quality, sensor_feeds, sensor_reports
 from mainsight.queries.derived import Derived
 from mainsight.session import fits_broadcast
 from tests.building import picked, point, reading
@@ -76,3 +76,17 @@ def test_the_generated_code_that_types_billing_rows_can_be_compiled(spark, small
     typed.collect()
     code = plan_of(typed, capsys, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+def test_the_content_of_logger_files_is_scanned_once(spark, small_data, capsys):
+    assert plan_of(sensor_feeds.logger_file_readings(spark, small_data), capsys).count("ReadSchema") == 1
+
+
+def test_the_audit_year_reaches_the_scan(spark, small_data, capsys):
+    plan = plan_of(entries.audit_search(spark, small_data), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(acted_at,2025-01-01.*LessThan\(acted_at,2026-01-01", plan)
+
+
+def test_the_sizes_of_a_few_groups_are_broadcast_whatever_the_input(spark, medium_data, without_broadcast, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    assert "_salt" not in plan_of(quality.value_profile(spark, medium_data), capsys)
