@@ -81,8 +81,8 @@ _FORMS = (
     _Form("secret", ("^~~~~~##", "~~~~~~~#", 11 * "*" + "#"), needs_lead=True),
     _Form(None, ("20##-0!-1#", "1#.0!.19##", "1#/0!/20##", "20##-0!-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "20##")),
     _Form(None, ("!.#", "!.##.##", "!.##", "!#", "!##", "!####", "! ### ###", "!##.###.###", "!#.######", "!#-!#")),
-    _Form(None, ("978-#-###-#####-#", "!##.9##.#.##", "!# !# !# !# !#", "!####-####", "^^##" + 14 * "#", "!" + 21 * "#")),
-    _Form(None, ("&&&&&&&#-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~~~~~_~~~~~~_20##_~~~", "~~~~-~~~~~~~-~~~~-#")),
+    _Form(None, ("978-#-###-#####-#", "!##.9##.#.##", "!# !# !# !# !#", "!####-####", "^^##" + 14 * "#")),
+    _Form(None, ("&&&&&&&#-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~~~~~_~~~~~~_20##_~~~", "~~~~-~~~~~~~-~~~~-#", 22 * "#")),
     _Form(None, ("https://~~~~~.org/~~~~", "~~~~~~", "~~~~~~~~", "^~~~~~~~~", "~~~::~~~~~~", "~~~~~~~~~~~~~~~~~#")),
 )
 
