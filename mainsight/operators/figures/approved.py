@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from mainsight.functions.logic import first_match, mapped
 from mainsight.operators import lists
+from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.selection import keep_last
 from mainsight.operators.entries.states import APPROVED
 from mainsight.operators.entries.tables import EntryTables
 from mainsight.operators.figures import rules
 from mainsight.operators.figures.dimensions import published_code
+from mainsight.session import measured
 
 
 def checked_lines(entries: EntryTables, service_units: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -35,8 +37,7 @@ def checked_lines(entries: EntryTables, service_units: DataFrame, code_lists: Da
         ((data_type == lists.COMPLAINTS) & no_complaint_figure, "toutes_valeurs_null"),
     ]
     return (
-        entries.lines.where(F.col("line_state") == APPROVED)
-        .join(places, "batch_id", "left")
+        lookup(entries.lines.where(F.col("line_state") == APPROVED), measured(places), "batch_id", spread_by="line_id")
         .join(types, "type_code", "left")
         .select(
             "line_id",

@@ -90,3 +90,10 @@ def test_the_audit_year_reaches_the_scan(spark, small_data, capsys):
 def test_the_sizes_of_a_few_groups_are_broadcast_whatever_the_input(spark, medium_data, without_broadcast, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert "_salt" not in plan_of(quality.value_profile(spark, medium_data), capsys)
+
+
+def test_the_series_scans_and_deduplicates_its_flows_once(spark, small_data):
+    series = sensor_reports.reading_series(spark, small_data)
+    series.toArrow()
+    final_plan = series._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet .*raw_value", final_plan)) == 2 and "ReusedExchange" in final_plan
