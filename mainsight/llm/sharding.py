@@ -38,12 +38,14 @@ def assign_shards(
     tokens: Column | None = None,
     importance: tuple[float, float, float] = IMPORTANCE,
     groups_per_shard_and_lot: int = 512,
+    always_together: int = 64,
 ) -> DataFrame:
     """All columns but `text`, with `size` (UTF-8 bytes plus 1), `n_tokens`, `shard` and `slot`, both from 0.
 
     `tokens` counts a document's tokens and defaults to its words. Equal texts, of which null and empty are one,
-    share a shard, unless together they exceed a shard's capacity: then they are placed one by one. Every row gets a
-    slot of its own, also if its id is null or repeated. With fewer groups than shards, some shards stay empty.
+    share a shard. Only if there are more than `always_together`, and they exceed a shard's capacity, are they placed
+    one by one. Every row gets a slot of its own, also if its id is null or repeated. With fewer groups than shards,
+    some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -65,7 +67,7 @@ def assign_shards(
 
     groups = materialize_as_table(facts.groupBy("group").agg(*_sums()))
     # Fewer than `n_shards` groups can exceed the capacity in each dimension.
-    if oversized := [row.group for row in groups.where((share > 1) & (F.col("n_rows") > 1)).collect()]:
+    if oversized := [row.group for row in groups.where((share > 1) & (F.col("n_rows") > always_together)).collect()]:
         singly = F.when(F.col("group").isin(oversized), F.xxhash64("group", "row.doc_id"))
         facts = facts.withColumn("group", F.coalesce(singly, "group"))
         groups = materialize_as_table(facts.groupBy("group").agg(*_sums()))

@@ -49,8 +49,8 @@ def test_copies_that_exceed_a_shard_are_split(spark):
 
 
 def test_few_repeated_and_no_rows(spark):
-    rows = assign_shards(documents(spark, [(1, "a"), (1, "a"), (None, "b")]), 8).collect()
-    assert len({(row.shard, row.slot) for row in rows}) == 3
+    rows = assign_shards(documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "b")]), 8).collect()
+    assert len({(row.shard, row.slot) for row in rows}) == 4 and len({row.shard for row in rows}) == 2
     assert assign_shards(documents(spark, []), 8).collect() == []
 
 
