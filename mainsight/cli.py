@@ -18,6 +18,7 @@ from mainsight.queries.catalog import QUERIES
 from mainsight.sensor_rules import DEFAULT_RULES, read_rules
 from mainsight.session import build_session
 from mainsight.sources.databases import ScadaDatabase, read_scada_database
+from mainsight.sources.entry_database import EntryDatabase, read_entry_database
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import landing_roots, read_landing_folder
 from mainsight.storage.warehouse import LAYOUTS, Warehouse
@@ -57,7 +58,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or revise the calendar and the lists of points, areas, zones, sectors, centres and types."""
-    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
     inputs = _with_spreadsheets(warehouse, inputs, args)
     reference_data.load_all(Run(warehouse, "reference_data"), inputs, args.as_of.date())
     lines = current_entries(warehouse, inputs).lines
@@ -66,7 +67,7 @@ def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply_commands(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the entry application's queued commands that have not been applied yet, in their order of arrival."""
-    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
     entry_commands.replay_queue(warehouse, inputs)
     refused = entry_commands.refused_commands(warehouse).groupBy("action_code", "refuse_reason")
     refused.agg(F.count("*").alias("refused_so_far")).orderBy("action_code", "refuse_reason").show(100, truncate=False)
@@ -133,9 +134,14 @@ def _list_queries() -> int:
     return 0
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    entry_tables = read_entry_database(spark, args.entry_database) if args.entry_database else {}
+    return Inputs(spark, args.inputs, **entry_tables)
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inputs]:
     warehouse = Warehouse(spark, args.warehouse)
-    return warehouse, reference_data.revised_inputs(warehouse, Inputs(spark, args.inputs))
+    return warehouse, reference_data.revised_inputs(warehouse, _inputs(spark, args))
 
 
 def _with_spreadsheets(warehouse: Warehouse, inputs: Inputs, args: argparse.Namespace) -> Inputs:
@@ -157,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     storing = argparse.ArgumentParser(add_help=False, parents=[reading])
     storing.add_argument("--warehouse", required=True, help="folder of the warehouse")
     storing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
+    storing.add_argument("--entry-database", type=EntryDatabase.from_toml, help="TOML file: JDBC source of the entries")
     loading = argparse.ArgumentParser(add_help=False, parents=[storing])
     loading.add_argument("--spreadsheets", help="folder of .xlsx files by feed, read instead of the extracted tables")
     showing = argparse.ArgumentParser(add_help=False)

@@ -40,6 +40,7 @@ def publish_lookup_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
     views = {
         "zone_catalog": lists.zone_catalog(inputs.service_units),
         "sector_catalog": lists.sector_catalog(inputs.service_units),
+        "user_catalog": lists.users(inputs.code_lists),
         **{name: warehouse.read(name) for name in ("calendar", "point_status") if warehouse.table(name).exists()},
     }
     if (readings := warehouse.read_if_stored("readings")) is not None:

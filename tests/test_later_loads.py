@@ -1,10 +1,12 @@
 """Loads after the first, and real folders: nothing that arrives late or under an odd name is lost."""
 
 from mainsight.cli import main
+from mainsight.plans.entry_state import current_entries
 from mainsight.plans.reference_data import revised_inputs
 from mainsight.queries import figures, reference_data, sensor_feeds
 from mainsight.sources import workbooks
 from mainsight.sources.databases import ScadaDatabase
+from mainsight.sources.entry_database import EntryDatabase
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.sheets import missing_columns
 from tests.building import at, batch, code, line, picked, point, reading, series_file, sheet, unit, workbook
@@ -40,6 +42,39 @@ def test_a_later_scada_load_reads_the_whole_archive(spark, inputs_of, warehouse,
     assert warehouse.table("readings").partitions() == ["2026-01-02", "2026-01-20"]
 
 
+def test_the_entry_tables_come_from_a_database(spark, inputs_of, warehouse, tmp_path, monkeypatch):
+    # These rows stand in for a database, whose address is made up.
+    when = "TIMESTAMP_NTZ '2026-02-01'"
+    tables = {
+        "utilisateurs": "7 id_utilisateur, 'ana' username",
+        "ref_periode": "1 id_periode, 2026 annee, 1 mois",
+        "ref_type_indicateur": "1 id_type_indicateur, 'FUITES' code_indicateur",
+        "ref_type_reclamation": "1 id_type_reclamation, 'AUTRES' code_type",
+        "lot_saisie": f"""1 id_lot, 1 id_centre, 1 id_periode, 'indicateurs' type_donnees, 7 cree_par,
+            {when} date_creation, {when} date_soumission""",
+        "transfert_agent": f"""1 id_transfert, 1 id_lot, 7 id_admin_dp, 'a' commentaire, {when} date_transfert,
+            true traite""",
+        "demande_modification": f"""1 id_demande, 1 id_lot, 7 id_demandeur, 7 id_destinataire, 'b' commentaire,
+            'en_attente' statut, {when} date_demande""",
+        "donnee_saisie": f"explode(array(1, 2)) id_donnee, 1 id_lot, 'soumis' statut, {when} date_modification",
+        "saisie_indicateur": "1 id_donnee, 1 id_type_indicateur, 4 valeur_indicateur",
+        "saisie_reclamation": """2 id_donnee, 1 id_type_reclamation, 1 valeur_brute, 1 nombre_reclamations,
+            0 temps_moyen_coupure_h, 0 delai_moyen_traitement_j, 'Odeur' commentaire_autre""",
+        "validation": f"""explode(array(9, 3)) id_validation, 1 id_donnee, 'dp' niveau, 'rejete' decision,
+            'c' commentaire, 7 valide_par, {when} date_validation""",
+        "correction": f"1 id_correction, 9 id_validation, 7 id_utilisateur, {when} date_correction, 'd' commentaire",
+        "detail_correction": "1 id_detail, 1 id_correction, 'x' champ_modifie, 3 ancienne_valeur, 4 nouvelle_valeur",
+    }
+    monkeypatch.setattr(EntryDatabase, "table", lambda _, spark, name: spark.sql(f"SELECT {tables[name]}"))
+    (settings := tmp_path / "entries.toml").write_text('[options]\nurl = "jdbc:none"')
+    where = ["--inputs", data := inputs_of(), "--warehouse", warehouse.root]
+    assert main(["commands", *where, "--entry-database", str(settings)], spark) == 0
+    stored = current_entries(warehouse, Inputs(spark, data))
+    assert picked(stored.lines, "type_code", "raw_value", "other_note") == [("AUTRES", 1, "Odeur"), ("FUITES", 4, None)]
+    assert picked(stored.corrections, "decision_position", "corrected_by", "note", "new_text") == [(2, "ana", "d", "4")]
+    assert picked(stored.handoffs, "note", "recipient", "is_open") == [("a", None, False), ("b", "ana", True)]
+
+
 def test_a_centre_that_moves_to_another_province_keeps_one_figure(spark, inputs_of, warehouse):
     tables = {"entry_batches": [batch(1)], "entry_lines": [line(1, 1, "valide_regional", raw_value=3)]}
     codes = [code("province", "DP1"), code("province", "DP2"), code("indicator", "FUITES")]
