@@ -21,7 +21,7 @@ def lookup(
     a following aggregation cannot inherit one oversized partition. Every salt copies the members, so there are as
     many as keep the copies smaller than the rows, up to one per shuffle partition.
     """
-    key = [on] if isinstance(on, str) else list(on)
+    key = _names(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +31,19 @@ def lookup(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup_few(
+    rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str
+) -> DataFrame:
+    """`lookup` for rows that name only a few of very many members, as a queue of commands does among all batches.
+
+    If the members are too many to broadcast, only those that are named are copied for the salts.
+    """
+    if not fits_broadcast(members):
+        named = rows.select(_names(on)).distinct()
+        members = materialize_as_table(members.join(named, named.columns, "left_semi"))
+    return lookup(rows, members, on, how, spread_by=spread_by)
+
+
 def flag_known(rows: DataFrame, members: DataFrame, on: str, flag: str, *, spread_by: str) -> DataFrame:
     """Add the column `flag`: whether the row's `on` is among `members`, where it must be unique.
 
@@ -44,3 +57,7 @@ def flag_known(rows: DataFrame, members: DataFrame, on: str, flag: str, *, sprea
         listed = materialize_as_table(rows.select(on).distinct().join(listed, on, "left_anti").hint("rebalance"))
         is_known = F.col(flag).isNull() & F.col(on).isNotNull()
     return lookup(rows, listed.withColumn(flag, F.lit(True)), on, spread_by=spread_by).withColumn(flag, is_known)
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

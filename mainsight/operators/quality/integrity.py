@@ -53,8 +53,8 @@ def input_constraints(inputs: Inputs) -> list[Constraints]:
     """The warehouse's required values, references, allowed values and lengths, applied to the input tables."""
     unknown = ~F.col("is_known")
     centres = lists.centres(inputs.service_units)
-    batches = inputs.entry_batches.select("batch_id", F.lit(True).alias("has_batch"))
-    lines = inputs.entry_lines.drop("decisions").join(batches, "batch_id", "left")
+    lines = inputs.entry_lines.drop("decisions")
+    lines = flag_known(lines, inputs.entry_batches, "batch_id", "has_batch", spread_by="line_id")
     return [
         Constraints(
             "sensor_readings",
@@ -85,7 +85,7 @@ def input_constraints(inputs: Inputs) -> list[Constraints]:
             "entry_lines",
             flag_known(lines, lists.figure_types(inputs.code_lists), "type_code", "is_known", spread_by="line_id"),
             {
-                "line_batch": F.col("has_batch").isNull(),
+                "line_batch": ~F.col("has_batch"),
                 "line_type": unknown,
                 "line_state": ~F.col("line_state").isin(*LINE_STATES),
             },

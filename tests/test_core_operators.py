@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.components import connected_components
-from mainsight.operators.core.lookup import flag_known, lookup
+from mainsight.operators.core.lookup import flag_known, lookup, lookup_few
 from mainsight.operators.core.merge import insert_missing, merge_rows, update_rows
 from mainsight.operators.core.quantiles import exact_quantiles
 from mainsight.operators.core.sequences import (
@@ -46,9 +46,10 @@ def by_group(records) -> list[list[tuple]]:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, rows, without_broadcast, how):
+@pytest.mark.parametrize("look_up", [lookup, lookup_few])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, rows, without_broadcast, look_up, how):
     members = spark.sql("VALUES ('hot', 1), ('hot', 2), ('a', 3), ('z', 4), (NULL, 5)").toDF("name", "extra")
-    salted = lookup(rows, members, "name", how, spread_by="step")
+    salted = look_up(rows, members, "name", how, spread_by="step")
     assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
     assert rows_of(salted) == rows_of(rows.join(members, "name", how))
 
