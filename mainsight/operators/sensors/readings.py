@@ -53,16 +53,20 @@ def valid(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_
     return _with_known_point(extracted, points).where(is_flawless).drop(_IS_KNOWN)
 
 
-def rejected(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
-    """All other readings, each with the first rule that it breaks in `reject_reason`."""
+def checked(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Every reading, with the first rule that it breaks in `reject_reason`; that is null for a valid one."""
     return (
         _with_known_point(extracted, points)
         .withColumns({"reject_reason": first_match(_flaws(rules)), "raw_value": nan_to_null("raw_value")})
-        .where(F.col("reject_reason").isNotNull())
         .drop(_IS_KNOWN)
     )
 
 
+def rejected(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """The `checked` readings that break a rule."""
+    return checked(extracted, points, rules).where(F.col("reject_reason").isNotNull())
+
+
 def table_rows(
     extracted: DataFrame,
     points: DataFrame,

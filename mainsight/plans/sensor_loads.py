@@ -4,7 +4,8 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from mainsight.operators.sensors import readings, status
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, RUN_AT, LoadCounts, Run
@@ -20,8 +21,8 @@ def load_logger_files(run: Run, files: DataFrame, points: DataFrame, rules: Sens
     """Load landed logger files. A stored reading is replaced only by one from a file that is at least as new."""
     extracted = run.keep(EXTRACTED, readings.from_logger_lines(logger_files.file_readings(files, rules)))
     cleaned = readings.table_rows(extracted, points, readings.LOGGER_PRECEDENCE, rules)
-    rejected = readings.rejected(extracted, points, rules)
-    return _load(run, extracted, cleaned, rejected, newer_by=readings.LOGGER_PRECEDENCE)
+    checked = readings.checked(extracted, points, rules)
+    return _load(run, checked, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
 
 
 def load_scada_archive(
@@ -41,8 +42,8 @@ def load_scada_archive(
     values = scada.archive_readings(archive, variables, since, rules)
     extracted = run.keep(EXTRACTED, readings.from_scada_values(values))
     cleaned = readings.table_rows(extracted, points, readings.SCADA_PRECEDENCE, rules)
-    rejected = readings.rejected(extracted, points, rules)
-    return _load(run, extracted, cleaned, rejected, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
+    checked = readings.checked(extracted, points, rules)
+    return _load(run, checked, cleaned, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
 
 
 def load_readings(
@@ -51,8 +52,8 @@ def load_readings(
     """Load already extracted readings. The latest extraction of a reading wins, in whatever order they are loaded."""
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows(extracted, points, rules=rules)
-    rejected = readings.rejected(extracted, points, rules)
-    return _load(run, extracted, cleaned, rejected, newer_by=readings.EXTRACT_PRECEDENCE)
+    checked = readings.checked(extracted, points, rules)
+    return _load(run, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
 
 
 def merge_nightly_runs(
@@ -61,8 +62,8 @@ def merge_nightly_runs(
     """Merge one or more nights' extractions: late rows are added, corrections overwrite, the first source stays."""
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows_of_runs(extracted, points, rules)
-    rejected = readings.rejected(extracted, points, rules)
-    return _load(run, extracted, cleaned, rejected, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
+    checked = readings.checked(extracted, points, rules)
+    return _load(run, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
 
 
 def quarantine_rejects(run: Run) -> None:
@@ -91,20 +92,16 @@ def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFr
 
 
 def _load(
-    run: Run,
-    extracted: DataFrame,
-    cleaned: DataFrame,
-    rejected: DataFrame,
-    newer_by: Sequence[str],
-    insert_only: Sequence[str] = (),
+    run: Run, checked: DataFrame, cleaned: DataFrame, newer_by: Sequence[str], insert_only: Sequence[str] = ()
 ) -> LoadCounts:
-    table = run.warehouse.table("readings")
-    loaded, _, total = run.together(
+    """Store the cleaned and the rejected readings. The scan that looks for the latter also counts all of them."""
+    table, seen = run.warehouse.table("readings"), Observation()
+    rejected = checked.observe(seen, F.count(F.lit(1)).alias("rows")).where(F.col("reject_reason").isNotNull())
+    loaded, _ = run.together(
         lambda: table.upsert(run.trace(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
         lambda: run.keep(REJECTED, rejected),
-        lambda: run.row_counts[EXTRACTED] if EXTRACTED in run.row_counts else extracted.count(),
     )
-    rejects = run.row_counts[REJECTED]
+    total, rejects = seen.get["rows"], run.row_counts[REJECTED]
     counts = LoadCounts(extracted=total, rejected=rejects, duplicates=total - rejects - loaded, loaded=loaded)
     log.info("%s run %s: %s", run.job, run.run_id, counts)
     return counts

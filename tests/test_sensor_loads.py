@@ -117,3 +117,14 @@ def test_the_scada_database_tables_become_the_input_tables(spark):
         ("PCWIN_57", "PRESSION_01", 2.5),
         ("PCWIN_58", "PRESSION_01", 2.5),
     ]
+
+
+def test_a_load_counts_each_row_once_even_if_there_is_none(spark, inputs_of, warehouse, without_broadcast):
+    def load(*readings) -> LoadCounts:
+        inputs = Inputs(spark, inputs_of(sensor_readings=readings, measure_points=[point()]))
+        return sensor_loads.load_readings(Run(warehouse, "readings"), inputs.sensor_readings, inputs.measure_points)
+
+    assert load() == LoadCounts(extracted=0, rejected=0, duplicates=0, loaded=0)
+    copies = reading("2026-01-01", 1), reading("2026-01-01", 2)
+    assert load(*copies) == LoadCounts(extracted=2, rejected=0, duplicates=1, loaded=1)
+    assert load(reading("2026-01-02", 1, point_code="9999")) == LoadCounts(1, rejected=1, duplicates=0, loaded=0)
