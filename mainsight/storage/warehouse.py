@@ -40,6 +40,7 @@ LAYOUTS = {
     "period_balance": Layout(("point_code", "period_type", "period_start", "period_end")),
     "point_status": Layout(("point_code",)),
     "point_days": Layout(("point_code", "reading_day"), "period_month"),
+    "point_months": Layout(("point_code", "period_month"), "period_month"),
     "daily_min_flow": Layout(("point_code", "source_code", "channel", "reading_day"), "period_month"),
     # Dimensions and bridges
     "calendar": Layout(("calendar_day",)),

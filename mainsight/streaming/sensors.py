@@ -24,7 +24,7 @@ from mainsight.sources.landing import list_files, with_content
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.warehouse import Warehouse
 
-_POINT_DAY = ["point_code", "reading_day"]
+_POINT_DAY, _POINT_MONTH = ["point_code", "reading_day"], ["point_code", "period_month"]
 # Spark would ignore a file that is a week older than the newest, as one is that was copied with its time kept.
 _ANY_AGE = "36500d"
 
@@ -105,11 +105,13 @@ def maintain_point_status(
 ) -> StreamingQuery:
     """Load extracted readings and, after each batch, store the status map as of `clock()`.
 
-    The map is built from one digest per point and day, and a batch redoes only the digests that it touches.
+    The map is built from a digest per point and day of the latest weeks, and per point and month before them. A batch
+    redoes only the digests that it touches.
     """
 
     def refresh(run: Run, batch: DataFrame) -> None:
-        _load_and_revise_days(run, batch, points, rules, "point_days", status.day_digests)
+        touched = _load_and_revise_days(run, batch, points, rules, "point_days", status.day_digests)
+        _revise_months(warehouse, touched)
         _store_status(warehouse, points, clock())
 
     return _start(warehouse, "point_status_stream", sensor_readings, every, refresh)
@@ -121,7 +123,7 @@ def age_point_status(
     """Store the status map again by the clock alone. Beside `maintain_point_status`, it shows when all feeds stop."""
 
     def refresh(*_) -> None:
-        if warehouse.table("point_days").exists():
+        if warehouse.table("point_months").exists():
             _store_status(warehouse, points, clock())
 
     return _start(warehouse, "point_status_clock", _ticks(warehouse.spark), every, refresh)
@@ -146,7 +148,19 @@ def maintain_daily_min_flow(
 
 
 def _store_status(warehouse: Warehouse, points: DataFrame, as_of: datetime) -> None:
-    warehouse.table("point_status").replace(status.point_status_from_days(warehouse.read("point_days"), points, as_of))
+    days, months = warehouse.read("point_days"), warehouse.read("point_months")
+    warehouse.table("point_status").replace(status.point_status_from_digests(days, months, points, as_of))
+
+
+def _revise_months(warehouse: Warehouse, touched_days: DataFrame | None) -> None:
+    """Roll up the day digests of the months in which a point has touched days; without those, of all months."""
+    days, months = warehouse.table("point_days"), warehouse.table("point_months")
+    if touched_days is None or not months.exists():
+        months.replace(status.month_digests(days.read()))
+        return
+    touched = _with_month(touched_days).select(_POINT_MONTH)
+    revised = days.read(days.partitions_of(touched)).join(touched, _POINT_MONTH, "left_semi")
+    months.replace_groups(touched, status.month_digests(revised))
 
 
 def _ticks(spark: SparkSession) -> DataFrame:
@@ -172,21 +186,23 @@ def _load_and_revise_days(
     rules: SensorRules,
     table: str,
     summarise: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> DataFrame | None:
     """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings.
 
-    The table is first filled from all stored readings. From then on it follows only this stream's batches.
+    The table is first filled from all stored readings. From then on it follows only this stream's batches, and their
+    points and days are returned.
     """
     stored, summaries = run.warehouse.table("readings"), run.warehouse.table(table)
     load = partial(sensor_loads.load_readings, run, batch, points, rules)
     if not summaries.exists():
         load()
         summaries.replace(_with_month(summarise(stored.read())))
-        return
+        return None
     valid = readings.valid(readings.from_extract(batch), points, rules)
     _, touched = run.together(load, lambda: materialize(valid.select("point_code", readings.reading_day()).distinct()))
     revised = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
     summaries.replace_groups(_with_month(touched), _with_month(summarise(revised)))
+    return touched
 
 
 def _with_month(days: DataFrame) -> DataFrame:

@@ -152,3 +152,16 @@ def test_the_status_map_follows_corrections_and_late_readings(warehouse, lists,
     assert after(on_both_sides) == ("ANCIEN", 10, 10, 2)
     sensors.age_point_status(warehouse, lists.measure_points, lambda: datetime(2026, 5, 1)).awaitTermination()
     assert picked(warehouse.read("point_status"), "status") == ["INACTIF", "INACTIF"]
+
+
+def test_a_correction_in_an_old_month_reaches_the_map_through_that_months_digest(warehouse, lists, deliver):
+    def after(*readings) -> float:
+        stream = deliver("sensor_readings", *readings)
+        sensors.maintain_point_status(warehouse, stream, lists.measure_points, lambda: AS_OF).awaitTermination()
+        return picked(warehouse.read("point_status"), "point_code", "last_pressure")[0][1]
+
+    assert after(reading("2025-12-05", 10, "PRESSION"), reading("2026-01-20", 30, "PRESSION")) == 30
+    assert after(reading("2026-01-20", 30, "PRESSION", is_upstream=True, is_downstream=True)) == 10
+    warehouse.table("point_days").replace(warehouse.read("point_days").limit(0))
+    sensors.age_point_status(warehouse, lists.measure_points, lambda: AS_OF).awaitTermination()
+    assert picked(warehouse.read("point_status"), "point_code", "last_pressure")[0] == ("0001", 10)
