@@ -19,6 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -253,11 +254,14 @@ def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ids, sizes, labels = (tile[name].to_numpy().copy() for name in ("doc_id", "n_shingles", "label"))
-    sets = tile["shingles"].to_numpy()
+    # Numbered within the tile, a shingle is looked up in one step.
+    coded = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
+    sets = np.split(coded.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
+    last_holder = np.full(len(coded.dictionary), -1, np.int32)
     links = []
     for member, partners in _plausible_partners(tile, labels, similarity):
-        own, theirs = sets[member], np.concatenate(sets[partners])
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        last_holder[sets[member]] = member
+        is_shared = last_holder[np.concatenate([sets[partner] for partner in partners.tolist()])] == member
         shared = np.add.reduceat(is_shared, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
         for partner in partners[similarity.holds(shared, sizes[member] + sizes[partners])]:
             if labels[partner] != labels[member]:
