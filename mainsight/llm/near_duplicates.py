@@ -7,9 +7,11 @@
 4. Buckets whose members still lie in several groups are finished exactly, in tiles of bounded size. Members of the
    bucket's largest group need no comparison with each other. A tile first sees signatures only, then the full sets
    of the members that may have a partner, and it returns only the links that unite something.
+5. Pages that share a template crowd the same buckets without being near. Before such buckets are tiled, their members'
+   own shingles are counted. Members with so many that no two of them can be near are aloof, and are never compared.
 
 No bucket is capped or gathered, and no list of all its pairs is made. Only step 4 can grow faster than the input,
-when very many distinct texts are all just short of the threshold.
+when very many distinct texts are all just short of the threshold and yet have hardly a shingle of their own.
 """
 
 import math
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.llm.distribution import filter_by_ids, spread_join
@@ -37,7 +39,10 @@ SHINGLES_PER_BLOCK = 1 << 20
 _CHUNK_BYTES, _CHUNK_ROWS = 512 << 10, 512
 # What a member of a tile weighs beside its shingles. It limits a block to 1,024 members.
 _MEMBER_WEIGHT = 1024
+# Counting a set's own shingles shuffles about as many bytes as sending the set to this many tiles.
+_CROWDED_BLOCKS = 4
 _TILE = ("bucket", "low_block", "high_block")
+_MEMBER = ("doc_id", "label", "aloof")
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,8 @@ def near_duplicate_groups(
     details = materialize_as_table(_describe(candidates, similarity, _detail, "outline binary, shingles array<long>"))
     followers = _with_pivots(members)
     groups = linked_groups(_pivot_links(followers, details, similarity))
-    more_links = _tile_links(_tiles(followers, groups, shingles_per_block), details, similarity)
+    tiles = _tiles(_contenders(followers, groups), details, similarity, shingles_per_block)
+    more_links = _tile_links(tiles, details, similarity)
     if not more_links.isEmpty():
         groups = linked_groups(more_links.union(groups))
 
@@ -177,46 +183,77 @@ def _pivot_links(followers: DataFrame, details: DataFrame, similarity: Similarit
     return materialize_as_table(near.select(F.col("pivot").alias("one"), F.col("doc_id").alias("other")))
 
 
-def _tiles(followers: DataFrame, groups: DataFrame, shingles_per_block: int) -> DataFrame:
-    """The tiles of the unsettled buckets, with each member's `doc_id` and the `label` of its group so far.
-
-    Members outside the largest group fill the first blocks, and a tile pairs one of those with any block.
-    """
+def _contenders(followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members that may still have a link to find, with the `label` of their group so far. None is aloof yet."""
     # Beside the pivot, which has met everyone, a bucket needs two members to have anything left.
-    members = materialize_as_table(
-        followers.where(F.col("n_members") > 2)
-        .join(groups, followers.doc_id == groups.node, "left")
-        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label"))
-    )
-    parts = members.groupBy("bucket", "label").agg(
+    labelled = followers.where(F.col("n_members") > 2).join(groups, followers.doc_id == groups.node, "left")
+    label = F.coalesce("component", "doc_id").alias("label")
+    return materialize_as_table(labelled.select("bucket", "doc_id", "n_shingles", label, F.lit(False).alias("aloof")))
+
+
+def _side() -> Column:
+    """Members on one side need no comparison with each other. Each group is a side, and null is that of the aloof."""
+    return F.when(~F.col("aloof"), F.col("label"))
+
+
+def _unsettled_buckets(members: DataFrame, shingles_per_block: int) -> DataFrame:
+    """The buckets with several sides: the `largest` side, its `inner_blocks`, and the `outer_blocks` of the others."""
+    sides = members.groupBy("bucket", _side().alias("side")).agg(
         F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
     )
     total, inside = F.sum("weight") / shingles_per_block, F.max("weight") / shingles_per_block
-    unsettled = (
-        parts.groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_labels"),
-            F.bit_xor("roll").alias("roll"),
-            F.max_by("label", "weight").alias("largest"),
-            F.ceil(total - inside).alias("outer_blocks"),
-            F.when(total > 1, F.ceil(inside)).otherwise(0).alias("inner_blocks"),
-        )
-        .where(F.col("n_labels") > 1)
+    buckets = sides.groupBy("bucket").agg(
+        F.count("*").alias("n_sides"),
+        F.bit_xor("roll").alias("roll"),
+        F.max_by("side", "weight").alias("largest"),
+        F.ceil(total - inside).alias("outer_blocks"),
+        F.when(total > 1, F.ceil(inside)).otherwise(0).alias("inner_blocks"),
     )
     # Several bands often hold the very same members.
-    unsettled = materialize_as_table(keep_first(unsettled, ["roll"], ["bucket"]))
+    return materialize_as_table(keep_first(buckets.where(F.col("n_sides") > 1), ["roll"], ["bucket"]))
+
 
-    outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
-    is_inner, draw = (F.col("label") == F.col("largest")) & (inner > 0), F.xxhash64("doc_id")
+def _aloof_members(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` of sets in `crowd` of which no two can be near, for the shingles that only they hold.
+
+    Such a set falls short even with a partner of its size that has all its other shingles. Two of them have at most
+    the mean of those counts in common, so they fall short as well. An id with several texts is never aloof.
+    """
+    holders = (
+        crowd.select(F.explode("shingles").alias("shingle"), "doc_id")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"))
+    )
+    own = holders.where(F.col("n_holders") == 1).groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    sizes = crowd.groupBy("doc_id").agg(F.count("*").alias("n_texts"), F.min("n_shingles").alias("size"))
+    falls_short = ~similarity.holds(F.col("size") - F.col("n_own"), 2 * F.col("size"))
+    return materialize_as_table(own.join(sizes, "doc_id").where(falls_short & (F.col("n_texts") == 1)).select("doc_id"))
+
+
+def _tiles(members: DataFrame, details: DataFrame, similarity: Similarity, shingles_per_block: int) -> DataFrame:
+    """The tiles of the unsettled buckets, with each member's `doc_id`, `label` and whether it is `aloof`.
+
+    Members outside the largest side fill the first blocks, and a tile pairs one of those with any block. The tiles
+    are thus linear in a bucket with few outer blocks, and only the other buckets are searched for aloof members.
+    That choice changes the work, never the links.
+    """
+    outer, inner, in_largest = F.col("outer_blocks"), F.col("inner_blocks"), _side().eqNullSafe(F.col("largest"))
+    unsettled = _unsettled_buckets(members, shingles_per_block)
+    if not (crowded := unsettled.where(outer > _CROWDED_BLOCKS)).isEmpty():
+        crowd = spread_join(members, crowded, "bucket", spread_by="doc_id").where(~in_largest)
+        aloof = _aloof_members(filter_by_ids(details, crowd), similarity).withColumn("aloof", F.lit(True))
+        members = materialize_as_table(members.drop("aloof").join(aloof, "doc_id", "left").fillna({"aloof": False}))
+        unsettled = _unsettled_buckets(members, shingles_per_block)
+
+    is_inner, draw = in_largest & (inner > 0), F.xxhash64("doc_id")
     paired = spread_join(members, unsettled, "bucket", spread_by="doc_id").select(
         "bucket",
-        "doc_id",
-        "label",
+        *_MEMBER,
         F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
     blocks = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
-    return paired.select("bucket", *blocks, "doc_id", "label")
+    return paired.select("bucket", *blocks, *_MEMBER)
 
 
 def _tile_links(tiles: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
@@ -236,10 +273,11 @@ def _plausible_partners(tile: pa.Table, labels: np.ndarray, similarity: Similari
     """Members with those of other groups whose outlines agree enough, each pair once. `labels` may change meanwhile."""
     outlines = raw_bytes(tile["outline"].combine_chunks())[0].reshape(len(tile), similarity.n_slots)
     names, counts = np.unique(labels, return_counts=True)
-    waiting = np.ones(len(tile), bool)
-    for member in np.flatnonzero(labels != names[counts.argmax()]):
+    aloof, waiting = tile["aloof"].to_numpy(), np.ones(len(tile), bool)
+    largest_side = max(aloof, labels == names[counts.argmax()], key=np.count_nonzero)
+    for member in np.flatnonzero(~largest_side):
         waiting[member] = False
-        others = np.flatnonzero(waiting & (labels != labels[member]))
+        others = np.flatnonzero(waiting & (labels != labels[member]) & ~(aloof & aloof[member]))
         agreement = (outlines[others] == outlines[member]).view(np.uint8).sum(axis=1, dtype=np.uint16)
         if len(partners := others[agreement >= similarity.least_agreement]):
             yield member, partners
@@ -256,10 +294,15 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ids, sizes, labels = (tile[name].to_numpy().copy() for name in ("doc_id", "n_shingles", "label"))
     # Numbered within the tile, a shingle is looked up in one step.
     coded = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
-    sets = np.split(coded.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
+    codes, starts = coded.indices.to_numpy().astype(np.intp), np.cumsum(sizes) - sizes
+    sets = np.split(codes, starts[1:])
+    shareable = np.add.reduceat(np.bincount(codes)[codes] > 1, starts, dtype=np.int64)
     last_holder = np.full(len(coded.dictionary), -1, np.int32)
     links = []
-    for member, partners in _plausible_partners(tile, labels, similarity):
+    for member, plausible in _plausible_partners(tile, labels, similarity):
+        at_most = np.minimum(shareable[member], shareable[plausible])
+        if not len(partners := plausible[similarity.holds(at_most, sizes[member] + sizes[plausible])]):
+            continue
         last_holder[sets[member]] = member
         is_shared = last_holder[np.concatenate([sets[partner] for partner in partners.tolist()])] == member
         shared = np.add.reduceat(is_shared, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from mainsight.llm import queries, sql
+from mainsight.llm import near_duplicates, queries, sql
 from mainsight.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from mainsight.llm.superminhash import EMPTY_SLOT, ShingleSets, draw, signatures
 from mainsight.llm.union_find import linked_groups
@@ -99,6 +99,35 @@ def test_links_that_miss_every_pivot_are_found(spark):
     assert sorted(map(tuple, found.collect())) == expected and sum(row[3] for row in expected) == 40
 
 
+def test_pages_that_share_only_a_template_are_not_paired(spark, monkeypatch):
+    def page(number: int, n_own: int) -> str:
+        return " ".join([*(f"t{at}" for at in range(204)), *(f"p{number}w{at}" for at in range(n_own))])
+
+    texts = {number: page(number, 32) for number in range(400)}
+    # Twins of a few pages, and a pair at exactly four fifths of which one page has too many own words for any other.
+    texts |= {1000 + number: f"{page(number, 32)} more" for number in range(3)}
+    texts |= {2000: page(2000, 30), 2001: page(2001, 20)}
+    seen, tile_links = [], near_duplicates._tile_links
+
+    def recording(tiles, *arguments):
+        seen.extend(tiles.collect())
+        return tile_links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", recording)
+    found = near_duplicate_groups(documents(spark, texts.items()), shingles_per_block=30_000)
+    expected = brute_force(texts, 5)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert [doc_id for doc_id, *_, kept in expected if not kept] == [1000, 1001, 1002, 2001]
+    assert {row.low_block for row in seen} == {0} and max(row.high_block for row in seen) > 3
+
+
+def test_an_id_with_several_texts_is_never_aloof(spark):
+    sets = [(1, [*range(6), 10, 11]), (2, [*range(6), 20, 21]), (2, list(range(9))), (3, [*range(9), 30])]
+    rows = [(doc_id, len(own), own) for doc_id, own in sets]
+    crowd = spark.createDataFrame(rows, ["doc_id", "n_shingles", "shingles"])
+    assert [row.doc_id for row in near_duplicates._aloof_members(crowd, Similarity()).collect()] == [1]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (6, f"{text} more"), (7, prose(2, 200)), (8, None), (9, None), (None, text)]
