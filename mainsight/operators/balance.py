@@ -12,7 +12,7 @@ from mainsight.functions.text import is_blank
 from mainsight.operators import lists
 from mainsight.operators.core.frames import union_all, with_parsed_columns
 from mainsight.operators.core.lookup import lookup
-from mainsight.operators.core.selection import keep_last
+from mainsight.session import measured
 from mainsight.sources.sheets import CELL_ORDER, RECORD_ORDER, SHEET, feed_cells, sheet_records
 
 KEY = ("zone_code", "period_month")
@@ -58,17 +58,19 @@ def history_rows(cells: DataFrame, service_units: DataFrame) -> DataFrame:
 def supply_rows(cells: DataFrame, service_units: DataFrame) -> DataFrame:
     """The zone-by-month matrices of supplied volume, unfolded to one typed and checked row per figure.
 
-    Row 0 holds the months, row 1 captions, and column 0 the zones.
+    Row 0 holds the months, row 1 captions, and column 0 the zones. The cells of a row, which the sheet's width
+    bounds, are gathered before they are shuffled, so one scan gives both its zone and its figures.
     """
     supply = feed_cells(cells, "supply")
     row_no, col_no, filled = F.col("row_no"), F.col("col_no"), ~is_blank("cell_text")
     months = with_parsed_columns(
         supply.where((row_no == 0) & (col_no > 0) & filled), period_month=parse_month_label("cell_text")
     ).select(*SHEET, "col_no", "period_month")
-    names = supply.where((row_no > 1) & (col_no == 0) & filled).withColumnRenamed("cell_text", "zone_name")
-    zones = lists.with_zone_code(names, service_units).select(*RECORD_ORDER, "zone_code")
-    figures = lookup(supply.where((row_no > 1) & (col_no > 0)), months, [*SHEET, "col_no"], "inner", spread_by="row_no")
-    return figures.join(zones, list(RECORD_ORDER)).select(
+    name = F.max(F.when((col_no == 0) & filled, F.col("cell_text"))).alias("zone_name")
+    row_cells = F.collect_list(F.when(col_no > 0, F.struct("col_no", "cell_text"))).alias("row_cells")
+    records = supply.where(row_no > 1).groupBy(*RECORD_ORDER).agg(name, row_cells).dropna(subset="zone_name")
+    figures = lists.with_zone_code(records, service_units).select(*RECORD_ORDER, "zone_code", F.inline("row_cells"))
+    return lookup(figures, measured(months), [*SHEET, "col_no"], "inner", spread_by="row_no").select(
         *CELL_ORDER, *KEY, parse_number("cell_text").alias("supplied"), first_match(_key_rules()).alias("reject_reason")
     )
 
@@ -89,12 +91,15 @@ def water_balance(checked: DataFrame, service_units: DataFrame) -> DataFrame:
     The supply matrix outranks the history's supplied volume. Efficiency is taken as written, never recomputed, and
     the loss index is the loss per kilometre of pipe and day.
     """
-    accepted = checked.where(F.col("reject_reason").isNull())
-    history = keep_last(accepted.where(F.col("feed") == "history"), KEY, RECORD_ORDER)
-    supply = keep_last(accepted.where((F.col("feed") == "supply") & F.col("supplied").isNotNull()), KEY, CELL_ORDER)
+    is_history, figures = F.col("feed") == "history", F.struct("customers", "supplied", "billed", "efficiency")
     merged = (
-        history.select(*KEY, "customers", "supplied", "billed", "efficiency")
-        .join(supply.select(*KEY, F.col("supplied").alias("metered")), list(KEY), "full")
+        checked.where(F.col("reject_reason").isNull() & (is_history | F.col("supplied").isNotNull()))
+        .groupBy(*KEY)
+        .agg(
+            F.max_by(figures, F.when(is_history, F.struct(*RECORD_ORDER))).alias("history"),
+            F.max_by("supplied", F.when(~is_history, F.struct(*CELL_ORDER))).alias("metered"),
+        )
+        .select(*KEY, "history.*", "metered")
         .withColumn("supplied", F.coalesce("metered", "supplied"))
         .join(lists.zones(service_units).select("zone_code", "length_km"), "zone_code", "left")
     )

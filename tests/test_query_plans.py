@@ -82,6 +82,13 @@ def test_the_content_of_logger_files_is_scanned_once(spark, small_data, capsys):
     assert plan_of(sensor_feeds.logger_file_readings(spark, small_data), capsys).count("ReadSchema") == 1
 
 
+def test_the_balance_scans_the_body_of_each_feed_once_and_merges_without_a_join(spark, small_data, capsys):
+    plan = plan_of(balance.monthly_efficiency(spark, small_data), capsys)
+    scans = re.findall(r"PushedFilters: .*EqualTo\(feed,.*", plan)
+    assert sorted("EqualTo(row_no,0)" in scan for scan in scans) == [False, False, True, True]
+    assert "FullOuter" not in plan
+
+
 def test_the_audit_year_reaches_the_scan(spark, small_data, capsys):
     plan = plan_of(entries.audit_search(spark, small_data), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(acted_at,2025-01-01.*LessThan\(acted_at,2026-01-01", plan)
