@@ -1,8 +1,10 @@
 """Column expressions that several corpus operators share. They all run in the JVM."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def number_array(values: Sequence | np.ndarray, element_type: str) -> Column:
+    """A constant array that reaches the JVM in one call, where `lit` would make one per element."""
+    return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it again at each mention and array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,7 +5,20 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainsight.llm import language, mixing, multi_index, near_duplicates, packing, quality, sharding, token_store
+from mainsight.llm import (
+    filter_audit,
+    language,
+    licenses,
+    mixing,
+    multi_index,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_store,
+    whitening,
+)
+from mainsight.llm.expressions import number_array, with_fields
 from mainsight.llm.personal_data import detection
 from mainsight.llm.personal_data.candidates import KINDS
 from mainsight.llm.tokenizing import tokenizer_file
@@ -18,6 +31,15 @@ SEQUENCE_LENGTH = 2048
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 N_NEIGHBOURS, QUERY_STRIDE = 20, 20
 QUALITY_THRESHOLD = 0.3
+N_COMPONENTS = 32
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+CLEANING_FILTERS = {
+    "A": filter_audit.too_short(min_words=50),
+    "B": filter_audit.too_repetitive(min_distinct_pct=65),
+    "C": filter_audit.too_many_capitals(max_pct=5),
+    "D": filter_audit.holds_pattern("[#$%&*|]"),
+}
+COPY_FILTER = "E"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,6 +137,60 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every usable embedding, one to a row, with the evidence of the fit.
+
+    Entries are read on a fixed-point grid, on which `deviation` is exact: the squared distance from the mean, times
+    the square of the number `n` of vectors. It is null where it exceeds 64 bits, as it does for unit vectors from
+    about 47 million on. An entry too large for the grid counts as infinite.
+    """
+    usable = read_table(spark, folder, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    dimension = usable.select(F.max(F.size("embedding"))).first()[0] or 0
+    on_grid = F.transform(whitening.resized(F.col("embedding"), dimension), _on_grid)
+    vectors = with_fields(usable, F.struct(on_grid.alias("embedding"))).select("vec_id", "embedding")
+    vectors = vectors.where(whitening.is_usable(F.col("embedding")))
+    model = whitening.fit_whitening(vectors, N_COMPONENTS)
+    log.info("Residual %.1e after %d passes over %d vectors", model.residual, model.n_passes, model.n_rows)
+
+    entries = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = number_array([total for _, total in sorted(entries.collect())], "long")
+    n = F.lit(model.n_rows).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whitening.with_whitened(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        number_array(model.explained, "double")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where the base phrases stand and their labels, and the labels of all notices that it holds."""
+    summary = licenses.scan_licenses(read_table(spark, folder, "documents")).summary()
+    return summary.select(
+        "doc_id",
+        "n_words",
+        F.col("n_places").alias("n_base"),
+        F.col("first_place").alias("first_word"),
+        F.col("last_place").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the five cleaning filters removes from each source, at every step of every order."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    audit = filter_audit.audit_filters(docs, labels, CLEANING_FILTERS, copies=COPY_FILTER)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
 def mix_plan(sizes: DataFrame) -> DataFrame:
     """The production mix for measured documents."""
     sources = mixing.with_weights_in_turn(mixing.source_sizes(sizes), SOURCE_WEIGHTS)
@@ -131,6 +207,11 @@ def _in_fold(remainder: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
 
 
+def _on_grid(entry: Column) -> Column:
+    steps = entry * GRID_STEPS
+    return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+
 def _listed(spans: Column) -> Column:
     """`kind:start:end` of each span, by kind and then start, joined with commas."""
 
