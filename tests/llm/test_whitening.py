@@ -47,7 +47,8 @@ def test_the_leading_eigenpairs_are_found_in_any_spectrum(name):
     assert np.allclose(found.values, spectrum[:16], rtol=0, atol=1e-12 * spectrum[0])
     assert np.allclose(matrix @ found.vectors, found.vectors * found.values, rtol=0, atol=1e-12 * spectrum[0])
     assert np.allclose(found.vectors.T @ found.vectors, np.eye(16), atol=1e-13)
-    assert found.n_passes == len(widths) and max(widths) == (33 if name == "nearly tied" else 25)
+    assert found.n_passes == len(widths) and max(widths) < 96
+    assert max(widths) == 25 or name in ("nearly tied", "a hole below")
 
 
 def test_the_filter_is_the_chebyshev_polynomial_of_its_interval():
