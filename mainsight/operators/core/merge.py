@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mainsight.functions.logic import first_match
 
-CHANGE_TYPE = "change_type"
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+CHANGE_TYPE, SOURCE_ROW = "change_type", "source_row"
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
 def merge_rows(
@@ -53,6 +53,44 @@ def merge_rows(
     return pairs.select(*columns, CHANGE_TYPE, *flags)
 
 
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
+    """Each key of two snapshots with its `change_type`, and its other columns as the structs `old` and `new`.
+
+    A struct is null where its snapshot lacks the key. A row is updated if one of the `compared` columns differs, by
+    default any; null equals null. Keys are unique and not null.
+    """
+    others = [name for name in old.columns if name not in key]
+    pairs = old.select(*key, F.struct(*others).alias("old")).join(
+        new.select(*key, F.struct(*others).alias("new")), list(key), "full"
+    )
+    before, after = (F.struct(*(f"{side}.{name}" for name in compared or others)) for side in ("old", "new"))
+    types = [(F.col("old").isNull(), INSERTED), (F.col("new").isNull(), DELETED), (before != after, UPDATED)]
+    return pairs.withColumn(CHANGE_TYPE, first_match(types, KEPT))
+
+
+def with_source_row(revised: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Note beside each row of a revised copy, as `source_row`, what its source says of the key; null if nothing."""
+    rows = source.select(F.struct("*").alias(SOURCE_ROW))
+    return revised.join(rows, [F.col(name).eqNullSafe(F.col(SOURCE_ROW)[name]) for name in key], "left")
+
+
+def follow_source(revised: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A three-way merge of a copy `with_source_row` and its source as it is now.
+
+    A value that the source has changed since replaces the revised one, nulls included. New keys are added, and no row
+    is deleted. Where the copy had a key before the source did, the source's values that are not null count.
+    """
+    rows = source.select(F.struct("*").alias("_now"))
+    pairs = revised.join(rows, [F.col(name).eqNullSafe(F.col("_now")[name]) for name in key], "full")
+
+    def merged(name: str) -> Column:
+        now = F.col("_now")[name]
+        has_changed = F.col("_now").isNotNull() & ~now.eqNullSafe(F.col(SOURCE_ROW)[name])
+        return F.when(has_changed, now).otherwise(F.col(name)).alias(name)
+
+    return pairs.select(*map(merged, revised.drop(SOURCE_ROW).columns))
+
+
 def update_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with the other columns of `changes`, which has one row per key, overwritten. No row is added."""
     changed = [name for name in changes.columns if name not in key]

@@ -5,15 +5,18 @@ first reduced to one summary; the summaries of all earlier blocks then enter eac
 that windows over single blocks give the result for the whole group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainsight.operators.core.frames import union_all
 from mainsight.session import materialize
 
+Fold = Callable[[str], Column]
+
 _BLOCK = "_block"
 _IS_CARRY = "_is_carry"
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
@@ -29,11 +32,36 @@ def with_previous(
     """
     return _fold_earlier_rows(
         rows.withColumns({name: value, _BLOCK: block}),
-        name,
         group,
         [order],
-        summary=F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))),
-        fold=lambda column: F.last(column, ignorenulls=True),
+        summaries=[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)],
+        folds={name: lambda column: F.last(column, ignorenulls=True)},
+    )
+
+
+def with_latest(
+    rows: DataFrame, events: DataFrame, name: str, value: Column, *, on: Sequence[str], order: str, block: Column
+) -> DataFrame:
+    """An as-of join. Add `name`: the `value` of the last of the `events` with the same `on` that precedes the row."""
+    both = union_all([rows.withColumn("_is_row", F.lit(True)), events.select(*on, order, value.alias(name))])
+    return with_previous(both, name, F.col(name), group=on, order=order, block=block).where("_is_row").drop("_is_row")
+
+
+def with_folds_before(
+    rows: DataFrame,
+    folds: Mapping[str, tuple[Fold, Column]],
+    *,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+) -> DataFrame:
+    """Add a column per `name: (fold, value)`: the `sum`, `min` or `max` of the value over the group's earlier rows."""
+    return _fold_earlier_rows(
+        rows.withColumns({**{name: value for name, (_, value) in folds.items()}, _BLOCK: block}),
+        group,
+        order,
+        summaries=[fold(name).alias(name) for name, (fold, _) in folds.items()],
+        folds={name: fold for name, (fold, _) in folds.items()},
     )
 
 
@@ -49,8 +77,7 @@ def with_total_before(
     rows: DataFrame, name: str, amount: Column, *, group: Sequence[str], order: Sequence[Column | str], block: Column
 ) -> DataFrame:
     """Add `name`: the sum of the whole number `amount` over the group's earlier rows. `order` may have no ties."""
-    rows = rows.withColumns({name: amount.cast("bigint"), _BLOCK: block})
-    totals = _fold_earlier_rows(rows, name, group, order, summary=F.sum(name), fold=F.sum)
+    totals = with_folds_before(rows, {name: (F.sum, amount.cast("bigint"))}, group=group, order=order, block=block)
     return totals.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
@@ -88,25 +115,24 @@ def with_new_ids(rows: DataFrame, name: str, *, order: Sequence[str], taken: Dat
 
 def _fold_earlier_rows(
     rows: DataFrame,
-    name: str,
     group: Sequence[str],
     order: Sequence[Column | str],
-    summary: Column,
-    fold: Callable[[str], Column],
+    summaries: Sequence[Column],
+    folds: Mapping[str, Fold],
 ) -> DataFrame:
-    """Replace the column `name` by its `fold` over the earlier rows of the group."""
+    """Replace each column named in `folds` by its fold over the earlier rows of the group."""
     earlier = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*group, _BLOCK).orderBy(F.desc(_IS_CARRY), *order).rowsBetween(*earlier)
     carried = (
         rows.groupBy(*group, _BLOCK)
-        .agg(summary.alias(name))
-        .withColumns({name: fold(name).over(earlier_blocks), _IS_CARRY: F.lit(True)})
+        .agg(*summaries, F.lit(True).alias(_IS_CARRY))
+        .withColumns({name: fold(name).over(earlier_blocks) for name, fold in folds.items()})
     )
     return (
         rows.withColumn(_IS_CARRY, F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, fold(name).over(earlier_rows))
+        .withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
         .where(~F.col(_IS_CARRY))
         .drop(_BLOCK, _IS_CARRY)
     )
