@@ -22,6 +22,10 @@ class Folder:
     def has(self, relative: str) -> bool:
         return self._files.exists(self._below(relative))
 
+    def file_count(self) -> int:
+        """The number of files at any depth, hidden and empty ones included."""
+        return self._files.getContentSummary(self._root).getFileCount()
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, both relative to this folder."""
         literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)

@@ -10,9 +10,12 @@ the table that it is changing, a write that stops half-way changes nothing, and
 table takes one writing application at a time.
 """
 
+import hashlib
 import json
 import threading
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,14 +24,18 @@ from pyspark.sql.types import StructType
 
 from mainsight.operators.core.merge import CHANGE_TYPE, KEPT, merge_rows
 from mainsight.session import materialize, rows_fit_broadcast
+from mainsight.storage.catalog import NULL_PARTITION, Buckets, ExternalTable
 from mainsight.storage.folders import Folder
 
-_VERSION_PREFIX = "version="
-_PIECE = "piece"
+_VERSION, _PIECE = "version", "piece"
+_VERSION_PREFIX = f"{_VERSION}="
 _SCHEMA_FILE, _CONTENTS_FILE, _FINISHED_FILE = "_schema.json", "_contents.json", "_FINISHED"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DIFFERS = "_differs"
 
+# The catalog entries that this process has made, which its writes keep current.
+_entered: set[str] = set()
+_entering = threading.Lock()
+
 
 class NotStoredError(LookupError):
     """A table or snapshot was asked for that no job has written."""
@@ -38,7 +45,7 @@ class ConcurrentWriteError(RuntimeError):
     """Another application changed a table during a write, which was therefore given up and can be run again."""
 
 
-class _Contents(NamedTuple):
+class Contents(NamedTuple):
     """A finished version, and for each subfolder, like `day=2026-03-31/piece=1`, the version that holds it."""
 
     version: int
@@ -59,43 +66,61 @@ class Table:
         self.spark = spark
         self.key = tuple(key)
         self.partition_by = partition_by
-        self._unwritten = _Contents(0, pieces, {})
+        self._unwritten = Contents(0, pieces, {})
         self._folder = Folder(spark, path)
         self._writing = threading.Lock()
+        entry_name = f"mainsight_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:16]}"
+        self._entry = ExternalTable(spark, entry_name, self._folder.uri)
+
+    def contents(self) -> Contents:
+        """The newest finished version, which is 0 before the first."""
+        for version in reversed(self._started()):
+            if self._folder.has(_path(version, _FINISHED_FILE)):
+                return Contents(**json.loads(self._folder.read_text(_path(version, _CONTENTS_FILE))))
+        return self._unwritten
 
     def exists(self) -> bool:
         """Whether any write has finished, even one of no rows."""
-        return self._contents().version > 0
+        return self.contents().version > 0
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as sorted text."""
-        return sorted(set(map(_partition_of, self._contents().subfolders))) if self.partition_by else []
+        return sorted(set(map(_partition_of, self.contents().subfolders))) if self.partition_by else []
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The pieces of partitions that `rows` fall in, for `read`."""
-        return list(self._tally(rows, self._contents()))
+        return list(self._tally(rows, self.contents()))
+
+    def subfolder(self) -> Column:
+        """The name of the subfolder in which a row belongs."""
+        return self._subfolder(self.contents())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later writes do not change the result."""
-        version, _, subfolders = self._contents()
-        if not version:
-            raise NotStoredError(f"Nothing is stored at {self._folder.uri}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(_path(version, _SCHEMA_FILE))))
+        version, _, subfolders = self.contents()
+        schema = self._schema(version)
         wanted = set(subfolders if partitions is None else partitions)
         chosen = (name for name in sorted(subfolders) if name in wanted or _partition_of(name) in wanted)
         paths = (f"{self._folder.uri}/{_path(subfolders[name], name)}" for name in chosen)
         return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(schema.names)
 
+    def live(self) -> DataFrame:
+        """The rows as they are whenever the result is used, for views. It follows the writes of this session.
+
+        A query that is planned in the moment in which a write hands over its pieces may miss these.
+        """
+        return self._through_catalog(with_size=True)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         with self._writing:
-            base = self._contents()
+            base = self.contents()
             self._write(base, self._balanced(rows, base), cleared=base.subfolders)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, in a table without pieces."""
         with self._writing:
-            base = self._contents()
+            base = self.contents()
             self._write(base, self._balanced(rows, base))
 
     def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
@@ -103,7 +128,7 @@ class Table:
         subfolder = f"{self.partition_by}={value}"
         schema = StructType(list(rows.schema)).add(self.partition_by, "string")
         with self._writing:
-            path = self._add_version(self._contents(), schema, lambda path: rows.write.parquet(f"{path}/{subfolder}"))
+            path = self._add_version(self.contents(), schema, lambda path: rows.write.parquet(f"{path}/{subfolder}"))
         return self.spark.read.schema(rows.schema).parquet(f"{path}/{subfolder}")
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -112,12 +137,12 @@ class Table:
         Each of `rows` belongs to one of the groups, or to a new partition.
         """
         with self._writing:
-            base, touched = self._contents(), {}
+            base = self.contents()
             if base.version:
                 touched = self._tally(groups, base)
-                others = _matching(self.read(touched), groups, sum(touched.values()), "left_anti")
-                rows = others.unionByName(rows, allowMissingColumns=True)
-            self._write(base, self._balanced(rows, base), cleared=touched)
+                self._write(base, self._rewritten(base, touched, groups, rows), cleared=touched)
+            else:
+                self._write(base, self._balanced(rows, base))
 
     def upsert(
         self,
@@ -134,7 +159,7 @@ class Table:
         """
         key = list(key or self.key)
         with self._writing:
-            base = self._contents()
+            base = self.contents()
             if not base.version:
                 # Counted after the last shuffle, where a task that is run again does not count twice.
                 written = Observation()
@@ -143,19 +168,18 @@ class Table:
 
             batch = materialize(batch)
             touched = self._tally(batch, base)
-            rivals = _matching(self.read(touched), batch.select(key), sum(touched.values()), "left_semi")
+            rivals = self._matching(touched, batch.select(key), "left_semi")
             merged = merge_rows(rivals, batch, key, insert_only=insert_only, newer_by=newer_by, differs=_DIFFERS)
             winners = materialize(merged.where(F.col(CHANGE_TYPE) != KEPT).drop(CHANGE_TYPE))
             tallies = winners.groupBy(self._subfolder(base)).agg(F.count("*"), F.count_if(_DIFFERS)).collect()
             if changed := {subfolder: differing for subfolder, _, differing in tallies if differing}:
                 changes = winners.where(_DIFFERS).drop(_DIFFERS)
-                others = _matching(self.read(changed), changes.select(key), sum(changed.values()), "left_anti")
-                self._write(base, self._balanced(others.unionByName(changes), base))
+                self._write(base, self._rewritten(base, changed, changes.select(key), changes))
             return sum(won for _, won, _ in tallies)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire. This library deletes none."""
-        contents = self._contents()
+        contents = self.contents()
         in_use, unused = set(contents.subfolders.values()), []
         for version in (version for version in self._started() if version < contents.version):
             names = self._subfolders_in(version, contents) if version in in_use else [""]
@@ -165,71 +189,101 @@ class Table:
     def _started(self) -> list[int]:
         return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in self._folder.find(f"{_VERSION_PREFIX}*"))
 
-    def _contents(self) -> _Contents:
-        for version in reversed(self._started()):
-            if self._folder.has(_path(version, _FINISHED_FILE)):
-                return _Contents(**json.loads(self._folder.read_text(_path(version, _CONTENTS_FILE))))
-        return self._unwritten
-
-    def _levels(self, contents: _Contents) -> dict[str, Column]:
+    def _schema(self, version: int) -> StructType:
+        if not version:
+            raise NotStoredError(f"Nothing is stored at {self._folder.uri}")
+        return StructType.fromJson(json.loads(self._folder.read_text(_path(version, _SCHEMA_FILE))))
+
+    def _through_catalog(self, with_size: bool = False) -> DataFrame:
+        """Make the table's catalog entry show exactly the current subfolders, and read that."""
+        with _entering:
+            contents = self.contents()
+            schema = self._schema(contents.version)
+            self._entry.declare(schema, [_VERSION, *self._levels(contents)], self._buckets(contents))
+            self._entry.show_only([_path(version, name) for name, version in contents.subfolders.items()])
+            _entered.add(self._entry.name)
+            if with_size:
+                self._entry.measure()
+            return self._entry.read().select(schema.names)
+
+    def _levels(self, contents: Contents) -> dict[str, Column]:
         """The columns that name the subfolders."""
         levels = {self.partition_by: F.col(self.partition_by)} if self.partition_by else {}
         if contents.pieces > 1:
-            hashed = next(name for name in self.key if name != self.partition_by)
-            levels[_PIECE] = F.pmod(F.xxhash64(hashed), F.lit(contents.pieces))
+            levels[_PIECE] = F.pmod(self._piece_hash(), F.lit(contents.pieces))
         return levels
 
-    def _subfolder(self, contents: _Contents) -> Column:
+    def _piece_hash(self) -> Column:
+        return F.xxhash64(next(name for name in self.key if name != self.partition_by))
+
+    def _buckets(self, contents: Contents) -> Buckets | None:
+        return None
+
+    def _subfolder(self, contents: Contents) -> Column:
         steps = (
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
             for name, value in self._levels(contents).items()
         )
         return F.concat_ws("/", *steps)
 
-    def _tally(self, rows: DataFrame, contents: _Contents) -> dict[str, int]:
+    def _tally(self, rows: DataFrame, contents: Contents) -> dict[str, int]:
         """The number of rows per subfolder."""
         return dict(rows.groupBy(self._subfolder(contents)).count().collect())
 
-    def _subfolders_in(self, version: int, contents: _Contents) -> list[str]:
+    def _subfolders_in(self, version: int, contents: Contents) -> list[str]:
         if not (pattern := "/".join(f"{name}=*" for name in self._levels(contents))):
             return [""]
         return [found.partition("/")[2] for found in self._folder.find(_path(version, pattern))]
 
-    def _balanced(self, rows: DataFrame, contents: _Contents) -> DataFrame:
+    def _balanced(self, rows: DataFrame, contents: Contents) -> DataFrame:
         """Rebalancing gives each subfolder few files, yet spreads a large one over many tasks."""
         levels = self._levels(contents)
         return rows.withColumns(levels).hint("rebalance", *levels) if levels else rows
 
-    def _write(self, base: _Contents, balanced: DataFrame, cleared: Iterable[str] = ()) -> None:
-        writer = balanced.write
+    def _rows_of(self, subfolders: Iterable[str]) -> DataFrame:
+        return self.read(subfolders)
+
+    def _same_key(self, names: Sequence[str]) -> Column:
+        return reduce(and_, (F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in names))
+
+    def _matching(self, touched: dict[str, int], keys: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join in which null equals null. Few keys are broadcast, so that no stored row is shuffled."""
+        keys = F.broadcast(keys) if rows_fit_broadcast(keys, sum(touched.values())) else keys
+        return self._rows_of(touched).alias("stored").join(keys.alias("keys"), self._same_key(keys.columns), how)
+
+    def _rewritten(self, base: Contents, touched: dict[str, int], keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """The `touched` subfolders with `rows` in place of the rows with these keys, ready to be written."""
+        others = self._matching(touched, keys, "left_anti")
+        return self._balanced(others.unionByName(rows, allowMissingColumns=True), base)
+
+    def _write(self, base: Contents, balanced: DataFrame, cleared: Iterable[str] = ()) -> None:
+        self._add_version(base, balanced.drop(_PIECE).schema, partial(self._fill, base, balanced), cleared)
+
+    def _fill(self, base: Contents, rows: DataFrame, path: str) -> None:
+        writer = rows.write
         if levels := list(self._levels(base)):
-            writer = balanced.sortWithinPartitions(*levels, *self.key).write.partitionBy(*levels)
-        self._add_version(base, balanced.drop(_PIECE).schema, writer.mode("append").parquet, cleared)
+            writer = rows.sortWithinPartitions(*levels, *self.key).write.partitionBy(*levels)
+        writer.mode("append").parquet(path)
 
     def _add_version(
-        self, base: _Contents, schema: StructType, fill: Callable[[str], None], cleared: Iterable[str] = ()
+        self, base: Contents, schema: StructType, fill: Callable[[str], None], cleared: Iterable[str] = ()
     ) -> str:
         """Fill the next folder and mark it as finished. Its subfolders and the `cleared` ones replace older ones."""
         version = max(self._started(), default=0) + 1
         # A folder without rows could not tell its schema. Writing it fails if the folder is taken.
         self._folder.create_file(_path(version, _SCHEMA_FILE), schema.json())
         fill(path := f"{self._folder.uri}/{_path(version)}")
-        if self._contents().version != base.version:
+        if self.contents().version != base.version:
             raise ConcurrentWriteError(f"Another application wrote to {self._folder.uri} in the meantime")
         kept = {name: base.subfolders[name] for name in base.subfolders.keys() - set(cleared)}
-        contents = _Contents(version, base.pieces, kept | dict.fromkeys(self._subfolders_in(version, base), version))
+        contents = Contents(version, base.pieces, kept | dict.fromkeys(self._subfolders_in(version, base), version))
         self._folder.create_file(_path(version, _CONTENTS_FILE), json.dumps(contents._asdict()))
         self._folder.create_file(_path(version, _FINISHED_FILE))
+        if self._entry.name in _entered:
+            self._through_catalog()
         return path
 
 
-def _matching(stored: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-    """A semi or anti join in which null equals null. Few keys are broadcast, so that no stored row is shuffled."""
-    equal = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    keys = F.broadcast(keys) if rows_fit_broadcast(keys, n_keys) else keys
-    return stored.alias("stored").join(keys.alias("keys"), equal, how)
-
-
 def _path(version: int, below: str = "") -> str:
     return f"{_VERSION_PREFIX}{version}/{below}".rstrip("/")
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.session import fresh_folder
+from mainsight.storage.buckets import BucketedTable
 from mainsight.storage.snapshots import Snapshots
 from mainsight.storage.tables import Table
 
@@ -14,37 +15,48 @@ class Layout(NamedTuple):
 
     key: tuple[str, ...]
     partition_by: str | None = None
+    is_bucketed: bool = False
 
 
 # The province tells apart the provinces' own totals, which all have the same centre.
 ENTERED_FIGURE_KEY = ("period_month", "centre_code", "type_code", "origin")
 _FIGURE_KEY = (*ENTERED_FIGURE_KEY, "province_code")
+# Rival copies of a rejected reading are all kept, so the key includes whatever tells them apart in any feed.
+_REJECT_KEY = ("point_code", "read_at", "feed", "file_name", "sent_at", "record_id", "raw_value")
 
-PIECES_SETTING = "spark.mainsight.pieces"
+PIECES_SETTING, BUCKETS_SETTING = "spark.mainsight.pieces", "spark.mainsight.buckets"
 _CORES_PER_PIECE = 16
 
 LAYOUTS = {
     # Facts
     "readings": Layout(("point_code", "kind", "channel", "read_at"), "reading_day"),
-    "consumption": Layout(("contract_no", "billing_month", "zone_code"), "billing_month"),
+    "consumption": Layout(("contract_no", "billing_month", "zone_code"), "billing_month", is_bucketed=True),
     "anomalies": Layout(("contract_no", "billing_month", "zone_code", "anomaly_type"), "billing_month"),
     "balance": Layout(("zone_code", "period_month"), "period_month"),
     "indicators": Layout(_FIGURE_KEY, "period_month"),
     "complaints": Layout(_FIGURE_KEY, "period_month"),
     # The state of jobs. `entries` holds several tables, and many rows per batch.
     "entries": Layout(("batch_id",), "part"),
-    "loaded_files": Layout(("file_path",)),
-    "quarantine": Layout(("record_id",)),
+    "loaded_files": Layout(("file_path",), is_bucketed=True),
+    "loaded_archive_days": Layout(("reading_day",)),
+    "quarantine": Layout(_REJECT_KEY, "period_month"),
+    "meter_months": Layout(("contract_no", "billing_month"), "billing_month", is_bucketed=True),
+    "piece_checks": Layout(("table_name", "subfolder", "feed")),
+    "views": Layout(("view_name",)),
     # Stored reports
     "daily_sensor_summary": Layout(("point_code", "reading_day", "kind")),
     "period_balance": Layout(("point_code", "period_type", "period_start", "period_end")),
+    "billing_period_balance": Layout(("point_code", "period_start", "period_end")),
+    "repaired_readings": Layout(("source_table", "reading_id")),
+    "unrepaired_readings": Layout(("source_table", "reading_id")),
     "point_status": Layout(("point_code",)),
-    "point_days": Layout(("point_code", "reading_day"), "period_month"),
-    "point_months": Layout(("point_code", "period_month"), "period_month"),
+    "point_days": Layout(("point_code", "reading_day"), "reading_day"),
+    "channel_newest": Layout(("point_code", "kind", "channel")),
     "daily_min_flow": Layout(("point_code", "source_code", "channel", "reading_day"), "period_month"),
     # Dimensions and bridges
     "calendar": Layout(("calendar_day",)),
-    "customers": Layout(("contract_no",)),
+    "customers": Layout(("contract_no",), is_bucketed=True),
+    "meter_history": Layout(("contract_no", "version_no"), is_bucketed=True),
     "points": Layout(("point_code",)),
     "channel_labels": Layout(("point_code", "channel")),
     "point_groups": Layout(("group_name",)),
@@ -57,13 +69,18 @@ LAYOUTS = {
     "indicator_types": Layout(("type_code",)),
     "complaint_types": Layout(("type_code",)),
     "anomaly_types": Layout(("anomaly_type",)),
+    # The input lists as revised here, for the views
+    "measure_points": Layout(("point_code",)),
+    "service_units": Layout(("unit_id",)),
+    "code_lists": Layout(("code",)),
 }
 
 
 class Warehouse:
     """The tables and run snapshots below `root`; without one, a new empty warehouse in the shared folder.
 
-    A new table's partitions are cut into as many pieces as `PIECES_SETTING` says, by default one per 16 cores.
+    A new table's partitions are cut into as many pieces as `PIECES_SETTING` says, by default one per 16 cores. A new
+    bucketed table gets as many buckets as the others have; the first as `BUCKETS_SETTING` says, or one per core.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -74,14 +91,18 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of that name: always the same object, so that concurrent loads take turns writing to it."""
         if name not in self._tables:
-            layout, usual = LAYOUTS[name], max(self.spark.sparkContext.defaultParallelism // _CORES_PER_PIECE, 1)
-            pieces = int(self.spark.conf.get(PIECES_SETTING, str(usual))) if layout.partition_by else 1
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/tables/{name}", *layout, pieces))
+            key, partition_by, is_bucketed = LAYOUTS[name]
+            sort, pieces = (BucketedTable, self._buckets()) if is_bucketed else (Table, self._pieces(partition_by))
+            self._tables.setdefault(name, sort(self.spark, self._path(name), key, partition_by, pieces))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def live(self, name: str) -> DataFrame:
+        """The table through the catalog, where it follows later writes and Spark knows its buckets."""
+        return self.table(name).live()
+
     def read_if_stored(self, name: str) -> DataFrame | None:
         return self.read(name) if self.table(name).exists() else None
 
@@ -92,3 +113,15 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream of that name records its progress."""
         return f"{self.root}/streams/{name}"
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def _pieces(self, partition_by: str | None) -> int:
+        usual = max(self.spark.sparkContext.defaultParallelism // _CORES_PER_PIECE, 1)
+        return int(self.spark.conf.get(PIECES_SETTING, str(usual))) if partition_by else 1
+
+    def _buckets(self) -> int:
+        others = (Table(self.spark, self._path(name)).contents() for name in LAYOUTS if LAYOUTS[name].is_bucketed)
+        usual = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        return next((other.pieces for other in others if other.version), usual)
