@@ -1,61 +1,80 @@
-"""The one current state of the entry tables: all exports so far, and all commands applied to them.
+"""The one current state of the entry tables: the latest export, and all commands applied to it.
 
-The five tables are partitions of the stored table `entries`, beside a log of the commands taken and a log of the
-exported rows seen. One write changes them together, so a job that stops half-way has changed nothing. It replaces
-only the rows of the batches that were touched.
+The five tables are partitions of the stored table `entries`, beside the marks of the last export, the tombstones of
+what exports have deleted, and a log of the commands taken. One write changes them together, so a job that stops
+half-way has changed nothing. It replaces only the rows of the batches that were touched.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainsight.functions.dates import local_time
 from mainsight.operators.core.frames import union_all
-from mainsight.operators.core.sequences import with_new_ids
-from mainsight.operators.entries import states
+from mainsight.operators.entries import exports, states
 from mainsight.operators.entries.tables import EntryTables
 from mainsight.plans.runs import Run, new_run_id
 from mainsight.session import materialize_as_table
 from mainsight.sources.inputs import Inputs
+from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.warehouse import Warehouse
 
-COMMANDS, EXPORTED = "commands", "exported"
+COMMANDS, EXPORTED, TOMBSTONES = "commands", "exported", "tombstones"
 
 _TABLE, _PART = "entries", "part"
-# The id by which the rows of each table are replaced when a newer export arrives.
-_OWNERS = {
-    "batches": "batch_id",
-    "handoffs": "batch_id",
-    "lines": "line_id",
-    "decisions": "line_id",
-    "corrections": "line_id",
-}
 
 
-def current_entries(warehouse: Warehouse, inputs: Inputs) -> EntryTables:
-    """The entry tables as they stand. Until a job has stored them, that is the export itself.
-
-    After that, what is new in the export is first merged into the stored tables:
+def take_export(warehouse: Warehouse, inputs: Inputs) -> EntryTables:
+    """Bring the stored state in line with the export, or start it from there; returns the tables as read back.
 
-    - A line or batch that no export had before is added, unless its batch was deleted here.
-    - One that has changed since it was last exported replaces the stored one, with its history, unless that was
-      changed later. Such rows are reported as `outdated_exported_rows`.
-    - A row that a form created here gets a new id if the export now uses its id for another.
+    What a whole export no longer has is deleted; `inputs.is_partial_export` declares one that lists only some records.
+    `exports.merge_export` has the rules. An export that has been taken before writes nothing.
     """
     exported = EntryTables.from_export(inputs.entry_batches, inputs.entry_lines)
-    if not warehouse.table(_TABLE).exists():
-        return exported
-    unseen = _marks(inputs).join(read_log(warehouse, EXPORTED), ["batch_id", "export_hash"], "left_anti")
-    if not unseen.isEmpty():
-        _merge_export(warehouse, inputs, exported, materialize_as_table(unseen))
-    return stored_entries(warehouse, exported)
+    table = warehouse.table(_TABLE)
+    if not table.exists():
+        store_changes(warehouse, inputs, exported, exported, exported.batches, {})
+        return stored_entries(warehouse)
+
+    before, last = stored_entries(warehouse), table.read([EXPORTED]).select(*exports.MARK_COLUMNS)
+    tombstones = read_log(warehouse, TOMBSTONES).select("batch_id", "line_id")
+    changes = materialize_as_table(exports.export_changes(last, _marks(inputs), tombstones, inputs.is_partial_export))
+    if changes.isEmpty():
+        return before
+    merged = exports.merge_export(before, exported, last, changes, lambda: used_ids(warehouse, inputs))
+    Run(warehouse, "workflow").report("outdated_exported_rows", merged.outdated)
+    logs = {TOMBSTONES: merged.deleted.withColumn("changed_at", local_time(datetime.now()))}
+    store_changes(warehouse, inputs, before, merged.entries, merged.touched, logs, exports.marks_after(last, changes))
+    return stored_entries(warehouse)
 
 
-def stored_entries(warehouse: Warehouse, like: EntryTables) -> EntryTables:
-    """The stored tables with the columns of those in `like`; batches also have their `batch_state`."""
-    columns = {name: rows.drop("batch_state").columns for name, rows in vars(like).items()}
+def current_entries(warehouse: Warehouse, inputs: Inputs) -> EntryTables:
+    """The entry tables for a job that writes: `take_export`, or the export itself while no state is stored."""
+    if warehouse.table(_TABLE).exists():
+        return take_export(warehouse, inputs)
+    return EntryTables.from_export(inputs.entry_batches, inputs.entry_lines)
+
+
+def stored_entries(warehouse: Warehouse, is_live: bool = False) -> EntryTables:
+    """The stored tables, in which batches also have their `batch_state`. This writes nothing."""
+    table = warehouse.table(_TABLE)
+    rows = table.live() if is_live else table.read()
+    nothing = (warehouse.spark.createDataFrame([], SCHEMAS[name]) for name in ("entry_batches", "entry_lines"))
+    columns = {name: like.columns for name, like in vars(EntryTables.from_export(*nothing)).items()}
     columns["batches"].append("batch_state")
-    return EntryTables(**{name: warehouse.table(_TABLE).read([name]).select(columns[name]) for name in columns})
+    return EntryTables(**{name: rows.where(F.col(_PART) == name).select(columns[name]) for name in columns})
+
+
+def deleted_records(warehouse: Warehouse) -> DataFrame:
+    """The tombstones: every batch and line that an export took away, with its last state here, and when."""
+    return exports.keyed(read_log(warehouse, TOMBSTONES)).select(
+        *exports.RECORD,
+        "batch_id",
+        F.coalesce("line_state", "batch_state").alias("last_state"),
+        F.col("changed_at").alias("deleted_at"),
+    )
 
 
 def store_changes(
@@ -65,6 +84,7 @@ def store_changes(
     after: EntryTables,
     touched: DataFrame,
     logs: Mapping[str, DataFrame],
+    marks: DataFrame | None = None,
 ) -> None:
     """Store the `touched` batches of the tables that differ, and add to the logs. The first time, store everything."""
     table = warehouse.table(_TABLE)
@@ -73,10 +93,11 @@ def store_changes(
         touched = materialize_as_table(touched.select("batch_id").distinct().hint("rebalance"))
         names = {name for name in changed if changed[name] is not getattr(before, name)}
         names |= {"batches"} if "lines" in names else set()
-        changed = {name: changed[name].join(touched, "batch_id", "left_semi") for name in sorted(names)}
+        changed = {name: changed[name] for name in sorted(names)} | ({} if marks is None else {EXPORTED: marks})
+        changed = {name: rows.join(touched, "batch_id", "left_semi") for name, rows in changed.items()}
         lines = lines.join(touched, "batch_id", "left_semi")
     else:
-        logs = {**logs, EXPORTED: _marks(inputs)}
+        changed[EXPORTED] = _marks(inputs)
     if "batches" in changed:
         batches = changed["batches"].drop("batch_state")
         changed["batches"] = states.with_batch_state(batches, lines).select(*batches.columns, "batch_state")
@@ -90,7 +111,7 @@ def store_changes(
 
 
 def read_log(warehouse: Warehouse, name: str) -> DataFrame | None:
-    """All rows of the log `COMMANDS` or `EXPORTED`; `None` while nothing is stored."""
+    """All rows of the log `COMMANDS` or `TOMBSTONES`; `None` while nothing is stored."""
     table = warehouse.table(_TABLE)
     return table.read(part for part in table.partitions() if part.startswith(f"{name}_")) if table.exists() else None
 
@@ -102,58 +123,4 @@ def used_ids(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 
 
 def _marks(inputs: Inputs) -> DataFrame:
-    """A hash of every exported row with its ids; `line_id` is null for a batch."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).alias("export_hash")
-    lines = inputs.entry_lines.select("batch_id", "line_id", digest)
-    return union_all([lines, inputs.entry_batches.select("batch_id", digest)])
-
-
-def _ids(marks: DataFrame, name: str) -> DataFrame:
-    return marks.where(F.col("line_id").isNull() == (name == "batch_id")).select(name)
-
-
-def _merge_export(warehouse: Warehouse, inputs: Inputs, exported: EntryTables, unseen: DataFrame) -> None:
-    before, seen = stored_entries(warehouse, exported), read_log(warehouse, EXPORTED)
-    deleted = _ids(seen, "batch_id").join(before.batches, "batch_id", "left_anti")
-    offered = unseen.join(deleted, "batch_id", "left_anti")
-
-    stored, touched = before, [unseen, before.lines.join(unseen, "line_id", "left_semi")]
-    for name, rows in {"batch_id": before.batches, "line_id": before.lines}.items():
-        clashing = rows.select(name).join(_ids(seen, name), name, "left_anti").join(unseen, name, "left_semi")
-        if not clashing.isEmpty():
-            moves = clashing.select(F.col(name).alias("old_id"))
-            moves = with_new_ids(moves, name, order=["old_id"], taken=used_ids(warehouse, inputs))
-            stored = EntryTables(*(_renumbered(table, name, moves) for table in vars(stored).values()))
-            touched.append(moves)
-
-    winners, losers = {}, []
-    for name in ("batch_id", "line_id"):
-        ours = _last_changes(stored, name).withColumnRenamed("changed_at", "ours")
-        rivals = _last_changes(exported, name).join(_ids(offered, name), name, "left_semi").join(ours, name, "left")
-        judged = materialize_as_table(rivals.select(name, (F.array("changed_at") >= F.array("ours")).alias("wins")))
-        winners[name] = judged.where("wins")
-        losers.append(judged.where(~F.col("wins")).select(name))
-    merged = {
-        table: union_all(
-            getattr(side, table).join(winners[name], name, how)
-            for side, how in ((stored, "left_anti"), (exported, "left_semi"))
-        )
-        for table, name in _OWNERS.items()
-    }
-    Run(warehouse, "workflow").report("outdated_exported_rows", union_all(losers))
-    store_changes(warehouse, inputs, before, EntryTables(**merged), union_all(touched), {EXPORTED: unseen})
-
-
-def _renumbered(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
-    if name not in rows.columns:
-        return rows
-    moved = rows.join(moves.select(F.col("old_id").alias(name), F.col(name).alias("new_id")), name, "left")
-    return moved.withColumn(name, F.coalesce("new_id", name)).select(rows.columns)
-
-
-def _last_changes(entries: EntryTables, name: str) -> DataFrame:
-    """When each line or batch was last changed, as far as its rows tell."""
-    if name == "line_id":
-        return entries.lines.select(name, F.col("modified_at").alias("changed_at"))
-    moments = F.greatest("created_at", "submitted_at", "opened_at", "closed_at")
-    return union_all([entries.batches, entries.handoffs]).groupBy(name).agg(F.max(moments).alias("changed_at"))
+    return exports.export_marks(inputs.entry_batches, inputs.entry_lines)

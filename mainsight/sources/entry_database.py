@@ -50,6 +50,7 @@ class EntryDatabase:
     options: Mapping[str, str]
     schema: str = "app_staging"
     user_schema: str = "app_auth"
+    connections: int = 8
 
     @classmethod
     def from_toml(cls, path: str) -> "EntryDatabase":
@@ -57,12 +58,19 @@ class EntryDatabase:
         return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table in up to `connections` ranges of its id, read in parallel. The first and last range are open."""
         qualified = f"{self.user_schema if name == 'utilisateurs' else self.schema}.{name}"
-        return spark.read.format("jdbc").options(**self.options, dbtable=qualified, preferTimestampNTZ="true").load()
+        key = COLUMNS[name].split()[0]
+        low, high = self.read(spark, query=f"SELECT min({key}) AS low, max({key}) AS high FROM {qualified}").first()
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self.read(spark, dbtable=qualified, **({} if low == high else ranges))
+
+    def read(self, spark: SparkSession, **more: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self.options, **more, preferTimestampNTZ="true").load()
 
 
 def read_entry_database(spark: SparkSession, database: EntryDatabase) -> dict[str, DataFrame]:
-    """The two inputs, copied once so that a job's steps all see the same rows. Each table takes one connection."""
+    """The two inputs as a whole export, copied once so that a job's steps all see the same rows."""
     tables = entry_tables(lambda name: database.table(spark, name))
     return {name: materialize_as_table(rows) for name, rows in tables.items()}
 

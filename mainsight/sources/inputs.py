@@ -21,10 +21,12 @@ class Inputs:
     """The tables `<folder>/<name>.parquet`, each opened when it is first used.
 
     A keyword argument supplies a table from elsewhere instead, for example from a landing folder or a database:
-    `Inputs(spark, folder, landing_files=read_files(spark, roots))`.
+    `Inputs(spark, folder, landing_files=read_files(spark, roots))`. The two entry tables are a whole export of their
+    application, unless `is_partial_export` says that they list only some of its batches and lines.
     """
 
     sensor_readings = _table("sensor_readings", "Extracted logger and SCADA readings, not yet checked.")
+    survey_readings = _table("survey_readings", "Extracted readings of leak-survey flow loggers, not yet checked.")
     measure_points = _table("measure_points", "Loggers and SCADA stations, with their groups and channel labels.")
     landing_files = _table("landing_files", "Newly dropped logger files and workbooks, one per row.")
     scada_archive = _table("scada_archive", "The values archived by the SCADA system.")
@@ -36,18 +38,19 @@ class Inputs:
     entry_lines = _table("entry_lines", "The entered figures with their decisions and corrections.")
     app_actions = _table("app_actions", "The entry application's audit log and queue of pending commands.")
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, is_partial_export: bool = False, **tables: DataFrame):
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.is_partial_export = is_partial_export
         self._supplied = tables
         for name, rows in tables.items():
             setattr(self, name, rows)
 
     def with_tables(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, but for these tables."""
-        return Inputs(self.spark, self.folder, **(self._supplied | tables))
+        return Inputs(self.spark, self.folder, self.is_partial_export, **(self._supplied | tables))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

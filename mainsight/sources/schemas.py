@@ -27,11 +27,14 @@ BILLING_TEXT_COLUMNS = (
     "longitude",
 )
 
+_EXTRACTED_READINGS = """
+    reading_id bigint, point_code string, source_code string, kind string, channel string, read_at timestamp_ntz,
+    raw_value double, unit string, header_label string, is_upstream boolean, is_downstream boolean,
+    file_name string, extracted_at timestamp_ntz"""
+
 SCHEMAS = {
-    "sensor_readings": """
-        reading_id bigint, point_code string, source_code string, kind string, channel string, read_at timestamp_ntz,
-        raw_value double, unit string, header_label string, is_upstream boolean, is_downstream boolean,
-        file_name string, extracted_at timestamp_ntz""",
+    "sensor_readings": _EXTRACTED_READINGS,
+    "survey_readings": _EXTRACTED_READINGS,
     "measure_points": """
         point_code string, point_name string, source_code string, point_group string,
         latitude decimal(10,7), longitude decimal(10,7),

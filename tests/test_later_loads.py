@@ -1,7 +1,7 @@
 """Loads after the first, and real folders: nothing that arrives late or under an odd name is lost."""
 
 from mainsight.cli import main
-from mainsight.plans.entry_state import current_entries
+from mainsight.plans.entry_state import stored_entries
 from mainsight.plans.reference_data import revised_inputs
 from mainsight.queries import figures, reference_data, sensor_feeds
 from mainsight.sources import workbooks
@@ -67,9 +67,9 @@ def test_the_entry_tables_come_from_a_database(spark, inputs_of, warehouse, tmp_
     }
     monkeypatch.setattr(EntryDatabase, "table", lambda _, spark, name: spark.sql(f"SELECT {tables[name]}"))
     (settings := tmp_path / "entries.toml").write_text('[options]\nurl = "jdbc:none"')
-    where = ["--inputs", data := inputs_of(), "--warehouse", warehouse.root]
+    where = ["--inputs", inputs_of(), "--warehouse", warehouse.root]
     assert main(["commands", *where, "--entry-database", str(settings)], spark) == 0
-    stored = current_entries(warehouse, Inputs(spark, data))
+    stored = stored_entries(warehouse)
     assert picked(stored.lines, "type_code", "raw_value", "other_note") == [("AUTRES", 1, "Odeur"), ("FUITES", 4, None)]
     assert picked(stored.corrections, "decision_position", "corrected_by", "note", "new_text") == [(2, "ana", "d", "4")]
     assert picked(stored.handoffs, "note", "recipient", "is_open") == [("a", None, False), ("b", "ana", True)]

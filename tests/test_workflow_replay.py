@@ -6,6 +6,7 @@ from copy import deepcopy
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from mainsight.operators.entries.history import free_text_complaints
 from mainsight.operators.entries.states import LINE_STATES
 from mainsight.plans.entry_commands import refused_commands
 from mainsight.plans.entry_state import current_entries
@@ -87,6 +88,10 @@ class Application:
         elif sort == "DEMANDE_MODIF":
             moves = {"valide_regional": "modif_admin_dp" if given["recipient"] == "chief" else "modif_agent_dp"}
             own["requests"].append(given["recipient"])
+            if listed := given.get("line_ids"):
+                reopened = moves.pop("valide_regional")
+                for row in (row for row in own["lines"] if row["line_id"] in listed and row["line_state"] != reopened):
+                    self.move(row, reopened, now)
         elif sort == "FIN_MODIF":
             moves = {"modif_admin_dp": "valide_dp"} if is_administrator else {"modif_agent_dp": "soumis"}
             own["requests"] = [recipient for recipient in own["requests"] if recipient != user]
@@ -206,10 +211,10 @@ def test_listed_lines_reopen_alone_and_free_texts_are_entered_and_corrected(spar
     codes = [*LISTS["code_lists"], code("complaint", "AUTRES", unit="count")]
     data = inputs_of(entry_batches=[batch(1)], entry_lines=lines, app_actions=actions, **LISTS | {"code_lists": codes})
     shown = ("line_id", "complaint_text", "text_changes", "changed_by")
-    assert picked(entries.free_text_complaints(spark, data), *shown) == [(3, "Eau trouble", 0, None)]
-    current = entries.free_text_complaints(spark, data, warehouse.root)
+    assert picked(entries.free_text_complaints(spark, data, warehouse.root), *shown) == [(3, "Eau trouble", 0, None)]
+    stored = current_entries(warehouse, inputs := Inputs(spark, data))
+    current = free_text_complaints(stored, inputs.service_units, inputs.code_lists)
     assert picked(current, *shown) == [(3, "Eau  brune", 1, "Agent"), (4, "Odeur", 0, None)]
-    stored = current_entries(warehouse, Inputs(spark, data))
     assert picked(stored.lines, "line_id", "line_state", "raw_value", "complaint_count") == [
         (1, "modif_admin_dp", None, None),
         (2, "valide_regional", None, None),
