@@ -1,11 +1,12 @@
-"""Folders of dropped files as a table of files: `file_path`, `modified_at`, `content`.
+"""Folders of dropped files as a table of files: `file_path`, `modified_at`, `content` and `is_oversized`.
 
-Spark's reader hides empty files and names that start with `_` or `.`, and cannot open just the files that a join
-has chosen. For these, the executors list and read the folders themselves, through `pyarrow.fs`.
+Spark's reader hides empty files and names that start with `_` or `.`, gathers the whole listing on the driver, and
+cannot open just the files that a join has chosen. So the executors walk and read the folders themselves, through
+`pyarrow.fs`. The walk is breadth-first: the folders found at one depth are dealt out anew before they are opened, so a
+tree is shared among tasks wherever it branches.
 """
 
 import logging
-import posixpath
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote
@@ -13,10 +14,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.frames import single_row, union_all
+from mainsight.session import materialize_as_table
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.folders import Folder
 
@@ -25,9 +27,16 @@ log = logging.getLogger(__name__)
 # Sending this module along with the tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file above this size is too much for one task to parse.
+OVERSIZED, OVERSIZED_BYTES = "is_oversized", 16 * 2**20
+
 _ENTRY_SCHEMA = "root string, uri string, below string, length bigint, modified_ms bigint"
-_HIDDEN_NAME = "/[_.]"
-_BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_BATCH, _ENTRIES_PER_BATCH = 16 * 2**20, 10_000
+_BYTES_PER_TASK, _FILES_PER_TASK, _FOLDERS_PER_TASK = 128 * 2**20, 2_000, 200
+
+
+class HiddenFilesError(OSError):
+    """A folder that only Spark's reader can open holds files which that reader would skip."""
 
 
 def landing_roots(folder: str, subfolders: Iterable[str]) -> dict[str, str]:
@@ -43,50 +52,73 @@ def read_landing_folder(spark: SparkSession, folder: str, subfolders: Iterable[s
 def read_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     """All files below several roots, which may lie anywhere. A missing root is only a warning.
 
-    `roots` maps a short name to a folder, and `file_path` is that name followed by the path below the folder.
+    `roots` maps a short name to a folder, and `file_path` is that name followed by the path below the folder. No file
+    is skipped: where `pyarrow.fs` cannot open a root and Spark would hide some, `HiddenFilesError` is raised.
     """
     uris = _existing(spark, roots)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    is_hidden = F.col("below").rlike(_HIDDEN_NAME) | (F.col("length") == 0)
-    found = [
-        reader.load(uri)
-        .withColumn("below", F.substr("path", F.lit(len(uri) + 1)))
-        .where(~is_hidden)
-        .select(
-            F.concat(F.lit(name), "below").alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-        for name, uri in uris.items()
-    ]
-    if listable := {name: uri for name, uri in uris.items() if _is_listable(uri)}:
-        found.append(with_content(list_files(spark, listable).where(is_hidden)))
+    listable = {name: uri for name, uri in uris.items() if _is_listable(uri)}
+    found = [_read_by_spark(spark, name, uri) for name, uri in uris.items() if name not in listable]
+    if listable:
+        found.append(with_content(list_files(spark, listable)))
     return union_all(found) if found else spark.createDataFrame([], SCHEMAS["landing_files"])
 
 
 def list_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """`file_path`, `modified_at` and `length` of every file below the roots, and where `with_content` finds it."""
+    """`file_path`, `modified_at` and `length` of every file below the roots, and where `with_content` finds it.
+
+    Each depth is stored as it is listed, so the result does not change when more files land. The entries of any one
+    folder are listed by one task, as file systems offer no other way.
+    """
     uris = _existing(spark, roots)
     if not uris:
         raise FileNotFoundError(f"None of the folders exists: {', '.join(map(str, roots.values()))}")
-    unknown = F.lit(None).cast("bigint")
-    tops = union_all(
+    unknown, is_folder = F.lit(None).cast("bigint"), F.col("length").isNull()
+    frontier = union_all(
         single_row(spark, root=name, uri=uri, below="", length=unknown, modified_ms=unknown)
         for name, uri in uris.items()
     )
-    children = tops.mapInArrow(lambda batches: _open_folders(batches, recursive=False), _ENTRY_SCHEMA)
-    entries = children.repartition(spark.sparkContext.defaultParallelism, "below").mapInArrow(
-        lambda batches: _open_folders(batches, recursive=True), _ENTRY_SCHEMA
-    )
-    return entries.where(F.col("length").isNotNull()).withColumns(
+    files, n_folders = [], len(uris)
+    while n_folders:
+        opened = _dealt(frontier, n_folders, n_folders // _FOLDERS_PER_TASK).mapInArrow(_open_folders, _ENTRY_SCHEMA)
+        entries = materialize_as_table(opened.observe(seen := Observation(), F.count_if(is_folder).alias("folders")))
+        files.append(entries.where(~is_folder))
+        frontier, n_folders = entries.where(is_folder), seen.get["folders"]
+    return union_all(files).withColumns(
         {"file_path": F.concat("root", "below"), "modified_at": F.timestamp_millis("modified_ms").cast("timestamp_ntz")}
     )
 
 
 def with_content(listed: DataFrame) -> DataFrame:
-    """Rows of `list_files` as a table of files. A file that has gone in the meantime is left out."""
-    shared = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "file_path")
-    return shared.mapInArrow(_read_contents, SCHEMAS["landing_files"])
+    """Rows of `list_files` as a table of files. A file that has gone in the meantime is left out.
+
+    The names are dealt out before the files are opened, and a filter on `is_oversized` opens only those that pass it.
+    """
+    is_oversized = F.col("length") > OVERSIZED_BYTES
+    sizes = listed.groupBy(is_oversized).agg(F.count("*"), F.sum("length")).collect() or [(False, 1, 0)]
+    return union_all(
+        _dealt(listed.where(is_oversized == flag), n_files, max(n_bytes // _BYTES_PER_TASK, n_files // _FILES_PER_TASK))
+        .mapInArrow(_read_contents, SCHEMAS["landing_files"])
+        .withColumn(OVERSIZED, F.lit(flag))
+        for flag, n_files, n_bytes in sizes
+    )
+
+
+def _dealt(entries: DataFrame, n_entries: int, least_tasks: int) -> DataFrame:
+    return entries.repartition(min(n_entries, max(least_tasks, entries.sparkSession.sparkContext.defaultParallelism)))
+
+
+def _read_by_spark(spark: SparkSession, name: str, uri: str) -> DataFrame:
+    """For file systems that Hadoop alone knows. Its count of the files shows whether Spark's reader hides any."""
+    n_files = Folder(spark, uri).file_count()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
+    if (n_hidden := n_files - files.count()) > 0:
+        raise HiddenFilesError(f"{n_hidden} files below {uri} are empty or have a path with a name starting _ or .")
+    return files.select(
+        F.concat(F.lit(name), F.substr("path", F.lit(len(uri) + 1))).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+        (F.col("length") > OVERSIZED_BYTES).alias(OVERSIZED),
+    )
 
 
 def _existing(spark: SparkSession, roots: Mapping[str, str]) -> dict[str, str]:
@@ -104,7 +136,7 @@ def _is_listable(uri: str) -> bool:
     try:
         _locate(uri)
     except (pa.ArrowException, OSError) as failure:
-        log.warning("Empty files and names that start with _ or . cannot be read below %s: %s", uri, failure)
+        log.info("Spark's own reader takes over below %s: %s", uri, failure)
         return False
     return True
 
@@ -113,20 +145,21 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, which is an entry without length, by the entries in it."""
+def _open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries in each folder. Those without length are folders themselves."""
     for batch in batches:
-        yield batch.filter(batch["length"].is_valid())
-        for folder in batch.filter(batch["length"].is_null()).to_pylist():
-            files, root = _locate(folder["uri"])
-            found = files.get_file_info(FileSelector(root + folder["below"], allow_not_found=True, recursive=recursive))
-            entries = [
-                folder
-                | {"below": f"/{posixpath.relpath(info.path, root)}"}
-                | ({"length": info.size, "modified_ms": info.mtime_ns // 10**6} if info.is_file else {})
-                for info in found
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        roots = {uri: _locate(uri) for uri in batch["uri"].unique().to_pylist()}
+        for folder in batch.to_pylist():
+            files, root = roots[folder["uri"]]
+            found = files.get_file_info(FileSelector(root + folder["below"], allow_not_found=True))
+            for start in range(0, len(found), _ENTRIES_PER_BATCH):
+                entries = [
+                    folder
+                    | {"below": f"{folder['below']}/{info.base_name}"}
+                    | ({"length": info.size, "modified_ms": info.mtime_ns // 10**6} if info.is_file else {})
+                    for info in found[start : start + _ENTRIES_PER_BATCH]
+                ]
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,10 @@ from mainsight.functions.keys import channel_code, zero_padded
 from mainsight.functions.logic import first_match, mapped
 from mainsight.functions.numbers import parse_number
 from mainsight.functions.text import contains_any, trimmed, unquoted
-from mainsight.operators.core.frames import with_parsed_columns
+from mainsight.operators.core.frames import union_all, with_parsed_columns
 from mainsight.sensor_rules import DEFAULT_RULES, FeedRules, SensorRules
 from mainsight.session import is_small, use_all_cores
+from mainsight.sources.landing import OVERSIZED
 
 # Alarm lists, logs and lock files, and the folders that hold no readings.
 SKIPPED_NAME_PARTS = ("_ALM", "_LOG", "~$")
@@ -153,13 +154,19 @@ def _classified(headed: DataFrame, rules: FeedRules) -> DataFrame:
 
 
 def _one_row_per_line(decoded: DataFrame, is_small_input: bool) -> DataFrame:
-    """Every file is cut into pieces in one scan, and these are dealt out, so that tasks share a long file."""
+    """Lines are parsed by the task that reads their file. Only files flagged as oversized are dealt out, in pieces.
+
+    A table without that flag is taken split by split, which spares it a second scan for its longest files. Only if
+    it has less than a split per core are its pieces dealt out, as Spark knows nothing of the cost of parsing.
+    """
     firsts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))
     pieces = decoded.drop("text").withColumn("first_line_no", F.explode(firsts))
-    pieces = pieces.withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_PIECE))
-    # Left to itself, Spark would give a small input to one task, as it knows nothing of the cost of parsing.
-    tasks = [decoded.sparkSession.sparkContext.defaultParallelism] if is_small_input else []
-    shared = pieces.repartition(*tasks, "file_path", "first_line_no")
+    shared = pieces.withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_PIECE))
+    dealt = shared.repartition(decoded.sparkSession.sparkContext.defaultParallelism, "file_path", "first_line_no")
+    if OVERSIZED in decoded.columns:
+        shared = union_all([shared.where(~F.col(OVERSIZED)), dealt.where(OVERSIZED)])
+    elif is_small_input:
+        shared = dealt
     lines = shared.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("lines")
 
