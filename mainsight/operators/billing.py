@@ -17,6 +17,7 @@ from mainsight.functions.numbers import parse_number, parse_whole_number, ratio
 from mainsight.functions.text import trimmed, without_placeholders
 from mainsight.operators import lists
 from mainsight.operators.core.frames import single_row, union_all, with_parsed_columns
+from mainsight.operators.core.intervals import END, START
 from mainsight.operators.core.lookup import flag_known, lookup
 from mainsight.operators.core.selection import keep_first, keep_last
 from mainsight.session import materialize, use_all_cores
@@ -197,7 +198,7 @@ def zone_consumption(consumed: DataFrame, customer_rows: DataFrame, service_unit
             F.avg(_weighted("billed_volume")).alias("mean_billed"),
         )
     )
-    return _of_reported_zones(totals, service_units)
+    return of_reported_zones(totals, service_units)
 
 
 def zone_anomalies(anomaly_rows: DataFrame, service_units: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def zone_anomalies(anomaly_rows: DataFrame, service_units: DataFrame) -> DataFra
         by_type = {anomaly.anomaly_type: getattr(anomaly, name) for anomaly in ANOMALIES.values()}
         return mapped(F.col("anomaly_type"), by_type, getattr(UNKNOWN_ANOMALY, name))
 
-    return _of_reported_zones(totals, service_units).withColumns(
+    return of_reported_zones(totals, service_units).withColumns(
         {"severity": trait("severity"), "is_blocking": trait("is_blocking")}
     )
 
@@ -265,7 +266,7 @@ def zone_meter_age(consumed: DataFrame, customer_rows: DataFrame, service_units:
             F.max("meter_age").alias("max_age"),
         )
     )
-    return _of_reported_zones(totals, service_units)
+    return of_reported_zones(totals, service_units)
 
 
 def customer_main_zone(customer_rows: DataFrame, service_units: DataFrame) -> DataFrame:
@@ -293,6 +294,19 @@ def latest_month_billing(consumed: DataFrame) -> DataFrame:
     return totals.where(F.col("billing_month") == totals.select(F.max("billing_month")).scalar())
 
 
+def reading_periods(typed: DataFrame) -> DataFrame:
+    """The distinct meter-reading periods of at least two days, each with its number of `contracts`."""
+    periods = typed.where(F.col("days") > 0).groupBy(F.col("start_date").alias(START), F.col("end_date").alias(END))
+    return periods.agg(F.count_distinct("contract_no").alias("contracts"))
+
+
+def of_reported_zones(totals: DataFrame, service_units: DataFrame) -> DataFrame:
+    """The totals of the active zones and of the unknown zone."""
+    flags = lists.zones(service_units).select("zone_code", "is_active")
+    reported = F.col("is_active") | (F.col("zone_code") == lists.UNKNOWN_ZONE)
+    return totals.join(flags, "zone_code", "left").where(reported).drop("is_active")
+
+
 def _in_zones(typed: DataFrame, service_units: DataFrame, how: str) -> DataFrame:
     """The rows with a contract and a month, once per zone of their area; without any, whole in the unknown zone."""
     dated = typed.where(F.col("contract_no").isNotNull() & F.col("billing_month").isNotNull())
@@ -317,10 +331,3 @@ def _contracts() -> Column:
 
 def _weighted(name: str) -> Column:
     return F.col(name) * F.col("weight")
-
-
-def _of_reported_zones(totals: DataFrame, service_units: DataFrame) -> DataFrame:
-    """The totals of the active zones and of the unknown zone."""
-    flags = lists.zones(service_units).select("zone_code", "is_active")
-    reported = F.col("is_active") | (F.col("zone_code") == lists.UNKNOWN_ZONE)
-    return totals.join(flags, "zone_code", "left").where(reported).drop("is_active")

@@ -118,14 +118,22 @@ def zone_length_records(cells: DataFrame, service_units: DataFrame) -> DataFrame
 
 
 def sector_length_records(cells: DataFrame, service_units: DataFrame) -> DataFrame:
-    """The same for sectors. A name may be either of a sector's two; of several such sectors the least id is meant."""
+    """The same for sectors."""
+    records = sheet_records(feed_cells(cells, "sector_lengths"), SECTOR_LENGTH_HEADERS)
+    return _in_kilometres(with_sector_code(records, service_units))
+
+
+def with_sector_code(records: DataFrame, service_units: DataFrame) -> DataFrame:
+    """The sheet records that have a `sector_name`, with its `sector_code`; null if it is unknown.
+
+    A name may be either of a sector's two; of several such sectors the least id is meant.
+    """
     names = lists.sectors(service_units).withColumn("name", F.explode(F.array("sector_name", "second_name")))
     known = names.groupBy(folded("name").alias("spelling")).agg(
         F.min_by("sector_code", "sector_id").alias("sector_code")
     )
-    records = sheet_records(feed_cells(cells, "sector_lengths"), SECTOR_LENGTH_HEADERS)
     spelled = records.where(~is_blank("sector_name")).withColumn("spelling", folded("sector_name"))
-    return _in_kilometres(lookup(spelled, known, "spelling", spread_by="row_no").drop("spelling"))
+    return lookup(spelled, known, "spelling", spread_by="row_no").drop("spelling")
 
 
 def update_lengths(units: DataFrame, records: DataFrame, code: str) -> DataFrame:

@@ -27,6 +27,7 @@ LOGGER_HEADERS = {
     "point_group": "Groupes Pts Mesure",
     "latitude": "Latitude",
     "longitude": "Longitude",
+    "sector_name": "Secteur",
     **LOGGER_FLAG_HEADERS,
 }
 STATION_HEADERS = {"station_id": "Station_ID", "point_name": "Nom_Station", "point_group": "Groupe_Mesure"}
@@ -88,6 +89,7 @@ def logger_records(cells: DataFrame) -> DataFrame:
         _group_name(),
         parse_number("latitude").alias("latitude"),
         parse_number("longitude").alias("longitude"),
+        "sector_name",
         *LOGGER_FLAG_HEADERS,
         contains_any(name, ("amont", "Amont", "AMONT")).alias("is_upstream"),
         contains_any(name, ("aval", "Aval", "AVAL")).alias("is_downstream"),
@@ -127,15 +129,20 @@ def label_records(cells: DataFrame) -> DataFrame:
     return records.where(F.col("channel").isNotNull() & F.col("display_label").isNotNull())
 
 
+def winning_records(records: DataFrame) -> DataFrame:
+    """Each point's first record that gives it a name."""
+    return keep_first(records.where(F.col("point_name").isNotNull()), ["point_code"], RECORD_ORDER)
+
+
 def merge_loggers(points: DataFrame, records: DataFrame) -> DataFrame:
     """The points after the logger list, which leaves a stored point's source and activity alone."""
-    return merge_rows(points, _first_named(records), ["point_code"], insert_only=["source_code", "is_active"])
+    return merge_rows(points, winning_records(records), ["point_code"], insert_only=["source_code", "is_active"])
 
 
 def merge_stations(points: DataFrame, records: DataFrame) -> DataFrame:
     """The points after the station list, which also leaves alone the flags that it says nothing about."""
     unlisted = ["source_code", "is_active", "is_pressure", "is_flow", "is_regulator"]
-    return merge_rows(points, _first_named(records), ["point_code"], insert_only=unlisted)
+    return merge_rows(points, winning_records(records), ["point_code"], insert_only=unlisted)
 
 
 def merge_labels(labels: DataFrame, records: DataFrame) -> DataFrame:
@@ -163,10 +170,6 @@ def merge_members(members: DataFrame, listed: DataFrame, points: DataFrame) -> D
     return merge_rows(members, known, MEMBER_KEY).drop(CHANGE_TYPE)
 
 
-def _first_named(records: DataFrame) -> DataFrame:
-    return keep_first(records.where(F.col("point_name").isNotNull()), ["point_code"], RECORD_ORDER)
-
-
 def _group_name() -> Column:
     return F.nullif(non_blank("point_group"), F.lit("nan")).alias("point_group")
 

@@ -49,8 +49,7 @@ def from_scada_values(values: DataFrame) -> DataFrame:
 
 def valid(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The readings that break no rule, copies included."""
-    is_flawless = reduce(and_, (~broken for broken, _ in _flaws(rules)))
-    return _with_known_point(extracted, points).where(is_flawless).drop(_IS_KNOWN)
+    return _with_known_point(extracted, points).where(_is_flawless(rules)).drop(_IS_KNOWN)
 
 
 def checked(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
@@ -77,6 +76,11 @@ def table_rows(
     return _graded_and_routed(keep_last(valid(extracted, points, rules), KEY, precedence), rules)
 
 
+def graded_copies(extracted: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Every copy that is valid if its point is listed, in the form of the table. It is a map, so it suits a stream."""
+    return _graded_and_routed(extracted.withColumn(_IS_KNOWN, F.lit(True)).where(_is_flawless(rules)), rules)
+
+
 def table_rows_of_runs(extracted: DataFrame, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """What loading several nightly runs one after another gives, in one pass.
 
@@ -163,6 +167,10 @@ def _with_known_point(extracted: DataFrame, points: DataFrame) -> DataFrame:
     return flag_known(extracted, points, "point_code", _IS_KNOWN, spread_by="read_at")
 
 
+def _is_flawless(rules: SensorRules) -> Column:
+    return reduce(and_, (~broken for broken, _ in _flaws(rules)))
+
+
 def _flaws(rules: SensorRules) -> list[tuple[Column, Column | str]]:
     """What makes a reading unfit to load, with its reason, in order of priority. No condition is ever null."""
     no_time = F.when(F.col("source_code") == SCADA_SOURCE, "datehe_invalide").otherwise("date_heure_invalide")

@@ -4,15 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from mainsight.operators import billing
+from mainsight.operators import billing, meters
 from mainsight.operators.core.sequences import with_new_ids
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, Run
-from mainsight.session import materialize
+from mainsight.session import materialize, materialize_as_table
 from mainsight.storage.warehouse import Warehouse
 
 
 def load_billing(run: Run, export: DataFrame, service_units: DataFrame, as_of: date) -> None:
-    """Load exports into the customer, consumption and anomaly tables.
+    """Load exports into the customer, consumption and anomaly tables and the meter history.
 
     Customers go first, so that no fact ever lacks its customer. Each upsert can be repeated, so a load that stopped
     between tables is completed by running it again.
@@ -28,6 +28,7 @@ def load_billing(run: Run, export: DataFrame, service_units: DataFrame, as_of: d
     run.together(
         lambda: upsert_consumption(warehouse, typed, service_units),
         lambda: upsert_anomalies(warehouse, typed, service_units),
+        lambda: revise_meter_history(warehouse, typed),
     )
 
 
@@ -35,10 +36,10 @@ def upsert_customers(warehouse: Warehouse, typed: DataFrame, service_units: Data
     """Bring each contract's record up to date. New contracts get the next free ids; id and status never change."""
     table = warehouse.table("customers")
     current = materialize(billing.customers(typed, service_units))
-    stored = warehouse.read_if_stored("customers")
-    if stored is None:
+    if not table.exists():
         batch = with_new_ids(current, "customer_id", order=["contract_no"], taken=None)
     else:
+        stored = table.live()
         unseen = current.select("contract_no").join(stored, "contract_no", "left_anti")
         ids = with_new_ids(unseen, "customer_id", order=["contract_no"], taken=stored)
         batch = current.join(ids, "contract_no", "left")
@@ -54,3 +55,23 @@ def upsert_consumption(warehouse: Warehouse, typed: DataFrame, service_units: Da
 def upsert_anomalies(warehouse: Warehouse, typed: DataFrame, service_units: DataFrame) -> None:
     """Add and correct anomaly rows. A later normal reading removes none."""
     warehouse.table("anomalies").upsert(billing.anomalies(typed, service_units), newer_by=["row_id"])
+
+
+def revise_meter_history(warehouse: Warehouse, typed: DataFrame) -> None:
+    """Store each contract's meter per month, and derive anew the versions of the contracts in `typed`.
+
+    Versions alone could not be split by a late row, so the months are kept too. Exports may then come in any order.
+    """
+    months, history = warehouse.table("meter_months"), warehouse.table("meter_history")
+    batch = materialize_as_table(meters.meter_months(typed))
+    months.upsert(batch, newer_by=["row_id"])
+    if not history.exists():
+        history.replace(meters.meter_history(months.live()))
+        return
+    contracts = batch.select("contract_no")
+    new = materialize_as_table(meters.meter_history(months.live().join(contracts, "contract_no", "left_semi")))
+    old = history.live().join(contracts, "contract_no", "left_semi")
+    # Months are never removed, so a contract that loses a version also has another that has changed.
+    revised = materialize_as_table(new.subtract(old).select("contract_no").distinct())
+    if not revised.isEmpty():
+        history.replace_groups(revised, new.join(revised, "contract_no", "left_semi"))

@@ -28,5 +28,5 @@ def with_spreadsheets(run: Run, inputs: Inputs, folder: str) -> Inputs:
 
 def _last_billing_row(warehouse: Warehouse) -> int:
     """New rows are numbered after all stored ones, because the later row wins where two describe one reading."""
-    stored = (warehouse.read_if_stored(name) for name in ("customers", "consumption", "anomalies"))
+    stored = (warehouse.read_if_stored(name) for name in ("customers", "consumption", "anomalies", "meter_months"))
     return max((rows.select(F.max("row_id")).first()[0] or 0 for rows in stored if rows is not None), default=0)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.operators import billing
+from mainsight.operators import billing, meters
 from mainsight.operators.models import meter_risk
 from mainsight.plans import billing_loads
 from mainsight.plans.runs import Run
@@ -75,6 +75,13 @@ def meter_anomaly_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return warehouse.read("anomalies").drop("row_id")
 
 
+def meter_history_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep every contract's successive meters with the months in which each was valid; returns that history."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    billing_loads.revise_meter_history(warehouse, Derived(spark, data_dir).typed_billing)
+    return warehouse.read("meter_history")
+
+
 def zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customers and weighted consumption of each pressure zone."""
     data = Derived(spark, data_dir)
@@ -105,6 +112,13 @@ def zone_meter_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.zone_meter_age(data.consumption, data.customers, data.service_units)
 
 
+def zone_meter_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's meters month by month: how many were replaced, and how old those then in place were."""
+    data = Derived(spark, data_dir)
+    history = meters.meter_history(meters.meter_months(data.typed_billing))
+    return meters.zone_meter_renewal(data.consumption, history, data.service_units)
+
+
 def customer_main_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with their billing area and main pressure zone."""
     data = Derived(spark, data_dir)

@@ -3,8 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mainsight.operators import balance, billing
+from mainsight.operators.core.frames import union_all
 from mainsight.operators.entries.tables import EntryTables
 from mainsight.operators.figures import approved, workbooks
 from mainsight.operators.sensors import readings
@@ -22,6 +24,13 @@ class Derived(Inputs):
     def readings(self) -> DataFrame:
         return readings.table_rows(readings.from_extract(self.sensor_readings), self.measure_points)
 
+    @cached_property
+    def readings_with_surveys(self) -> DataFrame:
+        """The readings of the fixed sensors and of the leak surveys, whose copies win a tie."""
+        both = union_all([self.sensor_readings, self.survey_readings.withColumn("is_survey", F.lit(True))])
+        precedence = (*readings.EXTRACT_PRECEDENCE, "is_survey")
+        return readings.table_rows(readings.from_extract(both), self.measure_points, precedence)
+
     @cached_property
     def typed_billing(self) -> DataFrame:
         return billing.typed_rows(self.billing_export, AS_OF.date())

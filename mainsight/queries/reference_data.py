@@ -1,14 +1,15 @@
 """The stored lists (calendar, points, labels, groups, areas, zones, sectors) and the loads that revise them."""
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators import lists
 from mainsight.operators.core.lookup import lookup
-from mainsight.operators.core.merge import CHANGE_TYPE
+from mainsight.operators.core.merge import CHANGE_TYPE, SOURCE_ROW
 from mainsight.operators.quality.integrity import table_counts
-from mainsight.operators.reference_data import network
+from mainsight.operators.reference_data import network, suggestions
 from mainsight.plans import reference_data
 from mainsight.plans.runs import Run
 from mainsight.queries.defaults import AS_OF
@@ -83,7 +84,7 @@ def point_groups_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
     run = _run(spark, warehouse_dir)
     reference_data.merge_point_groups(run, Inputs(spark, data_dir))
     order = run.warehouse.read("point_groups").select("group_name", "display_order")
-    return lookup(run.warehouse.read("group_members"), order, "group_name", spread_by="point_code")
+    return lookup(run.warehouse.read("group_members").drop(SOURCE_ROW), order, "group_name", spread_by="point_code")
 
 
 def area_bridge_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -123,5 +124,14 @@ def linked_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.linked_zone_groups(Inputs(spark, data_dir).service_units)
 
 
+def name_suggestions(
+    spark: SparkSession, data_dir: str, max_distance: int = 5, max_share: Fraction = Fraction(1, 3)
+) -> DataFrame:
+    """The three nearest zones, sectors, centres or types for each name in the workbooks that matches none."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.workbook_cells, inputs.service_units, inputs.code_lists
+    return suggestions.name_suggestions(*tables, max_distance=max_distance, max_share=max_share)
+
+
 def _run(spark: SparkSession, warehouse_dir: str | None) -> Run:
     return Run(Warehouse(spark, warehouse_dir), "reference_data")

@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from mainsight.operators import billing, lists
+from mainsight.operators.core.intervals import END, START
 from mainsight.operators.models import flow_profiles, volume_forecast
-from mainsight.operators.sensors import counters, faults, flow, series, status
+from mainsight.operators.reference_data import network, points
+from mainsight.operators.sensors import counters, faults, flow, leaks, readings, series, status
 from mainsight.plans import sensor_loads
 from mainsight.queries.defaults import AS_OF, CUSTOM_PERIODS, FORECAST_FROM
 from mainsight.queries.derived import Derived
+from mainsight.session import materialize_as_table
 from mainsight.storage.warehouse import Warehouse
 
 
@@ -30,6 +35,23 @@ def night_flow(spark: SparkSession, data_dir: str, recent_days: int = 7, alarm_f
     return flow.night_flow(data.readings, data.measure_points, recent_days, alarm_factor)
 
 
+def burst_episodes(spark: SparkSession, data_dir: str, recent_days: int = 7, alarm_factor: float = 1.5) -> DataFrame:
+    """The bursts seen by fixed and survey loggers: runs of night-flow alarms, with their lost volume and recovery."""
+    data = Derived(spark, data_dir)
+    nights = flow.judged_nights(data.readings_with_surveys, data.measure_points, recent_days, alarm_factor)
+    return leaks.burst_episodes(materialize_as_table(nights), alarm_factor)
+
+
+def sector_leak_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sectors of each month by night flow per kilometre of pipe, which tells crews where to search first."""
+    data = Derived(spark, data_dir)
+    cells, units = data.workbook_cells, data.service_units
+    placed = network.with_sector_code(points.winning_records(points.logger_records(cells)), units)
+    sectors = network.update_lengths(lists.sectors(units), network.sector_length_records(cells, units), "sector_code")
+    nights = flow.judged_nights(data.readings, data.measure_points)
+    return leaks.sector_leak_ranking(nights, placed.select("point_code", "sector_code"), sectors)
+
+
 def flow_counter_agreement(
     spark: SparkSession, data_dir: str, min_hours: float = 20, tolerance: float = 0.1
 ) -> DataFrame:
@@ -87,7 +109,19 @@ def period_balance(
 ) -> DataFrame:
     """Store and return the volume through each point per month, week and custom period, with meter resets flagged."""
     table = Warehouse(spark, warehouse_dir).table("period_balance")
-    table.replace(counters.period_balance(Derived(spark, data_dir).readings, custom_periods))
+    periods = pa.table(pa.array(custom_periods, pa.struct({START: pa.date32(), END: pa.date32()})))
+    table.replace(counters.period_balance(Derived(spark, data_dir).readings, spark.createDataFrame(periods)))
+    return table.read()
+
+
+def billing_period_balance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, periods: DataFrame | None = None
+) -> DataFrame:
+    """Store and return each reservoir's volume over every meter-reading period, or over another table of `periods`."""
+    data, table = Derived(spark, data_dir), Warehouse(spark, warehouse_dir).table("billing_period_balance")
+    periods = billing.reading_periods(data.typed_billing) if periods is None else periods
+    reservoirs = readings.at_points(data.readings, data.measure_points.where("is_reservoir"))
+    table.replace(counters.period_volumes(reservoirs, periods))
     return table.read()
 
 
@@ -116,6 +150,12 @@ def regulator_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.regulator_pressures(data.readings, data.measure_points)
 
 
+def regulator_side_alignment(spark: SparkSession, data_dir: str, tolerance_minutes: float = 30) -> DataFrame:
+    """The pressure drop at regulators whose sides are logged at different times, by the nearest reading of each."""
+    data = Derived(spark, data_dir)
+    return series.regulator_side_alignment(data.readings, data.measure_points, timedelta(minutes=tolerance_minutes))
+
+
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simultaneous readings of each group of points, added up with signed coefficients."""
     data = Derived(spark, data_dir)
