@@ -3,17 +3,18 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainsight.plans import entry_commands, figure_loads, full_run, reference_data, sensor_loads
+from mainsight.plans import entry_commands, figure_loads, full_run, nightly, quarantine, reference_data, sensor_loads
 from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.spreadsheets import with_spreadsheets
-from mainsight.plans.views import publish_lookup_views, publish_views, publish_workflow_views
+from mainsight.plans.views import open_views, publish_views
 from mainsight.queries.catalog import QUERIES
 from mainsight.sensor_rules import DEFAULT_RULES, read_rules
 from mainsight.session import build_session
@@ -49,13 +50,30 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         for ended in full_run.load_feeds(warehouse, inputs, args.as_of, args.scada_since, feeds, args.rules):
             print(f"{ended.feed:<10} {ended.status:<10} {ended.seconds:>7.1f} s  {ended.error or ended.stages}")
             failed |= ended.status == full_run.FAILED
+        publish_views(warehouse, Inputs(spark, args.inputs))
     if feeds and not args.no_checks:
-        for feed, table, rows, repeated in full_run.check_tables(warehouse, feeds).collect():
-            print(f"{feed:<10} {table:<12} {rows:>12} rows, {repeated} repeated keys")
-            failed |= repeated > 0
+        failed |= _has_findings(full_run.check_tables(warehouse, feeds, args.recheck))
     return int(failed)
 
 
+def _night(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Revise the points, recover quarantined readings, load only the new logger and SCADA data, and check them."""
+    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    roots = landing_roots(args.landing, args.rules.logger_roots) if args.landing else None
+    inputs = _with_spreadsheets(warehouse, inputs, args)
+    night = nightly.run_night(warehouse, inputs, args.scada_since, args.rules, roots)
+    print(f"logger     {night.logger}\nscada      {night.scada}\nquarantine {night.recovered} recovered")
+    publish_views(warehouse, inputs)
+    return int(_has_findings(night.checks))
+
+
+def _has_findings(checks: DataFrame) -> bool:
+    found = sorted(checks.collect())
+    for feed, table, rows, repeated in found:
+        print(f"{feed:<10} {table:<12} {rows:>12} rows, {repeated} repeated keys")
+    return any(check.repeated_keys for check in found)
+
+
 def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or revise the calendar and the lists of points, areas, zones, sectors, centres and types."""
     warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
@@ -63,12 +81,14 @@ def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     reference_data.load_all(Run(warehouse, "reference_data"), inputs, args.as_of.date())
     lines = current_entries(warehouse, inputs).lines
     figure_loads.reload_dimensions(warehouse, lines, inputs.service_units, inputs.code_lists)
+    publish_views(warehouse, inputs)
 
 
 def _apply_commands(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the entry application's queued commands that have not been applied yet, in their order of arrival."""
     warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
     entry_commands.replay_queue(warehouse, inputs)
+    publish_views(warehouse, inputs)
     refused = entry_commands.refused_commands(warehouse).groupBy("action_code", "refuse_reason")
     refused.agg(F.count("*").alias("refused_so_far")).orderBy("action_code", "refuse_reason").show(100, truncate=False)
 
@@ -80,9 +100,10 @@ def _refresh_status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load what arrives in a folder, and resume where the same stream last stopped."""
+    """Recover quarantined readings, then load what arrives in a folder from where the same stream last stopped."""
     warehouse, inputs = _open(spark, args)
     points, options = inputs.measure_points, {"every": args.every, "rules": args.rules}
+    quarantine.recover(warehouse, points, args.rules)
 
     def arriving(table: str) -> DataFrame:
         return streams.stream_table(spark, args.folder, table)
@@ -104,11 +125,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the dashboard views over the warehouse and run a SQL statement on them."""
-    warehouse, inputs = _open(spark, args)
-    publish_views(warehouse, inputs)
-    publish_lookup_views(warehouse, inputs)
-    publish_workflow_views(current_entries(warehouse, inputs), inputs, args.as_of.date())
+    """Run a SQL statement on the dashboard views that the loads have published. This changes nothing."""
+    open_views(Warehouse(spark, args.warehouse), re.findall(r"\w+", args.statement.lower()), args.as_of.date())
     _deliver(spark.sql(args.statement), args)
 
 
@@ -136,7 +154,7 @@ def _list_queries() -> int:
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     entry_tables = read_entry_database(spark, args.entry_database) if args.entry_database else {}
-    return Inputs(spark, args.inputs, **entry_tables)
+    return Inputs(spark, args.inputs, args.partial_export, **entry_tables)
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inputs]:
@@ -160,9 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--master", help="Spark master, if spark-submit does not set it")
     reading = argparse.ArgumentParser(add_help=False, parents=[running])
     reading.add_argument("--inputs", required=True, help="folder of the input tables")
-    storing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    storing.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    storing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    stored.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
+    storing = argparse.ArgumentParser(add_help=False, parents=[reading, stored])
+    storing.add_argument("--partial-export", action="store_true", help="the entry export lacks rows; delete none")
     storing.add_argument("--entry-database", type=EntryDatabase.from_toml, help="TOML file: JDBC source of the entries")
     loading = argparse.ArgumentParser(add_help=False, parents=[storing])
     loading.add_argument("--spreadsheets", help="folder of .xlsx files by feed, read instead of the extracted tables")
@@ -181,11 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, loading)
     load.add_argument("--only", choices=full_run.FEEDS, help="load just this feed")
     load.add_argument("--skip", choices=full_run.FEEDS, nargs="+", default=[], help="leave these feeds out")
-    load.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of landed files")
     load.add_argument("--scada-database", type=ScadaDatabase.from_toml, help="TOML file naming a JDBC source for SCADA")
     checks = load.add_mutually_exclusive_group()
     checks.add_argument("--checks-only", action="store_true", help="load nothing, only check what is stored")
     checks.add_argument("--no-checks", action="store_true", help="load without checking")
+    load.add_argument("--recheck", action="store_true", help="check also the pieces that have not changed")
+    night = add("night", _night, loading)
+    for with_files in (load, night):
+        with_files.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of files")
 
     add("reference-data", _load_reference_data, loading)
     add("commands", _apply_commands, storing)
@@ -195,13 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=["logger", "scada", "point-status", "min-flow"])
     stream.add_argument("folder", help="landing folder for the logger stream, else a folder of arriving Parquet files")
     stream.add_argument("--every", help="keep running and look this often, like '10 minutes'")
-    for with_sensors in (load, stream):
+    for with_sensors in (load, night, stream):
         with_sensors.add_argument(
             "--scada-since", type=datetime.fromisoformat, default=datetime.min, help="skip SCADA values before this"
         )
         with_sensors.add_argument("--rules", type=read_rules, default=DEFAULT_RULES, help="TOML file of sensor rules")
 
-    add("sql", _sql, storing, showing).add_argument("statement")
+    add("sql", _sql, running, stored, showing).add_argument("statement")
     query = add("query", _query, reading, showing)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--warehouse", help="where a job that writes does so; without it, the job is a trial run")

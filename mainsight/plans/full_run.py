@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from mainsight.operators.core.frames import single_row, union_all
 from mainsight.operators.figures.rules import ENTRY_ORIGIN, WORKBOOK_ORIGIN
-from mainsight.plans import balance_loads, billing_loads, figure_loads, sensor_loads
-from mainsight.plans.entry_state import current_entries
+from mainsight.plans import balance_loads, billing_loads, checks, figure_loads, quarantine, sensor_loads
+from mainsight.plans.entry_state import take_export
 from mainsight.plans.runs import Run, new_run_id
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE, SensorRules
 from mainsight.session import together
@@ -91,53 +91,42 @@ def load_feeds(
     return outcomes
 
 
-def check_tables(warehouse: Warehouse, feeds: Collection[str] = tuple(FEEDS)) -> DataFrame:
-    """Per feed and table: the feed's stored rows, and how many of their keys are stored more than once."""
+def check_tables(warehouse: Warehouse, feeds: Collection[str] = tuple(FEEDS), from_scratch: bool = False) -> DataFrame:
+    """Per feed and table: the feed's stored rows, and how many of their keys are stored more than once.
+
+    Only the pieces that were written since the last check are read, unless it is made `from_scratch`.
+    """
     tables = dict.fromkeys(table for feed in feeds for table in FEEDS[feed].tables)
-    return union_all(
-        _check_table(warehouse, table, [feed for feed in feeds if table in FEEDS[feed].tables]) for table in tables
-    )
+    owners = {table: {name: feed.own_rows for name, feed in FEEDS.items() if table in feed.tables} for table in tables}
+    totals = checks.totals_per_feed(checks.check_pieces(warehouse, owners, from_scratch), owners)
+    return totals.where(F.col("feed").isin(*feeds))
 
 
 def _loads(
     inputs: Inputs, as_of: datetime, scada_since: datetime, rules: SensorRules
 ) -> dict[str, Callable[[Run], object]]:
     """Each load opens its inputs only when it runs, so that a missing table fails just the feeds that need it."""
+
+    def load_logger(run: Run) -> None:
+        quarantine.recover(run.warehouse, inputs.measure_points, rules, [quarantine.LOGGER])
+        sensor_loads.load_logger_files(run, inputs.landing_files, inputs.measure_points, rules)
+
+    def load_scada(run: Run) -> None:
+        points = inputs.measure_points
+        quarantine.recover(run.warehouse, points, rules, [quarantine.SCADA])
+        sensor_loads.load_scada_archive(run, inputs.scada_archive, inputs.scada_variables, points, scada_since, rules)
+
     return {
         "workbooks": lambda run: figure_loads.load_workbook_cells(
             run, inputs.workbook_cells, inputs.service_units, inputs.code_lists
         ),
         "entries": lambda run: figure_loads.load_approved_entries(
-            run, current_entries(run.warehouse, inputs), inputs.service_units, inputs.code_lists
-        ),
-        "logger": lambda run: sensor_loads.load_logger_files(run, inputs.landing_files, inputs.measure_points, rules),
-        "scada": lambda run: sensor_loads.load_scada_archive(
-            run, inputs.scada_archive, inputs.scada_variables, inputs.measure_points, scada_since, rules
+            run, take_export(run.warehouse, inputs), inputs.service_units, inputs.code_lists
         ),
+        "logger": load_logger,
+        "scada": load_scada,
         "balance": lambda run: balance_loads.load_water_balance(run, inputs.workbook_cells, inputs.service_units),
         "billing": lambda run: billing_loads.load_billing(
             run, inputs.billing_export, inputs.service_units, as_of.date()
         ),
     }
-
-
-def _check_table(warehouse: Warehouse, name: str, feeds: list[str]) -> DataFrame:
-    table = warehouse.table(name)
-    if not table.exists():
-        nothing = F.lit(0).cast("bigint")
-        return union_all(
-            single_row(warehouse.spark, feed=feed, table_name=name, row_count=nothing, repeated_keys=nothing)
-            for feed in feeds
-        )
-    keys = table.read().groupBy(*table.key)
-    copies = keys.agg(F.count("*").alias("copies"), *(F.count_if(F.expr(FEEDS[f].own_rows)).alias(f) for f in feeds))
-    checks = (
-        F.struct(
-            F.lit(feed).alias("feed"),
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum(feed), F.lit(0)).alias("row_count"),
-            F.count_if((F.col(feed) > 0) & (F.col("copies") > 1)).alias("repeated_keys"),
-        )
-        for feed in feeds
-    )
-    return copies.select(F.array(*checks).alias("checks")).select(F.inline("checks"))

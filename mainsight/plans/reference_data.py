@@ -1,27 +1,31 @@
 """The on-demand loads that revise the stored lists from spreadsheets.
 
 A list starts as it stands in `measure_points` or `service_units`. Once a load has written it to the warehouse, later
-loads revise that copy, and `revised_inputs` hands it to the feeds and reports. Members that appear in the input
-tables later are added to it; for those that both have, the warehouse's revision counts.
+loads revise that copy, and `revised_inputs` hands it to the feeds and reports. Each stored member remembers what the
+input table said of it. So a value that changes there later replaces the stored one, while a spreadsheet's revision of
+any other value stays. New members are added. A label, membership or weight goes when its point or area drops it.
 """
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.operators import lists
-from mainsight.operators.core.merge import CHANGE_TYPE, insert_missing
+from mainsight.operators.core.merge import CHANGE_TYPE, SOURCE_ROW, follow_source, with_source_row
 from mainsight.operators.quality.integrity import repeated_keys
 from mainsight.operators.reference_data import network, points
 from mainsight.operators.reference_data.calendar import calendar
 from mainsight.plans.runs import Run
-from mainsight.session import materialize
+from mainsight.session import materialize, together
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.sheets import feed_cells, require_columns
 from mainsight.storage.warehouse import Warehouse
 
+INPUT_LISTS = ("measure_points", "service_units", "code_lists")
+
 _POINT_LISTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "points": points.flat_points,
     "channel_labels": points.flat_labels,
@@ -34,19 +38,21 @@ _UNIT_LISTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "areas": network.flat_areas,
     "area_zones": network.flat_area_zones,
 }
+# The lists whose members belong to a member of another list.
+_OWNING_LISTS = {"channel_labels": "points", "group_members": "points", "area_zones": "areas"}
 
 
 def current_list(warehouse: Warehouse, inputs: Inputs, name: str) -> DataFrame:
-    """A flat list as the warehouse has it, with the members that only the input tables have."""
-    table = warehouse.table(name)
-    if name in _POINT_LISTS:
-        given = _POINT_LISTS[name](inputs.measure_points)
-    else:
-        given = _UNIT_LISTS[name](inputs.service_units)
+    """A flat list as the warehouse has it, with all that has changed in the input tables since."""
+    table, given = warehouse.table(name), _given_list(inputs, name)
     if not table.exists():
         return given
     stored = table.read()
-    return insert_missing(stored, given, table.key).select(stored.columns)
+    if owning := _OWNING_LISTS.get(name):
+        dropped = stored.where(F.col(SOURCE_ROW).isNotNull()).join(given, list(table.key), "left_anti")
+        dropped = dropped.join(_given_list(inputs, owning), list(warehouse.table(owning).key), "left_semi")
+        stored = stored.join(dropped, list(table.key), "left_anti").select(stored.columns)
+    return follow_source(stored, given, table.key)
 
 
 def revised_inputs(warehouse: Warehouse, inputs: Inputs) -> Inputs:
@@ -64,6 +70,24 @@ def revised_inputs(warehouse: Warehouse, inputs: Inputs) -> Inputs:
     return inputs.with_tables(**revised)
 
 
+def store_lists(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Store the `revised_inputs` that the views read. A list that has not changed is not written."""
+    revised = revised_inputs(warehouse, inputs)
+
+    def store(name: str) -> None:
+        rows, stored = getattr(revised, name), warehouse.read_if_stored(name)
+        if stored is None or stored.dtypes != rows.dtypes or _differ(stored, rows):
+            warehouse.table(name).replace(rows)
+
+    together(warehouse.spark, *(partial(store, name) for name in INPUT_LISTS))
+
+
+def revise_points(run: Run, inputs: Inputs) -> None:
+    """Upsert the logger list and then the station list into the points."""
+    merge_logger_points(run, inputs)
+    merge_scada_stations(run, inputs)
+
+
 def load_all(run: Run, inputs: Inputs, today: date) -> None:
     """Run every load here. Nothing is written if a station or label sheet lacks a column."""
     cells = inputs.workbook_cells
@@ -73,8 +97,7 @@ def load_all(run: Run, inputs: Inputs, today: date) -> None:
     )
 
     def points_then_groups() -> None:
-        merge_logger_points(run, inputs)
-        merge_scada_stations(run, inputs)
+        revise_points(run, inputs)
         merge_point_groups(run, inputs)
 
     run.together(
@@ -96,21 +119,21 @@ def merge_logger_points(run: Run, inputs: Inputs) -> DataFrame:
     """Upsert the logger list into the points; returns them with their `change_type`."""
     records = materialize(points.logger_records(inputs.workbook_cells))
     merged = points.merge_loggers(current_list(run.warehouse, inputs, "points"), records)
-    return _store(run, "points", merged, "repeated_loggers", repeated_keys(records, ["point_code"]))
+    return _store(run, inputs, "points", merged, "repeated_loggers", repeated_keys(records, ["point_code"]))
 
 
 def merge_scada_stations(run: Run, inputs: Inputs) -> DataFrame:
     """Upsert the station list into the points; returns them with their `change_type`."""
     records = materialize(points.station_records(inputs.workbook_cells))
     merged = points.merge_stations(current_list(run.warehouse, inputs, "points"), records)
-    return _store(run, "points", merged, "repeated_stations", repeated_keys(records, ["point_code"]))
+    return _store(run, inputs, "points", merged, "repeated_stations", repeated_keys(records, ["point_code"]))
 
 
 def merge_channel_labels(run: Run, inputs: Inputs) -> DataFrame:
     """Upsert the label list into the channel labels; returns them with their `change_type`."""
     records = materialize(points.label_records(inputs.workbook_cells))
     merged = points.merge_labels(current_list(run.warehouse, inputs, "channel_labels"), records)
-    return _store(run, "channel_labels", merged, "repeated_labels", repeated_keys(records, points.LABEL_KEY))
+    return _store(run, inputs, "channel_labels", merged, "repeated_labels", repeated_keys(records, points.LABEL_KEY))
 
 
 def merge_point_groups(run: Run, inputs: Inputs) -> None:
@@ -121,8 +144,8 @@ def merge_point_groups(run: Run, inputs: Inputs) -> None:
     listed = points.listed_members(records)
     groups, members = (current_list(warehouse, inputs, name) for name in ("point_groups", "group_members"))
     run.together(
-        lambda: warehouse.table("point_groups").replace(points.merge_groups(groups, listed)),
-        lambda: warehouse.table("group_members").replace(points.merge_members(members, listed, known)),
+        lambda: _replace(warehouse, inputs, "point_groups", points.merge_groups(groups, listed)),
+        lambda: _replace(warehouse, inputs, "group_members", points.merge_members(members, listed, known)),
         lambda: run.report("members_without_point", listed.join(known, "point_code", "left_anti")),
     )
 
@@ -133,8 +156,8 @@ def load_area_bridge(run: Run, inputs: Inputs) -> None:
     records = materialize(network.allocation_records(inputs.workbook_cells, units))
     areas, area_zones = (current_list(warehouse, inputs, name) for name in ("areas", "area_zones"))
     run.together(
-        lambda: warehouse.table("areas").replace(network.merge_areas(areas, records, units)),
-        lambda: warehouse.table("area_zones").replace(network.merge_area_zones(area_zones, records)),
+        lambda: _replace(warehouse, inputs, "areas", network.merge_areas(areas, records, units)),
+        lambda: _replace(warehouse, inputs, "area_zones", network.merge_area_zones(area_zones, records)),
         lambda: run.report("unknown_allocation_zones", network.unmatched_names(records, "zone_name", "zone_code")),
     )
 
@@ -151,9 +174,24 @@ def update_sector_lengths(run: Run, inputs: Inputs) -> DataFrame:
     return _update_lengths(run, inputs, "sector", records, lists.UNKNOWN_SECTOR)
 
 
-def _store(run: Run, table: str, merged: DataFrame, finding: str, repeated: DataFrame) -> DataFrame:
+def _given_list(inputs: Inputs, name: str) -> DataFrame:
+    if name in _POINT_LISTS:
+        return _POINT_LISTS[name](inputs.measure_points)
+    return _UNIT_LISTS[name](inputs.service_units)
+
+
+def _replace(warehouse: Warehouse, inputs: Inputs, name: str, revised: DataFrame) -> None:
+    table = warehouse.table(name)
+    table.replace(with_source_row(revised, _given_list(inputs, name), table.key))
+
+
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    return not one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
+
+
+def _store(run: Run, inputs: Inputs, table: str, merged: DataFrame, finding: str, repeated: DataFrame) -> DataFrame:
     run.together(
-        lambda: run.warehouse.table(table).replace(merged.drop(CHANGE_TYPE)), lambda: run.report(finding, repeated)
+        lambda: _replace(run.warehouse, inputs, table, merged.drop(CHANGE_TYPE)), lambda: run.report(finding, repeated)
     )
     return merged
 
@@ -164,7 +202,7 @@ def _update_lengths(run: Run, inputs: Inputs, unit_type: str, records: DataFrame
     updated = network.update_lengths(current_list(run.warehouse, inputs, table), records, code)
     complete = network.with_unknown_member(updated.drop("was_updated"), unit_type, unknown_code)
     run.together(
-        lambda: run.warehouse.table(table).replace(complete),
+        lambda: _replace(run.warehouse, inputs, table, complete),
         lambda: run.report(f"unknown_{table}", network.unmatched_names(records, f"{unit_type}_name", code)),
     )
     return updated.where(F.col(code) != unknown_code)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mainsight.operators.sensors import readings, status
-from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, RUN_AT, LoadCounts, Run
+from mainsight.plans import quarantine
+from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, LoadCounts, Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
+from mainsight.session import materialize
 from mainsight.sources import logger_files, scada
-from mainsight.storage.snapshots import RUN_ID
 from mainsight.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ def load_logger_files(run: Run, files: DataFrame, points: DataFrame, rules: Sens
     extracted = run.keep(EXTRACTED, readings.from_logger_lines(logger_files.file_readings(files, rules)))
     cleaned = readings.table_rows(extracted, points, readings.LOGGER_PRECEDENCE, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, checked, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
+    return _load(run, quarantine.LOGGER, checked, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
 
 
 def load_scada_archive(
@@ -43,7 +44,7 @@ def load_scada_archive(
     extracted = run.keep(EXTRACTED, readings.from_scada_values(values))
     cleaned = readings.table_rows(extracted, points, readings.SCADA_PRECEDENCE, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, checked, cleaned, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
+    return _load(run, quarantine.SCADA, checked, cleaned, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
 
 
 def load_readings(
@@ -53,7 +54,7 @@ def load_readings(
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows(extracted, points, rules=rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
+    return _load(run, quarantine.EXTRACT, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
 
 
 def merge_nightly_runs(
@@ -63,27 +64,14 @@ def merge_nightly_runs(
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows_of_runs(extracted, points, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
+    return _load(run, quarantine.EXTRACT, checked, cleaned, readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
 
 
-def quarantine_rejects(run: Run) -> None:
-    """Add the rows that this run of `load_readings` rejected to the table `quarantine`."""
-    rejected = run.warehouse.snapshots(run.job, REJECTED).read(run.run_id).drop(RUN_ID, RUN_AT)
-    run.warehouse.table("quarantine").upsert(rejected)
-
-
-def recheck_quarantine(run: Run, points: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
-    """Load the quarantined readings that pass under a revised list of points; returns what became of each.
-
-    The quarantine shrinks only after the readings are stored, so a run that stops is completed by the next.
-    """
-    warehouse = run.warehouse
-    held = warehouse.read("quarantine")
-    candidates = held.drop("reject_reason")
-    recovered = readings.table_rows(candidates, points, rules=rules)
-    warehouse.table("readings").upsert(recovered, newer_by=readings.EXTRACT_PRECEDENCE)
-    warehouse.table("quarantine").replace(readings.rejected(candidates, points, rules))
-    return readings.quarantine_outcomes(held, warehouse.read("quarantine"), warehouse.read("readings"))
+def store_clock_repairs(warehouse: Warehouse, repairs: DataFrame) -> None:
+    """Store the repaired readings with both of their times, and set aside those that no shift fits."""
+    repairs, fits = materialize(repairs), F.col("repaired_at").isNotNull()
+    warehouse.table("repaired_readings").replace(repairs.where(fits))
+    warehouse.table("unrepaired_readings").replace(repairs.where(~fits))
 
 
 def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFrame, as_of: datetime) -> None:
@@ -92,14 +80,19 @@ def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFr
 
 
 def _load(
-    run: Run, checked: DataFrame, cleaned: DataFrame, newer_by: Sequence[str], insert_only: Sequence[str] = ()
+    run: Run,
+    feed: str,
+    checked: DataFrame,
+    cleaned: DataFrame,
+    newer_by: Sequence[str],
+    insert_only: Sequence[str] = (),
 ) -> LoadCounts:
-    """Store the cleaned and the rejected readings. The scan that looks for the latter also counts all of them."""
+    """Store the cleaned readings and quarantine the rejected ones. The scan for the latter counts all of them."""
     table, seen = run.warehouse.table("readings"), Observation()
     rejected = checked.observe(seen, F.count(F.lit(1)).alias("rows")).where(F.col("reject_reason").isNotNull())
     loaded, _ = run.together(
         lambda: table.upsert(run.trace(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
-        lambda: run.keep(REJECTED, rejected),
+        lambda: quarantine.hold(run.warehouse, feed, run.keep(REJECTED, rejected)),
     )
     total, rejects = seen.get["rows"], run.row_counts[REJECTED]
     counts = LoadCounts(extracted=total, rejected=rejects, duplicates=total - rejects - loaded, loaded=loaded)

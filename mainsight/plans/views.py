@@ -1,17 +1,29 @@
-"""The dashboard views, published over the stored tables so that reports can query them by name in SQL."""
+"""The dashboard views, which reports query by name in SQL.
+
+Publishing records a view's name in the warehouse, and stores the lists of points, units and codes beside the facts.
+From then on `open_views` gives the view to any session that has nothing but the warehouse's path.
+
+Views read the tables through the catalog, so they show what their session loads later; what another session has loaded
+shows once they are opened again. The work queues and the views that number their rows (`batch_listing` and
+`rejection_history`) store a step when they are opened, and must always be opened again.
+"""
 
 import logging
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mainsight.operators import balance, billing, lists
+from mainsight.operators import balance, billing, lists, meters
 from mainsight.operators.entries import batches, history, progress
 from mainsight.operators.entries.tables import EntryTables
 from mainsight.operators.figures import dimensions
 from mainsight.operators.figures import reports as figure_reports
-from mainsight.operators.sensors import counters, flow, series, status
+from mainsight.operators.sensors import counters, faults, flow, leaks, series, status
+from mainsight.plans.entry_state import stored_entries
+from mainsight.plans.reference_data import INPUT_LISTS, store_lists
 from mainsight.session import together
 from mainsight.sources.inputs import Inputs
 from mainsight.storage.tables import NotStoredError
@@ -20,101 +32,155 @@ from mainsight.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def publish_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
-    """Create or replace a temporary view for every report whose tables are stored, and return the views' names.
-
-    Facts come from the warehouse; `inputs` supplies only the lists of points, service units and codes. A view shows
-    the tables as they were when it was published, so publish again after a load.
-    """
-    views = {"point_catalog": status.point_catalog(inputs.measure_points)}
-    for define_views in (_sensor_views, _billing_views, _balance_views, _figure_views):
+def _live(name: str) -> cached_property:
+    return cached_property(lambda tables: tables.warehouse.live(name))
+
+
+class ViewTables:
+    """The stored tables that views read, each opened when it is first used. `lists` stands in for the stored lists."""
+
+    readings, measure_points = _live("readings"), _live("measure_points")
+    customers, consumption, anomalies = _live("customers"), _live("consumption"), _live("anomalies")
+    balance, service_units, code_lists = _live("balance"), _live("service_units"), _live("code_lists")
+
+    def __init__(self, warehouse: Warehouse, today: date, lists: Inputs | None = None):
+        self.warehouse, self.today = warehouse, today
+        for name in INPUT_LISTS if lists else ():
+            setattr(self, name, getattr(lists, name))
+
+    @cached_property
+    def entries(self) -> EntryTables:
+        return stored_entries(self.warehouse, is_live=True)
+
+
+View = Callable[[ViewTables], DataFrame]
+
+
+def _over(report: Callable[..., DataFrame], *names: str) -> View:
+    return lambda tables: report(*(getattr(tables, name) for name in names))
+
+
+def _of_readings(report: Callable[..., DataFrame]) -> View:
+    return _over(report, "readings", "measure_points")
+
+
+def _of_entries(report: Callable[..., DataFrame], *more: str) -> View:
+    return _over(report, "entries", "service_units", "code_lists", *more)
+
+
+def _indicator_report(tables: ViewTables) -> DataFrame:
+    centres, provinces = lists.centres_by_code(tables.service_units), lists.provinces(tables.code_lists)
+    types = dimensions.indicator_types(tables.code_lists)
+    return figure_reports.indicator_report(tables.warehouse.live("indicators"), centres, provinces, types)
+
+
+def _complaint_report(tables: ViewTables) -> DataFrame:
+    custom = tables.warehouse.table("complaint_types")
+    types = dimensions.known_complaint_types(tables.code_lists, custom.live() if custom.exists() else None)
+    centres = lists.centres_by_code(tables.service_units)
+    return figure_reports.complaint_report(tables.warehouse.live("complaints"), centres, types)
+
+
+def _leak_watchlist(tables: ViewTables) -> DataFrame:
+    reports = ("night_flow", "min_flow_trend", "flatline_periods", "flow_counter_agreement")
+    return leaks.watchlist(tables.measure_points, *(VIEWS[name](tables) for name in reports))
+
+
+def _zone_meter_renewal(tables: ViewTables) -> DataFrame:
+    return meters.zone_meter_renewal(tables.consumption, tables.warehouse.live("meter_history"), tables.service_units)
+
+
+REPORT_VIEWS: dict[str, View] = {
+    "point_catalog": _over(status.point_catalog, "measure_points"),
+    "reading_series": _of_readings(series.reading_series),
+    "daily_min_flow": _of_readings(flow.daily_min_flow),
+    "daily_volume": _of_readings(counters.daily_volume),
+    "regulator_pressures": _of_readings(series.regulator_pressures),
+    "monthly_counter_volume": _of_readings(counters.monthly_counter_volume),
+    "group_totals": _of_readings(series.group_totals),
+    "pseudo_efficiency": _of_readings(flow.pseudo_efficiency),
+    "zone_consumption": _over(billing.zone_consumption, "consumption", "customers", "service_units"),
+    "zone_anomalies": _over(billing.zone_anomalies, "anomalies", "service_units"),
+    "zone_meter_age": _over(billing.zone_meter_age, "consumption", "customers", "service_units"),
+    "customer_main_zone": _over(billing.customer_main_zone, "customers", "service_units"),
+    "monthly_efficiency": _over(balance.monthly_efficiency, "balance", "service_units"),
+    "efficiency_trend": _over(balance.efficiency_trend, "balance", "service_units"),
+    "loss_share": _over(balance.loss_share, "balance", "service_units"),
+    "indicator_report": _indicator_report,
+    "complaint_report": _complaint_report,
+}
+LEAK_VIEWS: dict[str, View] = {
+    "night_flow": _of_readings(flow.night_flow),
+    "min_flow_trend": lambda tables: flow.min_flow_trend(VIEWS["daily_min_flow"](tables)),
+    "flatline_periods": _of_readings(faults.flatline_periods),
+    "flow_counter_agreement": _of_readings(faults.flow_counter_agreement),
+    "leak_watchlist": _leak_watchlist,
+}
+# What dashboards filter and drill down by.
+DETAIL_VIEWS: dict[str, View] = {
+    "zone_catalog": _over(lists.zone_catalog, "service_units"),
+    "sector_catalog": _over(lists.sector_catalog, "service_units"),
+    "user_catalog": _over(lists.users, "code_lists"),
+    "calendar": lambda tables: tables.warehouse.live("calendar"),
+    "point_status": lambda tables: tables.warehouse.live("point_status"),
+    "counter_readings": _of_readings(counters.counter_readings),
+    "regulator_readings": _of_readings(series.regulator_readings),
+    "regulator_side_alignment": _of_readings(series.regulator_side_alignment),
+    "zone_meter_renewal": _zone_meter_renewal,
+    "regional_completeness": _of_entries(progress.regional_completeness),
+}
+WORKFLOW_VIEWS: dict[str, View] = {
+    "batch_status": _over(batches.batch_status, "entries"),
+    "work_queues": _of_entries(batches.work_queues),
+    "batch_listing": _of_entries(batches.batch_listing),
+    "status_kpis": _of_entries(progress.status_kpis),
+    "province_status": _of_entries(progress.province_status),
+    "activity_timeline": _of_entries(progress.activity_timeline),
+    "province_activity": _of_entries(progress.province_activity, "today"),
+    "entry_lines_flat": _of_entries(history.entry_lines_flat),
+    "free_text_complaints": _of_entries(history.free_text_complaints),
+    "correction_history": _over(history.correction_history, "entries", "code_lists"),
+    "correction_sessions": _over(history.correction_sessions, "entries", "code_lists"),
+    "rejection_history": _over(history.rejection_history, "entries", "code_lists"),
+}
+VIEWS = REPORT_VIEWS | LEAK_VIEWS | DETAIL_VIEWS | WORKFLOW_VIEWS
+
+
+def publish_views(warehouse: Warehouse, inputs: Inputs, names: Collection[str] = tuple(VIEWS)) -> None:
+    """Record these views beside those published before, and bring the stored lists up to date with `inputs`."""
+    if unknown := set(names) - VIEWS.keys():
+        raise ValueError(f"Unknown views: {', '.join(sorted(unknown))}")
+    store_lists(warehouse, inputs)
+    if not (published := set(published_views(warehouse))).issuperset(names):
+        listed = F.explode(F.lit(sorted(published.union(names)))).alias("view_name")
+        warehouse.table("views").replace(warehouse.spark.range(1, numPartitions=1).select(listed))
+
+
+def published_views(warehouse: Warehouse) -> list[str]:
+    """The names of the views that the warehouse offers."""
+    recorded = warehouse.read_if_stored("views")
+    return [] if recorded is None else sorted(name for (name,) in recorded.collect() if name in VIEWS)
+
+
+def open_views(
+    warehouse: Warehouse, names: Collection[str] = tuple(VIEWS), today: date | None = None
+) -> dict[str, DataFrame]:
+    """Create or replace in this session those of the views that are published. This writes nothing to the warehouse."""
+    wanted = [name for name in published_views(warehouse) if name in names]
+    return define_views(ViewTables(warehouse, today or date.today()), wanted)
+
+
+def define_views(tables: ViewTables, names: Collection[str]) -> dict[str, DataFrame]:
+    """Create or replace these views in the session, but for those whose tables no job has stored yet."""
+
+    def define(name: str) -> DataFrame | None:
         try:
-            views |= define_views(warehouse, inputs)
+            VIEWS[name](tables).createOrReplaceTempView(name)
         except NotStoredError as missing:
-            log.warning("Some views are not published: %s", missing)
-    return _publish(views)
-
-
-def publish_lookup_views(warehouse: Warehouse, inputs: Inputs) -> list[str]:
-    """Likewise for the views that dashboards filter and drill down by, the calendar and the status map included."""
-    views = {
-        "zone_catalog": lists.zone_catalog(inputs.service_units),
-        "sector_catalog": lists.sector_catalog(inputs.service_units),
-        "user_catalog": lists.users(inputs.code_lists),
-        **{name: warehouse.read(name) for name in ("calendar", "point_status") if warehouse.table(name).exists()},
-    }
-    if (readings := warehouse.read_if_stored("readings")) is not None:
-        views["counter_readings"] = counters.counter_readings(readings, inputs.measure_points)
-        views["regulator_readings"] = series.regulator_readings(readings, inputs.measure_points)
-    return _publish(views)
-
-
-def publish_workflow_views(entries: EntryTables, inputs: Inputs, today: date) -> list[str]:
-    """Likewise for the queues, dashboards and histories of the entry workflow, over its current tables."""
-    codes = inputs.code_lists
-    placed = entries, inputs.service_units, codes
-    definitions = {
-        "batch_status": partial(batches.batch_status, entries),
-        "work_queues": partial(batches.work_queues, *placed),
-        "batch_listing": partial(batches.batch_listing, *placed),
-        "status_kpis": partial(progress.status_kpis, *placed),
-        "province_status": partial(progress.province_status, *placed),
-        "activity_timeline": partial(progress.activity_timeline, *placed),
-        "province_activity": partial(progress.province_activity, *placed, today),
-        "entry_lines_flat": partial(history.entry_lines_flat, *placed),
-        "free_text_complaints": partial(history.free_text_complaints, *placed),
-        "correction_history": partial(history.correction_history, entries, codes),
-        "correction_sessions": partial(history.correction_sessions, entries, codes),
-        "rejection_history": partial(history.rejection_history, entries, codes),
-    }
-    return _publish(dict(zip(definitions, together(inputs.spark, *definitions.values()), strict=True)))
-
-
-def _publish(views: dict[str, DataFrame]) -> list[str]:
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
-
-
-def _sensor_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
-    readings, points = warehouse.read("readings"), inputs.measure_points
-    return {
-        "reading_series": series.reading_series(readings, points),
-        "daily_min_flow": flow.daily_min_flow(readings, points),
-        "daily_volume": counters.daily_volume(readings, points),
-        "regulator_pressures": series.regulator_pressures(readings, points),
-        "monthly_counter_volume": counters.monthly_counter_volume(readings, points),
-        "group_totals": series.group_totals(readings, points),
-        "pseudo_efficiency": flow.pseudo_efficiency(readings, points),
-    }
-
-
-def _billing_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
-    customers, consumption, anomalies = map(warehouse.read, ("customers", "consumption", "anomalies"))
-    units = inputs.service_units
-    return {
-        "zone_consumption": billing.zone_consumption(consumption, customers, units),
-        "zone_anomalies": billing.zone_anomalies(anomalies, units),
-        "zone_meter_age": billing.zone_meter_age(consumption, customers, units),
-        "customer_main_zone": billing.customer_main_zone(customers, units),
-    }
-
-
-def _balance_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
-    balances, units = warehouse.read("balance"), inputs.service_units
-    return {
-        "monthly_efficiency": balance.monthly_efficiency(balances, units),
-        "efficiency_trend": balance.efficiency_trend(balances, units),
-        "loss_share": balance.loss_share(balances, units),
-    }
-
-
-def _figure_views(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
-    indicators, complaints = map(warehouse.read, ("indicators", "complaints"))
-    centres, provinces = lists.centres_by_code(inputs.service_units), lists.provinces(inputs.code_lists)
-    indicator_types = dimensions.indicator_types(inputs.code_lists)
-    complaint_types = dimensions.known_complaint_types(inputs.code_lists, warehouse.read_if_stored("complaint_types"))
-    return {
-        "indicator_report": figure_reports.indicator_report(indicators, centres, provinces, indicator_types),
-        "complaint_report": figure_reports.complaint_report(complaints, centres, complaint_types),
-    }
+            log.warning("The view %s is left out: %s", name, missing)
+            return None
+        return spark.table(name)
+
+    spark = tables.warehouse.spark
+    views = zip(names, together(spark, *(partial(define, name) for name in names)), strict=True)
+    return {name: rows for name, rows in views if rows is not None}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mainsight.operators.entries import batches, follow_up, history, progress, states
 from mainsight.operators.entries.progress import EVERYTHING, DashboardFilter
 from mainsight.plans.entry_commands import apply_commands, replay_queue
-from mainsight.plans.views import publish_workflow_views
+from mainsight.plans.views import WORKFLOW_VIEWS, ViewTables, define_views
 from mainsight.queries.defaults import AS_OF, AUDIT_YEAR
 from mainsight.queries.derived import Derived
 from mainsight.sources.inputs import Inputs
@@ -24,9 +24,9 @@ def workflow_views_publish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Apply the queue and publish the workflow's views over the stored state; returns what they say of each batch."""
-    inputs = Inputs(spark, data_dir)
-    entries = replay_queue(Warehouse(spark, warehouse_dir), inputs)
-    views = {name: spark.table(name) for name in publish_workflow_views(entries, inputs, as_of.date())}
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    entries = replay_queue(warehouse, inputs)
+    views = define_views(ViewTables(warehouse, as_of.date(), lists=inputs), WORKFLOW_VIEWS)
     return follow_up.batch_overview(entries, inputs.entry_batches, views)
 
 
@@ -117,6 +117,12 @@ def province_activity(
     return progress.province_activity(data.entries, data.service_units, data.code_lists, as_of.date(), only)
 
 
+def regional_completeness(spark: SparkSession, data_dir: str, province_code: str | None = None) -> DataFrame:
+    """How many indicator and complaint types each province has ever submitted, and which it has not."""
+    data = Derived(spark, data_dir)
+    return progress.regional_completeness(data.entries, data.service_units, data.code_lists, province_code)
+
+
 def approval_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from submission to each stage's decision, per province and reporting month."""
     data = Derived(spark, data_dir)
@@ -144,11 +150,12 @@ def entry_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def free_text_complaints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The complaints whose value is a free text, as exported.
 
-    Given a warehouse, the queued forms and corrections are first applied there, and their texts are shown.
+    The queue, with its forms and corrections of such texts, is applied to the warehouse too. The view of this name
+    shows the texts as they are afterwards.
     """
     data = Derived(spark, data_dir)
-    entries = replay_queue(Warehouse(spark, warehouse_dir), data) if warehouse_dir else data.entries
-    return history.free_text_complaints(entries, data.service_units, data.code_lists)
+    replay_queue(Warehouse(spark, warehouse_dir), data)
+    return history.free_text_complaints(data.entries, data.service_units, data.code_lists)
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:

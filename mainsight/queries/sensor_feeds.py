@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from mainsight.functions.dates import compact_time, local_time
 from mainsight.functions.numbers import has_value
-from mainsight.operators.sensors import readings
+from mainsight.operators.core.frames import union_all
+from mainsight.operators.sensors import clocks, readings
 from mainsight.operators.sensors.readings import KEY, MEASURES
-from mainsight.plans import reference_data, sensor_loads
+from mainsight.plans import quarantine, reference_data, sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, Run
 from mainsight.queries.defaults import SCADA_SINCE
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
@@ -119,18 +120,32 @@ def reading_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def quarantine_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the readings, revise the point lists, and load the quarantined readings that have become valid."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    load, revision = Run(warehouse, "readings"), Run(warehouse, "reference_data")
-
-    def load_under_the_old_list() -> None:
-        sensor_loads.load_readings(load, inputs.sensor_readings, inputs.measure_points)
-        sensor_loads.quarantine_rejects(load)
-
-    def revise_the_list() -> None:
-        reference_data.merge_logger_points(revision, inputs)
-        reference_data.merge_scada_stations(revision, inputs)
-
-    load.together(load_under_the_old_list, revise_the_list)
-    return sensor_loads.recheck_quarantine(Run(warehouse, "quarantine"), warehouse.read("points"))
+    load = Run(warehouse, "readings")
+    load.together(
+        lambda: sensor_loads.load_readings(load, inputs.sensor_readings, inputs.measure_points),
+        lambda: reference_data.revise_points(Run(warehouse, "reference_data"), inputs),
+    )
+    feeds = [quarantine.EXTRACT]
+    held = quarantine.held(warehouse, feeds)
+    quarantine.recover(warehouse, warehouse.read("points"), feeds=feeds)
+    return readings.quarantine_outcomes(held, quarantine.held(warehouse, feeds), warehouse.read("readings"))
+
+
+def clock_fault_repair(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    faulty_before: datetime = clocks.FAULTY_BEFORE,
+    max_delay_days: int = clocks.MAX_DELAY_DAYS,
+) -> DataFrame:
+    """Move the readings that a reset clock stamped to their likely times; returns these, and those that fit nowhere."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    tables = ("sensor_readings", "survey_readings")
+    pooled = union_all(getattr(inputs, name).withColumn("source_table", F.lit(name)) for name in tables)
+    sensor_loads.store_clock_repairs(warehouse, clocks.repaired_times(pooled, faulty_before, max_delay_days))
+    return union_all(map(warehouse.read, ("repaired_readings", "unrepaired_readings"))).select(
+        "source_table", "reading_id", *KEY, "extracted_at", "raw_value", "spacing_seconds", "shift_days", "repaired_at"
+    )
 
 
 def latest_extract_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from mainsight.operators.quality.integrity import table_counts
 from mainsight.plans import balance_loads, billing_loads, figure_loads, full_run, sensor_loads
 from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
-from mainsight.plans.views import publish_views
+from mainsight.plans.views import LEAK_VIEWS, REPORT_VIEWS, open_views, publish_views
 from mainsight.queries.defaults import AS_OF, SCADA_SINCE
 from mainsight.session import together
 from mainsight.sources.inputs import Inputs
@@ -50,6 +50,17 @@ def reporting_views_publish(
         lambda: balance_loads.load_water_balance(Run(warehouse, "balance"), cells, units),
         lambda: figure_loads.load_workbook_cells(Run(warehouse, "workbooks"), cells, units, codes),
         lambda: figure_loads.load_approved_entries(Run(warehouse, "entries"), entries, units, codes),
+        lambda: publish_views(warehouse, inputs, REPORT_VIEWS),
     )
-    views = {name: spark.table(name) for name in publish_views(warehouse, inputs)}
-    return table_counts(views).withColumnRenamed("table_name", "view_name")
+    return table_counts(open_views(warehouse, REPORT_VIEWS)).withColumnRenamed("table_name", "view_name")
+
+
+def leak_watchlist_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the readings and publish the leak and fault reports as lasting views; returns the watch list over them."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    together(
+        spark,
+        lambda: sensor_loads.load_readings(Run(warehouse, "readings"), inputs.sensor_readings, inputs.measure_points),
+        lambda: publish_views(warehouse, inputs, LEAK_VIEWS),
+    )
+    return open_views(warehouse, LEAK_VIEWS)["leak_watchlist"]

@@ -1,30 +1,33 @@
 """Streams that keep the reading table, the status map and the leak indicator current.
 
-There is no watermark, because no reading is too late, and no state store: the stored tables are the state. Every
-batch is a run named by its number. It goes through the same load as a nightly run, where rivals for a key compete by
-what they are and not by when they arrived. So the order and cut of the batches do not matter, and a batch that is
-replayed after a stop writes the same rows again.
+There is no watermark, because no reading is too late. Every batch is a run named by its number. It goes through the
+same load as a nightly run, where rivals for a key compete by what they are and not by when they arrived, and rejects
+go to the same quarantine. So the order and cut of the batches do not matter, and a batch that is replayed after a stop
+writes the same rows again.
 """
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mainsight.functions.dates import month_of
+from mainsight.functions.logic import is_true
+from mainsight.operators.core.frames import union_all
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.sensors import flow, readings, status
-from mainsight.plans import sensor_loads
+from mainsight.plans import nightly, sensor_loads
 from mainsight.plans.runs import Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
-from mainsight.session import materialize
-from mainsight.sources.landing import list_files, with_content
+from mainsight.session import materialize, materialize_as_table
 from mainsight.sources.schemas import SCHEMAS
+from mainsight.storage.tables import Table
 from mainsight.storage.warehouse import Warehouse
 
-_POINT_DAY, _POINT_MONTH = ["point_code", "reading_day"], ["point_code", "period_month"]
+_POINT_DAY, _CHANNEL = ["point_code", "reading_day"], list(status.CHANNEL)
 # Spark would ignore a file that is a week older than the newest, as one is that was copied with its time kept.
 _ANY_AGE = "36500d"
 
@@ -66,14 +69,9 @@ def watch_logger_folders(
     Spark's file source reads a path only once. So each tick of a clock lists the folders instead, and reads the files
     whose time or length is not the one in the table `loaded_files`. They are entered there once they are loaded.
     """
-    loaded, identity = warehouse.table("loaded_files"), ["file_path", "modified_ms", "length"]
 
     def load(run: Run, _: DataFrame) -> None:
-        listed = list_files(warehouse.spark, roots)
-        fresh = materialize(listed.join(loaded.read(), identity, "left_anti") if loaded.exists() else listed)
-        if not fresh.isEmpty():
-            sensor_loads.load_logger_files(run, with_content(fresh), points, rules)
-            loaded.upsert(fresh.select(identity))
+        nightly.load_new_folder_files(run, roots, points, rules)
 
     return _start(warehouse, "logger_folders", _ticks(warehouse.spark), every, load)
 
@@ -105,16 +103,21 @@ def maintain_point_status(
 ) -> StreamingQuery:
     """Load extracted readings and, after each batch, store the status map as of `clock()`.
 
-    The map is built from a digest per point and day of the latest weeks, and per point and month before them. A batch
-    redoes only the digests that it touches.
+    Spark's state store keeps the newest reading of every channel, and hands on the channels that a batch updates.
+    They travel in one stream with the batch's readings, so that the state and the stored tables move in step. The
+    weekly figures come from a digest per point and day, of which a batch redoes only those that it touches.
     """
+    channels = status.newest_per_channel(readings.graded_copies(readings.from_extract(sensor_readings), rules))
+    stream = union_all([sensor_readings, channels.select(F.struct("*").alias("state"))])
 
     def refresh(run: Run, batch: DataFrame) -> None:
-        touched = _load_and_revise_days(run, batch, points, rules, "point_days", status.day_digests)
-        _revise_months(warehouse, touched)
-        _store_status(warehouse, points, clock())
+        batch, is_state, as_of = materialize_as_table(batch), F.col("state").isNotNull(), clock()
+        arrived, since = batch.where(~is_state).drop("state"), status.week_start(as_of)
+        _load_and_revise_days(run, arrived, points, rules, "point_days", status.day_digests, since)
+        _revise_newest(warehouse, batch.where(is_state).select("state.*"))
+        _store_status(warehouse, points, as_of)
 
-    return _start(warehouse, "point_status_stream", sensor_readings, every, refresh)
+    return _start(warehouse, "point_status_stream", stream, every, refresh)
 
 
 def age_point_status(
@@ -123,7 +126,7 @@ def age_point_status(
     """Store the status map again by the clock alone. Beside `maintain_point_status`, it shows when all feeds stop."""
 
     def refresh(*_) -> None:
-        if warehouse.table("point_months").exists():
+        if warehouse.table("channel_newest").exists():
             _store_status(warehouse, points, clock())
 
     return _start(warehouse, "point_status_clock", _ticks(warehouse.spark), every, refresh)
@@ -148,19 +151,37 @@ def maintain_daily_min_flow(
 
 
 def _store_status(warehouse: Warehouse, points: DataFrame, as_of: datetime) -> None:
-    days, months = warehouse.read("point_days"), warehouse.read("point_months")
-    warehouse.table("point_status").replace(status.point_status_from_digests(days, months, points, as_of))
+    days, channels = warehouse.read("point_days"), warehouse.read("channel_newest")
+    warehouse.table("point_status").replace(status.point_status_from_digests(days, channels, points, as_of))
 
 
-def _revise_months(warehouse: Warehouse, touched_days: DataFrame | None) -> None:
-    """Roll up the day digests of the months in which a point has touched days; without those, of all months."""
-    days, months = warehouse.table("point_days"), warehouse.table("point_months")
-    if touched_days is None or not months.exists():
-        months.replace(status.month_digests(days.read()))
+def _revise_newest(warehouse: Warehouse, updated: DataFrame) -> None:
+    """Pass updated states on to the table of all channels, which starts from the readings loaded before the stream."""
+    table, stored = warehouse.table("channel_newest"), warehouse.table("readings")
+    if not table.exists():
+        table.replace(status.newest_per_channel(stored.read()).drop("emptied_at"))
         return
-    touched = _with_month(touched_days).select(_POINT_MONTH)
-    revised = days.read(days.partitions_of(touched)).join(touched, _POINT_MONTH, "left_semi")
-    months.replace_groups(touched, status.month_digests(revised))
+    known = table.read().join(updated, _CHANNEL, "left_semi")
+    latest = (F.max(name).alias(name) for name in ("newest", "emptied_at"))
+    channels = materialize_as_table(union_all([updated, known]).groupBy(_CHANNEL).agg(*latest))
+    is_doubtful = is_true(F.col("emptied_at") >= F.col("newest.read_at"))
+    if not (doubtful := channels.where(is_doubtful)).isEmpty():
+        channels = union_all([channels.where(~is_doubtful), _as_stored(stored, doubtful)])
+    table.upsert(channels.drop("emptied_at"))
+
+
+def _as_stored(stored: Table, channels: DataFrame) -> DataFrame:
+    """The true newest readings of channels. Earlier days are read only if that of their `newest` has none left."""
+
+    def newest_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = status.newest_per_channel(lookup(rows, wanted, wanted.columns, "left_semi", spread_by="read_at"))
+        return materialize_as_table(found.where(F.col("newest").isNotNull()))
+
+    days = channels.select(*_CHANNEL, F.col("newest.read_at").cast("date").alias("reading_day"))
+    found = newest_of(stored.read(stored.partitions_of(days)), days)
+    if not (lost := channels.select(_CHANNEL).join(found, _CHANNEL, "left_anti")).isEmpty():
+        found = found.unionByName(newest_of(stored.read(), lost))
+    return channels.select(_CHANNEL).join(found, _CHANNEL, "left")
 
 
 def _ticks(spark: SparkSession) -> DataFrame:
@@ -175,7 +196,7 @@ def _start(
         process(Run(warehouse, name, f"batch_{batch_no:010d}"), batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process_batch).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
 
 
@@ -186,23 +207,25 @@ def _load_and_revise_days(
     rules: SensorRules,
     table: str,
     summarise: Callable[[DataFrame], DataFrame],
-) -> DataFrame | None:
+    since: date | None = None,
+) -> None:
     """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings.
 
-    The table is first filled from all stored readings. From then on it follows only this stream's batches, and their
-    points and days are returned.
+    The table is first filled from all stored readings. From then on it follows only this stream's batches. Days
+    before `since` are not summarised.
     """
     stored, summaries = run.warehouse.table("readings"), run.warehouse.table(table)
     load = partial(sensor_loads.load_readings, run, batch, points, rules)
+    is_wanted = F.col("reading_day") >= since if since else F.lit(True)
     if not summaries.exists():
         load()
-        summaries.replace(_with_month(summarise(stored.read())))
-        return None
-    valid = readings.valid(readings.from_extract(batch), points, rules)
-    _, touched = run.together(load, lambda: materialize(valid.select("point_code", readings.reading_day()).distinct()))
-    revised = lookup(stored.read(stored.partitions_of(touched)), touched, _POINT_DAY, "left_semi", spread_by="read_at")
-    summaries.replace_groups(_with_month(touched), _with_month(summarise(revised)))
-    return touched
+        summaries.replace(_with_month(summarise(stored.read().where(is_wanted))))
+        return
+    days = readings.valid(readings.from_extract(batch), points, rules).select("point_code", readings.reading_day())
+    _, touched = run.together(load, lambda: materialize(days.where(is_wanted).distinct()))
+    if pieces := stored.partitions_of(touched):
+        revised = lookup(stored.read(pieces), touched, _POINT_DAY, "left_semi", spread_by="read_at")
+        summaries.replace_groups(_with_month(touched), _with_month(summarise(revised)))
 
 
 def _with_month(days: DataFrame) -> DataFrame:

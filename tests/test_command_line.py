@@ -17,6 +17,7 @@ from mainsight.sources.inputs import Inputs
 from mainsight.storage.warehouse import Warehouse
 from tests.building import at, picked, point, reading, sheet, unit, workbook_of, write_table
 from tests.comparing import assert_matches_sql, connect
+from tests.watching import table_files
 
 
 @pytest.fixture(scope="module")
@@ -68,11 +69,13 @@ def test_one_feed_can_be_loaded_alone(spark, small_data, warehouse):
 
 
 def test_views_read_the_stored_tables_and_can_be_published_again(spark, nights, small_data, tmp_path):
-    for name in ("zone_consumption", "loss_share"):
-        where = ["--inputs", small_data, "--warehouse", nights[0].root, "--output", str(tmp_path / name)]
+    written = table_files(nights[0].root)
+    for name in ("zone_consumption", "loss_share", "batch_status"):
+        where = ["--warehouse", nights[0].root, "--output", str(tmp_path / name)]
         assert main(["sql", *where, f"SELECT * FROM {name}"], spark) == 0
         assert assert_matches_sql(spark.read.parquet(str(tmp_path / name)), connect(small_data), sql.statement(name))
     assert not any("billing_export" in path for path in spark.table("zone_consumption").inputFiles())
+    assert table_files(nights[0].root) == written
 
 
 def test_the_status_map_is_refreshed_from_the_stored_readings(spark, nights, small_data):

@@ -1,6 +1,7 @@
 """Streams end with the rows of their batch forms, whatever the order of the batches, and across stops."""
 
 import os
+import random
 import time
 from datetime import datetime
 from itertools import count
@@ -8,14 +9,18 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mainsight.operators.sensors.status import point_status
 from mainsight.plans import sensor_loads
 from mainsight.plans.runs import REJECTED
 from mainsight.queries import sensor_feeds
 from mainsight.queries.defaults import AS_OF
+from mainsight.queries.derived import Derived
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import landing_roots
 from mainsight.streaming import sensors
 from tests.building import at, landed, picked, point, reading, series_file, write_table
+from tests.comparing import assert_same_rows, rows_of
+from tests.watching import table_files
 
 
 def backdate(path, days: int) -> None:
@@ -154,7 +159,7 @@ def test_the_status_map_follows_corrections_and_late_readings(warehouse, lists,
     assert picked(warehouse.read("point_status"), "status") == ["INACTIF", "INACTIF"]
 
 
-def test_a_correction_in_an_old_month_reaches_the_map_through_that_months_digest(warehouse, lists, deliver):
+def test_a_correction_in_an_old_month_reaches_the_map_without_any_day_digest(warehouse, lists, deliver):
     def after(*readings) -> float:
         stream = deliver("sensor_readings", *readings)
         sensors.maintain_point_status(warehouse, stream, lists.measure_points, lambda: AS_OF).awaitTermination()
@@ -165,3 +170,34 @@ def test_a_correction_in_an_old_month_reaches_the_map_through_that_months_digest
     warehouse.table("point_days").replace(warehouse.read("point_days").limit(0))
     sensors.age_point_status(warehouse, lists.measure_points, lambda: AS_OF).awaitTermination()
     assert picked(warehouse.read("point_status"), "point_code", "last_pressure")[0] == ("0001", 10)
+
+
+def test_the_state_store_holds_the_newest_readings_across_restarts(spark, inputs_of, warehouse, lists, deliver):
+    dice = random.Random(6)
+
+    def rival() -> dict:
+        kind, moment = dice.choice(["DEBIT", "PRESSION", "PRESSION", "INDEX"]), f"2026-03-{dice.choice([10, 26, 31])}"
+        return reading(f"{moment} 0{dice.randrange(2)}:00", dice.choice([None, *range(9)]), kind) | {
+            "point_code": dice.choice(["0001", "PCWIN_57"]),
+            "channel": f"{kind}_0{dice.randrange(2)}",
+            "extracted_at": at(f"2026-04-0{dice.randint(1, 3)}"),
+            **dict.fromkeys(("is_upstream", "is_downstream"), dice.random() < 0.6),
+        }
+
+    def run(rows: list) -> None:
+        stream = deliver("sensor_readings", *rows)
+        sensors.maintain_point_status(warehouse, stream, lists.measure_points, lambda: AS_OF).awaitTermination()
+
+    arrivals = [rival() for _ in range(150)]
+    for part in range(3):
+        run(arrivals[part::3])
+    digests = table_files(warehouse.root, "point_days")
+    run(late := [reading("2026-03-11", 3, "VOLUME"), reading("2026-03-27", 4)])
+    (rewritten,) = table_files(warehouse.root, "point_days") - digests
+    assert rewritten.parent.name == "reading_day=2026-03-27"
+
+    loaded = Derived(spark, inputs_of(sensor_readings=arrivals + late), measure_points=lists.measure_points).readings
+    expected = point_status(loaded, lists.measure_points, AS_OF)
+    assert_same_rows(rows_of(warehouse.read("point_status")), rows_of(expected))
+    state = spark.read.format("statestore").load(warehouse.stream_checkpoint("point_status_stream"))
+    assert picked(state, "key.point_code", "key.channel") == sorted({*picked(loaded, "point_code", "channel")})
