@@ -17,7 +17,12 @@ from mainsight.storage.warehouse import Warehouse
 UNKNOWN_POINTS_LISTED = 20
 UNKNOWN_AREAS_LISTED = 10
 # The column that tells with which run or file a row came.
-DELIVERIES = {"sensor_readings": "extracted_at", "billing_export": "file_name", "workbook_cells": "file_name"}
+DELIVERIES = {
+    "sensor_readings": "extracted_at",
+    "survey_readings": "extracted_at",
+    "billing_export": "file_name",
+    "workbook_cells": "file_name",
+}
 
 
 def reject_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,9 @@ WITH texts AS (
     SELECT 'sensor_readings' AS table_name, extracted_at::VARCHAR AS delivery, coalesce(COLUMNS(*)::VARCHAR, '')
     FROM sensor_readings
     UNION ALL BY NAME
+    SELECT 'survey_readings' AS table_name, extracted_at::VARCHAR AS delivery, coalesce(COLUMNS(*)::VARCHAR, '')
+    FROM survey_readings
+    UNION ALL BY NAME
     SELECT 'billing_export' AS table_name, file_name AS delivery, coalesce(COLUMNS(*)::VARCHAR, '')
     FROM billing_export
     UNION ALL BY NAME

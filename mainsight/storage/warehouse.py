@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainsight.operators.core.merge import SOURCE_ROW
 from mainsight.session import fresh_folder
 from mainsight.storage.buckets import BucketedTable
 from mainsight.storage.snapshots import Snapshots
@@ -97,7 +98,8 @@ class Warehouse:
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """The table as it is now, without what a revised list remembers of its input."""
+        return self.table(name).read().drop(SOURCE_ROW)
 
     def live(self, name: str) -> DataFrame:
         """The table through the catalog, where it follows later writes and Spark knows its buckets."""
