@@ -1,7 +1,7 @@
 """Sharding as vector bin packing, by the dot-product rule of Panigrahy et al. (2011).
 
 A group of equal texts demands bytes, tokens and rows, each measured in shares of one shard's capacity. It goes to
-the shard whose residual capacity has the highest dot product with that demand.
+the shard whose residual capacity has the highest dot product with that demand, among those that its bytes fit in.
 
 The rule is sequential, so the groups are dealt into lots of bounded size, and each task packs one lot into an equal
 share of the residual capacity. Groups of very different size must not meet in a lot, or the large ones would swamp
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.llm.distribution import spread_join
-from mainsight.llm.expressions import other_columns, word_count
+from mainsight.llm.expressions import other_columns, unused_name, word_count
 from mainsight.llm.tasks import ship_library
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.core.sequences import with_position
@@ -38,14 +38,13 @@ def assign_shards(
     tokens: Column | None = None,
     importance: tuple[float, float, float] = IMPORTANCE,
     groups_per_shard_and_lot: int = 512,
-    always_together: int = 64,
 ) -> DataFrame:
     """All columns but `text`, with `size` (UTF-8 bytes plus 1), `n_tokens`, `shard` and `slot`, both from 0.
 
     `tokens` counts a document's tokens and defaults to its words. Equal texts, of which null and empty are one,
-    share a shard. Only if there are more than `always_together`, and they exceed a shard's capacity, are they placed
-    one by one. Every row gets a slot of its own, also if its id is null or repeated. With fewer groups than shards,
-    some shards stay empty.
+    share a shard however many they are. They are placed one by one only where the bytes could not be even otherwise:
+    if together they exceed a shard's bytes, and one alone does not. Every row gets a slot of its own, also if its id
+    is null or repeated. With fewer groups than shards, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -66,8 +65,9 @@ def assign_shards(
     share = F.greatest(*(F.col(name) / float(limit) for name, limit in zip(DIMENSIONS, capacity, strict=True)))
 
     groups = materialize_as_table(facts.groupBy("group").agg(*_sums()))
-    # Fewer than `n_shards` groups can exceed the capacity in each dimension.
-    if oversized := [row.group for row in groups.where((share > 1) & (F.col("n_rows") > always_together)).collect()]:
+    overflows = (F.col("size") > float(capacity[0])) & (F.col("size") / F.col("n_rows") <= float(capacity[0]))
+    # Fewer than `n_shards` groups can exceed the capacity.
+    if oversized := [row.group for row in groups.where(overflows).collect()]:
         singly = F.when(F.col("group").isin(oversized), F.xxhash64("group", "row.doc_id"))
         facts = facts.withColumn("group", F.coalesce(singly, "group"))
         groups = materialize_as_table(facts.groupBy("group").agg(*_sums()))
@@ -82,19 +82,26 @@ def assign_shards(
     return numbered.select("row.*", "size", "n_tokens", "shard", (F.col("slot") - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write documents with unique ids to a new folder, as `shard=N` subfolders whose files follow the slots."""
-    placed = docs.drop("shard", "slot").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
+def write_shards(docs: DataFrame, n_shards: int, folder: str) -> None:
+    """Write every row of `docs` once to a new folder, as `shard=N` subfolders whose files follow the slots."""
+    key = unused_name(docs)
+    keyed = docs.withColumn(key, F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    texts = keyed.select(key, "text").dropDuplicates([key])
+    placed = assign_shards(keyed, n_shards).join(texts, key).drop(key)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
 def place_by_dot_product(demands: np.ndarray, residual: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """The shard of each demand, placed in the given order; ties go to the first shard."""
+    """The shard of each demand, placed in the given order; ties go to the first shard.
+
+    Only the shards that have room for its bytes compete, or failing that those with the most room.
+    """
     residual = residual.copy()
     shards = np.empty(len(demands), np.int32)
     for at, (demand, weighted) in enumerate(zip(demands, demands * importance, strict=True)):
-        shards[at] = best = (residual @ weighted).argmax()
+        has_room = residual[:, 0] >= min(demand[0], residual[:, 0].max())
+        shards[at] = best = np.where(has_room, residual @ weighted, -np.inf).argmax()
         residual[best] -= demand
     return shards
 

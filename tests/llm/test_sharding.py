@@ -1,7 +1,7 @@
 """Shards are even in bytes, tokens and rows, keep equal texts together and number their rows without gaps."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -42,10 +42,15 @@ def test_several_lots_and_tiers_add_up_to_even_shards(spark, without_broadcast):
     assert sorted(again.collect()) == sorted(rows)
 
 
-def test_copies_that_exceed_a_shard_are_split(spark):
-    texts = [*varied_texts(1000), *[prose(1, 40)] * 500, *[None] * 500]
+def test_copies_are_split_only_if_their_bytes_exceed_a_shard(spark):
+    texts = [*varied_texts(1000), *[prose(1, 40)] * 500]
     rows = assign_shards(documents(spark, enumerate(texts)), 8).collect()
-    assert len(rows) == 2000 and (spreads(rows, 8) < [0.02, 0.05, 0.05]).all()
+    assert len(rows) == 1500 and (spreads(rows, 8) < [0.02, 0.05, 0.05]).all()
+
+    texts += [None] * 500 + ["Page not found"] * 400
+    rows = sorted(assign_shards(documents(spark, enumerate(texts)), 8).collect())
+    assert [len({row.shard for row in rows[start : start + 500]}) for start in (1000, 1500, 2000)] == [8, 1, 1]
+    assert len(rows) == 2400 and spreads(rows, 8)[0] < 0.02
 
 
 def test_few_repeated_and_no_rows(spark):
@@ -55,8 +60,8 @@ def test_few_repeated_and_no_rows(spark):
 
 
 def test_written_shards_hold_the_texts(spark, tmp_path):
-    docs = documents(spark, enumerate(varied_texts(40)))
-    write_shards(docs, assign_shards(docs, 2), str(tmp_path / "shards"))
+    docs = documents(spark, [*enumerate(varied_texts(40)), (None, "no id"), (1, None), (1, ""), (1, "")])
+    write_shards(docs, 2, str(tmp_path / "shards"))
     assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == ["shard=0", "shard=1"]
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert sorted(written.select(*docs.columns).collect()) == sorted(docs.collect())
+    assert Counter(written.select(*docs.columns).collect()) == Counter(docs.collect())
