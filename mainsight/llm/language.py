@@ -20,7 +20,6 @@ from mainsight.llm.expressions import text_or_empty, with_fields
 from mainsight.llm.tasks import scramble, ship_library, text_chunks, to_lists
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1024
 
 _GRAM, _LETTER_BITS = 3, 21
 _GAP = 0
@@ -92,11 +91,11 @@ class LanguageProfiles:
         return np.where(lengths > 0, nearest, UNDETERMINED), cosines.max(axis=1).clip(0, 1)
 
 
-def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace()) -> LanguageProfiles:
+def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace(), max_languages: int = 8192) -> LanguageProfiles:
     """Bundle the texts of all rows with a `lang`. A language whose texts hold no letter is not learnt.
 
-    Each task sends one vector per language, however many rows that language has. Raises `ValueError` beyond
-    `MAX_LANGUAGES`, which bounds the model.
+    Each task sends one vector per language, however many rows that language has. `max_languages` bounds the model,
+    which is broadcast and takes eight bytes per language and dimension; with more, `ValueError` is raised.
     """
     ship_library(docs.sparkSession)
 
@@ -108,15 +107,15 @@ def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Languag
                 bundles = space.bundle(batch["text"][rows].to_pylist(), coded.indices.to_numpy().astype(np.int64))
                 for language, vector in zip(coded.dictionary.to_pylist(), bundles, strict=True):
                     sums[language] += vector.astype(np.int64)
-                _require_few(len(sums))
+                _require_few(len(sums), max_languages)
         if sums:
             yield pa.record_batch({"lang": list(sums), "vector": to_lists(np.stack(list(sums.values())))})
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
     parts = labelled.mapInArrow(bundle_by_language, "lang string, vector array<long>")
     totals = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
-    cells = totals.limit((MAX_LANGUAGES + 1) * space.dimensions).toArrow()
-    _require_few(len(cells) // space.dimensions)
+    cells = totals.limit((max_languages + 1) * space.dimensions).toArrow()
+    _require_few(len(cells) // space.dimensions, max_languages)
     cells = cells.sort_by([("lang", "ascending"), ("pos", "ascending")])
     prototypes = cells["total"].to_numpy().reshape(-1, space.dimensions).astype(float)
     learnt = prototypes.any(axis=1)
@@ -141,9 +140,9 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_fields(docs, identify(text_or_empty()))
 
 
-def _require_few(n_languages: int) -> None:
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values.")
+def _require_few(n_languages: int, max_languages: int) -> None:
+    if n_languages > max_languages:
+        raise ValueError(f"`lang` has more than {max_languages} values.")
 
 
 @cache

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.llm.distribution import bounded_sample
+from mainsight.llm.expressions import resized
 from mainsight.llm.tasks import equal_runs, ship_library, to_matrix
 from mainsight.operators.core.selection import keep_first
 from mainsight.session import materialize_as_table
@@ -94,12 +95,14 @@ def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 def build_index(
     vectors: DataFrame, *, sample_size: int = 16384, entries_per_cell: int = 32, max_centroids: int = 512, seed: int = 0
 ) -> MultiIndex:
-    """Index all `usable_vectors` of the most common length. The codebooks are fitted on `sample_size` of them."""
+    """Index all `usable_vectors`. The codebooks are fitted on `sample_size` of them.
+
+    Vectors shorter than the longest are filled up with zeros, so a product covers the components that both have.
+    """
     ship_library(vectors.sparkSession)
     vectors = materialize_as_table(vectors)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(F.size("vector") == dimensions)
+    dimensions, count = vectors.select(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
+    vectors = vectors.withColumn("vector", resized(F.col("vector"), dimensions))
 
     sample = to_matrix(bounded_sample(vectors, sample_size, "vec_id", seed, count).toArrow()["vector"], dimensions)
     n_centroids = max(min(round(math.sqrt(count / entries_per_cell)), max_centroids, len(sample)), 1)
@@ -148,7 +151,7 @@ def tune(index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.95, n_
 def search(index: MultiIndex, queries: DataFrame, k: int, n_entries: int, entries_per_block: int = 8192) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best entries other than its own id.
 
-    `queries` are `usable_vectors`; those of another length than the index find nothing. Each visits whole cells until
+    `queries` are `usable_vectors`; they are cut or filled up to the index's length. Each visits whole cells until
     it has met `n_entries`, and `k + 1` at least. The score is the inner product summed in order, in double
     precision, so equal vectors tie exactly, and ties go to the smaller id.
     """
@@ -261,7 +264,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Itera
 
 
 def _fitting(queries: DataFrame, index: MultiIndex) -> DataFrame:
-    return queries.select("vec_id", "vector").where(F.size("vector") == index.quantizer.dimensions)
+    return queries.select("vec_id", resized(F.col("vector"), index.quantizer.dimensions).alias("vector"))
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

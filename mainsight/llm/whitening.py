@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainsight.llm.expressions import resized
 from mainsight.llm.subspace import leading_eigenpairs
 from mainsight.llm.tasks import ship_library, to_lists, to_matrix
 from mainsight.session import materialize_as_table
@@ -56,12 +57,6 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
 
 
-def resized(vector: Column, length: int) -> Column:
-    """The vector as doubles, cut to `length` or filled up with zeros."""
-    zeros = F.array_repeat(F.lit(0.0), length - F.size(vector))
-    return F.slice(F.concat(vector.cast("array<double>"), zeros), 1, length)
-
-
 def fit_whitening(
     rows: DataFrame,
     n_components: int,

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from mainsight.llm import language, queries
+from mainsight.llm import queries
 from mainsight.llm.language import Hyperspace, learn_profiles, with_language
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 
@@ -52,10 +52,9 @@ def test_nothing_to_learn_from_and_nothing_to_identify(spark):
     assert with_language(documents(spark, []), profiles).collect() == []
 
 
-def test_a_column_of_too_many_languages_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+def test_a_column_of_too_many_languages_is_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
-        learn_profiles(documents(spark, [(number, "text", str(number)) for number in range(5)]))
+        learn_profiles(documents(spark, [(number, "text", str(number)) for number in range(5)]), max_languages=2)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):

@@ -19,7 +19,7 @@ def embeddings(spark, rows):
 
 def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
     def product(one, other) -> float:
-        return float(np.cumsum(np.multiply(one, other))[-1])
+        return float(np.cumsum(np.multiply(one[: len(other)], other[: len(one)]))[-1])
 
     found = []
     for query in sorted(query_ids):
@@ -43,8 +43,9 @@ def test_a_full_walk_is_exact_with_ties_a_crowded_cell_and_odd_rows(spark, many_
     chance = np.random.default_rng(1)
     vectors = {number: (chance.normal(size=7) * chance.uniform(0.2, 3)).tolist() for number in range(-50, 250)}
     vectors |= dict.fromkeys(range(300, 450), (3 * chance.normal(size=7)).tolist())
-    odd = [None, [], [0.0] * 7, [math.nan] * 7, [math.inf, *[1.0] * 6], [None, *[1.0] * 6], [1.0, 2.0]]
-    rows = [*vectors.items(), *zip(range(1000, 1070, 10), odd, strict=True), (0, vectors[0]), (None, [9.0] * 7)]
+    vectors |= {number: (2 * chance.normal(size=number % 3 + 2)).tolist() for number in range(500, 540)}
+    odd = [None, [], [0.0] * 7, [math.nan] * 7, [math.inf, *[1.0] * 6], [None, *[1.0] * 6]]
+    rows = [*vectors.items(), *zip(range(1000, 1060, 10), odd, strict=True), (0, vectors[0]), (None, [9.0] * 7)]
     usable = usable_vectors(with_clashing_columns(embeddings(spark, rows)))
     index = build_index(usable, sample_size=200, entries_per_cell=8)
     assert index.cell_sizes.sum() == len(vectors)
