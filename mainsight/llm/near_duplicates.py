@@ -5,16 +5,15 @@
 3. Each member of a bucket is verified against one pivot. This is linear in the bucket, and settles the usual case:
    a mass of near copies of one text.
 4. Buckets whose members still lie in several groups are finished exactly, in tiles of bounded size. Members of the
-   bucket's largest group need no comparison with each other. A tile first sees signatures only, then the full sets
-   of the members that may have a partner, and it returns only the links that unite something.
-5. Pages that share a template crowd the same buckets without being near. Before such buckets are tiled, their members'
+   bucket's largest group need no comparison with each other. A tile first sees outlines only, which bound the overlap
+   exactly, then the full sets of the members that may have a partner. It returns only the links that unite something.
+5. Pages that share a template crowd the same buckets without being near. So before any bucket is tiled, its members'
    own shingles are counted. Members with so many that no two of them can be near are aloof, and are never compared.
 
 No bucket is capped or gathered, and no list of all its pairs is made. Only step 4 can grow faster than the input,
 when very many distinct texts are all just short of the threshold and yet have hardly a shingle of their own.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -39,8 +38,7 @@ SHINGLES_PER_BLOCK = 1 << 20
 _CHUNK_BYTES, _CHUNK_ROWS = 512 << 10, 512
 # What a member of a tile weighs beside its shingles. It limits a block to 1,024 members.
 _MEMBER_WEIGHT = 1024
-# Counting a set's own shingles shuffles about as many bytes as sending the set to this many tiles.
-_CROWDED_BLOCKS = 4
+_OUTLINE_BITS = 2048
 _TILE = ("bucket", "low_block", "high_block")
 _MEMBER = ("doc_id", "label", "aloof")
 
@@ -67,12 +65,6 @@ class Similarity:
     def n_slots(self) -> int:
         return self.n_bands * self.band_slots
 
-    @property
-    def least_agreement(self) -> float:
-        """Five standard deviations below the number of slots in which a pair at the threshold agrees."""
-        expected = self.n_slots * float(self.threshold)
-        return expected - 5 * math.sqrt(expected * (1 - float(self.threshold)))
-
     def holds(self, shared, sizes):
         """Whether two sets with `shared` common elements and `sizes` together are near; for columns and arrays."""
         return shared * self.threshold.denominator >= (sizes - shared) * self.threshold.numerator
@@ -128,30 +120,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _describe(texts: DataFrame, similarity: Similarity, columns: Callable[..., dict], schema: str) -> DataFrame:
-    """`doc_id`, `n_shingles` and the `columns` that follow from each text's set and signature."""
+    """`doc_id`, `n_shingles` and the `columns` that follow from each text's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_chunks(batch["text"], _CHUNK_BYTES, _CHUNK_ROWS):
                 sets = ShingleSets.of(batch["text"][rows], similarity.shingle_words)
-                described = columns(sets, signatures(sets, similarity.n_slots, similarity.seed), similarity)
+                described = columns(sets, similarity)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_shingles": sets.sizes, **described})
 
     texts = texts.select("doc_id", text_or_empty().alias("text"))
     return texts.mapInArrow(describe, f"doc_id long, n_shingles long, {schema}")
 
 
-def _sketch(sets: ShingleSets, minima: np.ndarray, similarity: Similarity) -> dict:
+def _sketch(sets: ShingleSets, similarity: Similarity) -> dict:
     return {
         "set_key": [xxhash.xxh3_128_digest(elements.tobytes()) for elements in sets.each()],
-        "buckets": to_lists(band_keys(minima, similarity.n_bands)),
+        "buckets": to_lists(band_keys(signatures(sets, similarity.n_slots, similarity.seed), similarity.n_bands)),
     }
 
 
-def _detail(sets: ShingleSets, minima: np.ndarray, _: Similarity) -> dict:
-    """An outline is the last byte of every slot: equal slots still agree, and others rarely do."""
+def _detail(sets: ShingleSets, _: Similarity) -> dict:
+    """Every shingle flips one bit of the outline. Two sets differ in at least as many shingles as these do in bits."""
+    bits = np.repeat(np.arange(len(sets.sizes)) * _OUTLINE_BITS, sets.sizes) + sets.elements % _OUTLINE_BITS
+    flips = np.bincount(bits, minlength=len(sets.sizes) * _OUTLINE_BITS).reshape(-1, _OUTLINE_BITS)
     return {
-        "outline": [row.tobytes() for row in minima.astype(np.uint8)],
+        "outline": [row.tobytes() for row in np.packbits(flips.astype(np.uint8) & 1, axis=1)],
         "shingles": pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.elements),
     }
 
@@ -219,31 +213,48 @@ def _aloof_members(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     Such a set falls short even with a partner of its size that has all its other shingles. Two of them have at most
     the mean of those counts in common, so they fall short as well. An id with several texts is never aloof.
     """
-    holders = (
-        crowd.select(F.explode("shingles").alias("shingle"), "doc_id")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"))
+    n_slices = (crowd.select(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BLOCK + 1
+    slices = crowd.select("doc_id", "shingles").mapInArrow(
+        lambda batches: _slices(batches, n_slices), "slice long, shingles array<long>, holders array<long>"
     )
-    own = holders.where(F.col("n_holders") == 1).groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    counts = slices.groupBy("slice").applyInArrow(_count_own, "doc_id long, n_own long")
+    own = counts.groupBy("doc_id").agg(F.sum("n_own").alias("n_own"))
     sizes = crowd.groupBy("doc_id").agg(F.count("*").alias("n_texts"), F.min("n_shingles").alias("size"))
     falls_short = ~similarity.holds(F.col("size") - F.col("n_own"), 2 * F.col("size"))
     return materialize_as_table(own.join(sizes, "doc_id").where(falls_short & (F.col("n_texts") == 1)).select("doc_id"))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.RecordBatch]:
+    """A batch's distinct shingles in lists by their hash, each with its holder, which is null if there are several."""
+    for batch in batches:
+        shingles, holders = pc.list_flatten(batch["shingles"]).to_numpy(), pc.list_parent_indices(batch["shingles"])
+        distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+        order = np.argsort(distinct % n_slices, kind="stable")
+        slices, starts = np.unique(distinct[order] % n_slices, return_index=True)
+        sole = batch["doc_id"].take(holders.take(pa.array(firsts[order], mask=counts[order] > 1)))
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (distinct[order], sole))
+        yield pa.record_batch([slices, *lists], names=["slice", "shingles", "holders"])
+
+
+def _count_own(lists: pa.Table) -> pa.Table:
+    _, firsts, counts = np.unique(pc.list_flatten(lists["shingles"]).to_numpy(), return_index=True, return_counts=True)
+    holders = pc.list_flatten(lists["holders"]).take(firsts[counts == 1]).drop_null()
+    return pa.table(holders.value_counts().flatten(), names=["doc_id", "n_own"])
+
+
 def _tiles(members: DataFrame, details: DataFrame, similarity: Similarity, shingles_per_block: int) -> DataFrame:
     """The tiles of the unsettled buckets, with each member's `doc_id`, `label` and whether it is `aloof`.
 
     Members outside the largest side fill the first blocks, and a tile pairs one of those with any block. The tiles
-    are thus linear in a bucket with few outer blocks, and only the other buckets are searched for aloof members.
-    That choice changes the work, never the links.
+    are thus linear in a bucket whose members are mostly of one group, or mostly aloof.
     """
     outer, inner, in_largest = F.col("outer_blocks"), F.col("inner_blocks"), _side().eqNullSafe(F.col("largest"))
+    crowd = spread_join(members, _unsettled_buckets(members, shingles_per_block), "bucket", spread_by="doc_id")
+    aloof = _aloof_members(filter_by_ids(details, crowd.where(~in_largest)), similarity)
+    members = members.drop("aloof").join(aloof.withColumn("aloof", F.lit(True)), "doc_id", "left")
+    members = materialize_as_table(members.fillna({"aloof": False}))
     unsettled = _unsettled_buckets(members, shingles_per_block)
-    if not (crowded := unsettled.where(outer > _CROWDED_BLOCKS)).isEmpty():
-        crowd = spread_join(members, crowded, "bucket", spread_by="doc_id").where(~in_largest)
-        aloof = _aloof_members(filter_by_ids(details, crowd), similarity).withColumn("aloof", F.lit(True))
-        members = materialize_as_table(members.drop("aloof").join(aloof, "doc_id", "left").fillna({"aloof": False}))
-        unsettled = _unsettled_buckets(members, shingles_per_block)
 
     is_inner, draw = in_largest & (inner > 0), F.xxhash64("doc_id")
     paired = spread_join(members, unsettled, "bucket", spread_by="doc_id").select(
@@ -258,7 +269,7 @@ def _tiles(members: DataFrame, details: DataFrame, similarity: Similarity, shing
 
 def _tile_links(tiles: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = (
-        tiles.join(details.select("doc_id", "outline"), "doc_id")
+        tiles.join(details.select("doc_id", "n_shingles", "outline"), "doc_id")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _screen_tile(tile, similarity), tiles.schema.toNullable())
     )
@@ -270,16 +281,18 @@ def _tile_links(tiles: DataFrame, details: DataFrame, similarity: Similarity) ->
 
 
 def _plausible_partners(tile: pa.Table, labels: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-    """Members with those of other groups whose outlines agree enough, each pair once. `labels` may change meanwhile."""
-    outlines = raw_bytes(tile["outline"].combine_chunks())[0].reshape(len(tile), similarity.n_slots)
+    """Members with those of other groups that the outlines allow, each pair once. `labels` may change meanwhile."""
+    outlines = raw_bytes(tile["outline"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
+    sizes = tile["n_shingles"].to_numpy()
     names, counts = np.unique(labels, return_counts=True)
     aloof, waiting = tile["aloof"].to_numpy(), np.ones(len(tile), bool)
     largest_side = max(aloof, labels == names[counts.argmax()], key=np.count_nonzero)
     for member in np.flatnonzero(~largest_side):
         waiting[member] = False
         others = np.flatnonzero(waiting & (labels != labels[member]) & ~(aloof & aloof[member]))
-        agreement = (outlines[others] == outlines[member]).view(np.uint8).sum(axis=1, dtype=np.uint16)
-        if len(partners := others[agreement >= similarity.least_agreement]):
+        flipped = np.bitwise_count(outlines[others] ^ outlines[member]).sum(axis=1, dtype=np.int64)
+        differing, total = np.maximum(flipped, np.abs(sizes[others] - sizes[member])), sizes[others] + sizes[member]
+        if len(partners := others[similarity.holds((total - differing) // 2, total)]):
             yield member, partners
 
 
@@ -287,7 +300,7 @@ def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     has_partner = np.zeros(len(tile), bool)
     for member, partners in _plausible_partners(tile, tile["label"].to_numpy(), similarity):
         has_partner[member] = has_partner[partners] = True
-    return tile.filter(has_partner).drop_columns("outline")
+    return tile.filter(has_partner).drop_columns(["n_shingles", "outline"])
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -121,6 +121,16 @@ def test_pages_that_share_only_a_template_are_not_paired(spark, monkeypatch):
     assert {row.low_block for row in seen} == {0} and max(row.high_block for row in seen) > 3
 
 
+def test_the_outlines_never_rule_out_a_near_pair():
+    for size in (5, 50, 500, 50_000):
+        original = [f"w{number}" for number in range(size)]
+        texts = [original, original[size // 5 :], [f"x{word}" for word in original[:400]]]
+        sets, similarity = ShingleSets.of(pa.array(map(" ".join, texts)), 1), Similarity(shingle_words=1)
+        tile = pa.table({**near_duplicates._detail(sets, similarity), "n_shingles": sets.sizes, "aloof": [False] * 3})
+        pairs = near_duplicates._plausible_partners(tile, np.arange(3), similarity)
+        assert [{member, *partners} for member, partners in pairs] == [{0, 1}]
+
+
 def test_an_id_with_several_texts_is_never_aloof(spark):
     sets = [(1, [*range(6), 10, 11]), (2, [*range(6), 20, 21]), (2, list(range(9))), (3, [*range(9), 30])]
     rows = [(doc_id, len(own), own) for doc_id, own in sets]
