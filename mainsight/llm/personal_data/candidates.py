@@ -17,6 +17,13 @@ KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 32, 12
 
+# The names of secrets are everyday words, so they count only right before the value.
+_SECRET_NAMES = (
+    r"passw(?:or[dt]|d)|passphrase|\bpwd|mot de passe|contraseña|secret|token|bearer"
+    r"|(?:api|access|auth|private|secret)[ _-]?key"
+)
+_ASSIGNED = r"""["']?(?: is| ist| est| es)? ?[:=]? ?["']?\z"""
+
 # Words that announce each kind in English, German, French and Spanish, and words that announce harmless figures.
 _CUES = {
     "email": "mail|contact|write|kontakt|courriel|correo",
@@ -25,7 +32,7 @@ _CUES = {
     "phone": r"phone|\bt[eé]l|\bcall|mobil|\bfax|\bcell|handy|llam",
     "iban": "iban|account|bank|konto|compte|cuenta",
     "national_id": r"\bssn|social|\btax|passport|ausweis|\bdni",
-    "secret": r"passw|\bpwd|secret|token|key\b|bearer|passe\b|contraseña",
+    "secret": rf"(?:{_SECRET_NAMES}){_ASSIGNED}",
 }
 _HARMLESS_CUES = r"order|invoice|isbn|version|serial|commit|\bsha|\bmd5|checksum|\bsku|\bref|total|ticket|track|page"
 
@@ -157,18 +164,22 @@ def _matches(text: Column, generator: Generator) -> Column:
 
 def _features(match: Column) -> list[Column]:
     kind, value, before, after = (match[name] for name in ("kind", "value", "before", "after"))
-    counts = [F.regexp_count(value, F.lit(signs)) for signs in ("[0-9]", "[a-z]", "[A-Z]", " ", r"\.", "-", ":", "/")]
+    counted = ("[0-9]", "[a-z]", "[A-Z]", " ", r"\.", "-", ":", "/", "_")
+    counts = [F.regexp_count(value, F.lit(signs)) for signs in counted]
     shapes = (
         r"^[+(0]",
         r"^[0-9a-f]+$",
         r"^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$",
         r"^[12][0-9]{3}[./-][0-9]{2}[./-][0-9]{2}\b|^[0-9]{1,2}[./-][0-9]{2}[./-][12][0-9]{3}\b",
         r"^(?:AKIA|gh[pos]_|sk[-_]|xox[abp]-)",
+        r"^\P{L}*+\p{L}\p{Ll}*+(?:[\P{L}&&\D]++\p{L}\p{Ll}*+|\p{Lu}\p{Ll}{2,}+)*+[\P{L}&&\D]*+$",
+        r"[(\[{<>}\])]",
     )
     formats = [F.length(value), *counts, *(value.rlike(shape) for shape in shapes), _is_card(value), _is_iban(value)]
     context = [
         F.coalesce(*(F.when(kind == name, before.rlike(cues)) for name, cues in _CUES.items())),
         before.rlike(_HARMLESS_CUES),
+        before.rlike(rf"\bkey{_ASSIGNED}"),
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"(?:[\w/#$€]|\w[.-])\z"),
         after.rlike(r"^(?:[\w/@%]|[.-]\w)"),

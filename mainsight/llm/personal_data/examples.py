@@ -2,7 +2,8 @@
 
 Every value is drawn at random from a mask, so none belongs to anyone. A form that speaks for itself, such as a
 telephone number with an area code in brackets, is labelled wherever it stands. A form that could be anything, such
-as nine bare digits, is labelled only after words that announce it, and also appears unlabelled without them.
+as nine bare digits, is labelled only after words that announce it, and also appears unlabelled without them. The hard
+negatives are what prose and code put after the same words: ordinary words, names of variables, calls and placeholders.
 """
 
 import random
@@ -30,6 +31,8 @@ _LEADS = {
     "national_id": ("SSN ", "SSN: ", "social security number ", "tax id ", "passport no. "),
     "secret": ("password=", "password: ", 'token = "', "api_key='", "secret: ", "Bearer ", "Passwort: ", "pwd="),
 }
+_KEY_LEADS = ("key: ", "key=", "primary key: ", "sort key=", 'key = "')
+_MISLEADING = ("Turkey: ", "hockey: ", "secretary: ", "tokenizer=", "token type: ", "password policy: ", "secret file=")
 _HARMLESS_LEADS = (
     *("order ", "invoice no. ", "ISBN ", "version ", "serial: ", "commit ", "sha256=", "checksum: ", "ref ", "total: "),
     *("ticket #", "tracking ", "pages ", "$", "name=", 'title = "', "note: ", "colour: ", "id=", "example.org/"),
@@ -55,16 +58,32 @@ def _with_iban_digits(account: str) -> str:
 
 @dataclass(frozen=True)
 class _Form:
-    """Masks of one `kind`, or of harmless values if that is None."""
+    """Masks of one `kind`, or of harmless values if that is None. With `leads`, it only follows one of these."""
 
     kind: str | None
     masks: tuple[str, ...]
     needs_lead: bool = False
     finish: Callable[[str], str] = str
+    leads: tuple[str, ...] = ()
 
 
 _CARDS = ("!###############", "!### #### #### ####", "!###-####-####-####", "!###.####.####.####")
 _ACCOUNTS = ("DE00 #### #### #### #### ##", "ES00" + 20 * "#", "GB00^^^^" + 14 * "#")
+_KEYS = ("#" + 17 * "&", "#" + 31 * "&", "#" + 39 * "&", "#" + 63 * "&", "#" + 39 * "%", 23 * "*" + "#")
+_PASSWORDS = ("^~~~~~##", "~~~~~~#", "^~~~~~~~####", "^~#~~#~!", 11 * "*" + "#")
+_WORDS = (*("~" * length for length in (6, 8, 10, 13, 17)), "^~~~~~", "^~~~~~~~~~", "^^^^^^^^", "~~~~-~~~~~~")
+_CODE = (
+    *("~~~~~~~~_~~", "~~~_~~~~_~~~~~", "~~~~^~~~~", "^^^^_^^^_^^^", "~~~~.~~~~~~~~", "~~~~~_~~~#", "~~~~.~~~#"),
+    *("~~~~~~~()", "~~~~.~~~(~~~~", "~~~~~~[#]", "~~~~##(~~)", "~~~~~~)", "<~~~~~~~~>", "${^^^^^^}", "{~~~~~}"),
+)
+_CALLS = (
+    *("~~~~[#]", "~~~~~[~+#]", "~~~~~~~[~~~~~~-#]", "~~~~.~~~~(#)", "~~~~~~~~.~~~~~~~~~(#))", "~~~~._~~.~~~~(#)[#]"),
+    *("~~~~.~~~~~~~~~(~~~(~~~))", "~~~~~().~~~~~~~~~~(~~~~~~~", "^~~~~~~~~._~~~~_~~~)", "_~~~~~~~~_~~~~.~~~(~~~~"),
+)
+_NAMES = (
+    *("^^^_^^^^^^_^^^_###_^^^", "^~~~^~~~~##^~~~~~~", "_~~~_~~~~~~~##_~~~~~", "~~~##_##-~~~~~-~~~", "^^^-####-#"),
+    *("~~~~~~~~~~~_~~~~~~~~~~_~~~~~~~~_~#_~~~~~~~", "^^^#^~~~~~~~~^~~~~~", "#:#:#", "::#", "#::-#", "0/!#"),
+)
 _FORMS = (
     _Form("email", ("~~~~~ [at] ~~~~~~ [dot] org", "~~~.~~~~~(at)~~~~~.com", "~~~~## {AT} ~~~~ {DOT} net")),
     _Form("ip", ("2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2###:&&&::&&&&:&&&:&&&&", "fe80::&&&&:&&&&:&&&&:&&&&")),
@@ -77,8 +96,15 @@ _FORMS = (
     _Form("national_id", ("!##-##-####",)),
     _Form("national_id", ("!########", "!## ## ####"), needs_lead=True),
     _Form("secret", ("AKIA" + 16 * "%", "AKIA" + 16 * "^", "ghp_" + 35 * "*" + "#", "sk-#" + 31 * "*")),
-    _Form("secret", ("#" + 17 * "&", "#" + 31 * "&", "#" + 39 * "&", "#" + 63 * "&", 23 * "*" + "#"), needs_lead=True),
-    _Form("secret", ("^~~~~~##", "~~~~~~~#", 11 * "*" + "#"), needs_lead=True),
+    _Form("secret", _KEYS, needs_lead=True),
+    _Form("secret", _KEYS, leads=_LEADS["secret"] + _KEY_LEADS),
+    _Form("secret", _PASSWORDS, needs_lead=True),
+    _Form(None, _PASSWORDS + _WORDS, leads=_KEY_LEADS + _MISLEADING),
+    _Form(None, _WORDS, leads=_LEADS["secret"]),
+    _Form(None, _CODE, leads=_LEADS["secret"] + _KEY_LEADS),
+    _Form(None, _CALLS, leads=_LEADS["secret"] + _KEY_LEADS),
+    _Form(None, _NAMES),
+    _Form(None, ("0!/0!/20##", "0!.1#.20##", "20##-0!-0!", "0!.3#", "1#.4#"), leads=_LEADS["phone"]),
     _Form(None, ("20##-0!-1#", "1#.0!.19##", "1#/0!/20##", "20##-0!-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "20##")),
     _Form(None, ("!.#", "!.##.##", "!.##", "!#", "!##", "!####", "! ### ###", "!##.###.###", "!#.######", "!#-!#")),
     _Form(None, ("978-#-###-#####-#", "!##.9##.#.##", "!# !# !# !# !#", "!####-####", "^^##" + 14 * "#")),
@@ -87,7 +113,7 @@ _FORMS = (
 )
 
 
-def made_up_examples(count: int = 2500, seed: int = 0) -> list[dict]:
+def made_up_examples(count: int = 3200, seed: int = 0) -> list[dict]:
     """Rows of `text` and its `spans`, each with `kind`, `start` and `end`."""
     chance = random.Random(seed)
     return [_example(chance, _FORMS[number % len(_FORMS)]) for number in range(count)]
@@ -101,7 +127,9 @@ def _example(chance: random.Random, form: _Form) -> dict:
         return " ".join(chance.choices(_FILLERS, k=chance.randint(1, 6)))
 
     value, kind = form.finish(drawn(chance.choice(form.masks))), form.kind
-    if kind and chance.random() < 0.5:
+    if form.leads:
+        lead = chance.choice(form.leads)
+    elif kind and chance.random() < 0.5:
         lead = chance.choice(_LEADS[kind])
     elif kind and not form.needs_lead:
         lead = ""

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainsight.llm.personal_data.boosting import BoostedTrees
+from mainsight.llm.personal_data.candidates import KINDS
 from mainsight.llm.personal_data.detection import (
     LABELLED_SCHEMA,
     default_detector,
@@ -20,6 +21,7 @@ from mainsight.llm.personal_data.detection import (
 )
 from mainsight.llm.personal_data.examples import made_up_examples
 from tests.llm.corpora import ODD_TEXTS, documents, is_native, prose, with_clashing_columns
+from tests.llm.labelled_text import HAND_LABELLED, MARK
 
 
 def plain_spans(text: str) -> set[tuple[str, int, int]]:
@@ -68,6 +70,21 @@ def test_precision_and_recall_on_unseen_examples(spark):
     assert len(taken & true) >= 0.95 * max(len(taken), len(true))
 
 
+def test_precision_and_recall_per_kind_on_text_labelled_by_hand(spark):
+    texts, true = [], set()
+    for number, marked in enumerate(HAND_LABELLED):
+        texts.append(MARK.sub(r"\2", marked))
+        for mark in MARK.finditer(marked):
+            start = len(MARK.sub(r"\2", marked[: mark.start()]))
+            true.add((mark[1], texts[number], start, start + len(mark[2])))
+    found = zip(texts, spans_of(spark, texts), strict=True)
+    taken = {(span.kind, text, span.start, span.end) for text, spans in found for span in spans}
+    assert taken - true == set()
+    for kind in KINDS:
+        wanted = {span for span in true if span[0] == kind}
+        assert len(wanted & taken) >= 0.75 * len(wanted) > 0, wanted - taken
+
+
 def test_redaction_depends_on_format_and_context(spark):
     changed = {
         "😀 mail ann@example.org,\ufeff or 10.0.0.1\ufeff!": "😀 mail [EMAIL],\ufeff or [IP]\ufeff!",
