@@ -10,7 +10,8 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.llm.expressions import other_columns, text_or_empty
@@ -23,6 +24,7 @@ from mainsight.session import materialize_as_table
 Pattern = dict[int, int]
 
 _PIECES_PER_BLOCK, _LEAST_BLOCKS = 1_000_000, 32
+_BLOCK_BITS = 20
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -73,11 +75,34 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    """One row per sequence: its `ids`, and as `pieces` their other columns in order, as attention masks need them."""
+    pieces = F.sort_array(F.collect_list(_piece_in_sequence(packed))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    members = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *members)
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.about").alias("pieces"))
+
+
+def training_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+    """From documents to `assemble_sequences`. A piece has `doc_id`, `copy`, `piece`, `start`, `length` and `offset`.
+
+    `copy` numbers from 0 the rows that share an id or lack one, so every row can be put together again. The packing
+    is planned without the ids. These travel compressed, and a piece that fills a sequence is not shuffled again.
+    """
+    cut = cut_into_pieces(docs, tokenizer_path, end_id, capacity)
+    compressed, serial = F.arrow_udf(_compressed, "binary"), F.monotonically_increasing_id()
+    stored = materialize_as_table(cut.withColumns({"ids": compressed("ids"), "serial": serial}))
+    # The pieces of a row are made one after another.
+    pieces = stored.drop("ids").withColumn("origin", F.col("serial") - F.col("piece"))
+    rows = pieces.where(F.col("piece") == 0).select("doc_id", "origin")
+    copies = with_position(rows, "copy", group=["doc_id"], order=["origin"], block=F.shiftright("origin", _BLOCK_BITS))
+    layout = pack_pieces(pieces.join(copies.select("origin", (F.col("copy") - 1).alias("copy")), "origin"), capacity)
+
+    packed = stored.select("serial", "length", "ids").join(materialize_as_table(layout), ["serial", "length"])
+    packed = packed.select("sequence_id", "ids", "doc_id", "copy", "piece", "start", "length", "offset")
+    is_full, alone = F.col("length") == capacity, F.array(_piece_in_sequence(packed)["about"])
+    sequences = assemble_sequences(packed.where(~is_full))
+    sequences = sequences.union(packed.where(is_full).select("sequence_id", "ids", alone))
+    return sequences.mapInArrow(_decompressed, sequences.schema.toNullable())
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
@@ -136,6 +161,32 @@ def fullest_combination(stock: Mapping[int, int], room: int) -> Pattern:
     return combination
 
 
+def _piece_in_sequence(packed: DataFrame) -> Column:
+    return F.struct("offset", other_columns(packed, "sequence_id", "ids").alias("about"), "ids")
+
+
+def _compressed(pieces: pa.Array) -> pa.Array:
+    """A frame per piece. Its ids' first bytes come first, then their second, so that the unused ones cost nothing."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    planes = (np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T for ids in pieces.to_pylist())
+    return pa.array((compressor.compress(own.tobytes()) for own in planes), pa.binary())
+
+
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+
+    def pieces(frames: bytes) -> Iterator[bytes]:
+        while frames:
+            frame = decompressor.decompressobj()
+            yield np.frombuffer(frame.decompress(frames), np.uint8).reshape(ID_TYPE.itemsize, -1).T.tobytes()
+            frames = frame.unused_data
+
+    for batch in batches:
+        for rows in text_chunks(batch["ids"], CHUNK_BYTES, CHUNK_ROWS):
+            ids = pa.array([b"".join(pieces(frames)) for frames in batch["ids"][rows].to_pylist()], batch["ids"].type)
+            yield batch[rows].set_column(batch.schema.get_field_index("ids"), "ids", ids)
+
+
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
     """For each length of each pattern: the ranks of the pieces that it takes, and where the first of them goes."""
     rows, next_rank, sequence = [], {}, 0

@@ -18,7 +18,7 @@ from mainsight.llm import (
     token_store,
     whitening,
 )
-from mainsight.llm.expressions import number_array, with_fields
+from mainsight.llm.expressions import number_array, resized, with_fields
 from mainsight.llm.personal_data import detection
 from mainsight.llm.personal_data.candidates import KINDS
 from mainsight.llm.tokenizing import tokenizer_file
@@ -27,7 +27,7 @@ from mainsight.session import fresh_folder, use_all_cores
 log = logging.getLogger(__name__)
 
 N_SHARDS = 8
-SEQUENCE_LENGTH = 2048
+PACKING_VOCABULARY, PACKING_END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 0, 2048
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 N_NEIGHBOURS, QUERY_STRIDE = 20, 20
 QUALITY_THRESHOLD = 0.3
@@ -85,7 +85,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return sequence_layout(read_documents(spark, folder))
+    docs = read_documents(spark, folder)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_VOCABULARY), PACKING_END_ID, SEQUENCE_LENGTH)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +148,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     usable = read_table(spark, folder, "embeddings").where(whitening.is_usable(F.col("embedding")))
     dimension = usable.select(F.max(F.size("embedding"))).first()[0] or 0
-    on_grid = F.transform(whitening.resized(F.col("embedding"), dimension), _on_grid)
+    on_grid = F.transform(resized(F.col("embedding"), dimension), _on_grid)
     vectors = with_fields(usable, F.struct(on_grid.alias("embedding"))).select("vec_id", "embedding")
     vectors = vectors.where(whitening.is_usable(F.col("embedding")))
     model = whitening.fit_whitening(vectors, N_COMPONENTS)
@@ -197,10 +199,9 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, mixing.water_fill(sources, MIX_VOLUME, MAX_EPOCHS))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The production packing of `docs`, with a checksum in place of each piece's ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_LENGTH)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The production packing of `docs`, with its ids."""
+    return packing.training_sequences(docs, tokenizer_file(PACKING_VOCABULARY), PACKING_END_ID, SEQUENCE_LENGTH)
 
 
 def _in_fold(remainder: int, of: int) -> Column:

@@ -1,11 +1,14 @@
 """Every stage's decisions take effect, also on odd and empty tables. The personal data is made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from mainsight.llm.tokenizing import tokenizer_file
 from mainsight.session import materialize_as_table
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, with_clashing_columns
 
@@ -31,6 +34,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
         docs = materialize_as_table(stage(spark, docs, folder))
         results[name] = docs.collect()
         assert name == "packing" or docs.dtypes == columns
+    sequences = results.pop("packing")
     ids = {name: Counter(row.doc_id for row in result) for name, result in results.items()}
 
     assert ids["quality"] == Counter([*GOOD, 3, 200, 201, 202, 203, None])
@@ -39,8 +43,23 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     assert changed.text.endswith("Mail [EMAIL] now.") and changed.n_chars == len(changed.text)
     before, after = (sum(len(row.text.split()) for row in results[name]) for name in ("personal_data", "mixing"))
     assert after == pytest.approx(1.5 * before, rel=0.1) and max(ids["mixing"].values()) == 2
-    assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["mixing"]
-    assert max(row.offset + row.length for row in results["packing"]) == 2048
+
+    pieces = defaultdict(dict)
+    for sequence in sequences:
+        tokens = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(tokens) == sum(piece.length for piece in sequence.pieces) <= 2048
+        for piece in sequence.pieces:
+            pieces[piece.doc_id, piece["copy"]][piece.start] = tokens[piece.offset :][: piece.length]
+    whole = {row: [token for start in sorted(own) for token in own[start]] for row, own in pieces.items()}
+    decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
+    decoded = Counter((doc_id, decode(tokens[:-1]), tokens[-1]) for (doc_id, _), tokens in whole.items())
+    assert decoded == Counter((row.doc_id, row.text, 0) for row in results["mixing"])
+    assert {copy for _, copy in whole} == {0, 1} and max(len(sequence.ids) for sequence in sequences) == 4 * 2048
+
+
+def test_redaction_needs_no_length_column(spark, folder):
+    docs = documents(spark, [(1, "Mail ann@example.org")]).drop("n_chars")
+    assert corpus_pipeline.redact_personal_data(spark, docs, folder).collect() == [(1, "Mail [EMAIL]", None, None)]
 
 
 def test_an_empty_corpus_runs_through(spark, folder):
