@@ -2,7 +2,8 @@
 
 Every stage takes the session, its documents and the folder of input tables. Each result is written to the shared
 folder and read again, so a stage works on exactly what the one before it kept, and a lost executor repeats nothing
-of the earlier stages. All stages but the last return the columns of their documents.
+of the earlier stages. All stages but the last return the columns of their documents. They need only `doc_id`,
+`text` and `source`; other columns pass through under whatever name, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +16,50 @@ from mainsight.session import materialize_as_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled neighbours vote down."""
+    """Drop the documents that their nearest labelled neighbours vote down.
+
+    A null text is judged as an empty one. Repeated rows share their fate, and a row without id is judged like any.
+    """
     model = quality.fit_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     score = f"{unused_name(docs)}_score"
     return quality.with_quality(docs, model, score).where(F.col(score) >= queries.QUALITY_THRESHOLD).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of every group that shares four fifths of its five-word shingles."""
+    """Keep the least id of every group that shares four fifths of its five-word shingles.
+
+    Of rows that share an id, one stays. Texts without words, null included, and rows without id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`, and move `n_chars` by as much as that changes the text."""
+    """Replace personal data by marks such as `[EMAIL]`, and move any `n_chars` by as much as that changes the text.
+
+    Every row stays, and so does a null text.
+    """
     length = f"{unused_name(docs)}_length"
     redacted = detection.redact(docs.withColumn(length, F.length("text")), detection.default_detector(spark))
     growth = F.coalesce(F.length("text") - F.col(length), F.lit(0))
-    return redacted.withColumn("n_chars", F.col("n_chars") + growth).drop(length)
+    moved = {"n_chars": F.col("n_chars") + growth} if "n_chars" in docs.columns else {}
+    return redacted.withColumns(moved).drop(length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its target size. Repetitions keep their `doc_id`."""
+    """Leave out or repeat documents until every source has its target size.
+
+    Repetitions keep their `doc_id`. Null is a source of its own, a null text has size 0, and rows of a source that
+    share an id or lack one are drawn together.
+    """
     return mixing.apply_mix(docs, queries.mix_plan(mixing.measure(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row of the mix, with its sequence and its place there."""
-    return queries.sequence_layout(docs)
+    """One row per training sequence, with its token `ids` and the `pieces` of documents that they are.
+
+    Every row of the mix is packed, under its `doc_id` and a `copy` number. A null or empty text is the end id alone.
+    """
+    return queries.training_sequences(docs)
 
 
 STAGES = [
