@@ -87,11 +87,12 @@ _NAMES = (
 _FORMS = (
     _Form("email", ("~~~~~ [at] ~~~~~~ [dot] org", "~~~.~~~~~(at)~~~~~.com", "~~~~## {AT} ~~~~ {DOT} net")),
     _Form("ip", ("2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2###:&&&::&&&&:&&&:&&&&", "fe80::&&&&:&&&&:&&&&:&&&&")),
+    _Form("ip", ("2###:0&&#:0000:00##:0000:#&#&:0###:####", "2###:####:####::####", "2###:&&#::#")),
     _Form("card", _CARDS, finish=_with_luhn_digit),
     _Form("card", _CARDS, needs_lead=True, finish=_with_wrong_luhn_digit),
     _Form("phone", ("(!##) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!## #######", "0!#/#####")),
     _Form("phone", ("+1 (!##) ###-####", "+!# ! ## ## ## ##", "+!# !## #######", "+1-!##-###-####")),
-    _Form("phone", ("!#########", "!## ### ###", "!##-####"), needs_lead=True),
+    _Form("phone", ("!#########", "0#########", "!## ### ###", "!##-####"), needs_lead=True),
     _Form("iban", _ACCOUNTS, finish=_with_iban_digits),
     _Form("national_id", ("!##-##-####",)),
     _Form("national_id", ("!########", "!## ## ####"), needs_lead=True),
