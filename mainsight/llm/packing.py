@@ -28,12 +28,14 @@ _BLOCK_BITS = 20
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, compress: bool = False
+) -> DataFrame:
     """`doc_id`, `piece`, `start`, `length` and `ids` (little-endian 32-bit numbers) of every document's pieces.
 
     A document is its token ids and then `end_id`, so a null or empty text is one piece of one id. Only a document
     longer than `capacity` is cut, into full pieces of which the first may be shorter. Every row gets its pieces,
-    whether its id is null or repeated. Other columns are ignored.
+    whether its id is null or repeated. Other columns are ignored. With `compress`, `ids` is a zstandard frame.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -42,7 +44,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_chunks(batch["text"], CHUNK_BYTES, CHUNK_ROWS):
-                yield _pieces(batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows]), capacity)
+                pieces = _pieces(batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows]), capacity)
+                yield _compressed(pieces) if compress else pieces
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -88,9 +91,8 @@ def training_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, capaci
     `copy` numbers from 0 the rows that share an id or lack one, so every row can be put together again. The packing
     is planned without the ids. These travel compressed, and a piece that fills a sequence is not shuffled again.
     """
-    cut = cut_into_pieces(docs, tokenizer_path, end_id, capacity)
-    compressed, serial = F.arrow_udf(_compressed, "binary"), F.monotonically_increasing_id()
-    stored = materialize_as_table(cut.withColumns({"ids": compressed("ids"), "serial": serial}))
+    cut = cut_into_pieces(docs, tokenizer_path, end_id, capacity, compress=True)
+    stored = materialize_as_table(cut.withColumn("serial", F.monotonically_increasing_id()))
     # The pieces of a row are made one after another.
     pieces = stored.drop("ids").withColumn("origin", F.col("serial") - F.col("piece"))
     rows = pieces.where(F.col("piece") == 0).select("doc_id", "origin")
@@ -165,11 +167,11 @@ def _piece_in_sequence(packed: DataFrame) -> Column:
     return F.struct("offset", other_columns(packed, "sequence_id", "ids").alias("about"), "ids")
 
 
-def _compressed(pieces: pa.Array) -> pa.Array:
+def _compressed(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """A frame per piece. Its ids' first bytes come first, then their second, so that the unused ones cost nothing."""
     compressor = zstandard.ZstdCompressor(level=1)
-    planes = (np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T for ids in pieces.to_pylist())
-    return pa.array((compressor.compress(own.tobytes()) for own in planes), pa.binary())
+    planes = (np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T for ids in pieces["ids"].to_pylist())
+    return _with_ids(pieces, [compressor.compress(own.tobytes()) for own in planes])
 
 
 def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +185,11 @@ def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for rows in text_chunks(batch["ids"], CHUNK_BYTES, CHUNK_ROWS):
-            ids = pa.array([b"".join(pieces(frames)) for frames in batch["ids"][rows].to_pylist()], batch["ids"].type)
-            yield batch[rows].set_column(batch.schema.get_field_index("ids"), "ids", ids)
+            yield _with_ids(batch[rows], [b"".join(pieces(frames)) for frames in batch["ids"][rows].to_pylist()])
+
+
+def _with_ids(rows: pa.RecordBatch, ids: list[bytes]) -> pa.RecordBatch:
+    return rows.set_column(rows.schema.get_field_index("ids"), "ids", pa.array(ids, rows["ids"].type))
 
 
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
