@@ -24,7 +24,6 @@ from mainsight.session import materialize_as_table
 Pattern = dict[int, int]
 
 _PIECES_PER_BLOCK, _LEAST_BLOCKS = 1_000_000, 32
-_BLOCK_BITS = 20
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -86,24 +85,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def training_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """From documents to `assemble_sequences`. A piece has `doc_id`, `copy`, `piece`, `start`, `length` and `offset`.
+    """From documents to `assemble_sequences`, whose pieces are as in `cut_into_pieces`, with `copy_id` and `offset`.
 
-    `copy` numbers from 0 the rows that share an id or lack one, so every row can be put together again. The packing
-    is planned without the ids. These travel compressed, and a piece that fills a sequence is not shuffled again.
+    `copy_id` tells apart all rows, also those that share an id or lack one, so each can be put together again. It and
+    `sequence_id` are unique but have gaps. A piece that fills a sequence is never shuffled. For the others the
+    packing is planned without the ids, which then travel compressed.
     """
     cut = cut_into_pieces(docs, tokenizer_path, end_id, capacity, compress=True)
     stored = materialize_as_table(cut.withColumn("serial", F.monotonically_increasing_id()))
     # The pieces of a row are made one after another.
-    pieces = stored.drop("ids").withColumn("origin", F.col("serial") - F.col("piece"))
-    rows = pieces.where(F.col("piece") == 0).select("doc_id", "origin")
-    copies = with_position(rows, "copy", group=["doc_id"], order=["origin"], block=F.shiftright("origin", _BLOCK_BITS))
-    layout = pack_pieces(pieces.join(copies.select("origin", (F.col("copy") - 1).alias("copy")), "origin"), capacity)
-
-    packed = stored.select("serial", "length", "ids").join(materialize_as_table(layout), ["serial", "length"])
-    packed = packed.select("sequence_id", "ids", "doc_id", "copy", "piece", "start", "length", "offset")
-    is_full, alone = F.col("length") == capacity, F.array(_piece_in_sequence(packed)["about"])
-    sequences = assemble_sequences(packed.where(~is_full))
-    sequences = sequences.union(packed.where(is_full).select("sequence_id", "ids", alone))
+    pieces, is_full = stored.withColumn("copy_id", F.col("serial") - F.col("piece")), F.col("length") == capacity
+
+    layout = pack_pieces(pieces.where(~is_full).select("serial", "doc_id", "piece", "length"), capacity)
+    places = materialize_as_table(layout.select("serial", (2 * F.col("sequence_id")).alias("sequence_id"), "offset"))
+    shared = pieces.where(~is_full).join(places, "serial").drop("serial")
+    alone = pieces.where(is_full).withColumn("offset", F.lit(0).cast("long"))
+    alone = alone.select(2 * F.col("serial") + 1, "ids", F.array(_piece_in_sequence(shared)["about"]))
+    sequences = assemble_sequences(shared).union(alone)
     return sequences.mapInArrow(_decompressed, sequences.schema.toNullable())
 
 

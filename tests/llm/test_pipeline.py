@@ -49,12 +49,13 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
         tokens = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(tokens) == sum(piece.length for piece in sequence.pieces) <= 2048
         for piece in sequence.pieces:
-            pieces[piece.doc_id, piece["copy"]][piece.start] = tokens[piece.offset :][: piece.length]
+            pieces[piece.doc_id, piece.copy_id][piece.start] = tokens[piece.offset :][: piece.length]
     whole = {row: [token for start in sorted(own) for token in own[start]] for row, own in pieces.items()}
     decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
     decoded = Counter((doc_id, decode(tokens[:-1]), tokens[-1]) for (doc_id, _), tokens in whole.items())
     assert decoded == Counter((row.doc_id, row.text, 0) for row in results["mixing"])
-    assert {copy for _, copy in whole} == {0, 1} and max(len(sequence.ids) for sequence in sequences) == 4 * 2048
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+    assert max(len(sequence.ids) for sequence in sequences) == 4 * 2048
 
 
 def test_redaction_needs_no_length_column(spark, folder):
