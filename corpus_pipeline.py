@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence, with its token `ids` and the `pieces` of documents that they are.
 
-    Every row of the mix is packed, under its `doc_id` and a `copy` number. A null or empty text is the end id alone.
+    Every row of the mix is packed, under its `doc_id` and a `copy_id`. A null or empty text is the end id alone.
     """
     return queries.training_sequences(docs)
 
