@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.llm.expressions import other_columns, text_or_empty
-from mainsight.llm.tasks import cut_bytes, ship_library, text_chunks
-from mainsight.llm.tokenizing import CHUNK_BYTES, CHUNK_ROWS, ID_TYPE, TextEncoder
+from mainsight.llm.tasks import cut_bytes, release_memory, ship_library, text_chunks
+from mainsight.llm.tokenizing import CHUNK_ROWS, ID_TYPE, TextEncoder
 from mainsight.operators.core.sequences import with_position
 from mainsight.session import materialize_as_table
 
 # How many pieces of each length one sequence holds, longest first.
 Pattern = dict[int, int]
 
+_CHUNK_BYTES = 1 << 20
 _PIECES_PER_BLOCK, _LEAST_BLOCKS = 1_000_000, 32
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -42,9 +43,11 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_chunks(batch["text"], CHUNK_BYTES, CHUNK_ROWS):
+            release_memory()
+            for rows in text_chunks(batch["text"], _CHUNK_BYTES, CHUNK_ROWS):
                 pieces = _pieces(batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows]), capacity)
                 yield _compressed(pieces) if compress else pieces
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -182,7 +185,8 @@ def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             frames = frame.unused_data
 
     for batch in batches:
-        for rows in text_chunks(batch["ids"], CHUNK_BYTES, CHUNK_ROWS):
+        release_memory()
+        for rows in text_chunks(batch["ids"], _CHUNK_BYTES, CHUNK_ROWS):
             yield _with_ids(batch[rows], [b"".join(pieces(frames)) for frames in batch["ids"][rows].to_pylist()])
 
 

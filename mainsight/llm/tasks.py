@@ -1,6 +1,8 @@
 """Helpers for the operators that run NumPy and Arrow code inside Spark tasks."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,13 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
 
 
+def release_memory() -> None:
+    """Give back what the allocators hold in reserve. A reused worker otherwise keeps the peak of each earlier task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def equal_runs(keys: np.ndarray) -> Iterator[slice]:
     """The stretches of consecutive equal keys."""
     cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
