@@ -107,7 +107,9 @@ def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace(), max_langua
                 bundles = space.bundle(batch["text"][rows].to_pylist(), coded.indices.to_numpy().astype(np.int64))
                 for language, vector in zip(coded.dictionary.to_pylist(), bundles, strict=True):
                     sums[language] += vector.astype(np.int64)
-                _require_few(len(sums), max_languages)
+            if len(sums) > max_languages:
+                # What has been summed is enough for the count below to refuse the model.
+                break
         if sums:
             yield pa.record_batch({"lang": list(sums), "vector": to_lists(np.stack(list(sums.values())))})
 
@@ -115,7 +117,8 @@ def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace(), max_langua
     parts = labelled.mapInArrow(bundle_by_language, "lang string, vector array<long>")
     totals = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     cells = totals.limit((max_languages + 1) * space.dimensions).toArrow()
-    _require_few(len(cells) // space.dimensions, max_languages)
+    if len(cells) > max_languages * space.dimensions:
+        raise ValueError(f"`lang` has more than {max_languages} values.")
     cells = cells.sort_by([("lang", "ascending"), ("pos", "ascending")])
     prototypes = cells["total"].to_numpy().reshape(-1, space.dimensions).astype(float)
     learnt = prototypes.any(axis=1)
@@ -140,11 +143,6 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_fields(docs, identify(text_or_empty()))
 
 
-def _require_few(n_languages: int, max_languages: int) -> None:
-    if n_languages > max_languages:
-        raise ValueError(f"`lang` has more than {max_languages} values.")
-
-
 @cache
 def _letters() -> np.ndarray:
     """For every code point its lower-case letter, or `_GAP` if it is no letter."""
