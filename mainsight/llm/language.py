@@ -7,9 +7,10 @@ the language whose prototype is nearest by cosine. All sums are whole numbers, s
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.llm.expressions import text_or_empty, with_fields
-from mainsight.llm.tasks import scramble, ship_library, text_chunks, to_lists
+from mainsight.llm.tasks import equal_runs, scramble, ship_library, text_chunks, to_lists
 
 UNDETERMINED = "und"
 
 _GRAM, _LETTER_BITS = 3, 21
 _GAP = 0
 _CHUNK_BYTES, _CHUNK_ROWS, _GRAMS_PER_BLOCK = 1 << 20, 512, 1024
+# What a trigram costs in a matrix product, once and for each row, where adding it to one row alone costs 1.
+_BINDING_COST, _ROW_COST = 3, 1 / 6
 
 
 @dataclass(frozen=True)
@@ -37,38 +40,45 @@ class Hyperspace:
         if self.dimensions < 64 or self.dimensions % 64:
             raise ValueError("The number of dimensions must be a positive multiple of 64.")
 
-    def letter_vectors(self, code_points: np.ndarray) -> np.ndarray:
+    def letter_bits(self, code_points: np.ndarray) -> np.ndarray:
+        """The letters' vectors, eight dimensions to the byte. A set bit is +1 and a clear one -1."""
         starts = scramble(code_points.astype(np.uint64) + np.uint64((self.seed + 1) << _LETTER_BITS))
-        words = scramble(starts[:, None] + np.arange(self.dimensions // 64, dtype=np.uint64))
-        return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
+        return scramble(starts[:, None] + np.arange(self.dimensions // 64, dtype=np.uint64)).view(np.uint8)
 
-    def bind(self, grams: np.ndarray) -> np.ndarray:
-        """The vector of each trigram, which is given as three code points in one number."""
-        bound = np.ones((len(grams), self.dimensions), np.int8)
-        for place in range(_GRAM):
-            letters, which = np.unique(grams >> (place * _LETTER_BITS) & (2**_LETTER_BITS - 1), return_inverse=True)
-            bound *= np.roll(self.letter_vectors(letters), place, axis=1)[which]
-        return bound
+    def binder(self, grams: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from positions in `grams`, each three code points in one number, to the bits of their vectors.
+
+        The product of three signs is the exclusive or of their bits, so binding works on the packed letters.
+        """
+        places = [grams >> (place * _LETTER_BITS) & (2**_LETTER_BITS - 1) for place in range(_GRAM)]
+        alphabet, letters = np.unique(np.concatenate(places), return_inverse=True)
+        bits, letters = self.letter_bits(alphabet), letters.reshape(_GRAM, len(grams))
+        rotated = [bits >> place | np.roll(bits, 1, axis=1) << (8 - place) for place in range(_GRAM)]
+
+        def bind(chosen: np.ndarray) -> np.ndarray:
+            factors = (table[which[chosen]] for table, which in zip(rotated, letters, strict=True))
+            return np.unpackbits(reduce(xor, factors), axis=1)
+
+        return bind
 
     def bundle(self, texts: list[str], rows: np.ndarray) -> np.ndarray:
         """A matrix in which row `rows[i]` includes the vector of text `i`.
 
         A trigram counts by the logarithm of its frequency in the text, so that one repeated word cannot rule it.
+        Common trigrams are bound once and multiplied into all rows, and rare ones are added only where they occur.
+        The sums are the same either way, and the time is linear in the texts however large their alphabet is.
         """
         grams, counts = zip(*(np.unique(_trigrams(text), return_counts=True) for text in texts), strict=True)
         owners = np.repeat(rows, [len(own) for own in grams])
         distinct, columns = np.unique(np.concatenate(grams), return_inverse=True)
         _, weights = np.frexp(np.concatenate(counts))
-        blocks, columns = np.divmod(columns, _GRAMS_PER_BLOCK)
+        bind, n_rows = self.binder(distinct), rows.max() + 1
+        common = (np.bincount(columns, weights) > _BINDING_COST + _ROW_COST * n_rows)[columns]
 
-        bundles = np.zeros((rows.max() + 1, self.dimensions))
-        for block, first in enumerate(range(0, len(distinct), _GRAMS_PER_BLOCK)):
-            vectors = self.bind(distinct[first : first + _GRAMS_PER_BLOCK]).astype(np.float32)
-            inside = blocks == block
-            cells = owners[inside] * len(vectors) + columns[inside]
-            tallies = np.bincount(cells, weights[inside], len(bundles) * len(vectors)).astype(np.float32)
-            bundles += tallies.reshape(len(bundles), len(vectors)) @ vectors
-        return bundles
+        set_bits = np.zeros((n_rows, self.dimensions))
+        for add, chosen in ((_add_common, common), (_add_rare, ~common)):
+            add(set_bits, bind, owners[chosen], columns[chosen], weights[chosen])
+        return 2 * set_bits - np.bincount(owners, weights, n_rows)[:, None]
 
 
 @dataclass(frozen=True)
@@ -143,6 +153,25 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_fields(docs, identify(text_or_empty()))
 
 
+def _add_common(sums: np.ndarray, bind: Callable, owners: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> None:
+    """Add the trigrams' bits to their owners' `sums` by one matrix product per block of distinct trigrams."""
+    occurs = np.bincount(grams) > 0
+    distinct = np.flatnonzero(occurs)
+    blocks, columns = np.divmod((np.cumsum(occurs) - 1)[grams], _GRAMS_PER_BLOCK)
+    for block, first in enumerate(range(0, len(distinct), _GRAMS_PER_BLOCK)):
+        bits, inside = bind(distinct[first : first + _GRAMS_PER_BLOCK]).astype(np.float32), blocks == block
+        tallies = np.bincount(owners[inside] * len(bits) + columns[inside], weights[inside], len(sums) * len(bits))
+        sums += tallies.astype(np.float32).reshape(len(sums), len(bits)) @ bits
+
+
+def _add_rare(sums: np.ndarray, bind: Callable, owners: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> None:
+    """Add the trigrams' bits to their owners' `sums` in stretches so short that a byte can count them."""
+    owners, grams, longest = np.repeat(owners, weights), np.repeat(grams, weights), np.iinfo(np.uint8).max
+    for run in equal_runs(owners):
+        for first in range(run.start, run.stop, longest):
+            sums[owners[first]] += bind(grams[first : min(first + longest, run.stop)]).sum(axis=0, dtype=np.uint8)
+
+
 @cache
 def _letters() -> np.ndarray:
     """For every code point its lower-case letter, or `_GAP` if it is no letter."""

@@ -11,15 +11,32 @@ from mainsight.llm.language import Hyperspace, learn_profiles, with_language
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 
 
-def test_a_text_is_the_sum_of_its_bound_trigrams():
-    space, letters = Hyperspace(128, seed=5), "\0ab\0ab\0ab\0éz\0"
-    expected = np.zeros(128)
+def plain_vector(space: Hyperspace, letters: str) -> np.ndarray:
+    vector = np.zeros(space.dimensions)
     for gram, count in Counter(letters[at : at + 3] for at in range(len(letters) - 2)).items():
-        first, second, third = space.letter_vectors(np.array([ord(letter) for letter in gram]))
-        expected += count.bit_length() * np.roll(first, 2) * np.roll(second, 1) * third
+        bits = space.letter_bits(np.array([ord(letter) for letter in gram]))
+        first, second, third = 2.0 * np.unpackbits(bits, axis=1) - 1
+        vector += count.bit_length() * np.roll(first, 2) * np.roll(second, 1) * third
+    return vector
+
+
+def test_a_text_is_the_sum_of_its_bound_trigrams():
+    space = Hyperspace(128, seed=5)
+    expected = plain_vector(space, "\0ab\0ab\0ab\0éz\0")
     assert np.array_equal(space.bundle(["Ab, ab 12 AB\nÉz"], np.array([0]))[0], expected)
 
 
+def test_common_and_rare_trigrams_add_up_alike():
+    # Made-up texts of random ideographs: a passage that all share, and one of each text's own, said twice.
+    chance, space, rows = np.random.default_rng(0), Hyperspace(128), np.array([0, 3, 0, 1, 1, 3])
+    shared, *own = ("".join(map(chr, chance.integers(0x4E00, 0x9FA5, size))) for size in (1500, *[300] * len(rows)))
+    texts, expected = [shared + 2 * passage for passage in own], np.zeros((4, 128))
+    for row, text in zip(rows, texts, strict=True):
+        expected[row] += plain_vector(space, f"\0{text}\0")
+    assert np.array_equal(space.bundle(texts, rows), expected)
+    assert not space.bundle(["", "12"], np.arange(2)).any()
+
+
 def test_letter_order_matters():
     one, other = Hyperspace().bundle(["stop", "pots"], np.arange(2))
     assert abs(one @ other) < 0.15 * (one @ one)
