@@ -3,9 +3,11 @@
 A paragraph is a line. A section ends after a blank line, and also after about one paragraph in eight, chosen by its
 hash; so text without blank lines has sections too, and an insertion moves no boundary elsewhere. A tree is
 
-    struct<root, sections: array<struct<hash, first_paragraph, leaves: array<string>>>>
+    struct<root, sections: array<struct<hash, first_paragraph, leaves: array<string>, phrases: array<array<long>>>>>
 
-where a leaf is 128 bits of a paragraph's SHA-256 followed by its length. Equal roots mean equal texts.
+where a leaf is 128 bits of a paragraph's SHA-256 followed by its length. Equal roots mean equal texts. Below each
+paragraph hang its phrases, whose ends also follow from the content, so that an edited paragraph keeps most of them.
+A phrase is 56 bits of its hash followed by its length.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,9 @@ from mainsight.session import materialize_as_table
 
 _LEAF_DIGITS = 32
 _CLOSING_DIGITS = ("0", "1")
+# After 24 characters, a phrase ends at the next punctuation mark or word that ends in a to e; at the latest after 128.
+_PHRASE = r"(?s).{24,126}?(?:\p{P}|[a-e] )|.{1,128}"
+_LENGTH_BITS = 8
 
 
 def merkle_tree(text: Column) -> Column:
@@ -31,17 +36,18 @@ def with_fingerprint(docs: DataFrame, name: str = "fingerprint") -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' distinct paragraphs, by length, that both have. Their order is ignored."""
+    """From 0 to 1: the share of two trees' distinct phrases, by length, that both have. Their order is ignored."""
 
-    def leaves(tree: Column) -> Column:
-        return F.array_distinct(F.flatten(tree["sections"]["leaves"]))
+    def phrases(tree: Column) -> Column:
+        return F.array_distinct(F.flatten(F.flatten(tree["sections"]["phrases"])))
 
     def weight(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0.0), lambda total, leaf: total + _paragraph_length(leaf) + 1)
+        return F.aggregate(some, F.lit(0.0), lambda total, phrase: total + phrase.bitwiseAND(2**_LENGTH_BITS - 1))
 
-    shared = weight(F.array_intersect(leaves(one), leaves(other)))
-    dice = 2 * shared / (weight(leaves(one)) + weight(leaves(other)))
-    return F.when(one["root"] == other["root"], 1.0).otherwise(dice)
+    def dice(both: Column) -> Column:
+        return 2 * weight(F.array_intersect(both[0], both[1])) / weight(F.flatten(both))
+
+    return F.when(one["root"] == other["root"], 1.0).otherwise(let(F.array(phrases(one), phrases(other)), dice))
 
 
 def locate_edits(old: DataFrame, new: DataFrame, name: str = "fingerprint") -> DataFrame:
@@ -83,8 +89,10 @@ def _leaf(paragraph: Column) -> Column:
     return F.concat(F.substring(F.sha2(paragraph, 256), 1, _LEAF_DIGITS), F.length(paragraph).cast("string"))
 
 
-def _paragraph_length(leaf: Column) -> Column:
-    return F.substr(leaf, F.lit(_LEAF_DIGITS + 1)).cast("int")
+def _phrases(paragraph: Column) -> Column:
+    """The line end belongs to the last phrase, so even an empty paragraph has one."""
+    texts = F.regexp_extract_all(F.concat(paragraph, F.lit("\n")), F.lit(_PHRASE), 0)
+    return F.transform(texts, lambda text: F.shiftleft(F.xxhash64(text), _LENGTH_BITS).bitwiseOR(F.length(text)))
 
 
 def _node(level: str, children: Column) -> Column:
@@ -100,7 +108,9 @@ def _sections(lines: Column, leaves: Column) -> Column:
     def section(first: Column, end: Column) -> Column:
         # Inside a lambda, `slice` would copy all leaves for every section.
         own = F.transform(F.sequence(first, end - 1), lambda at: leaves[at])
-        return F.struct(_node("section", own).alias("hash"), first.alias("first_paragraph"), own.alias("leaves"))
+        phrases = F.transform(F.sequence(first, end - 1), lambda at: _phrases(lines[at]))
+        fields = {"hash": _node("section", own), "first_paragraph": first, "leaves": own, "phrases": phrases}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, at: section(F.coalesce(F.get(ends, at - 1), F.lit(0)), end))

@@ -39,6 +39,15 @@ def test_likeness_is_the_share_of_common_paragraphs_by_length(spark):
     assert all(value == pytest.approx(expected) for expected, value in found.collect())
 
 
+def test_an_edit_inside_a_long_paragraph_leaves_the_rest_alike(spark):
+    text, other = (" ".join(prose(seed, 600).split()) for seed in (1, 2))
+    third = len(text) // 3
+    cases = [(f"Once more: {text}", 0.9, 0.999), (text[:-third] + other[:third], 0.6, 0.7), (other, 0.0, 0.05)]
+    pairs = spark.createDataFrame(cases, "edited string, least double, most double")
+    found = pairs.select("least", likeness(merkle_tree(F.lit(text)), merkle_tree(F.col("edited"))), "most")
+    assert all(least <= value <= most for least, value, most in found.collect())
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     lines = [f"paragraph {number}" for number in range(200)]
     changed = [*lines[:20], "inserted", *lines[20:150], "rewritten", *lines[151:]]
