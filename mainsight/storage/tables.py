@@ -4,10 +4,10 @@
     readings/version=1/reading_day=2026-03-31/piece=1/     superseded by
     readings/version=2/reading_day=2026-03-31/piece=1/
 
-A partition may be cut into pieces by a hash, and a write replaces only the pieces in which something changes. Each
-finished folder records which version holds every piece, so a reader opens only the newest. A job can therefore read
-the table that it is changing, a write that stops half-way changes nothing, and a running query keeps its files. A
-table takes one writing application at a time.
+A partition may be cut into pieces by a hash. A write replaces only the pieces in which a stored row changes, and
+appends to those that just gain rows. Each finished folder records which versions hold every piece, so a reader opens
+only these. A job can therefore read the table that it is changing, a write that stops half-way changes nothing, and a
+running query keeps its files. A table takes one writing application at a time.
 """
 
 import hashlib
@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mainsight.operators.core.merge import CHANGE_TYPE, KEPT, merge_rows
+from mainsight.operators.core.merge import CHANGE_TYPE, KEPT, UPDATED, merge_rows
 from mainsight.session import materialize, rows_fit_broadcast
 from mainsight.storage.catalog import NULL_PARTITION, Buckets, ExternalTable
 from mainsight.storage.folders import Folder
 
+# A piece that lies in this many folders is rewritten into one by its next change, so that small files stay few.
+MAX_FOLDERS_PER_PIECE = 16
+
 _VERSION, _PIECE = "version", "piece"
 _VERSION_PREFIX = f"{_VERSION}="
 _SCHEMA_FILE, _CONTENTS_FILE, _FINISHED_FILE = "_schema.json", "_contents.json", "_FINISHED"
@@ -46,11 +49,22 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Contents(NamedTuple):
-    """A finished version, and for each subfolder, like `day=2026-03-31/piece=1`, the version that holds it."""
+    """A finished version, and for each subfolder, like `day=2026-03-31/piece=1`, the version that last wrote to it.
+
+    Where that version only appended, `earlier` names those that hold the other rows.
+    """
 
     version: int
     pieces: int
     subfolders: dict[str, int]
+    earlier: dict[str, list[int]] = {}
+
+    def holders(self, subfolder: str) -> list[int]:
+        """All versions that hold current rows of a subfolder."""
+        return [*self.earlier.get(subfolder, ()), self.subfolders[subfolder]] if subfolder in self.subfolders else []
+
+    def paths(self, subfolders: Iterable[str]) -> list[str]:
+        return [_path(version, name) for name in subfolders for version in self.holders(name)]
 
 
 class Table:
@@ -97,11 +111,11 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later writes do not change the result."""
-        version, _, subfolders = self.contents()
-        schema = self._schema(version)
-        wanted = set(subfolders if partitions is None else partitions)
-        chosen = (name for name in sorted(subfolders) if name in wanted or _partition_of(name) in wanted)
-        paths = (f"{self._folder.uri}/{_path(subfolders[name], name)}" for name in chosen)
+        contents = self.contents()
+        schema = self._schema(contents.version)
+        wanted = set(contents.subfolders if partitions is None else partitions)
+        chosen = (name for name in sorted(contents.subfolders) if name in wanted or _partition_of(name) in wanted)
+        paths = (f"{self._folder.uri}/{path}" for path in contents.paths(chosen))
         return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(schema.names)
 
     def live(self) -> DataFrame:
@@ -154,8 +168,9 @@ class Table:
     ) -> int:
         """Merge a batch with one row per key, as `merge_rows` does; returns how many rows it inserted or updated.
 
-        Only the pieces that the batch falls in are read, and only those in which a value changes are written again.
-        So loading the same rows twice writes nothing. `key` may name a part of the table's key that is enough here.
+        Only the pieces that the batch falls in are read, and only those in which a stored value changes are written
+        again. So a batch of new keys writes just itself, and loading the same rows twice writes nothing. `key` may
+        name a part of the table's key that is enough here.
         """
         key = list(key or self.key)
         with self._writing:
@@ -170,20 +185,29 @@ class Table:
             touched = self._tally(batch, base)
             rivals = self._matching(touched, batch.select(key), "left_semi")
             merged = merge_rows(rivals, batch, key, insert_only=insert_only, newer_by=newer_by, differs=_DIFFERS)
-            winners = materialize(merged.where(F.col(CHANGE_TYPE) != KEPT).drop(CHANGE_TYPE))
-            tallies = winners.groupBy(self._subfolder(base)).agg(F.count("*"), F.count_if(_DIFFERS)).collect()
-            if changed := {subfolder: differing for subfolder, _, differing in tallies if differing}:
-                changes = winners.where(_DIFFERS).drop(_DIFFERS)
-                self._write(base, self._rewritten(base, changed, changes.select(key), changes))
-            return sum(won for _, won, _ in tallies)
+            winners = materialize(merged.where(F.col(CHANGE_TYPE) != KEPT))
+            counts = F.count("*"), F.count_if(_DIFFERS), F.count_if(F.col(_DIFFERS) & (F.col(CHANGE_TYPE) == UPDATED))
+            tallies = winners.groupBy(self._subfolder(base)).agg(*counts).collect()
+            if updates := {subfolder: updated for subfolder, _, differing, updated in tallies if differing}:
+                self._write_changes(base, winners.where(_DIFFERS).drop(_DIFFERS), key, updates)
+            return sum(won for _, won, *_ in tallies)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Drop the stored rows that equal a row of `keys` in its columns. If there are none, nothing is written."""
+        with self._writing:
+            base = self.contents()
+            if base.version:
+                found = materialize(self._matching(self._tally(keys, base), keys, "left_semi").select(keys.columns))
+                if touched := self._tally(found, base):
+                    self._write(base, self._rewritten(base, touched, found, self.read([])), cleared=touched)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire. This library deletes none."""
         contents = self.contents()
-        in_use, unused = set(contents.subfolders.values()), []
+        in_use, unused = {version for name in contents.subfolders for version in contents.holders(name)}, []
         for version in (version for version in self._started() if version < contents.version):
             names = self._subfolders_in(version, contents) if version in in_use else [""]
-            unused += [_path(version, name) for name in names if contents.subfolders.get(name) != version]
+            unused += [_path(version, name) for name in names if version not in contents.holders(name)]
         return [f"{self._folder.uri}/{folder}" for folder in unused]
 
     def _started(self) -> list[int]:
@@ -200,7 +224,7 @@ class Table:
             contents = self.contents()
             schema = self._schema(contents.version)
             self._entry.declare(schema, [_VERSION, *self._levels(contents)], self._buckets(contents))
-            self._entry.show_only([_path(version, name) for name, version in contents.subfolders.items()])
+            self._entry.show_only(contents.paths(contents.subfolders))
             _entered.add(self._entry.name)
             if with_size:
                 self._entry.measure()
@@ -256,8 +280,19 @@ class Table:
         others = self._matching(touched, keys, "left_anti")
         return self._balanced(others.unionByName(rows, allowMissingColumns=True), base)
 
-    def _write(self, base: Contents, balanced: DataFrame, cleared: Iterable[str] = ()) -> None:
-        self._add_version(base, balanced.drop(_PIECE).schema, partial(self._fill, base, balanced), cleared)
+    def _write_changes(self, base: Contents, changes: DataFrame, key: list[str], updates: dict[str, int]) -> None:
+        """Store inserted and updated rows. `updates` counts the latter, for every subfolder that has either."""
+        rewritten = {
+            name: count for name, count in updates.items() if count or len(base.holders(name)) >= MAX_FOLDERS_PER_PIECE
+        }
+        rows, replaced = changes.drop(CHANGE_TYPE), changes.where(F.col(CHANGE_TYPE) == UPDATED).select(key)
+        balanced = self._rewritten(base, rewritten, replaced, rows) if rewritten else self._balanced(rows, base)
+        self._write(base, balanced, appended=updates.keys() - rewritten.keys())
+
+    def _write(
+        self, base: Contents, balanced: DataFrame, cleared: Iterable[str] = (), appended: Iterable[str] = ()
+    ) -> None:
+        self._add_version(base, balanced.drop(_PIECE).schema, partial(self._fill, base, balanced), cleared, appended)
 
     def _fill(self, base: Contents, rows: DataFrame, path: str) -> None:
         writer = rows.write
@@ -266,9 +301,17 @@ class Table:
         writer.mode("append").parquet(path)
 
     def _add_version(
-        self, base: Contents, schema: StructType, fill: Callable[[str], None], cleared: Iterable[str] = ()
+        self,
+        base: Contents,
+        schema: StructType,
+        fill: Callable[[str], None],
+        cleared: Iterable[str] = (),
+        appended: Iterable[str] = (),
     ) -> str:
-        """Fill the next folder and mark it as finished. Its subfolders and the `cleared` ones replace older ones."""
+        """Fill the next folder and mark it as finished.
+
+        Its subfolders replace older ones, unless they are `appended` to them. The `cleared` ones go in any case.
+        """
         version = max(self._started(), default=0) + 1
         # A folder without rows could not tell its schema. Writing it fails if the folder is taken.
         self._folder.create_file(_path(version, _SCHEMA_FILE), schema.json())
@@ -276,7 +319,10 @@ class Table:
         if self.contents().version != base.version:
             raise ConcurrentWriteError(f"Another application wrote to {self._folder.uri} in the meantime")
         kept = {name: base.subfolders[name] for name in base.subfolders.keys() - set(cleared)}
-        contents = Contents(version, base.pieces, kept | dict.fromkeys(self._subfolders_in(version, base), version))
+        written = dict.fromkeys(self._subfolders_in(version, base), version)
+        earlier = {name: versions for name, versions in base.earlier.items() if name in kept and name not in written}
+        earlier |= {name: base.holders(name) for name in appended if name in kept}
+        contents = Contents(version, base.pieces, kept | written, earlier)
         self._folder.create_file(_path(version, _CONTENTS_FILE), json.dumps(contents._asdict()))
         self._folder.create_file(_path(version, _FINISHED_FILE))
         if self._entry.name in _entered:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainsight.session import shared_folder
+from mainsight.storage import tables
+from mainsight.storage.buckets import BucketedTable
 from mainsight.storage.snapshots import Snapshots
 from mainsight.storage.tables import ConcurrentWriteError, NotStoredError, Table
 from tests.building import picked
@@ -52,6 +54,38 @@ def test_a_repeated_load_writes_nothing_and_one_late_row_one_piece(spark, tmp_pa
     assert len(table.superseded_folders()) == 1
 
 
+@pytest.mark.parametrize(("sort", "partition_by"), [(Table, "day"), (Table, None), (BucketedTable, "day")])
+def test_new_keys_are_appended_until_a_correction_rewrites_their_piece(spark, tmp_path, days, sort, partition_by):
+    table = sort(spark, str(tmp_path), ["name", "day"], partition_by)
+    table.upsert(days(("a", 1, 10), ("b", 1, 20)))
+    files, opened = set(table.read().inputFiles()), table.live()
+    assert table.upsert(days(("b", 1, 20), ("c", 1, 30))) == 2
+    assert picked(spark.read.parquet(*set(table.read().inputFiles()) - files), "value") == [30]
+    assert picked(table.read(), "value") == picked(opened, "value") == [10, 20, 30]
+    assert table.superseded_folders() == []
+
+    table.upsert(days(("c", 1, 31), ("d", 2, 40)))
+    assert picked(table.read(), "value") == picked(opened, "value") == [10, 20, 31, 40]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1", "version=2"]
+
+
+def test_appended_rows_outlive_other_writes_and_are_gathered_into_one_folder(table, days, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PIECE", 3)
+    files = []
+    for name, day in zip("abcde", (1, 1, 2, 1, 1), strict=True):
+        table.upsert(days((name, day, 0)))
+        files.append(len(table.read(["2026-01-01"]).inputFiles()))
+    assert files == [1, 2, 2, 3, 1] and picked(table.read(), "name") == list("abcde")
+
+
+def test_removing_reaches_appended_rows_and_writes_nothing_for_absent_ones(table, days):
+    table.upsert(days(("a", 1, 10), ("a", 2, 20)))
+    table.upsert(days(("b", 1, 11), ("b", 2, 21)))
+    for _ in range(2):
+        table.remove(days(("a", 1, 10), ("b", 1, 11), ("a", 2, 0), ("b", 2, 21)))
+    assert picked(table.read(), "value") == [20] and table.contents().version == 3
+
+
 def test_a_reader_keeps_its_rows_and_a_failed_write_changes_nothing(table, days):
     table.upsert(days(("a", 1, 10)))
     opened = table.read()
