@@ -63,15 +63,24 @@ def watch_logger_folders(
     points: DataFrame,
     every: str | None = None,
     rules: SensorRules = DEFAULT_RULES,
+    ticks_apart: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Load logger files as they land below the roots, and again whenever one is sent anew under the same path.
 
     Spark's file source reads a path only once. So each tick of a clock lists the folders instead, and reads the files
     whose time or length is not the one in the table `loaded_files`. They are entered there once they are loaded.
-    """
 
-    def load(run: Run, _: DataFrame) -> None:
-        nightly.load_new_folder_files(run, roots, points, rules)
+    `ticks_apart` spares a large root that seldom changes: with `{"archive": 36}` it is listed at the first tick and
+    then at every 36th, counted across restarts. Its files wait that much longer, and none is lost.
+    """
+    periods = dict.fromkeys(roots, 1) | dict(ticks_apart or {})
+    if periods.keys() != roots.keys() or any(period < 1 for period in periods.values()):
+        raise ValueError(f"Listings are at least one tick apart, and the roots are: {', '.join(roots)}")
+
+    def load(run: Run, tick: DataFrame) -> None:
+        tick_no = tick.first().value
+        if due := {name: folder for name, folder in roots.items() if tick_no % periods[name] == 0}:
+            nightly.load_new_folder_files(run, due, points, rules)
 
     return _start(warehouse, "logger_folders", _ticks(warehouse.spark), every, load)
 

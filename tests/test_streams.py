@@ -87,6 +87,21 @@ def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once_each(warehou
     assert warehouse.snapshots("logger_folders", "extracted").read_all().count() == 5
 
 
+def test_a_root_that_is_listed_less_often_is_loaded_later_but_whole(warehouse, lists, tmp_path):
+    roots, loaded = landing_roots(str(tmp_path), ["live", "archive"]), []
+    for day in (1, 2, 3):
+        for month, root in enumerate(roots, 1):
+            (folder := tmp_path / root / str(day)).mkdir(parents=True)
+            (folder / "1.csv").write_text(series_file(f"0{day}/0{month}/2026,{month}{day}"))
+        sensors.watch_logger_folders(
+            warehouse, roots, lists.measure_points, ticks_apart={"archive": 2}
+        ).awaitTermination()
+        loaded.append(picked(warehouse.read("readings"), "flow"))
+    assert loaded == [[11, 21], [11, 12, 21], [11, 12, 13, 21, 22, 23]]
+    with pytest.raises(ValueError, match="live, archive"):
+        sensors.watch_logger_folders(warehouse, roots, lists.measure_points, ticks_apart={"archives": 2})
+
+
 def test_no_delivered_file_is_too_old(warehouse, lists, deliver):
     variables, points = lists.scada_variables, lists.measure_points
     for day, days_old in (("2026-01-02", 0), ("2026-01-03", 30)):
