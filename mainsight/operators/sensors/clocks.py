@@ -61,6 +61,18 @@ def repaired_times(
     return lookup(spaced, shifts, _EXTRACTION, spread_by="read_at").withColumn("repaired_at", _shifted("read_at"))
 
 
+def as_first_sent(repairs: DataFrame) -> DataFrame:
+    """Give rows of one series, logged time and value the repair of the first extraction that brought them.
+
+    They are one reading sent several times, which the extractions' own shifts would scatter over as many days.
+    """
+    copies = repairs.withColumn("_reading", F.struct(*_SERIES, "read_at", "raw_value"))
+    repair = ("shift_days", "repaired_at")
+    firsts = copies.groupBy("_reading").agg(*(F.min_by(name, "extracted_at").alias(name) for name in repair))
+    paired = lookup(copies.drop(*repair), materialize_as_table(firsts), "_reading", spread_by="reading_id")
+    return paired.select(repairs.columns)
+
+
 def usual_spacing(times: DataFrame) -> DataFrame:
     """Each series' most frequent gap between its distinct successive times, and of equally frequent ones the least."""
     paired = with_previous(times, "previous", F.col("read_at"), group=_SERIES, order="read_at", block=reading_day())

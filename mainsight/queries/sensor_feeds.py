@@ -12,7 +12,7 @@ from mainsight.functions.numbers import has_value
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.sensors import clocks, readings
 from mainsight.operators.sensors.readings import KEY, MEASURES
-from mainsight.plans import quarantine, reference_data, sensor_loads
+from mainsight.plans import clock_repairs, quarantine, reference_data, sensor_loads
 from mainsight.plans.runs import EXTRACTED, REJECTED, Run
 from mainsight.queries.defaults import SCADA_SINCE
 from mainsight.sensor_rules import DEFAULT_RULES, SCADA_SOURCE
@@ -140,14 +140,31 @@ def clock_fault_repair(
 ) -> DataFrame:
     """Move the readings that a reset clock stamped to their likely times; returns these, and those that fit nowhere."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    tables = ("sensor_readings", "survey_readings")
-    pooled = union_all(getattr(inputs, name).withColumn("source_table", F.lit(name)) for name in tables)
-    sensor_loads.store_clock_repairs(warehouse, clocks.repaired_times(pooled, faulty_before, max_delay_days))
+    sensor_loads.store_clock_repairs(warehouse, clocks.repaired_times(_pooled(inputs), faulty_before, max_delay_days))
     return union_all(map(warehouse.read, ("repaired_readings", "unrepaired_readings"))).select(
         "source_table", "reading_id", *KEY, "extracted_at", "raw_value", "spacing_seconds", "shift_days", "repaired_at"
     )
 
 
+def repaired_readings_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    faulty_before: datetime = clocks.FAULTY_BEFORE,
+    max_delay_days: int = clocks.MAX_DELAY_DAYS,
+) -> DataFrame:
+    """Load the extracted readings, those of reset clocks at their repaired times; returns the reading table.
+
+    Survey readings help to find a series' holes, but are not loaded.
+    """
+    inputs, run = Inputs(spark, data_dir), Run(Warehouse(spark, warehouse_dir), "readings")
+    repairs = clocks.repaired_times(_pooled(inputs), faulty_before, max_delay_days)
+    own = repairs.where(F.col("source_table") == "sensor_readings")
+    clock_repairs.load_repaired_readings(run, inputs.sensor_readings, own, inputs.measure_points)
+    stored = clock_repairs.readings_with_logged_time(run.warehouse)
+    return stored.select(*KEY, "logged_at", "source_code", "raw_value", "unit", "quality", "file_name")
+
+
 def latest_extract_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every nightly extraction, unchecked, as its own snapshot; returns the newest."""
     snapshots = Warehouse(spark, warehouse_dir).snapshots("readings", EXTRACTED)
@@ -163,3 +180,8 @@ def latest_extract_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: s
         has_value("raw_value").alias("has_value"),
         "file_name",
     )
+
+
+def _pooled(inputs: Inputs) -> DataFrame:
+    tables = ("sensor_readings", "survey_readings")
+    return union_all(getattr(inputs, name).withColumn("source_table", F.lit(name)) for name in tables)

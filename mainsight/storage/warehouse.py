@@ -41,6 +41,7 @@ LAYOUTS = {
     "loaded_files": Layout(("file_path",), is_bucketed=True),
     "loaded_archive_days": Layout(("reading_day",)),
     "quarantine": Layout(_REJECT_KEY, "period_month"),
+    "moved_readings": Layout(("record_id", "sent_at")),
     "meter_months": Layout(("contract_no", "billing_month"), "billing_month", is_bucketed=True),
     "piece_checks": Layout(("table_name", "subfolder", "feed")),
     "views": Layout(("view_name",)),
@@ -70,6 +71,7 @@ LAYOUTS = {
     "indicator_types": Layout(("type_code",)),
     "complaint_types": Layout(("type_code",)),
     "anomaly_types": Layout(("anomaly_type",)),
+    "accepted_aliases": Layout(("list_name", "alias")),
     # The input lists as revised here, for the views
     "measure_points": Layout(("point_code",)),
     "service_units": Layout(("unit_id",)),
