@@ -10,7 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainsight.plans import entry_commands, figure_loads, full_run, nightly, quarantine, reference_data, sensor_loads
+from mainsight.plans import (
+    entry_commands,
+    figure_loads,
+    full_run,
+    name_choices,
+    nightly,
+    quarantine,
+    reference_data,
+    sensor_loads,
+)
 from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.spreadsheets import with_spreadsheets
@@ -27,7 +36,7 @@ from mainsight.streaming import sensors as streams
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command; the exit code is 1 if a feed or a check failed."""
+    """Run one command; the exit code is 1 if a feed or a check failed, or a chosen name was refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mainsight").setLevel(logging.INFO)
@@ -84,6 +93,17 @@ def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_views(warehouse, inputs)
 
 
+def _accept_names(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the name suggestions that a person has accepted as aliases, and load the workbook rows that they rescue."""
+    warehouse = Warehouse(spark, args.warehouse)
+    run, inputs = Run(warehouse, "reference_data"), _with_spreadsheets(warehouse, Inputs(spark, args.inputs), args)
+    refused = name_choices.accept(run, inputs, spark.read.csv(args.choices, header=True, escape='"'))
+    name_choices.reload_workbooks(run, inputs)
+    if refused:
+        warehouse.snapshots(run.job, name_choices.REFUSED).read().show(100, truncate=False)
+    return int(refused > 0)
+
+
 def _apply_commands(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the entry application's queued commands that have not been applied yet, in their order of arrival."""
     warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
@@ -111,7 +131,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     match args.stream:
         case "logger":
             roots = landing_roots(args.folder, args.rules.logger_roots)
-            query = streams.watch_logger_folders(warehouse, roots, points, **options)
+            apart = {root: int(ticks) for root, ticks in args.ticks_apart}
+            query = streams.watch_logger_folders(warehouse, roots, points, ticks_apart=apart, **options)
         case "scada":
             archive, since = arriving("scada_archive"), args.scada_since
             query = streams.ingest_scada_archive(warehouse, archive, inputs.scada_variables, points, since, **options)
@@ -211,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
         with_files.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of files")
 
     add("reference-data", _load_reference_data, loading)
+    accept = add("accept-names", _accept_names, loading)
+    accept.add_argument("choices", help="CSV file with the columns list_name, unmatched_name and suggested_code")
     add("commands", _apply_commands, storing)
     add("refresh-status", _refresh_status, storing)
 
@@ -218,6 +241,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=["logger", "scada", "point-status", "min-flow"])
     stream.add_argument("folder", help="landing folder for the logger stream, else a folder of arriving Parquet files")
     stream.add_argument("--every", help="keep running and look this often, like '10 minutes'")
+    stream.add_argument(
+        "--ticks-apart", nargs=2, action="append", default=[], metavar=("ROOT", "N"), help="list ROOT every Nth time"
+    )
     for with_sensors in (load, night, stream):
         with_sensors.add_argument(
             "--scada-since", type=datetime.fromisoformat, default=datetime.min, help="skip SCADA values before this"

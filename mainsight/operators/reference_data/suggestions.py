@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.functions.logic import mapped
-from mainsight.functions.text import folded, is_blank
+from mainsight.functions.text import folded, is_blank, squeezed
 from mainsight.operators import balance, lists
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.core.spelling import nearest_spellings
@@ -30,7 +30,7 @@ def name_suggestions(
 
     A name that has none within the limits gets one row, with `suggestion_no` 0.
     """
-    names = materialize_as_table(unmatched_names(cells, service_units, code_lists))
+    names = materialize_as_table(unmatched_names(cells, service_units, code_lists).drop("written").distinct())
     nearest = nearest_spellings(names, known_spellings(service_units, code_lists), count, max_distance, max_share)
     return names.join(nearest, ["scope", "name"], "left").select(
         F.col("scope").alias("list_name"),
@@ -42,7 +42,7 @@ def name_suggestions(
 
 
 def unmatched_names(cells: DataFrame, service_units: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Each folded `name` that the loads fail to match, once, with the list in which they looked as its `scope`."""
+    """Each folded `name` that matches nothing in its list, the `scope`, once for every way that it is `written`."""
     tables = cells.where(F.col("feed").isin(*_FEEDS_WITH_ZONE_COLUMN))
     matrices = feed_cells(cells, "supply").where((F.col("col_no") == 0) & (F.col("row_no") > 1))
     zone_column = sheet_records(tables, {"zone_name": balance.HISTORY_HEADERS["zone_name"]})
@@ -60,7 +60,7 @@ def unmatched_names(cells: DataFrame, service_units: DataFrame, code_lists: Data
         labels.select(F.stack(F.lit(2), F.lit("centre"), unmatched("centre"), type_list, unmatched("type"))),
     ]
     names = union_all(rows.toDF("scope", "name") for rows in found).where(~is_blank("name"))
-    return names.withColumn("name", folded("name")).distinct()
+    return names.withColumns({"name": folded("name"), "written": squeezed("name")}).distinct()
 
 
 def known_spellings(service_units: DataFrame, code_lists: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from mainsight.operators import lists
 from mainsight.operators.core.merge import CHANGE_TYPE, SOURCE_ROW, follow_source, with_source_row
 from mainsight.operators.quality.integrity import repeated_keys
-from mainsight.operators.reference_data import network, points
+from mainsight.operators.reference_data import aliases, network, points
 from mainsight.operators.reference_data.calendar import calendar
 from mainsight.plans.runs import Run
-from mainsight.session import materialize, together
+from mainsight.session import materialize, materialize_as_table, together
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.sheets import feed_cells, require_columns
 from mainsight.storage.warehouse import Warehouse
@@ -56,7 +56,7 @@ def current_list(warehouse: Warehouse, inputs: Inputs, name: str) -> DataFrame:
 
 
 def revised_inputs(warehouse: Warehouse, inputs: Inputs) -> Inputs:
-    """`inputs` with `measure_points` and `service_units` as the loads here have left them."""
+    """`inputs` with their lists as the loads here have left them, and with the accepted aliases."""
 
     def current(names: dict) -> list[DataFrame]:
         is_revised = any(warehouse.table(name).exists() for name in names)
@@ -67,7 +67,16 @@ def revised_inputs(warehouse: Warehouse, inputs: Inputs) -> Inputs:
         revised["measure_points"] = materialize(points.nested_points(*point_lists))
     if unit_lists := current(_UNIT_LISTS):
         revised["service_units"] = materialize(network.nested_units(lists.centres(inputs.service_units), *unit_lists))
-    return inputs.with_tables(**revised)
+    return with_accepted_aliases(warehouse, inputs.with_tables(**revised))
+
+
+def with_accepted_aliases(warehouse: Warehouse, inputs: Inputs) -> Inputs:
+    """`inputs` in which zones, centres and types also answer to the names that were accepted for them."""
+    if (accepted := warehouse.read_if_stored("accepted_aliases")) is None:
+        return inputs
+    units = aliases.with_aliases(inputs.service_units, accepted, "unit_type", "unit_code")
+    codes = aliases.with_aliases(inputs.code_lists, accepted, "list_name", "code")
+    return inputs.with_tables(service_units=materialize_as_table(units), code_lists=materialize_as_table(codes))
 
 
 def store_lists(warehouse: Warehouse, inputs: Inputs) -> None:
@@ -152,7 +161,7 @@ def merge_point_groups(run: Run, inputs: Inputs) -> None:
 
 def load_area_bridge(run: Run, inputs: Inputs) -> None:
     """Add the allocation sheet's new billing areas, and set the weights that share its areas among zones."""
-    warehouse, units = run.warehouse, inputs.service_units
+    warehouse, units = run.warehouse, with_accepted_aliases(run.warehouse, inputs).service_units
     records = materialize(network.allocation_records(inputs.workbook_cells, units))
     areas, area_zones = (current_list(warehouse, inputs, name) for name in ("areas", "area_zones"))
     run.together(
@@ -164,7 +173,8 @@ def load_area_bridge(run: Run, inputs: Inputs) -> None:
 
 def update_zone_lengths(run: Run, inputs: Inputs) -> DataFrame:
     """Set the zones' pipe lengths; returns the zones with `was_updated`."""
-    records = network.zone_length_records(inputs.workbook_cells, inputs.service_units)
+    units = with_accepted_aliases(run.warehouse, inputs).service_units
+    records = network.zone_length_records(inputs.workbook_cells, units)
     return _update_lengths(run, inputs, "zone", records, lists.UNKNOWN_ZONE)
 
 

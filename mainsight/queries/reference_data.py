@@ -9,10 +9,11 @@ from mainsight.operators import lists
 from mainsight.operators.core.lookup import lookup
 from mainsight.operators.core.merge import CHANGE_TYPE, SOURCE_ROW
 from mainsight.operators.quality.integrity import table_counts
-from mainsight.operators.reference_data import network, suggestions
-from mainsight.plans import reference_data
+from mainsight.operators.reference_data import aliases, network, suggestions
+from mainsight.plans import name_choices, reference_data
 from mainsight.plans.runs import Run
 from mainsight.queries.defaults import AS_OF
+from mainsight.session import materialize_as_table
 from mainsight.sources.inputs import Inputs
 from mainsight.storage.warehouse import Warehouse
 
@@ -133,5 +134,22 @@ def name_suggestions(
     return suggestions.name_suggestions(*tables, max_distance=max_distance, max_share=max_share)
 
 
+def alias_suggestions_apply(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_distance: int = 1
+) -> DataFrame:
+    """Accept the clear name suggestions as aliases and load the rows that they rescue; returns each name's fate.
+
+    A name whose `accepted_code` is null is left for a person to decide, starting from its nearest member.
+    """
+    inputs, run = Inputs(spark, data_dir), _run(spark, warehouse_dir)
+    suggested = materialize_as_table(name_suggestions(spark, data_dir))
+    known = suggestions.known_spellings(inputs.service_units, inputs.code_lists)
+    name_choices.accept(run, inputs, aliases.clear_choices(suggested, known, max_distance))
+    name_choices.reload_workbooks(run, inputs)
+    name = ["list_name", "unmatched_name"]
+    accepted = run.warehouse.read("accepted_aliases").select(*aliases.CHOICE).distinct().toDF(*name, "accepted_code")
+    return suggested.where("suggestion_no <= 1").drop("suggestion_no").join(accepted, name, "left")
+
+
 def _run(spark: SparkSession, warehouse_dir: str | None) -> Run:
     return Run(Warehouse(spark, warehouse_dir), "reference_data")
