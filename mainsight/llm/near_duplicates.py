@@ -4,9 +4,10 @@
 2. Classes that agree in a whole band of their signatures share a bucket.
 3. Each member of a bucket is verified against one pivot. This is linear in the bucket, and settles the usual case:
    a mass of near copies of one text.
-4. Buckets whose members still lie in several groups are finished exactly, in tiles of bounded size. Members of the
-   bucket's largest group need no comparison with each other. A tile first sees outlines only, which bound the overlap
-   exactly, then the full sets of the members that may have a partner. It returns only the links that unite something.
+4. Buckets whose members still lie in several groups are finished exactly, in tiles sized by the measured work per
+   partition. Members of the bucket's largest group need no comparison with each other. A tile first sees outlines
+   only, which bound the overlap exactly, then the full sets of the members that may have a partner. It returns only
+   the links that unite something.
 5. Pages that share a template crowd the same buckets without being near. So before any bucket is tiled, its members'
    own shingles are counted. Members with so many that no two of them can be near are aloof, and are never compared.
 
@@ -14,6 +15,7 @@ No bucket is capped or gathered, and no list of all its pairs is made. Only step
 when very many distinct texts are all just short of the threshold and yet have hardly a shingle of their own.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -38,6 +40,8 @@ SHINGLES_PER_BLOCK = 1 << 20
 _CHUNK_BYTES, _CHUNK_ROWS = 512 << 10, 512
 # What a member of a tile weighs beside its shingles. It limits a block to 1,024 members.
 _MEMBER_WEIGHT = 1024
+# In a smaller block, copying the members to its tiles would cost more than comparing them.
+_LEAST_BLOCK = 8 * _MEMBER_WEIGHT
 _OUTLINE_BITS = 2048
 _TILE = ("bucket", "low_block", "high_block")
 _MEMBER = ("doc_id", "label", "aloof")
@@ -190,23 +194,45 @@ def _side() -> Column:
     return F.when(~F.col("aloof"), F.col("label"))
 
 
-def _unsettled_buckets(members: DataFrame, shingles_per_block: int) -> DataFrame:
-    """The buckets with several sides: the `largest` side, its `inner_blocks`, and the `outer_blocks` of the others."""
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several sides: the `largest` side, its `inner_weight`, and the `outer_weight` of the others."""
     sides = members.groupBy("bucket", _side().alias("side")).agg(
-        F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+        F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
+        F.count("*").alias("n_members"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("roll"),
     )
-    total, inside = F.sum("weight") / shingles_per_block, F.max("weight") / shingles_per_block
     buckets = sides.groupBy("bucket").agg(
         F.count("*").alias("n_sides"),
+        F.sum("n_members").alias("n_members"),
         F.bit_xor("roll").alias("roll"),
         F.max_by("side", "weight").alias("largest"),
-        F.ceil(total - inside).alias("outer_blocks"),
-        F.when(total > 1, F.ceil(inside)).otherwise(0).alias("inner_blocks"),
+        F.max("weight").alias("inner_weight"),
+        (F.sum("weight") - F.max("weight")).alias("outer_weight"),
     )
     # Several bands often hold the very same members.
     return materialize_as_table(keep_first(buckets.where(F.col("n_sides") > 1), ["roll"], ["bucket"]))
 
 
+def _with_block_counts(buckets: DataFrame, shingles_per_block: int) -> DataFrame:
+    """Add `inner_blocks` and `outer_blocks`, so that no tile outweighs a shuffle partition's share of all tiles.
+
+    Blocks of weight `b` make tiles of `2 b`, which together weigh about `linear + paired / b`. Setting the one equal
+    to a partition's share of the other gives a quadratic equation for `b`. `shingles_per_block` bounds it from above.
+    """
+    inner, outer = F.col("inner_weight").cast("double"), F.col("outer_weight").cast("double")
+    work = buckets.select(F.sum(inner + outer), F.sum(outer * (outer + 2 * inner))).first()
+    linear, paired = (total or 0.0 for total in work)
+    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = (linear + math.sqrt(linear**2 + 8 * partitions * paired)) / (4 * partitions)
+    block = min(max(fair, _LEAST_BLOCK), shingles_per_block)
+
+    def blocks_for(weight: Column) -> Column:
+        return F.least(F.ceil(weight / block), F.col("n_members"))
+
+    inner_blocks = F.when(inner + outer > block, blocks_for(inner)).otherwise(0)
+    return buckets.withColumns({"inner_blocks": inner_blocks, "outer_blocks": blocks_for(outer)})
+
+
 def _aloof_members(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """The `doc_id` of sets in `crowd` of which no two can be near, for the shingles that only they hold.
 
@@ -250,11 +276,11 @@ def _tiles(members: DataFrame, details: DataFrame, similarity: Similarity, shing
     are thus linear in a bucket whose members are mostly of one group, or mostly aloof.
     """
     outer, inner, in_largest = F.col("outer_blocks"), F.col("inner_blocks"), _side().eqNullSafe(F.col("largest"))
-    crowd = spread_join(members, _unsettled_buckets(members, shingles_per_block), "bucket", spread_by="doc_id")
+    crowd = spread_join(members, _unsettled_buckets(members), "bucket", spread_by="doc_id")
     aloof = _aloof_members(filter_by_ids(details, crowd.where(~in_largest)), similarity)
     members = members.drop("aloof").join(aloof.withColumn("aloof", F.lit(True)), "doc_id", "left")
     members = materialize_as_table(members.fillna({"aloof": False}))
-    unsettled = _unsettled_buckets(members, shingles_per_block)
+    unsettled = _with_block_counts(_unsettled_buckets(members), shingles_per_block)
 
     is_inner, draw = in_largest & (inner > 0), F.xxhash64("doc_id")
     paired = spread_join(members, unsettled, "bucket", spread_by="doc_id").select(

@@ -121,6 +121,21 @@ def test_pages_that_share_only_a_template_are_not_paired(spark, monkeypatch):
     assert {row.low_block for row in seen} == {0} and max(row.high_block for row in seen) > 3
 
 
+def test_a_bucket_is_cut_by_its_share_of_the_work(spark):
+    def blocks(n_small: int, shingles_per_block: int = near_duplicates.SHINGLES_PER_BLOCK) -> dict:
+        weights = {"crowded": (400, 300_000, 100_000), "long": (2, 9_000_000, 9_000_000), "small": (2, 1000, 1000)}
+        names = ["crowded", *["small"] * n_small] if n_small else ["long"]
+        fields = ("bucket", "n_members", "inner_weight", "outer_weight")
+        rows = pa.Table.from_pylist([dict(zip(fields, (name, *weights[name]), strict=True)) for name in names])
+        counted = near_duplicates._with_block_counts(spark.createDataFrame(rows), shingles_per_block).distinct()
+        return {row.bucket: (row.inner_blocks, row.outer_blocks) for row in counted.collect()}
+
+    assert blocks(n_small=10) == {"crowded": (4, 2), "small": (0, 1)}
+    assert blocks(n_small=5000) == {"crowded": (0, 1), "small": (0, 1)}
+    assert blocks(n_small=5000, shingles_per_block=100_000)["crowded"] == (3, 1)
+    assert blocks(n_small=0) == {"long": (2, 2)}
+
+
 def test_the_outlines_never_rule_out_a_near_pair():
     for size in (5, 50, 500, 50_000):
         original = [f"w{number}" for number in range(size)]
