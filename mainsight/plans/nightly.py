@@ -17,7 +17,7 @@ from mainsight.plans import full_run, quarantine, reference_data, sensor_loads
 from mainsight.plans.runs import LoadCounts, Run, new_run_id
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
 from mainsight.session import materialize_as_table, together
-from mainsight.sources import scada
+from mainsight.sources import logger_files, scada
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import list_files, with_content
 from mainsight.storage.tables import Table
@@ -72,7 +72,8 @@ def load_new_folder_files(
     run: Run, roots: Mapping[str, str], points: DataFrame, rules: SensorRules = DEFAULT_RULES
 ) -> LoadCounts:
     """Load the logger files below the roots whose time or length is not the one in the table `loaded_files`."""
-    return _load_new_files(run, list_files(run.warehouse.spark, roots), with_content, points, rules)
+    listed = list_files(run.warehouse.spark, roots, logger_files.selection(rules))
+    return _load_new_files(run, listed, with_content, points, rules)
 
 
 def load_new_table_files(

@@ -6,7 +6,7 @@ from mainsight.plans.runs import EXTRACTED, Run
 from mainsight.sources.inputs import Inputs
 from mainsight.sources.landing import read_files
 from mainsight.sources.sheets import BILLING_HEADERS, billing_export_rows, feed_cells, missing_columns
-from mainsight.sources.workbooks import WORKBOOK_ROOT, file_cells, readable_cells, unreadable_files
+from mainsight.sources.workbooks import WORKBOOK_ROOT, file_cells, readable_cells, unreadable_files, workbook_files
 from mainsight.storage.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def with_spreadsheets(run: Run, inputs: Inputs, folder: str) -> Inputs:
     and `sector_lengths`. The files are unpacked once. Those that cannot be read are reported, and so is every
     billing sheet that lacks a column.
     """
-    extracted = run.keep(EXTRACTED, file_cells(read_files(inputs.spark, {WORKBOOK_ROOT: folder})))
+    extracted = run.keep(EXTRACTED, file_cells(read_files(inputs.spark, {WORKBOOK_ROOT: folder}, workbook_files())))
     run.report("unreadable_files", unreadable_files(extracted))
     below_root = F.split("file_path", "/", 3)
     cells = readable_cells(extracted).withColumns({"feed": below_root[1], "file_name": F.get(below_root, 2)})

@@ -12,7 +12,7 @@ from mainsight.plans.runs import Run
 from mainsight.queries.derived import Derived
 from mainsight.sources.landing import read_landing_folder
 from mainsight.sources.sheets import CELL_ORDER
-from mainsight.sources.workbooks import WORKBOOK_ROOT, file_cells
+from mainsight.sources.workbooks import WORKBOOK_ROOT, file_cells, workbook_files
 from mainsight.storage.warehouse import Warehouse
 
 
@@ -48,7 +48,8 @@ def workbook_files_load(
 ) -> DataFrame:
     """Load the provinces' workbooks from landed files; returns the stored figures of that origin."""
     data, warehouse = Derived(spark, data_dir), Warehouse(spark, warehouse_dir)
-    files = read_landing_folder(spark, landing_dir, [WORKBOOK_ROOT]) if landing_dir else data.landing_files
+    only = workbook_files()
+    files = read_landing_folder(spark, landing_dir, [WORKBOOK_ROOT], only) if landing_dir else data.landing_files
     figure_loads.load_workbook_files(Run(warehouse, "workbook_files"), files, data.service_units, data.code_lists)
     return _stored_figures(warehouse, rules.WORKBOOK_ORIGIN).drop("line_id")
 

@@ -30,8 +30,9 @@ def logger_file_inventory(spark: SparkSession, data_dir: str, roots: Mapping[str
     """
     if roots is None:
         return logger_files.file_inventory(Inputs(spark, data_dir).landing_files)
-    files = read_files(spark, {folder: folder for folder in roots})
-    return logger_files.file_inventory(files, replace(DEFAULT_RULES, logger_roots=roots))
+    rules = replace(DEFAULT_RULES, logger_roots=roots)
+    files = read_files(spark, {folder: folder for folder in roots}, logger_files.selection(rules))
+    return logger_files.file_inventory(files, rules)
 
 
 def logger_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def logger_files_load(
 ) -> DataFrame:
     """Load landed logger files into the reading table, setting bad rows aside; returns the stored logger readings."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    files = read_landing_folder(spark, landing_dir, DEFAULT_RULES.logger_roots) if landing_dir else inputs.landing_files
+    roots, only = DEFAULT_RULES.logger_roots, logger_files.selection()
+    files = read_landing_folder(spark, landing_dir, roots, only) if landing_dir else inputs.landing_files
     sensor_loads.load_logger_files(Run(warehouse, "logger"), files, inputs.measure_points)
     stored = warehouse.read("readings").where(F.col("source_code") != SCADA_SOURCE)
     return stored.withColumnRenamed("file_name", "file_path").select(

@@ -3,18 +3,20 @@
 Spark's reader hides empty files and names that start with `_` or `.`, gathers the whole listing on the driver, and
 cannot open just the files that a join has chosen. So the executors walk and read the folders themselves, through
 `pyarrow.fs`. The walk is breadth-first: the folders found at one depth are dealt out anew before they are opened, so a
-tree is shared among tasks wherever it branches.
+tree is shared among tasks wherever it branches. A `Selection` prunes it on the way, so that a folder of backups is not
+listed and an unwanted file is not read.
 """
 
 import logging
 import sys
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.frames import single_row, union_all
@@ -39,32 +41,44 @@ class HiddenFilesError(OSError):
     """A folder that only Spark's reader can open holds files which that reader would skip."""
 
 
+class Selection(NamedTuple):
+    """Conditions on `file_path`: the `files` to take, and the `folders` below a root that may hold any."""
+
+    files: Column | bool = True
+    folders: Column | bool = True
+
+
+ALL_FILES = Selection()
+
+
 def landing_roots(folder: str, subfolders: Iterable[str]) -> dict[str, str]:
     """Subfolders of one landing folder as roots."""
     return {name: f"{str(folder).rstrip('/')}/{name}" for name in subfolders}
 
 
-def read_landing_folder(spark: SparkSession, folder: str, subfolders: Iterable[str]) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, subfolders: Iterable[str], only: Selection = ALL_FILES
+) -> DataFrame:
     """The files below some subfolders of one folder, with their paths relative to it."""
-    return read_files(spark, landing_roots(folder, subfolders))
+    return read_files(spark, landing_roots(folder, subfolders), only)
 
 
-def read_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """All files below several roots, which may lie anywhere. A missing root is only a warning.
+def read_files(spark: SparkSession, roots: Mapping[str, str], only: Selection = ALL_FILES) -> DataFrame:
+    """The selected files below several roots, which may lie anywhere. A missing root is only a warning.
 
     `roots` maps a short name to a folder, and `file_path` is that name followed by the path below the folder. No file
     is skipped: where `pyarrow.fs` cannot open a root and Spark would hide some, `HiddenFilesError` is raised.
     """
     uris = _existing(spark, roots)
     listable = {name: uri for name, uri in uris.items() if _is_listable(uri)}
-    found = [_read_by_spark(spark, name, uri) for name, uri in uris.items() if name not in listable]
+    found = [_read_by_spark(spark, name, uris[name]).where(F.lit(only.files)) for name in uris if name not in listable]
     if listable:
-        found.append(with_content(list_files(spark, listable)))
+        found.append(with_content(list_files(spark, listable, only)))
     return union_all(found) if found else spark.createDataFrame([], SCHEMAS["landing_files"])
 
 
-def list_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """`file_path`, `modified_at` and `length` of every file below the roots, and where `with_content` finds it.
+def list_files(spark: SparkSession, roots: Mapping[str, str], only: Selection = ALL_FILES) -> DataFrame:
+    """`file_path`, `modified_at` and `length` of the selected files below the roots, and where `with_content` looks.
 
     Each depth is stored as it is listed, so the result does not change when more files land. The entries of any one
     folder are listed by one task, as file systems offer no other way.
@@ -80,6 +94,8 @@ def list_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     files, n_folders = [], len(uris)
     while n_folders:
         opened = _dealt(frontier, n_folders, n_folders // _FOLDERS_PER_TASK).mapInArrow(_open_folders, _ENTRY_SCHEMA)
+        is_selected = F.when(is_folder, only.folders).otherwise(only.files)
+        opened = opened.withColumn("file_path", F.concat("root", "below")).where(is_selected).drop("file_path")
         entries = materialize_as_table(opened.observe(seen := Observation(), F.count_if(is_folder).alias("folders")))
         files.append(entries.where(~is_folder))
         frontier, n_folders = entries.where(is_folder), seen.get["folders"]
@@ -146,12 +162,13 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def _open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries in each folder. Those without length are folders themselves."""
+    """The entries in each folder. Those without length are folders themselves; pipes and broken links are neither."""
     for batch in batches:
         roots = {uri: _locate(uri) for uri in batch["uri"].unique().to_pylist()}
         for folder in batch.to_pylist():
             files, root = roots[folder["uri"]]
             found = files.get_file_info(FileSelector(root + folder["below"], allow_not_found=True))
+            found = [info for info in found if info.type in (FileType.File, FileType.Directory)]
             for start in range(0, len(found), _ENTRIES_PER_BATCH):
                 entries = [
                     folder

@@ -17,7 +17,7 @@ from mainsight.functions.text import contains_any, trimmed, unquoted
 from mainsight.operators.core.frames import union_all, with_parsed_columns
 from mainsight.sensor_rules import DEFAULT_RULES, FeedRules, SensorRules
 from mainsight.session import is_small, use_all_cores
-from mainsight.sources.landing import OVERSIZED
+from mainsight.sources.landing import OVERSIZED, Selection
 
 # Alarm lists, logs and lock files, and the folders that hold no readings.
 SKIPPED_NAME_PARTS = ("_ALM", "_LOG", "~$")
@@ -34,6 +34,25 @@ _SITE_LINE = r"(?md)^.*Site Name.*"
 _FILLED_LINE = r"(?dU)\S.*"
 
 
+def selection(rules: SensorRules = DEFAULT_RULES) -> Selection:
+    """The files that hold readings, and the folders that are not skipped. A root's own name skips nothing."""
+    path = F.col("file_path")
+    below_root = first_match(
+        (path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 1))) for root in rules.logger_roots
+    )
+
+    def is_in_skipped_folder(below: Column) -> Column:
+        return contains_any(F.upper(below), (f"/{folder}/" for folder in SKIPPED_FOLDERS))
+
+    return Selection(
+        files=below_root.isNotNull()
+        & path.endswith(".csv")
+        & ~contains_any(F.upper(F.substring_index(path, "/", -1)), SKIPPED_NAME_PARTS)
+        & ~is_in_skipped_folder(below_root),
+        folders=~is_in_skipped_folder(F.concat(below_root, F.lit("/"))),
+    )
+
+
 def file_inventory(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """The logger files worth loading, with point, channel number, encoding and number of non-blank lines."""
     return _decoded(use_all_cores(files, "file_path"), rules).select(
@@ -99,19 +118,11 @@ def file_readings(files: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataF
 
 
 def _decoded(files: DataFrame, rules: SensorRules) -> DataFrame:
-    """The wanted files with their text, its lines and what their path says. A root's own name skips nothing."""
+    """The wanted files with their text, its lines and what their path says."""
     path = F.col("file_path")
     name = F.substring_index(path, "/", -1)
     source_code = first_match((path.startswith(f"{root}/"), code) for root, code in rules.logger_roots.items())
-    below_root = first_match(
-        (path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 1))) for root in rules.logger_roots
-    )
-    wanted = files.where(
-        source_code.isNotNull()
-        & path.endswith(".csv")
-        & ~contains_any(F.upper(name), SKIPPED_NAME_PARTS)
-        & ~contains_any(F.upper(below_root), (f"/{folder}/" for folder in SKIPPED_FOLDERS))
-    )
+    wanted = files.where(selection(rules).files)
     pieces = F.split(F.regexp_replace(name, r"(?i:_INX)?\.csv\z", ""), "_")
     named = wanted.withColumns(
         {

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.session import use_all_cores
+from mainsight.sources.landing import Selection
 
 # Sending this module along with the tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,15 +39,18 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 
+def workbook_files() -> Selection:
+    """The `.xlsx` files other than lock files."""
+    path = F.col("file_path")
+    return Selection(files=path.endswith(".xlsx") & ~F.substring_index(path, "/", -1).startswith("~"))
+
+
 def file_cells(files: DataFrame, root: str = WORKBOOK_ROOT) -> DataFrame:
     """One row per cell with a value, in every sheet of every `.xlsx` file below `root` but lock files.
 
     A file that is no readable workbook gives a single row of `cell_type` unreadable and stops nothing.
     """
-    path = F.col("file_path")
-    workbooks = files.where(
-        path.startswith(f"{root}/") & path.endswith(".xlsx") & ~F.substring_index(path, "/", -1).startswith("~")
-    )
+    workbooks = files.where(F.col("file_path").startswith(f"{root}/") & workbook_files().files)
     schema = ", ".join(f"{name} {kind}" for name, kind in {"file_path": "string", **_CELL_COLUMNS}.items())
     return use_all_cores(workbooks.select("file_path", "content"), "file_path").mapInPandas(_unpack_files, schema)
 

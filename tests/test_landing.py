@@ -1,11 +1,13 @@
 """Walking and reading landing folders."""
 
+import os
+
 import pytest
 
 from mainsight.sources import landing, logger_files
 from mainsight.sources.inputs import Inputs
 from tests.building import landed, picked, series_file
-from tests.watching import physical_plan, shuffles_of
+from tests.watching import physical_plan, results_of, shuffles_of
 
 
 def land(root, files: dict[str, str]) -> None:
@@ -26,6 +28,17 @@ def test_a_tree_that_branches_deep_down_is_listed_by_many_tasks(spark, tmp_path)
     assert max(per_task) <= 2 * len(names) / tasks
 
 
+def test_skipped_folders_are_not_entered_and_unwanted_files_not_listed(spark, tmp_path, monkeypatch):
+    wanted = ["live/1.csv", "live/catalog/2.csv"]
+    unwanted = ["live/Backup/a/b/c/1.csv", "live/catalog/log/2.csv", "live/1_alm.csv", "live/~$1.csv", "live/1.zip"]
+    land(tmp_path, dict.fromkeys([*wanted, *unwanted], ""))
+    os.mkfifo(tmp_path / "live" / "pipe.csv")
+    (tmp_path / "live" / "broken.csv").symlink_to(tmp_path / "nowhere")
+    depths = results_of(monkeypatch, landing, "materialize_as_table")
+    listed = landing.list_files(spark, landing.landing_roots(tmp_path, ["live"]), logger_files.selection())
+    assert picked(listed, "file_path") == wanted and len(depths) == 2
+
+
 def test_where_only_spark_can_read_hidden_files_are_an_error_not_a_loss(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_is_listable", lambda uri: False)
     land(tmp_path, {"live/a/1.csv": "x"})
