@@ -1,8 +1,8 @@
 """The one current state of the entry tables: the latest export, and all commands applied to it.
 
 The five tables are partitions of the stored table `entries`, beside the marks of the last export, the tombstones of
-what exports have deleted, and a log of the commands taken. One write changes them together, so a job that stops
-half-way has changed nothing. It replaces only the rows of the batches that were touched.
+what exports have deleted, and logs of the exports and commands taken. One write changes them together, so a job that
+stops half-way has changed nothing. It replaces only the rows of the batches that were touched.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.functions.dates import local_time
-from mainsight.operators.core.frames import union_all
+from mainsight.operators.core.frames import single_row, union_all
 from mainsight.operators.entries import exports, states
 from mainsight.operators.entries.tables import EntryTables
 from mainsight.plans.runs import Run, new_run_id
@@ -24,13 +24,16 @@ from mainsight.storage.warehouse import Warehouse
 COMMANDS, EXPORTED, TOMBSTONES = "commands", "exported", "tombstones"
 
 _TABLE, _PART = "entries", "part"
+# Each export that is stored leaves a partition named `delivery_<version before it>_<its files>`.
+_DELIVERY, _UNKNOWN_FILES = "delivery", "unknown"
 
 
 def take_export(warehouse: Warehouse, inputs: Inputs) -> EntryTables:
     """Bring the stored state in line with the export, or start it from there; returns the tables as read back.
 
     What a whole export no longer has is deleted; `inputs.is_partial_export` declares one that lists only some records.
-    `exports.merge_export` has the rules. An export that has been taken before writes nothing.
+    `exports.merge_export` has the rules. An export that has been taken before writes nothing, and is not even read
+    while its files are unchanged. One that looks cut off raises `IncompleteExportError`, unless the inputs confirm it.
     """
     exported = EntryTables.from_export(inputs.entry_batches, inputs.entry_lines)
     table = warehouse.table(_TABLE)
@@ -38,13 +41,22 @@ def take_export(warehouse: Warehouse, inputs: Inputs) -> EntryTables:
         store_changes(warehouse, inputs, exported, exported, exported.batches, {})
         return stored_entries(warehouse)
 
-    before, last = stored_entries(warehouse), table.read([EXPORTED]).select(*exports.MARK_COLUMNS)
+    before = stored_entries(warehouse)
+    if _is_last_delivery(warehouse, inputs):
+        return before
+    last = table.read([EXPORTED]).select(*exports.MARK_COLUMNS)
     tombstones = read_log(warehouse, TOMBSTONES).select("batch_id", "line_id")
     changes = materialize_as_table(exports.export_changes(last, _marks(inputs), tombstones, inputs.is_partial_export))
     if changes.isEmpty():
         return before
+    if not inputs.confirms_deletions:
+        exports.require_plausible_deletions(before.lines, changes)
     merged = exports.merge_export(before, exported, last, changes, lambda: used_ids(warehouse, inputs))
-    Run(warehouse, "workflow").report("outdated_exported_rows", merged.outdated)
+    run = Run(warehouse, "workflow")
+    run.together(
+        lambda: run.report("outdated_exported_rows", merged.outdated),
+        lambda: run.report("twin_batches", exports.twin_batches(merged.entries.batches, changes)),
+    )
     logs = {TOMBSTONES: merged.deleted.withColumn("changed_at", local_time(datetime.now()))}
     store_changes(warehouse, inputs, before, merged.entries, merged.touched, logs, exports.marks_after(last, changes))
     return stored_entries(warehouse)
@@ -103,6 +115,9 @@ def store_changes(
         changed["batches"] = states.with_batch_state(batches, lines).select(*batches.columns, "batch_state")
 
     parts = changed | {f"{name}_{new_run_id()}": rows for name, rows in logs.items()}
+    if EXPORTED in changed:
+        taken = single_row(warehouse.spark, changed_at=local_time(datetime.now()))
+        parts[f"{_DELIVERY}_{table.contents().version:012d}_{_files_of(inputs)}"] = taken
     rows = union_all(rows.withColumn(_PART, F.lit(name)) for name, rows in parts.items())
     if table.exists():
         table.replace_groups(touched.withColumn(_PART, F.explode(F.lit(list(changed)))), rows)
@@ -111,7 +126,7 @@ def store_changes(
 
 
 def read_log(warehouse: Warehouse, name: str) -> DataFrame | None:
-    """All rows of the log `COMMANDS` or `TOMBSTONES`; `None` while nothing is stored."""
+    """All rows of a log, such as `COMMANDS` or `TOMBSTONES`; `None` while nothing is stored."""
     table = warehouse.table(_TABLE)
     return table.read(part for part in table.partitions() if part.startswith(f"{name}_")) if table.exists() else None
 
@@ -122,5 +137,17 @@ def used_ids(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     return union_all(rows for rows in tables if rows is not None).select("batch_id", "line_id")
 
 
+def _is_last_delivery(warehouse: Warehouse, inputs: Inputs) -> bool:
+    deliveries = [part for part in warehouse.table(_TABLE).partitions() if part.startswith(f"{_DELIVERY}_")]
+    last_files = deliveries[-1].rpartition("_")[2] if deliveries else _UNKNOWN_FILES
+    return last_files != _UNKNOWN_FILES and last_files == _files_of(inputs)
+
+
+def _files_of(inputs: Inputs) -> str:
+    """The same files are another delivery once they are declared whole instead of partial."""
+    digest = inputs.files_digest("entry_batches", "entry_lines")
+    return _UNKNOWN_FILES if digest is None else f"{'partial' if inputs.is_partial_export else 'whole'}-{digest}"
+
+
 def _marks(inputs: Inputs) -> DataFrame:
     return exports.export_marks(inputs.entry_batches, inputs.entry_lines)

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainsight.operators.core.frames import union_all
 from mainsight.sources.schemas import BILLING_TEXT_COLUMNS, SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,7 @@ class Inputs:
     A keyword argument supplies a table from elsewhere instead, for example from a landing folder or a database:
     `Inputs(spark, folder, landing_files=read_files(spark, roots))`. The two entry tables are a whole export of their
     application, unless `is_partial_export` says that they list only some of its batches and lines.
+    `confirms_deletions` vouches for a whole export, however much of the last one it lacks.
     """
 
     sensor_readings = _table("sensor_readings", "Extracted logger and SCADA readings, not yet checked.")
@@ -38,23 +40,43 @@ class Inputs:
     entry_lines = _table("entry_lines", "The entered figures with their decisions and corrections.")
     app_actions = _table("app_actions", "The entry application's audit log and queue of pending commands.")
 
-    def __init__(self, spark: SparkSession, folder: str, is_partial_export: bool = False, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        is_partial_export: bool = False,
+        confirms_deletions: bool = False,
+        **tables: DataFrame,
+    ):
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.is_partial_export = is_partial_export
+        self.confirms_deletions = confirms_deletions
         self._supplied = tables
         for name, rows in tables.items():
             setattr(self, name, rows)
 
     def with_tables(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, but for these tables."""
-        return Inputs(self.spark, self.folder, self.is_partial_export, **(self._supplied | tables))
+        supplied = self._supplied | tables
+        return Inputs(self.spark, self.folder, self.is_partial_export, self.confirms_deletions, **supplied)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def files_digest(self, *names: str) -> str | None:
+        """A digest of the paths, lengths and times of the files that these tables were opened on. No column is read.
+
+        It is `None` if one of the tables was supplied from elsewhere.
+        """
+        if self._supplied.keys() & set(names):
+            return None
+        files = union_all(getattr(self, name).select("_metadata.*").where("row_index = 0") for name in names)
+        digest = F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))
+        return files.select(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
     @cached_property
     def billing_export(self) -> DataFrame:
         """The monthly meter-reading exports, all text. They are read with their own schema, which may vary."""

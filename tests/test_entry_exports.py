@@ -1,20 +1,22 @@
 """Later exports of the entry application: what they delete, what they spare, and who wins a conflict."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from mainsight.operators.entries.exports import record_changes
+from mainsight.operators.entries import exports
+from mainsight.operators.entries.exports import IncompleteExportError, record_changes
 from mainsight.plans import views
 from mainsight.plans.entry_commands import replay_queue
 from mainsight.plans.entry_state import deleted_records, stored_entries, take_export
 from mainsight.sources.entry_database import EntryDatabase
 from mainsight.sources.inputs import Inputs
 from mainsight.storage.folders import Folder
-from tests.building import at, batch, command, line, picked
+from tests.building import at, batch, command, line, picked, write_table
 from tests.test_entry_commands import LISTS
 from tests.test_workflow_replay import form
-from tests.watching import table_files
+from tests.watching import results_of, table_files
 
 HISTORY = [{"verdict": "rejete", "corrections": [{"note": "Vu"}]}]
 HANDOFFS = {"transfers": [{"is_done": False}], "change_requests": [{"request_state": "en_attente"}]}
@@ -100,6 +102,38 @@ def test_the_state_equals_the_later_export_after_a_stop_and_a_repeat(warehouse,
     assert picked(take_export(warehouse, earlier).lines, "line_state") == ["soumis", "valide_dp"]
 
 
+def test_an_export_that_was_cut_off_is_refused_until_it_is_confirmed(spark, warehouse, export):
+    batches = [batch(number, centre_id=number) for number in (1, 2, 3)]
+    lines = [line(number, 1 + number // 150, "soumis" if number < 300 else "brouillon") for number in range(450)]
+    take_export(warehouse, export(batches, lines))
+    written, without_lines = table_files(warehouse.root), export(batches, lines[:150])
+    for cut_off in (without_lines, export(batches[:1], lines)):
+        with pytest.raises(IncompleteExportError, match="lacks 150 of the 300"):
+            take_export(warehouse, cut_off)
+    assert table_files(warehouse.root) == written
+    assert take_export(warehouse, Inputs(spark, without_lines.folder, confirms_deletions=True)).lines.count() == 150
+
+
+def test_unchanged_files_are_not_compared_again(spark, warehouse, export, monkeypatch):
+    compared = results_of(monkeypatch, exports, "export_changes")
+    first = export([batch(1)], [line(1, 1, "brouillon")])
+    take_export(warehouse, first)
+    take_export(warehouse, Inputs(spark, first.folder))
+    assert compared == []
+
+    write_table(Path(first.path("entry_batches")), "entry_batches", [batch(2)])
+    for _ in range(2):
+        stored = take_export(warehouse, Inputs(spark, first.folder, is_partial_export=True))
+    assert picked(stored.batches, "batch_id") == [1, 2] and len(compared) == 1
+    twins = warehouse.snapshots("workflow", "twin_batches").read()
+    assert picked(twins, "centre_id", "batches", "first_batch_id", "exported_batch_id") == [(1, 2, 1, 2)]
+
+    whole = Inputs(spark, first.folder)
+    assert picked(take_export(warehouse, whole).batches, "batch_id") == [2]
+    take_export(warehouse, whole.with_tables(entry_lines=whole.entry_lines))
+    assert len(compared) == 3
+
+
 def test_a_table_of_the_database_is_read_in_ranges_of_its_id(spark, monkeypatch):
     # This stands in for a database, whose address is made up.
     bounds = spark.sql("VALUES (3, 90)")
