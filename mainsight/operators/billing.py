@@ -58,6 +58,7 @@ _PLACEHOLDERS = ("nan", "none")
 _DECIMALS = ("start_index", "end_index", "actual_volume", "billed_volume", "adjustment", "latitude", "longitude")
 _DATES = ("start_date", "end_date", "fitted_date")
 _TEXTS = tuple(name for name in BILLING_TEXT_COLUMNS if name not in (*_DECIMALS, *_DATES, "credit"))
+_CUSTOMER_TRAITS = ("is_large", "meter_age")
 _CONSUMPTION_VALUES = (
     "weight",
     "actual_volume",
@@ -133,8 +134,7 @@ def customers(typed: DataFrame, service_units: DataFrame, prefer_dated: bool = F
 
     A row without that date counts as the latest of all, unless `prefer_dated` makes it the earliest.
     """
-    recency = F.coalesce(F.unix_date("end_date"), F.lit(-_DAY_BEYOND_ALL if prefer_dated else _DAY_BEYOND_ALL))
-    candidates = typed.where(F.col("contract_no").isNotNull()).withColumn("recency", recency)
+    candidates = typed.where(F.col("contract_no").isNotNull()).withColumn("recency", _recency(prefer_dated))
     current = keep_last(candidates, ["contract_no"], CUSTOMER_PRECEDENCE)
     areas = lists.areas(service_units).select("area_code", "area_id")
     return lookup(current, areas, "area_code", spread_by="row_id").select(
@@ -167,10 +167,26 @@ def consumption(typed: DataFrame, service_units: DataFrame) -> DataFrame:
     return (
         _in_zones(typed, service_units, "inner")
         .groupBy("contract_no", "billing_month", "zone_code")
-        .agg(
-            F.min_by("area_code", "row_id").alias("area_code"),
-            *(F.max_by(name, "row_id").alias(name) for name in _CONSUMPTION_VALUES),
-        )
+        .agg(*_consumption_values())
+    )
+
+
+def consumption_with_customers(typed: DataFrame, service_units: DataFrame) -> DataFrame:
+    """`consumption` with `is_large` and `meter_age` of each contract's row in `customers`, from one pass.
+
+    A join of the two would read and parse the export twice. Here the rows that give no consumption travel along
+    without a zone, as one of them may describe the customer. A contract then has a row per month and zone at most.
+    """
+    shared = _with_shares(typed.where(F.col("contract_no").isNotNull()), service_units, "left")
+    counts = F.col("is_known_area") & F.col("billing_month").isNotNull()
+    record = F.struct(_recency().alias("recency"), "row_id", *_CUSTOMER_TRAITS)
+    return (
+        shared.groupBy("contract_no", "billing_month", F.when(counts, F.col("zone_code")).alias("zone_code"))
+        .agg(*_consumption_values(), F.max(record).alias("record"))
+        .withColumn("record", F.max("record").over(Window.partitionBy("contract_no")))
+        .where(F.col("zone_code").isNotNull())
+        .withColumns({name: F.col("record")[name] for name in _CUSTOMER_TRAITS})
+        .drop("record")
     )
 
 
@@ -185,10 +201,13 @@ def anomalies(typed: DataFrame, service_units: DataFrame) -> DataFrame:
     return latest.select(*key, "end_date", "weight", "row_id")
 
 
-def zone_consumption(consumed: DataFrame, customer_rows: DataFrame, service_units: DataFrame) -> DataFrame:
-    """Monthly customers and weighted volumes per zone. A customer counts whole in each zone of their area."""
+def zone_consumption(consumed: DataFrame, customer_rows: DataFrame | None, service_units: DataFrame) -> DataFrame:
+    """Monthly customers and weighted volumes per zone. A customer counts whole in each zone of their area.
+
+    The rows of `consumption_with_customers` need no `customer_rows`.
+    """
     totals = (
-        consumed.join(customer_rows.select("contract_no", "is_large"), "contract_no", "left")
+        _with_customer(consumed, customer_rows)
         .groupBy("zone_code", "billing_month")
         .agg(
             _contracts().alias("customers"),
@@ -252,12 +271,15 @@ def meter_reading_audit(typed: DataFrame) -> DataFrame:
     )
 
 
-def zone_meter_age(consumed: DataFrame, customer_rows: DataFrame, service_units: DataFrame) -> DataFrame:
-    """The weighted mean, least and greatest current age of the meters read in each zone and month."""
-    ages = customer_rows.select("contract_no", "meter_age").where(F.col("meter_age").isNotNull())
+def zone_meter_age(consumed: DataFrame, customer_rows: DataFrame | None, service_units: DataFrame) -> DataFrame:
+    """The weighted mean, least and greatest current age of the meters read in each zone and month.
+
+    The rows of `consumption_with_customers` need no `customer_rows`.
+    """
     weighted_years = F.sum(_weighted("meter_age")).cast("double")
     totals = (
-        consumed.join(ages, "contract_no")
+        _with_customer(consumed, customer_rows)
+        .where(F.col("meter_age").isNotNull())
         .groupBy("zone_code", "billing_month")
         .agg(
             _contracts().alias("meters"),
@@ -310,6 +332,10 @@ def of_reported_zones(totals: DataFrame, service_units: DataFrame) -> DataFrame:
 def _in_zones(typed: DataFrame, service_units: DataFrame, how: str) -> DataFrame:
     """The rows with a contract and a month, once per zone of their area; without any, whole in the unknown zone."""
     dated = typed.where(F.col("contract_no").isNotNull() & F.col("billing_month").isNotNull())
+    return _with_shares(dated, service_units, how)
+
+
+def _with_shares(rows: DataFrame, service_units: DataFrame, how: str) -> DataFrame:
     whole = {"zone_code": F.lit(lists.UNKNOWN_ZONE), "weight": F.lit(1).cast("decimal(6,4)")}
     unshared = F.array(F.struct(*(value.alias(name) for name, value in whole.items())))
     entries = F.when(F.size("zone_weights") > 0, F.col("zone_weights")).otherwise(unshared)
@@ -319,11 +345,26 @@ def _in_zones(typed: DataFrame, service_units: DataFrame, how: str) -> DataFrame
         .groupBy("area_code", "zone_code")
         .agg(F.max("weight").alias("weight"), F.lit(True).alias("is_known_area"))
     )
-    return lookup(dated, shares, "area_code", how, spread_by="row_id").withColumns(
+    return lookup(rows, shares, "area_code", how, spread_by="row_id").withColumns(
         {name: F.when(F.col("is_known_area"), F.col(name)).otherwise(value) for name, value in whole.items()}
     )
 
 
+def _with_customer(consumed: DataFrame, customer_rows: DataFrame | None) -> DataFrame:
+    if customer_rows is None:
+        return consumed
+    return consumed.join(customer_rows.select("contract_no", *_CUSTOMER_TRAITS), "contract_no", "left")
+
+
+def _recency(prefer_dated: bool = False) -> Column:
+    return F.coalesce(F.unix_date("end_date"), F.lit(-_DAY_BEYOND_ALL if prefer_dated else _DAY_BEYOND_ALL))
+
+
+def _consumption_values() -> list[Column]:
+    latest = (F.max_by(name, "row_id").alias(name) for name in _CONSUMPTION_VALUES)
+    return [F.min_by("area_code", "row_id").alias("area_code"), *latest]
+
+
 def _contracts() -> Column:
     """Within the rest of a table's key every contract has one row, so rows can be counted instead of contracts."""
     return F.count("*")

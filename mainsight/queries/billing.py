@@ -85,7 +85,7 @@ def meter_history_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customers and weighted consumption of each pressure zone."""
     data = Derived(spark, data_dir)
-    return billing.zone_consumption(data.consumption, data.customers, data.service_units)
+    return billing.zone_consumption(data.consumption_with_customers, None, data.service_units)
 
 
 def zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def meter_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_meter_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted mean, least and greatest meter age per pressure zone and month."""
     data = Derived(spark, data_dir)
-    return billing.zone_meter_age(data.consumption, data.customers, data.service_units)
+    return billing.zone_meter_age(data.consumption_with_customers, None, data.service_units)
 
 
 def zone_meter_renewal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,10 @@ class Derived(Inputs):
     def consumption(self) -> DataFrame:
         return billing.consumption(self.typed_billing, self.service_units)
 
+    @cached_property
+    def consumption_with_customers(self) -> DataFrame:
+        return billing.consumption_with_customers(self.typed_billing, self.service_units)
+
     @cached_property
     def anomalies(self) -> DataFrame:
         return billing.anomalies(self.typed_billing, self.service_units)

@@ -78,6 +78,11 @@ def test_the_generated_code_that_types_billing_rows_can_be_compiled(spark, small
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("query", [billing.zone_consumption, billing.zone_meter_age])
+def test_a_zone_report_parses_the_billing_export_once(spark, small_data, capsys, query):
+    assert len(re.findall(r"Location: .*billing_export", plan_of(query(spark, small_data), capsys))) == 1
+
+
 def test_the_content_of_logger_files_is_scanned_once(spark, small_data, capsys):
     assert plan_of(sensor_feeds.logger_file_readings(spark, small_data), capsys).count("ReadSchema") == 1
 
