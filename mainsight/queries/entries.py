@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators.entries import batches, follow_up, history, progress, states
 from mainsight.operators.entries.progress import EVERYTHING, DashboardFilter
-from mainsight.plans.entry_commands import apply_commands, replay_queue
+from mainsight.plans.entry_commands import apply_commands, replay_queue, state_changes
 from mainsight.plans.views import WORKFLOW_VIEWS, ViewTables, define_views
 from mainsight.queries.defaults import AS_OF, AUDIT_YEAR
 from mainsight.queries.derived import Derived
@@ -30,6 +30,13 @@ def workflow_views_publish(
     return follow_up.batch_overview(entries, inputs.entry_batches, views)
 
 
+def line_state_timeline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the queue; returns who moved each line from which state to which, and how long it had waited there."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay_queue(warehouse, Inputs(spark, data_dir))
+    return follow_up.state_timeline(state_changes(warehouse))
+
+
 def entries_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the queued entry forms; returns every stored and added line as it ends up."""
     return apply_commands(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir), "forms")

@@ -25,6 +25,7 @@ class Application:
 
     def __init__(self, batches: list[dict], lines: list[dict]):
         self.batches = [deepcopy(row) | {"lines": [], "transfers": 0, "requests": []} for row in batches]
+        self.action_id, self.timeline = None, []
         for row in deepcopy(lines):
             self.named(row["batch_id"])["lines"].append(row)
 
@@ -33,7 +34,7 @@ class Application:
 
     def apply(self, action: dict) -> None:
         sort, given, now = action["action_code"], json.loads(action["details"] or "{}"), action["acted_at"]
-        user = action["user_code"]
+        user, self.action_id = action["user_code"], action["action_id"]
         stored = (row for own in self.batches for row in own["lines"] if row["line_id"] == action["line_id"])
         if sort == "SAISIE":
             self.enter(given, user, now)
@@ -60,6 +61,11 @@ class Application:
             self.move(row, state, now, raw_value=float(item["value"]))
 
     def move(self, row: dict, state: str, now: datetime, **values) -> None:
+        if state != row["line_state"]:
+            earlier = row.setdefault("moved_at", [])
+            waited = (now - earlier[-1]) / timedelta(hours=1) if earlier else None
+            earlier.append(now)
+            self.timeline.append((self.action_id, row["line_id"], len(earlier), row["line_state"], state, waited))
         row |= {"line_state": state, "modified_at": now, **values}
         if state.startswith(("valide_", "rejete_")):
             row["decisions"].append({"verdict": state[:6], "decided_at": now, "corrections": []})
@@ -195,6 +201,10 @@ def test_a_mixed_queue_ends_like_a_sequential_replay(spark, inputs_of, warehouse
             for number, value in enumerate(made["corrections"], 1)
         ],
     )
+    timeline = entries.line_state_timeline(spark, data, warehouse.root)
+    stored_id = f"if(line_id < {len(lines)}, line_id, NULL)"
+    changes = timeline.selectExpr("action_id", stored_id, "change_no", "old_state", "new_state", "hours_waited")
+    assert_same_rows(rows_of(changes), model.timeline)
     submitted = picked(overview.where("batch_state = 'soumis' AND created_by = 'agent'"), "waiting_for")
     assert submitted and all("dp_review:chief" in waiting for waiting in submitted)
 
