@@ -50,7 +50,9 @@ def recover(
     table = warehouse.table("quarantine")
     if not table.exists():
         return 0
-    verdicts = readings.checked(held(warehouse, feeds).withColumnRenamed("reject_reason", "old_reason"), points, rules)
+    # No list or rule can mend a reading without value or time, or change its reason.
+    mendable = held(warehouse, feeds).where(F.col("raw_value").isNotNull() & F.col("period_month").isNotNull())
+    verdicts = readings.checked(mendable.withColumnRenamed("reject_reason", "old_reason"), points, rules)
     reason = F.col("reject_reason")
     changed = materialize_as_table(verdicts.where(~reason.eqNullSafe(F.col("old_reason"))).drop("old_reason"))
     passing = dict(changed.groupBy("feed").agg(F.count_if(reason.isNull())).collect())
