@@ -18,15 +18,17 @@ from mainsight.plans import (
     nightly,
     quarantine,
     reference_data,
+    references,
     sensor_loads,
 )
 from mainsight.plans.entry_state import current_entries
-from mainsight.plans.runs import Run
+from mainsight.plans.runs import REJECTED, Run
 from mainsight.plans.spreadsheets import with_spreadsheets
 from mainsight.plans.views import open_views, publish_views
 from mainsight.queries.catalog import QUERIES
 from mainsight.sensor_rules import DEFAULT_RULES, read_rules
-from mainsight.session import build_session
+from mainsight.session import build_session, materialize_as_table
+from mainsight.sources import logger_files
 from mainsight.sources.databases import ScadaDatabase, read_scada_database
 from mainsight.sources.entry_database import EntryDatabase, read_entry_database
 from mainsight.sources.inputs import Inputs
@@ -36,7 +38,7 @@ from mainsight.streaming import sensors as streams
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command; the exit code is 1 if a feed or a check failed, or a chosen name was refused."""
+    """Run one command; the exit code is 1 if a feed or a check failed, or a name or period was refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mainsight").setLevel(logging.INFO)
@@ -53,7 +55,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     if not args.checks_only:
         inputs = _with_spreadsheets(warehouse, inputs, args)
         if args.landing:
-            inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing, args.rules.logger_roots))
+            roots, only = args.rules.logger_roots, logger_files.selection(args.rules)
+            inputs = inputs.with_tables(landing_files=read_landing_folder(spark, args.landing, roots, only))
         if args.scada_database and "scada" in feeds:
             inputs = inputs.with_tables(**read_scada_database(spark, args.scada_database, args.scada_since, args.as_of))
         for ended in full_run.load_feeds(warehouse, inputs, args.as_of, args.scada_since, feeds, args.rules):
@@ -83,6 +86,13 @@ def _has_findings(checks: DataFrame) -> bool:
     return any(check.repeated_keys for check in found)
 
 
+def _check_references(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the unlisted and inactive points, zones, areas, centres and provinces that stored rows name."""
+    found = materialize_as_table(references.dangling_references(*_open(spark, args), from_scratch=args.recheck))
+    _deliver(found.orderBy(F.desc("problem"), F.desc("row_count")), args)
+    return int(not found.where(F.col("problem") == references.UNLISTED).isEmpty())
+
+
 def _load_reference_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or revise the calendar and the lists of points, areas, zones, sectors, centres and types."""
     warehouse, inputs = Warehouse(spark, args.warehouse), _inputs(spark, args)
@@ -119,6 +129,16 @@ def _refresh_status(spark: SparkSession, args: argparse.Namespace) -> None:
     sensor_loads.refresh_point_status(warehouse, warehouse.read("readings"), inputs.measure_points, args.as_of)
 
 
+def _balance_periods(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Recompute the counter volumes of every month and week from the stored readings, and of a file's own periods."""
+    run = Run(Warehouse(spark, args.warehouse), "period_balance")
+    periods = spark.read.csv(args.periods, header=True, escape='"') if args.periods else None
+    refused = sensor_loads.refresh_period_balance(run, periods)
+    if refused:
+        run.warehouse.snapshots(run.job, REJECTED).read().show(100, truncate=False)
+    return int(refused > 0)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover quarantined readings, then load what arrives in a folder from where the same stream last stopped."""
     warehouse, inputs = _open(spark, args)
@@ -175,7 +195,7 @@ def _list_queries() -> int:
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     entry_tables = read_entry_database(spark, args.entry_database) if args.entry_database else {}
-    return Inputs(spark, args.inputs, args.partial_export, **entry_tables)
+    return Inputs(spark, args.inputs, args.partial_export, args.confirm_deletions, **entry_tables)
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Inputs]:
@@ -204,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="local time of now")
     storing = argparse.ArgumentParser(add_help=False, parents=[reading, stored])
     storing.add_argument("--partial-export", action="store_true", help="the entry export lacks rows; delete none")
+    storing.add_argument("--confirm-deletions", action="store_true", help="take an entry export that looks cut off")
     storing.add_argument("--entry-database", type=EntryDatabase.from_toml, help="TOML file: JDBC source of the entries")
     loading = argparse.ArgumentParser(add_help=False, parents=[storing])
     loading.add_argument("--spreadsheets", help="folder of .xlsx files by feed, read instead of the extracted tables")
@@ -231,11 +252,16 @@ def _parser() -> argparse.ArgumentParser:
     for with_files in (load, night):
         with_files.add_argument("--landing", help="folder with live/ and archive/, read instead of the table of files")
 
+    check = add("check-references", _check_references, storing, showing)
+    check.add_argument("--recheck", action="store_true", help="read also the pieces that have not changed")
+
     add("reference-data", _load_reference_data, loading)
     accept = add("accept-names", _accept_names, loading)
     accept.add_argument("choices", help="CSV file with the columns list_name, unmatched_name and suggested_code")
     add("commands", _apply_commands, storing)
     add("refresh-status", _refresh_status, storing)
+    balance = add("period-balance", _balance_periods, running, stored)
+    balance.add_argument("periods", nargs="?", help="CSV file with the dates period_start and period_end")
 
     stream = add("stream", _stream, storing)
     stream.add_argument("stream", choices=["logger", "scada", "point-status", "min-flow"])

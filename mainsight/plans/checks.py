@@ -5,7 +5,8 @@ are stored with the version that held the piece. A piece is read again only once
 then its findings are reported from that store.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,11 @@ from mainsight.storage.warehouse import Warehouse
 
 # For each table, its feeds and the SQL conditions that tell their rows apart.
 Owners = Mapping[str, Mapping[str, str]]
+# From a table and some of its subfolders, maybe none, to at least one row with each `subfolder`.
+Summary = Callable[[Table, Sequence[str]], DataFrame]
+
+# Results that grow with the facts are partitioned like these, by names such as `readings_2026-03-31`.
+SOURCE_PARTITION = "source_partition"
 
 _PIECES = pa.schema({"table_name": pa.string(), "subfolder": pa.string(), "held_by": pa.int64()})
 _COUNTS = ("row_count", "repeated_keys")
@@ -27,24 +33,33 @@ def check_pieces(warehouse: Warehouse, owners: Owners, from_scratch: bool = Fals
 
     With `from_scratch`, no earlier result is trusted, as after files were changed behind the library's back.
     """
-    results = warehouse.table("piece_checks")
-    current = {(name, *piece) for name in owners for piece in warehouse.table(name).contents().subfolders.items()}
+    findings = {name: partial(_findings, feeds=feeds) for name, feeds in owners.items()}
+    return kept_per_piece(warehouse, "piece_checks", findings, from_scratch)
+
+
+def kept_per_piece(
+    warehouse: Warehouse, store: str, summaries: Mapping[str, Summary], from_scratch: bool = False
+) -> DataFrame:
+    """The summary of every piece of these tables, with its `table_name`. Only those that `store` lacks are computed."""
+    results = warehouse.table(store)
+    current = {(name, *piece) for name in summaries for piece in warehouse.table(name).contents().subfolders.items()}
     checked = set()
     if results.exists():
-        earlier = results.read().where(F.col("table_name").isin(*owners))
+        earlier = results.read().where(F.col("table_name").isin(*summaries))
         checked = set(map(tuple, earlier.select(_PIECES.names).distinct().collect()))
     valid = set() if from_scratch else checked & current
 
     if valid != checked | current or not results.exists():
-        stale = _listed(warehouse, current - valid)
+        stale = _listed(results, current - valid)
         found = union_all(
-            _findings(warehouse.table(name), [piece for table, piece, _ in current - valid if table == name], feeds)
+            summarise(warehouse.table(name), [piece for table, piece, _ in current - valid if table == name])
             .withColumn("table_name", F.lit(name))
             .join(stale, ["table_name", "subfolder"])
-            for name, feeds in owners.items()
+            for name, summarise in summaries.items()
         )
-        results.replace_groups(_listed(warehouse, (checked | current) - valid).drop("held_by"), found.repartition(1))
-    return results.read().where(F.col("table_name").isin(*owners)).drop("held_by")
+        outdated = _listed(results, (checked | current) - valid).drop("held_by")
+        results.replace_groups(outdated, found if results.partition_by else found.repartition(1))
+    return results.read().where(F.col("table_name").isin(*summaries)).drop("held_by")
 
 
 def totals_per_feed(pieces: DataFrame, owners: Owners) -> DataFrame:
@@ -54,9 +69,11 @@ def totals_per_feed(pieces: DataFrame, owners: Owners) -> DataFrame:
     return union_all([pieces, *pairs]).groupBy("feed", "table_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _listed(warehouse: Warehouse, pieces: set[tuple]) -> DataFrame:
+def _listed(results: Table, pieces: set[tuple]) -> DataFrame:
     rows = [dict(zip(_PIECES.names, piece, strict=True)) for piece in pieces]
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows, _PIECES))
+    listed = results.spark.createDataFrame(pa.Table.from_pylist(rows, _PIECES))
+    partition = F.concat_ws("_", "table_name", F.regexp_extract("subfolder", "=([^/]*)", 1))
+    return listed.withColumn(SOURCE_PARTITION, partition) if results.partition_by else listed
 
 
 def _findings(table: Table, subfolders: Sequence[str], feeds: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mainsight.operators.sensors import readings, status
+from mainsight.functions.dates import parse_iso_date
+from mainsight.functions.logic import first_match
+from mainsight.functions.text import trimmed
+from mainsight.operators.core.intervals import END, START
+from mainsight.operators.sensors import counters, readings, status
 from mainsight.plans import quarantine
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, LoadCounts, Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
@@ -79,6 +83,21 @@ def refresh_point_status(warehouse: Warehouse, loaded: DataFrame, points: DataFr
     warehouse.table("point_status").replace(status.point_status(loaded, points, as_of))
 
 
+def refresh_period_balance(run: Run, periods: DataFrame | None = None) -> int:
+    """Replace the table `period_balance` from the stored readings; returns how many of `periods` were rejected.
+
+    These have `period_start` and `period_end`, as dates or as text like `2026-01-31`, and may be any number. One that
+    lacks a real date or ends before it starts is set aside, with its reason.
+    """
+    if periods is not None:
+        start, end = (parse_iso_date(trimmed(F.col(name).cast("string"))) for name in (START, END))
+        flaws = [(start.isNull() | end.isNull(), "date_invalide"), (start > end, "periode_inversee")]
+        run.report(REJECTED, periods.withColumn("reject_reason", first_match(flaws)).dropna(subset="reject_reason"))
+        periods = periods.select(start.alias(START), end.alias(END))
+    run.warehouse.table("period_balance").replace(counters.period_balance(run.warehouse.read("readings"), periods))
+    return run.row_counts.get(REJECTED, 0)
+
+
 def _load(
     run: Run,
     feed: str,

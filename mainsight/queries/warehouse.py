@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.operators.quality.integrity import table_counts
-from mainsight.plans import balance_loads, billing_loads, figure_loads, full_run, sensor_loads
+from mainsight.plans import balance_loads, billing_loads, figure_loads, full_run, references, sensor_loads
 from mainsight.plans.entry_state import current_entries
 from mainsight.plans.runs import Run
 from mainsight.plans.views import LEAK_VIEWS, REPORT_VIEWS, open_views, publish_views
@@ -36,6 +36,23 @@ def warehouse_full_run(
     return full_run.check_tables(warehouse)
 
 
+def dangling_references(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Load the readings and the billing; returns the unlisted and inactive members that any stored rows name.
+
+    The command `python -m mainsight check-references` makes the same check without loading.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    export, units = inputs.billing_export, inputs.service_units
+    together(
+        spark,
+        lambda: sensor_loads.load_readings(Run(warehouse, "readings"), inputs.sensor_readings, inputs.measure_points),
+        lambda: billing_loads.load_billing(Run(warehouse, "billing"), export, units, as_of.date()),
+    )
+    return references.dangling_references(warehouse, inputs)
+
+
 def reporting_views_publish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -44,6 +44,7 @@ LAYOUTS = {
     "moved_readings": Layout(("record_id", "sent_at")),
     "meter_months": Layout(("contract_no", "billing_month"), "billing_month", is_bucketed=True),
     "piece_checks": Layout(("table_name", "subfolder", "feed")),
+    "piece_references": Layout(("subfolder", "table_name", "column_name", "code"), "source_partition"),
     "views": Layout(("view_name",)),
     # Stored reports
     "daily_sensor_summary": Layout(("point_code", "reading_day", "kind")),

@@ -133,3 +133,15 @@ def test_queries_are_listed_and_run_by_name(spark, small_data, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert main(["query", "--inputs", small_data, "point_catalog"], spark) == 0
     assert "point_type" in capsys.readouterr().out
+
+
+def test_periods_from_a_file_are_balanced_and_the_impossible_ones_refused(spark, inputs_of, warehouse, tmp_path):
+    counters = [reading(f"2026-01-0{day} 08:00", 10 * day * day, "INDEX") for day in range(1, 5)]
+    QUERIES["readings_load"](spark, inputs_of(sensor_readings=counters, measure_points=[point()]), warehouse.root)
+    periods = ["2026-01-01,2026-01-03", " 2026-01-02,2026-02-01", "2026-01-03,2026-01-02", "2026-01-01,2026-02-30"]
+    (path := tmp_path / "periods.csv").write_text("\n".join(["period_start,period_end", *periods, periods[0]]))
+    assert main(["period-balance", "--warehouse", warehouse.root, str(path)], spark) == 1
+    volumes = picked(warehouse.read("period_balance"), "period_type", "period_volume")
+    assert sorted(volumes) == [("CUSTOM", 80), ("CUSTOM", 120), ("MOIS", 150), ("SEMAINE", 150)]
+    refused = warehouse.snapshots("period_balance", REJECTED).read()
+    assert picked(refused, "reject_reason") == ["date_invalide", "periode_inversee"]
