@@ -2,32 +2,33 @@
 
 Each half of a vector is quantised with its own codebook, and the pair of centroids is the vector's cell. A query
 walks the cells in order of summed distance, which for inner products is the negated product, until it has met a
-given number of entries. These are then ranked by their exact score.
+given number of entries. These are then ranked by their exact score. There are about as many cells as entries, so a
+long walk takes the centroids in runs of neighbours in distance, and its heap still makes only a few hundred steps.
 
 The cells are laid end to end and cut into blocks of equal size, so a crowded cell spreads over many tasks. A task
-holds one block, and the queries that visit it stream past.
+holds one block, and the queries that visit it stream past in packs, with one bit for each of its cells.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.llm.distribution import bounded_sample
 from mainsight.llm.expressions import resized
-from mainsight.llm.tasks import equal_runs, ship_library, to_matrix
+from mainsight.llm.tasks import equal_runs, ship_library, to_lists, to_matrix
 from mainsight.operators.core.selection import keep_first
 from mainsight.session import materialize_as_table
 
 _PAIRS = "query_id long, vec_id long, score double, cell int"
-_QUERIES_AT_ONCE = 256
+_PACKS = "block long, cell int, query_ids array<long>, vector array<double>, visited binary"
+_QUERIES_PER_PACK, _STEPS_PER_WALK = 64, 256
 # A small index gets small blocks, to use all partitions; but below this size a visit costs more than it finds.
 _LEAST_BLOCK = 512
 _KMEANS_ROUNDS = 12
@@ -48,19 +49,10 @@ class Quantizer:
         front, back = np.hsplit(vectors, [self.front.shape[1]])
         return (_nearest(front, self.front) * len(self.back) + _nearest(back, self.back)).astype(np.int32)
 
-    def walk(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The heap holds only the frontier of the two sorted lists of distances."""
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each half of the query to each of its centroids."""
         front, back = np.split(query, [self.front.shape[1]])
-        rows = sorted((-product, i * len(self.back)) for i, product in enumerate((self.front @ front).tolist()))
-        columns = sorted((-product, j) for j, product in enumerate((self.back @ back).tolist()))
-        heap = [(rows[0][0] + columns[0][0], 0, 0)]
-        while heap:
-            _, row, column = heapq.heappop(heap)
-            yield rows[row][1] + columns[column][1]
-            if column == 0 and row + 1 < len(rows):
-                heapq.heappush(heap, (rows[row + 1][0] + columns[0][0], row + 1, 0))
-            if column + 1 < len(columns):
-                heapq.heappush(heap, (rows[row][0] + columns[column + 1][0], row, column + 1))
+        return -(self.front @ front), -(self.back @ back)
 
 
 @dataclass(frozen=True)
@@ -80,6 +72,18 @@ class Effort:
     recall: float
 
 
+def walk(rows: Sequence[float], columns: Sequence[float]) -> Iterator[tuple[int, int]]:
+    """All pairs of places in two ascending lists of distances, least sum first. The heap holds only the frontier."""
+    heap = [(rows[0] + columns[0], 0, 0)]
+    while heap:
+        _, row, column = heapq.heappop(heap)
+        yield row, column
+        if column == 0 and row + 1 < len(rows):
+            heapq.heappush(heap, (rows[row + 1] + columns[0], row + 1, 0))
+        if column + 1 < len(columns):
+            heapq.heappush(heap, (rows[row] + columns[column + 1], row, column + 1))
+
+
 def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
     """`vec_id` and `vector`, in double precision, of the rows that can take part in a search.
 
@@ -93,7 +97,7 @@ def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, *, sample_size: int = 16384, entries_per_cell: int = 32, max_centroids: int = 512, seed: int = 0
+    vectors: DataFrame, *, sample_size: int = 16384, entries_per_cell: int = 1, max_centroids: int = 512, seed: int = 0
 ) -> MultiIndex:
     """Index all `usable_vectors`. The codebooks are fitted on `sample_size` of them.
 
@@ -136,16 +140,27 @@ def tune(index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.95, n_
             yield block.best(trial_ids, trial_vectors, trial_vectors @ block.vectors.T, k)
 
     truth = _ranked(index.entries.mapInArrow(scan, _PAIRS), k).toArrow()
-    query_ids, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-    needed = np.zeros(len(truth), np.int64)
-    for query_id, vector in zip(trial_ids, trial_vectors, strict=True):
-        order = np.fromiter(index.quantizer.walk(vector), np.int64)
-        met_before = (np.cumsum(index.cell_sizes[order]) - index.cell_sizes[order])[np.argsort(order)]
-        needed[query_ids == query_id] = met_before[cells[query_ids == query_id]] + 1
-    if not len(needed):
+    if not len(truth):
         return Effort(k + 1, 1.0)
+    occupied = np.flatnonzero(index.cell_sizes)
+    query_ids, cells = truth["query_id"].to_numpy(), np.searchsorted(occupied, truth["cell"].to_numpy())
+    wanted = [(vector, cells[query_ids == query_id]) for query_id, vector in zip(trial_ids, trial_vectors, strict=True)]
+
+    def met_before(query: np.ndarray) -> np.ndarray:
+        order = np.argsort(np.add.outer(*index.quantizer.distances(query)).ravel()[occupied])
+        sizes, met = index.cell_sizes[occupied[order]], np.empty(len(order), np.int64)
+        met[order] = np.cumsum(sizes) - sizes
+        return met
+
+    # The exact order of the cells gives a first guess. A walk in runs may need a little more, so it is tried out.
+    needed = np.concatenate([met_before(query)[own] + 1 for query, own in wanted])
     n_entries = max(int(np.quantile(needed, recall, method="higher")), k + 1)
-    return Effort(n_entries, float(np.mean(needed <= n_entries)))
+    while True:
+        router = _Router(index.quantizer, index.cell_sizes, n_entries)
+        reached = float(np.concatenate([router.visited(query)[own] for query, own in wanted]).mean())
+        if reached >= recall:
+            return Effort(n_entries, reached)
+        n_entries = math.ceil(1.05 * n_entries)
 
 
 def search(index: MultiIndex, queries: DataFrame, k: int, n_entries: int, entries_per_block: int = 8192) -> DataFrame:
@@ -155,62 +170,99 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_entries: int, entrie
     it has met `n_entries`, and `k + 1` at least. The score is the inner product summed in order, in double
     precision, so equal vectors tie exactly, and ties go to the smaller id.
     """
-    spark, quantizer, sizes = queries.sparkSession, index.quantizer, index.cell_sizes
+    spark, dimensions, occupied = queries.sparkSession, index.quantizer.dimensions, np.flatnonzero(index.cell_sizes)
+    sizes = index.cell_sizes[occupied]
     per_partition = math.ceil(sizes.sum() / int(spark.conf.get("spark.sql.shuffle.partitions")))
     entries_per_block = min(entries_per_block, max(per_partition, _LEAST_BLOCK))
-    starts = np.cumsum(sizes) - sizes
-    layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": starts, "size": sizes})
+    numbers, starts = np.arange(len(sizes), dtype=np.int32), np.cumsum(sizes) - sizes
+    layout = pa.table({"cell": occupied.astype(np.int32), "number": numbers, "start": starts, "size": sizes})
     position = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
-    # The layout has a row per cell, and `max_centroids` bounds those.
+    # The layout has a row per occupied cell, and `max_centroids` bounds those. From here on cells go by that row.
     entries = index.entries.join(F.broadcast(spark.createDataFrame(layout)), "cell").select(
-        "vec_id", "vector", F.floor(position / entries_per_block).alias("block"), F.array("cell").alias("cells")
-    )
-    router = _Router(quantizer, sizes, starts, max(n_entries, k + 1), entries_per_block)
-    visits = _fitting(queries, index).mapInArrow(
-        lambda batches: router.visits(batches), "vec_id long, vector array<double>, block long, cells array<int>"
+        "vec_id", "vector", F.floor(position / entries_per_block).alias("block"), F.col("number").alias("cell")
     )
+    router = _Router(index.quantizer, index.cell_sizes, max(n_entries, k + 1))
+    packs = _fitting(queries, index).mapInArrow(lambda batches: router.packs(batches, entries_per_block), _PACKS)
     # A block's entries get an even turn and its visitors the next, so that one sort lines them up.
     lined_up = (
         entries.withColumn("turn", 2 * F.col("block"))
-        .unionByName(visits.withColumn("turn", 2 * F.col("block") + 1))
+        .unionByName(packs.withColumn("turn", 2 * F.col("block") + 1), allowMissingColumns=True)
         .repartition("block")
         .sortWithinPartitions("turn")
     )
-    pairs = lined_up.mapInArrow(lambda batches: _rerank(batches, quantizer.dimensions, k), _PAIRS)
+    pairs = lined_up.mapInArrow(lambda batches: _rerank(batches, dimensions, k), _PAIRS)
     return _ranked(pairs, k).select("query_id", "rank", "vec_id", "score")
 
 
-@dataclass(frozen=True)
 class _Router:
-    """Sends each query to the blocks in which the cells of its walk lie."""
-
-    quantizer: Quantizer
-    sizes: np.ndarray
-    starts: np.ndarray
-    n_entries: int
-    entries_per_block: int
-
-    def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = self.sizes.tolist()
-        blocks_of = [
-            range(start // self.entries_per_block, (start + size - 1) // self.entries_per_block + 1) if size else ()
-            for start, size in zip(self.starts.tolist(), sizes, strict=True)
-        ]
+    """Walks each query until it has met `n_entries`, and sends it to the blocks in which those cells lie."""
+
+    def __init__(self, quantizer: Quantizer, cell_sizes: np.ndarray, n_entries: int):
+        self._quantizer, self._n_entries = quantizer, n_entries
+        self._sizes = cell_sizes.reshape(len(quantizer.front), len(quantizer.back))
+        self._occupied = np.nonzero(self._sizes)
+        n_cells = cell_sizes.size * min(n_entries / max(cell_sizes.sum(), 1), 1)
+        self._run_length = max(math.isqrt(int(n_cells / _STEPS_PER_WALK)), 1)
+
+    def visited(self, query: np.ndarray) -> np.ndarray:
+        """For each occupied cell, whether the query's walk takes it in."""
+        rows, columns = (_Runs.of(distances, self._run_length) for distances in self._quantizer.distances(query))
+        sizes = rows.sums(columns.sums(self._sizes.T).T)
+        depths, met = np.zeros(len(sizes), np.intp), 0
+        for row, column in walk(rows.distances, columns.distances):
+            depths[row] = column + 1
+            if (met := met + sizes.item(row, column)) >= self._n_entries:
+                break
+        fronts, backs = self._occupied
+        return columns.numbers[backs] < depths[rows.numbers][fronts]
+
+    def packs(self, batches: Iterator[pa.RecordBatch], entries_per_block: int) -> Iterator[pa.RecordBatch]:
+        """A row per block and pack of its visitors. Their bits in `visited` count from the block's first `cell`."""
+        sizes = self._sizes[self._occupied]
+        ends, edges = np.cumsum(sizes), np.arange(0, sizes.sum(), entries_per_block)
+        firsts, afters = np.searchsorted(ends, edges, "right"), np.searchsorted(ends - sizes, edges + entries_per_block)
         for batch in batches:
-            for row, vector in enumerate(to_matrix(batch["vector"], self.quantizer.dimensions)):
-                cells_in, met = {}, 0
-                for cell in self.quantizer.walk(vector):
-                    for block in blocks_of[cell]:
-                        cells_in.setdefault(block, []).append(cell)
-                    if (met := met + sizes[cell]) >= self.n_entries:
-                        break
-                copies = batch.take(np.full(len(cells_in), row)).append_column("block", pa.array(cells_in, pa.int64()))
-                yield copies.append_column("cells", pa.array(cells_in.values(), pa.list_(pa.int32())))
+            for start in range(0, len(batch), _QUERIES_PER_PACK):
+                pack = batch.slice(start, _QUERIES_PER_PACK)
+                ids, queries = pack["vec_id"].to_numpy(), to_matrix(pack["vector"], self._quantizer.dimensions)
+                visited = np.stack([self.visited(query) for query in queries])
+                for block, (first, after) in enumerate(zip(firsts.tolist(), afters.tolist(), strict=True)):
+                    if (visits := visited[:, first:after].any(axis=1)).any():
+                        fields = {
+                            "block": [block],
+                            "cell": pa.array([first], pa.int32()),
+                            "query_ids": to_lists(ids[visits][None]),
+                            "vector": to_lists(queries[visits].reshape(1, -1)),
+                            "visited": [np.packbits(visited[visits, first:after], axis=1).tobytes()],
+                        }
+                        yield pa.record_batch(fields)
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """A codebook in the `order` of a query's distances, cut into runs with mean `distances`.
+
+    `numbers` tells each centroid's run.
+    """
+
+    order: np.ndarray
+    cuts: np.ndarray
+    distances: list[float]
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, distances: np.ndarray, length: int) -> "_Runs":
+        order, cuts = np.argsort(distances), np.arange(0, len(distances), length)
+        means = np.add.reduceat(distances[order], cuts) / np.diff(cuts, append=len(distances))
+        return cls(order, cuts, means.tolist(), np.argsort(order) // length)
+
+    def sums(self, per_centroid: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_centroid[self.order], self.cuts)
 
 
 @dataclass(frozen=True)
 class _Block:
-    """Entries in the order of their cells."""
+    """The entries that one task holds."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -218,18 +270,15 @@ class _Block:
 
     @classmethod
     def of(cls, entries: pa.Table, dimensions: int) -> "_Block":
-        entries = entries.sort_by("cell")
         return cls(entries["vec_id"].to_numpy(), to_matrix(entries["vector"], dimensions), entries["cell"].to_numpy())
 
-    def products(self, queries: np.ndarray, visited: pa.Array) -> np.ndarray:
+    def products(self, queries: np.ndarray, visited: bytes, first_cell: int) -> np.ndarray:
         """Each query's products with the entries of the cells that it visits, and minus infinity elsewhere."""
         products = np.full((len(queries), len(self.ids)), -np.inf)
-        cells, visitors = pc.list_flatten(visited).to_numpy(), pc.list_parent_indices(visited).to_numpy()
-        order = np.argsort(cells)
-        cells, visitors = cells[order], visitors[order]
-        for run in equal_runs(cells):
-            members = slice(*np.searchsorted(self.cells, [cells[run.start], cells[run.start] + 1]))
-            products[visitors[run], members] = queries[visitors[run]] @ self.vectors[members].T
+        bits = np.unpackbits(np.frombuffer(visited, np.uint8).reshape(len(queries), -1), axis=1).view(bool)
+        for own, query, meets in zip(products, queries, bits.take(self.cells - first_cell, axis=1), strict=True):
+            met = np.flatnonzero(meets)
+            own[met] = self.vectors.take(met, axis=0) @ query
         return products
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, products: np.ndarray, k: int) -> pa.RecordBatch:
@@ -250,17 +299,17 @@ class _Block:
 
 def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
     pieces = (batch[run] for batch in batches for run in equal_runs(batch["turn"].to_numpy()))
-    block = None
+    block, visitors_turn = None, None
     for turn, same_turn in groupby(pieces, key=lambda piece: piece["turn"][0].as_py()):
         if turn % 2 == 0:
-            entries = pa.Table.from_batches(same_turn)
-            block = _Block.of(entries.append_column("cell", pc.list_flatten(entries["cells"])), dimensions)
-            continue
-        for piece in same_turn:
-            for first in range(0, len(piece), _QUERIES_AT_ONCE):
-                visitors = piece.slice(first, _QUERIES_AT_ONCE)
-                queries = to_matrix(visitors["vector"], dimensions)
-                yield block.best(visitors["vec_id"].to_numpy(), queries, block.products(queries, visitors["cells"]), k)
+            block, visitors_turn = _Block.of(pa.Table.from_batches(same_turn), dimensions), turn + 1
+        # A cell's entries are spread over its blocks by a hash, which may leave the last block empty.
+        elif turn == visitors_turn:
+            for pack in (pack for piece in same_turn for pack in piece.to_struct_array()):
+                ids = pack["query_ids"].values.to_numpy()
+                queries = pack["vector"].values.to_numpy().reshape(len(ids), dimensions)
+                products = block.products(queries, pack["visited"].as_py(), pack["cell"].as_py())
+                yield block.best(ids, queries, products, k)
 
 
 def _fitting(queries: DataFrame, index: MultiIndex) -> DataFrame:
@@ -283,6 +332,7 @@ def _kmeans(points: np.ndarray, n_centroids: int) -> np.ndarray:
     centroids = points[:n_centroids].copy()
     for _ in range(_KMEANS_ROUNDS):
         owners = _nearest(points, centroids)
-        for owner in np.unique(owners):
-            centroids[owner] = points[owners == owner].mean(axis=0)
+        order = np.argsort(owners, kind="stable")
+        used, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
+        centroids[used] = np.add.reduceat(points[order], starts) / counts[:, None]
     return centroids

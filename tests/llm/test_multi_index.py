@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mainsight.llm import queries
-from mainsight.llm.multi_index import Quantizer, build_index, search, tune, usable_vectors
+from mainsight.llm import multi_index, queries
+from mainsight.llm.multi_index import Quantizer, build_index, search, tune, usable_vectors, walk
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -36,7 +36,26 @@ def test_the_walk_visits_every_cell_in_order_of_summed_distance():
     chance = np.random.default_rng(0)
     quantizer, query = Quantizer(chance.normal(size=(7, 2)), chance.normal(size=(7, 3))), chance.normal(size=5)
     sums = (quantizer.front @ query[:2])[:, None] + quantizer.back @ query[2:]
-    assert list(quantizer.walk(query)) == np.argsort(-sums.ravel()).tolist()
+    distances = quantizer.distances(query)
+    fronts, backs = map(np.argsort, distances)
+    cells = [7 * fronts[row] + backs[column] for row, column in walk(*map(sorted, distances))]
+    assert cells == np.argsort(-sums.ravel()).tolist()
+
+
+def test_a_short_walk_takes_the_nearest_cells_and_a_long_one_nearly_those():
+    chance = np.random.default_rng(0)
+    quantizer, query = Quantizer(chance.normal(size=(200, 8)), chance.normal(size=(200, 8))), chance.normal(size=16)
+    order = np.argsort(np.add.outer(*quantizer.distances(query)).ravel())
+    short, long = (multi_index._Router(quantizer, np.ones(40_000, int), n).visited(query) for n in (500, 10_000))
+    assert set(np.flatnonzero(short)) == set(order[:500])
+    assert 10_000 <= long.sum() < 10_100 and long[order[:10_000]].mean() > 0.95
+
+
+def test_a_block_that_gets_no_entry_is_passed_over(spark):
+    vectors = dict.fromkeys(range(12), [1.0, 2.0])
+    index = build_index(usable_vectors(embeddings(spark, vectors.items())))
+    found = search(index, index.entries, 20, n_entries=12, entries_per_block=1)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 20)
 
 
 def test_a_full_walk_is_exact_with_ties_a_crowded_cell_and_odd_rows(spark, many_partitions):
