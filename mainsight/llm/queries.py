@@ -160,7 +160,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     rows = whitening.with_whitened(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
-    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # Before a plain explode Spark would put a filter for empty arrays, and project every vector once more for that.
+    rows = rows.where(F.lit(len(model.variances) > 0))
+    return rows.select("vec_id", "deviation", F.posexplode_outer("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.llm.expressions import resized
@@ -51,6 +51,19 @@ class Whitening:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.origin - self.drift) @ (self.components / np.sqrt(self.variances))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the transform as one row of Parquet in a new folder, so that later vectors get the same one."""
+        fields = {name: to_lists(it.reshape(1, -1)) if np.ndim(it) else [it] for name, it in vars(self).items()}
+        spark.createDataFrame(pa.table(fields)).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A stored transform, to the last bit."""
+        stored = spark.read.parquet(path).first().asDict()
+        fields = {name: np.array(it, np.float64) if isinstance(it, list) else it for name, it in stored.items()}
+        shape = len(fields["origin"]), len(fields["variances"])
+        return cls(**fields | {"components": fields["components"].reshape(shape)})
+
 
 def is_usable(vector: Column) -> Column:
     """False for a vector that is null or holds a null, NaN or infinite entry."""

@@ -9,8 +9,9 @@ import pytest
 
 from mainsight.llm import queries
 from mainsight.llm.subspace import NotCertifiedError, chebyshev_filter, leading_eigenpairs
-from mainsight.llm.whitening import fit_whitening, with_whitened
+from mainsight.llm.whitening import Whitening, fit_whitening, with_whitened
 from tests.llm.corpora import CLASHING, with_clashing_columns
+from tests.watching import physical_plan
 
 SPECTRA = {
     "nearly white": np.linspace(1.05, 0.95, 96),
@@ -69,7 +70,9 @@ def test_the_query_equals_a_dense_decomposition(spark, tmp_path):
     column = pa.array([*vectors.tolist(), *UNUSABLE], pa.list_(pa.float32()))
     table = pa.table({"vec_id": range(len(column)), "embedding": column, "whitened": ["theirs"] * len(column)})
     pq.write_to_dataset(table, tmp_path / "embeddings.parquet", max_rows_per_file=160, row_group_size=160)
-    result = queries.whitened_embeddings(spark, tmp_path).toPandas().sort_values(["vec_id", "component"])
+    whitened = queries.whitened_embeddings(spark, tmp_path)
+    assert physical_plan(whitened).count("ArrowEvalPython") == 1
+    result = whitened.toPandas().sort_values(["vec_id", "component"])
 
     grid = np.floor(64 * vectors.astype(float)).astype(np.int64) + 1_000_000
     scaled = 300 * grid - grid.sum(axis=0)
@@ -95,6 +98,13 @@ def test_odd_rows_stay_and_only_directions_with_variance_are_scaled(spark):
     assert sorted(np.round(list(filter(None, scores)), 9).tolist())[::2] == [[-1, -1], [-1, 1], [1, -1], [1, 1]]
 
 
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0, 0.1], [3.0, -1.0, 0.2], [0.5, 0.0, 0.7]]])
+def test_a_stored_transform_is_read_back_unchanged(spark, tmp_path, vectors):
+    model, path = fit_whitening(embeddings(spark, vectors), 2), str(tmp_path / "model")
+    model.write(spark, path)
+    assert all(np.array_equal(value, getattr(model, name)) for name, value in vars(Whitening.read(spark, path)).items())
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[], []], [[0.1, 0.7]] * 3])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     ids, column = pa.array(range(len(vectors)), pa.int64()), pa.array(vectors, pa.list_(pa.float32()))
