@@ -1,22 +1,34 @@
-"""The nearest spellings by edit distance, found through an index of n-grams instead of by comparing all pairs.
+"""The nearest spellings by edit distance, found tile by tile, without a row for any pair that is only a candidate.
 
-One edit spoils at most `n` of a name's n-grams. So of any `n * r + 1` of them, one is left in every spelling within
-distance `r`, at most `r` places from where it was (Gravano et al., 2001; Xiao, Wang and Lin, 2008). A name is looked up
-by that many of its rarest n-grams, and what they find is verified. The radius doubles from pass to pass, and a name
-drops out once it has enough neighbours, so one among thousands of like names never has to meet them all.
+A tile holds a bounded block of the spellings of one scope and length, and a bounded block of the names that are near
+enough in length. Its task walks the prefixes that the spellings share, and leaves one as soon as no ending can bring it
+within reach of the name. Each tile returns only a name's nearest few, and Spark ranks those.
 """
 
+import sys
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.operators.core.frames import union_all, with_parsed_columns
 from mainsight.operators.core.lookup import lookup
+from mainsight.operators.core.selection import keep_first
 from mainsight.session import materialize_as_table
 
-_NAME = ["scope", "name"]
-_LONGEST_GRAM = 3
+# The executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The code points of either side that a tile holds on average, at most.
+TILE_SIZES = {"name": 1 << 16, "spelling": 1 << 20}
+
+_NAME, _SHELF = ["scope", "name"], ["scope", "length"]
+_TILE = [*_SHELF, "name_block", "spelling_block"]
+_PREFIXES_AT_ONCE = 1 << 15
 
 
 def nearest_spellings(
@@ -30,47 +42,135 @@ def nearest_spellings(
     """
     if not 0 < max_share < 1:
         raise ValueError("Only a share between 0 and 1 of a name may differ.")
-    # Short enough that some n-gram outlives all the edits that a name is allowed.
-    n = min(int(1 / max_share), _LONGEST_GRAM)
-    index = materialize_as_table(
-        spellings.select("scope", "code", "spelling").distinct().select("*", _grams("spelling", n, "found_at"))
-    )
-    allowed = F.least(F.floor(F.length("name") * max_share.numerator / max_share.denominator), F.lit(max_distance))
-    grams = names.select(*_NAME).distinct().select("*", allowed.alias("allowed"), _grams("name", n, "at"))
-    rarest_first = Window.partitionBy(*_NAME).orderBy("count", "at")
-    counted = lookup(grams, index.groupBy("scope", "gram").count(), ["scope", "gram"], spread_by="name")
-    probes = materialize_as_table(counted.withColumn("rarity", F.row_number().over(rarest_first)))
-
-    passes, radius = [], 1
-    while True:
-        found = materialize_as_table(_within(probes, index, n, radius, count))
-        if radius >= max_distance:
-            return union_all([*passes, found])
-        served = found.where(F.col("rank") == count)
-        passes.append(found.join(served.select(_NAME), _NAME, "left_semi"))
-        probes = probes.join(served.select(_NAME), _NAME, "left_anti")
-        radius = max_distance if 3 * radius >= max_distance else 2 * radius
-
-
-def _grams(text: str, n: int, position: str) -> Column:
-    """Each n-gram of the text with its position. Padding gives the ends as many as the middle."""
-    padded = F.concat(F.lit(" " * (n - 1)), text, F.lit(" " * (n - 1)))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) + n - 1, F.lit(1)))
-    return F.posexplode(F.transform(starts, lambda start: F.substr(padded, start, F.lit(n)))).alias(position, "gram")
-
-
-def _within(probes: DataFrame, index: DataFrame, n: int, radius: int, count: int) -> DataFrame:
-    """The `count` nearest members of each name among those within `radius`."""
-    reach = F.least("allowed", F.lit(radius))
-    rarest = probes.where(F.col("rarity") <= n * reach + 1)
-    shift, growth = F.col("found_at") - F.col("at"), F.length("spelling") - F.length("name")
-    candidates = (
-        lookup(index, rarest, ["scope", "gram"], "inner", spread_by="spelling")
-        .where(F.abs(shift) + F.abs(growth - shift) <= reach)
-        .select(*_NAME, "allowed", "code", "spelling")
-        .distinct()
-    )
-    verified = with_parsed_columns(candidates, distance=F.levenshtein("name", "spelling", radius))
-    members = verified.where(F.col("distance").between(0, reach)).groupBy(*_NAME, "code")
+    members = spellings.select("scope", "code", "spelling").distinct()
+    # Of the members that share a spelling, only those with the least codes can owe a rank to it.
+    members = keep_first(members, ["scope", "spelling"], ["code"], count)
+    length = F.length("name")
+    allowed = F.least(F.floor(length * max_share.numerator / max_share.denominator), F.lit(max_distance)).cast("int")
+    lengths = F.explode(F.sequence(length - allowed, length + allowed))
+    probes = names.select(*_NAME).distinct().select("*", allowed.alias("allowed"), lengths.alias("length"))
+    found = _within(probes, members.withColumn("length", F.length("spelling")), count)
     rank = F.row_number().over(Window.partitionBy(*_NAME).orderBy("distance", "code"))
-    return members.agg(F.min("distance").alias("distance")).withColumn("rank", rank).where(F.col("rank") <= count)
+    nearest = found.groupBy(*_NAME, "code").agg(F.min("distance").alias("distance"))
+    return nearest.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _within(probes: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Of every tile, the `count` nearest members of each name among those within its `allowed` distance."""
+    sides = {"name": materialize_as_table(probes), "spelling": materialize_as_table(members)}
+    name_blocks, spelling_blocks = (
+        rows.groupBy(_SHELF).agg(F.ceil(F.sum(F.col("length") + 1) / TILE_SIZES[side]).alias(f"{side}_blocks"))
+        for side, rows in sides.items()
+    )
+    grid = materialize_as_table(name_blocks.join(spelling_blocks, _SHELF))
+    further_tiles = grid.select(F.sum(F.col("name_blocks") * F.col("spelling_blocks") - 1)).first()[0] or 0
+    tasks = probes.sparkSession.sparkContext.defaultParallelism + further_tiles
+
+    def dealt(side: str, other: str) -> DataFrame:
+        blocks = lookup(sides[side], grid, _SHELF, "inner", spread_by=side).select(
+            *sides[side].columns,
+            F.pmod(F.xxhash64(side), F.col(f"{side}_blocks")).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        )
+        return blocks.repartition(tasks, *_TILE)
+
+    tiles = dealt("name", "spelling").groupBy(_TILE).cogroup(dealt("spelling", "name").groupBy(_TILE))
+    like = sides["spelling"].select("scope", F.col("spelling").alias("name"), "code", F.lit(0).alias("distance"))
+    return tiles.applyInArrow(lambda names, spellings: _search_tile(names, spellings, count), like.schema)
+
+
+def _search_tile(probes: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """The radius grows by one, and a name drops out once it has enough neighbours, so it never meets all like names.
+
+    One half of a spelling has at most half of the edits (Mihov and Schulz, 2004). So the spellings are walked from
+    either end, with few edits allowed before the middle, where the prefixes branch most.
+    """
+    names, spellings = probes["name"].to_numpy(), members["spelling"].to_pylist()
+    member_no = pd.factorize(np.array(members["code"].to_pylist(), object), sort=True)[0]
+    forwards, backwards = _Prefixes(spellings), _Prefixes([text[::-1] for text in spellings])
+    allowed, least = probes["allowed"].to_numpy(), np.abs([len(name) - len(spellings[0]) for name in names])
+    best = pd.DataFrame(columns=["name", "row", "distance", "member"], dtype="int64")
+    for radius in range(allowed.max() + 1):
+        is_served = np.bincount(best["name"], minlength=len(names)) >= count
+        asked = np.flatnonzero(~is_served & (least <= radius) & (radius <= allowed))
+        for prefixes, step, early in ((forwards, 1, radius // 2), (backwards, -1, (radius - 1) // 2)):
+            for name, row, distance in prefixes.near([text[::step] for text in names[asked]], radius, early):
+                found = pd.DataFrame({"name": asked[name], "row": row, "distance": distance, "member": member_no[row]})
+                ordered = pd.concat([best, found]).sort_values(["distance", "member"])
+                best = ordered.drop_duplicates(["name", "member"]).groupby("name").head(count)
+    nearest = probes.select(_NAME).take(best["name"].to_numpy())
+    nearest = nearest.append_column("code", members["code"].take(best["row"].to_numpy()))
+    return nearest.append_column("distance", pa.array(best["distance"], pa.int32()))
+
+
+class _Prefixes:
+    """Equally long spellings in sorted order, in which those with a common prefix are a stretch of rows."""
+
+    def __init__(self, spellings: list[str]):
+        self.rows = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
+        points = _code_points(spellings).reshape(len(spellings), -1)[self.rows]
+        is_start = np.ones(points.shape, bool)
+        is_start[1:, :-1] = np.logical_or.accumulate(points[1:, :-1] != points[:-1, :-1], axis=1)
+        starts = [np.flatnonzero(column) for column in is_start.T]
+        # Per place: the last code point of each prefix that ends there, and which of them continue each shorter one.
+        self.letters = [points[rows, place] for place, rows in enumerate(starts)]
+        self.branches = [
+            np.searchsorted(longer, np.append(shorter, len(points)))
+            for shorter, longer in zip([0, *starts], starts, strict=False)
+        ]
+
+    def near(self, names: list[str], radius: int, early: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The numbers of names and spellings and their distances: all within `radius` and `early` up to the middle.
+
+        A name and a prefix carry the `radius + 1` cells of their table of distances that an alignment can pass.
+        """
+        if not names or early < 0:
+            return
+        places, band = len(self.letters), np.arange(radius + 1)[:, None]
+        cell_type, far = np.min_scalar_type(2 * (places + 2 * radius + 1)), radius + 1
+        lengths = np.array([len(name) + 1 for name in names])
+        low = -((radius - lengths + places) // 2)
+        at = np.arange(places + radius)[:, None] + low
+        padded = _code_points(names).take(np.cumsum(lengths) - lengths + at, mode="clip")
+        padded[(at < 0) | (at >= lengths)] = -1
+
+        # The least that the rest of a name costs, if each place could have the code point of whichever spelling.
+        left_over = lengths - places - low - band
+        to_come = [np.where(left_over >= 0, left_over, far).astype(cell_type)]
+        for place in reversed(range(places)):
+            differs = ~np.isin(padded[place : place + far], np.unique(self.letters[place]))
+            to_come.append(_advanced(to_come[-1][::-1], differs[::-1])[::-1].copy())
+        to_come.reverse()
+
+        start = np.where(low + band >= 0, low + band, far).astype(cell_type)
+        waiting = [(0, np.arange(len(names)), np.zeros(len(names), int), start)]
+        while waiting:
+            place, name, prefix, cells = waiting.pop()
+            first = self.branches[place][prefix]
+            counts = self.branches[place][prefix + 1] - first
+            if counts.sum() > _PREFIXES_AT_ONCE and (half := len(name) // 2):
+                waiting += [(place, name[part], prefix[part], cells[:, part]) for part in np.s_[:half, half:]]
+                continue
+            name, cells = name.repeat(counts), cells.repeat(counts, axis=1)
+            prefix = (first - np.cumsum(counts) + counts).repeat(counts) + np.arange(len(name))
+            cells = _advanced(cells, padded[place : place + far].take(name, axis=1) != self.letters[place][prefix])
+            bound = (cells + to_come[place + 1].take(name, axis=1)).min(axis=0)
+            kept = np.flatnonzero((bound <= radius) & (place >= (places - 1) // 2 or cells.min(axis=0) <= early))
+            if len(kept) and place + 1 == places:
+                yield name[kept], self.rows[prefix[kept]], bound[kept].astype(int)
+            elif len(kept):
+                waiting.append((place + 1, name[kept], prefix[kept], cells.take(kept, axis=1)))
+
+
+def _code_points(texts: list[str]) -> np.ndarray:
+    """The texts end to end. Each gets the same last code point, which changes no distance and leaves none empty."""
+    return np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), "<i4")
+
+
+def _advanced(cells: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """A band of diagonals of the table of distances, one code point of the spelling later."""
+    after = cells + differs
+    np.minimum(after[:-1], cells[1:] + 1, out=after[:-1])
+    for diagonal in range(1, len(after)):
+        np.minimum(after[diagonal], after[diagonal - 1] + 1, out=after[diagonal])
+    return after

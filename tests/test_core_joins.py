@@ -122,3 +122,23 @@ def test_the_nearest_spellings_equal_a_comparison_of_all_pairs(spark, monkeypatc
     found = spelling.nearest_spellings(*given, 3, max_distance, max_share)
     assert_same_rows(picked(found, "scope", "name", "code", "distance", "rank"), expected)
     assert not any(map(compares_all_pairs, passes))
+
+
+def test_like_names_leave_a_tile_with_only_their_nearest_members(spark, monkeypatch):
+    dice = random.Random(5)
+    words = sorted({"quartier " + "".join(dice.choices("abcd", k=7)) for _ in range(330)})
+    dice.shuffle(words)
+    names, members = words[:30], [("s", f"M{number}", word) for number, word in enumerate(words[25:])]
+    expected = []
+    for name in names:
+        nearest = sorted((edit_distance(name, word), code) for _, code, word in members)[:3]
+        expected += [(name, code, far, rank) for rank, (far, code) in enumerate(nearest, 1)]
+
+    # Three blocks of either side.
+    monkeypatch.setattr(spelling, "TILE_SIZES", {"name": 200, "spelling": 2000})
+    tiles = results_of(monkeypatch, spelling, "_within")
+    asked = frame(spark, [("s", name) for name in names], "scope", "name")
+    found = spelling.nearest_spellings(asked, frame(spark, members, "scope", "code", "spelling"), 3, 5, Fraction(1, 3))
+    assert_same_rows(picked(found, "name", "code", "distance", "rank"), expected)
+    assert len(tiles) == 1 and len(expected) < tiles[0].count() <= 3 * len(expected)
+    assert all("name_block, spelling_block" in keys for keys in shuffles_of(tiles[0]))
