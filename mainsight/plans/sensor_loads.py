@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.functions.dates import parse_iso_date
 from mainsight.functions.logic import first_match
 from mainsight.functions.text import trimmed
 from mainsight.operators.core.intervals import END, START
+from mainsight.operators.core.ranges import is_bulky
 from mainsight.operators.sensors import counters, readings, status
 from mainsight.plans import quarantine
 from mainsight.plans.runs import CLEANED, EXTRACTED, REJECTED, LoadCounts, Run
@@ -27,7 +28,7 @@ def load_logger_files(run: Run, files: DataFrame, points: DataFrame, rules: Sens
     extracted = run.keep(EXTRACTED, readings.from_logger_lines(logger_files.file_readings(files, rules)))
     cleaned = readings.table_rows(extracted, points, readings.LOGGER_PRECEDENCE, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, quarantine.LOGGER, checked, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
+    return _load(run, quarantine.LOGGER, extracted, checked, cleaned, newer_by=readings.LOGGER_PRECEDENCE)
 
 
 def load_scada_archive(
@@ -48,7 +49,8 @@ def load_scada_archive(
     extracted = run.keep(EXTRACTED, readings.from_scada_values(values))
     cleaned = readings.table_rows(extracted, points, readings.SCADA_PRECEDENCE, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, quarantine.SCADA, checked, cleaned, newer_by=readings.SCADA_PRECEDENCE if is_partial else ())
+    newer_by = readings.SCADA_PRECEDENCE if is_partial else ()
+    return _load(run, quarantine.SCADA, extracted, checked, cleaned, newer_by)
 
 
 def load_readings(
@@ -58,7 +60,7 @@ def load_readings(
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows(extracted, points, rules=rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, quarantine.EXTRACT, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
+    return _load(run, quarantine.EXTRACT, extracted, checked, cleaned, newer_by=readings.EXTRACT_PRECEDENCE)
 
 
 def merge_nightly_runs(
@@ -68,7 +70,8 @@ def merge_nightly_runs(
     extracted = readings.from_extract(sensor_readings)
     cleaned = readings.table_rows_of_runs(extracted, points, rules)
     checked = readings.checked(extracted, points, rules)
-    return _load(run, quarantine.EXTRACT, checked, cleaned, readings.EXTRACT_PRECEDENCE, insert_only=["source_code"])
+    newer_by = readings.EXTRACT_PRECEDENCE
+    return _load(run, quarantine.EXTRACT, extracted, checked, cleaned, newer_by, insert_only=["source_code"])
 
 
 def store_clock_repairs(warehouse: Warehouse, repairs: DataFrame) -> None:
@@ -101,19 +104,23 @@ def refresh_period_balance(run: Run, periods: DataFrame | None = None) -> int:
 def _load(
     run: Run,
     feed: str,
+    extracted: DataFrame,
     checked: DataFrame,
     cleaned: DataFrame,
     newer_by: Sequence[str],
     insert_only: Sequence[str] = (),
 ) -> LoadCounts:
-    """Store the cleaned readings and quarantine the rejected ones. The scan for the latter counts all of them."""
-    table, seen = run.warehouse.table("readings"), Observation()
-    rejected = checked.observe(seen, F.count(F.lit(1)).alias("rows")).where(F.col("reject_reason").isNotNull())
-    loaded, _ = run.together(
-        lambda: table.upsert(run.trace(CLEANED, cleaned), newer_by=newer_by, insert_only=insert_only),
+    """Store the cleaned readings and quarantine the rejected ones."""
+    table, rejected = run.warehouse.table("readings"), checked.where(F.col("reject_reason").isNotNull())
+    # Rows that are read back from a trail no longer lie in their ranges.
+    in_ranges = is_bulky(extracted) and not run.full_trail
+    options = {"newer_by": newer_by, "insert_only": insert_only, "in_ranges": in_ranges}
+    loaded, _, total = run.together(
+        lambda: table.upsert(run.trace(CLEANED, cleaned), **options),
         lambda: quarantine.hold(run.warehouse, feed, run.keep(REJECTED, rejected)),
+        extracted.count,
     )
-    total, rejects = seen.get["rows"], run.row_counts[REJECTED]
+    rejects = run.row_counts[REJECTED]
     counts = LoadCounts(extracted=total, rejected=rejects, duplicates=total - rejects - loaded, loaded=loaded)
     log.info("%s run %s: %s", run.job, run.run_id, counts)
     return counts
