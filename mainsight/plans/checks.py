@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.operators.core.frames import single_row, union_all
+from mainsight.operators.core.ranges import is_bulky
+from mainsight.session import materialize_as_table
 from mainsight.storage.tables import Table
 from mainsight.storage.warehouse import Warehouse
 
@@ -26,6 +28,7 @@ SOURCE_PARTITION = "source_partition"
 
 _PIECES = pa.schema({"table_name": pa.string(), "subfolder": pa.string(), "held_by": pa.int64()})
 _COUNTS = ("row_count", "repeated_keys")
+_HASHES_PER_TASK = 1_000_000
 
 
 def check_pieces(warehouse: Warehouse, owners: Owners, from_scratch: bool = False) -> DataFrame:
@@ -80,8 +83,12 @@ def _findings(table: Table, subfolders: Sequence[str], feeds: Mapping[str, str])
     if not subfolders:
         zeros = dict.fromkeys(_COUNTS, F.lit(0).cast("bigint"))
         return single_row(table.spark, subfolder="", feed="", **zeros).limit(0)
-    keys = table.read(subfolders).groupBy(table.subfolder().alias("subfolder"), *table.key)
-    copies = keys.agg(F.count("*").alias("copies"), *(F.count_if(F.expr(feeds[feed])).alias(feed) for feed in feeds))
+    rows, subfolder = table.read(subfolders), table.subfolder().alias("subfolder")
+    owned, singles = [F.count_if(F.expr(feeds[feed])).alias(feed) for feed in feeds], []
+    if is_bulky(rows):
+        rows, unique = _by_shared_hash(rows, table.key)
+        singles = [unique.groupBy(subfolder).agg(F.lit(1).alias("copies"), *owned)]
+    copies = union_all([rows.groupBy(subfolder, *table.key).agg(F.count("*").alias("copies"), *owned), *singles])
     per_feed = (
         F.struct(
             F.lit(feed).alias("feed"),
@@ -91,3 +98,12 @@ def _findings(table: Table, subfolders: Sequence[str], feeds: Mapping[str, str])
         for feed in feeds
     )
     return copies.groupBy("subfolder").agg(F.array(*per_feed).alias("found")).select("subfolder", F.inline("found"))
+
+
+def _by_shared_hash(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The few rows that share the hash of their key, and the others, which are unique. Only hashes are shuffled."""
+    key_hash = F.xxhash64(*key)
+    tasks = max(rows.count() // _HASHES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    counted = rows.select(key_hash.alias("_hash")).repartition(tasks, "_hash").groupBy("_hash").count()
+    shared, is_shared = materialize_as_table(counted.where("count > 1").drop("count")), key_hash == F.col("_hash")
+    return rows.join(shared, is_shared, "left_semi"), rows.join(shared, is_shared, "left_anti")
