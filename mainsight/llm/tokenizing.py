@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mainsight.llm.tasks import cut_bytes, raw_bytes
 
@@ -28,8 +30,17 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_LOCAL_SPLITTERS = ([_BYTE_LEVEL | {"use_regex": True}], [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}])
+_BARE_WORDS = [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]
+_LOCAL_SPLITTERS = ([_BYTE_LEVEL | {"use_regex": True}], _BARE_WORDS)
 _WORDS_PER_CALL = 1024
+# ASCII punctuation, but for the signs of which special tokens are usually made.
+_STOPS = "!\"#$%&()*+,-.:;=?@\\^`{}~"
+# NFC leaves Latin-1 letters alone, Python lowers them as the tokenizer does, and `_WORD_SPLIT` keeps them together.
+_PLAIN_WORD = re.compile("[ \n]*([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_MODEL_LETTERS = {
+    ord(letter): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(letter.lower())[0][0]
+    for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,6 +59,7 @@ class TextEncoder:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.by_word = _treats_words_separately(json.loads(self.definition))
+        self._folds_words = self.by_word and _ignores_case_and_gaps(json.loads(self.definition))
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
 
@@ -81,8 +93,15 @@ class TextEncoder:
     def _ids_of(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
+        # The tokenizer's regular expressions cost more than its model, and a plain word needs none of them.
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for at in missing:
+            if self._folds_words and (plain := _PLAIN_WORD.fullmatch(words[at])):
+                found[at] = array("I", [token.id for token in tokenize(plain[1].translate(_MODEL_LETTERS))]).tobytes()
+            else:
+                others.append(at)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            places = others[first : first + _WORDS_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast([words[at] for at in places], add_special_tokens=False)
             for at, encoding in zip(places, encodings, strict=True):
                 found[at] = array("I", encoding.ids).tobytes()
@@ -93,16 +112,25 @@ class TextEncoder:
         return found
 
 
-def _treats_words_separately(definition: dict) -> bool:
-    def steps(stage: dict | None, members: str) -> list[dict]:
-        return stage.get(members, [stage]) if stage else []
+def _steps(stage: dict | None, members: str) -> list[dict]:
+    return stage.get(members, [stage]) if stage else []
+
+
+def _ignores_case_and_gaps(definition: dict) -> bool:
+    return (
+        {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        and _steps(definition["pre_tokenizer"], "pretokenizers") == _BARE_WORDS
+        and not any(token["normalized"] or token["content"].isalpha() for token in definition["added_tokens"])
+    )
 
+
+def _treats_words_separately(definition: dict) -> bool:
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
-        and steps(definition["pre_tokenizer"], "pretokenizers") in _LOCAL_SPLITTERS
+        all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
+        and _steps(definition["pre_tokenizer"], "pretokenizers") in _LOCAL_SPLITTERS
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n" + _STOPS)
             for token in definition["added_tokens"]
         )
     )
@@ -111,7 +139,7 @@ def _treats_words_separately(definition: dict) -> bool:
 def _word_starts(content: np.ndarray) -> np.ndarray:
     """For every place between UTF-8 bytes, whether no token can span it.
 
-    These are the places between an ASCII letter and a point or comma, and before a space or line feed that follows
+    These are the places between an ASCII letter and one of `_STOPS`, and before a space or line feed that follows
     a character which cannot be white space: visible ASCII, U+00C0 to U+07FF, or U+4000 to U+D7FF.
     """
 
@@ -122,5 +150,6 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     after_ink = between(last, 0x21, 0x7E) | between(second_last, 0xC3, 0xDF) | between(third_last, 0xE4, 0xED)
     after_letter = between(last | 0x20, ord("a"), ord("z"))
-    at_gap, at_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    at_gap = (here == ord(" ")) | (here == ord("\n"))
+    at_stop = np.frombuffer(here.tobytes().translate(bytes(chr(byte) in _STOPS for byte in range(256))), bool)
     return after_ink & at_gap | after_letter & at_stop

@@ -3,6 +3,7 @@
 import json
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,16 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     holds()
 
 
+def test_plain_words_get_the_same_ids_without_the_regular_expressions():
+    plain, encoder = Tokenizer.from_file(tokenizer_file(WORD_BPE)), TextEncoder(tokenizer_file(WORD_BPE), 1)
+    texts = [f"{sign} Re{sign}\n{sign}st a{sign}{sign}b{sign}\u0338" for sign in map(chr, range(0x180))]
+    assert encoded(encoder, texts) == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+    encoder._tokenizer = watched = Mock(wraps=plain)
+    encoded(encoder, ["Über die\nStraße zum Café führen??? 42"])
+    assert [call.args[0] for call in watched.encode_batch_fast.call_args_list] == [["???", " 42"]]
+
+
 def test_an_unknown_sort_of_tokenizer_gets_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
