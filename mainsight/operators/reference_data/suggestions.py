@@ -25,12 +25,16 @@ def name_suggestions(
     count: int = 3,
     max_distance: int = 5,
     max_share: Fraction = Fraction(1, 3),
+    unmatched: DataFrame | None = None,
 ) -> DataFrame:
     """The nearest members of its list for each unmatched name, from which a person can add the missing alias.
 
-    A name that has none within the limits gets one row, with `suggestion_no` 0.
+    A name that has none within the limits gets one row, with `suggestion_no` 0. A caller that already has the
+    `unmatched_names` of these tables passes them as `unmatched`, which saves a pass over the workbooks.
     """
-    names = materialize_as_table(unmatched_names(cells, service_units, code_lists).drop("written").distinct())
+    if unmatched is None:
+        unmatched = unmatched_names(cells, service_units, code_lists)
+    names = materialize_as_table(unmatched.drop("written").distinct())
     nearest = nearest_spellings(names, known_spellings(service_units, code_lists), count, max_distance, max_share)
     return names.join(nearest, ["scope", "name"], "left").select(
         F.col("scope").alias("list_name"),

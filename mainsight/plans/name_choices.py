@@ -12,15 +12,17 @@ from mainsight.sources.inputs import Inputs
 REFUSED = "refused_choices"
 
 
-def accept(run: Run, inputs: Inputs, choices: DataFrame) -> int:
+def accept(run: Run, inputs: Inputs, choices: DataFrame, unmatched: DataFrame | None = None) -> int:
     """Store the sound choices for all later loads, and report the others; returns how many rows those are.
 
     `inputs` are the lists as delivered. A name that was accepted before is still unmatched there, so choosing it
     again corrects its member. Rows that were loaded under the earlier member stay, as loads never delete.
+    `unmatched` are the `unmatched_names` of `inputs`, if the caller already has them.
     """
     given = inputs.service_units, inputs.code_lists
-    unmatched, known = suggestions.unmatched_names(inputs.workbook_cells, *given), suggestions.known_spellings(*given)
-    checked = materialize_as_table(aliases.checked_choices(choices, unmatched, known))
+    if unmatched is None:
+        unmatched = suggestions.unmatched_names(inputs.workbook_cells, *given)
+    checked = materialize_as_table(aliases.checked_choices(choices, unmatched, suggestions.known_spellings(*given)))
     is_sound = F.col("reject_reason").isNull()
     run.together(
         lambda: run.warehouse.table("accepted_aliases").upsert(checked.where(is_sound).drop("reject_reason")),

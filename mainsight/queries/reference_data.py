@@ -142,9 +142,11 @@ def alias_suggestions_apply(
     A name whose `accepted_code` is null is left for a person to decide, starting from its nearest member.
     """
     inputs, run = Inputs(spark, data_dir), _run(spark, warehouse_dir)
-    suggested = materialize_as_table(name_suggestions(spark, data_dir))
+    tables = inputs.workbook_cells, inputs.service_units, inputs.code_lists
+    unmatched = materialize_as_table(suggestions.unmatched_names(*tables))
+    suggested = materialize_as_table(suggestions.name_suggestions(*tables, unmatched=unmatched))
     known = suggestions.known_spellings(inputs.service_units, inputs.code_lists)
-    name_choices.accept(run, inputs, aliases.clear_choices(suggested, known, max_distance))
+    name_choices.accept(run, inputs, aliases.clear_choices(suggested, known, max_distance), unmatched)
     name_choices.reload_workbooks(run, inputs)
     name = ["list_name", "unmatched_name"]
     accepted = run.warehouse.read("accepted_aliases").select(*aliases.CHOICE).distinct().toDF(*name, "accepted_code")

@@ -1,9 +1,11 @@
 """Accepted names rescue their workbook rows, and doubtful or unsound choices change nothing."""
 
 from mainsight.cli import main
+from mainsight.operators.reference_data import suggestions
 from mainsight.plans.name_choices import REFUSED
 from mainsight.queries.reference_data import alias_suggestions_apply, zone_lengths_update
 from tests.building import code, picked, sheet, unit
+from tests.watching import results_of
 
 NAMES = ["Chateau", "Châteaux", "Zone 13", "Colline C", "Ailleurs", "Zone 12"]
 ZONES = {"CHATEAU": "Château", "Z12": "Zone 12", "CA": "Colline A", "CB": "Colline B"}
@@ -46,3 +48,10 @@ def test_a_persons_choices_are_checked_and_serve_later_loads(spark, inputs_of, w
     ]
     zone_lengths_update(spark, data, warehouse.root)
     assert picked(warehouse.read("zones").dropna(subset="length_km"), "zone_code", "length_km") == [("CA", 2.5)]
+
+
+def test_suggesting_and_accepting_share_one_search_for_unmatched_names(spark, inputs_of, warehouse, monkeypatch):
+    searches = results_of(monkeypatch, suggestions, "unmatched_names")
+    fates = alias_suggestions_apply(spark, inputs_of(**TABLES), warehouse.root)
+    assert picked(fates.dropna(subset="accepted_code"), "unmatched_name") == ["chateau", "chateaux", "cotes", "fuite"]
+    assert len(searches) == 1
