@@ -37,3 +37,21 @@ def test_no_task_sorts_a_whole_split_of_bulky_readings(spark, inputs_of, monkeyp
     _, shuffle, before_it = physical_plan(bulky).partition("Exchange rangepartitioning")
     assert shuffle and "Sort" not in before_it
     assert bulky.dtypes == small.dtypes and rows_of(bulky) == rows_of(small)
+
+
+def test_bulky_readings_are_sampled_without_checking_them(spark, inputs_of, monkeypatch):
+    rejects = [reading("2026-01-01 01:00", None) for _ in range(150)]
+    copies = [reading("2026-01-01 01:00", 1), reading("2026-01-01 02:00", 2), reading(None, 3), *rejects]
+    inputs = Inputs(spark, inputs_of(sensor_readings=copies, measure_points=[point()]))
+    monkeypatch.setattr(ranges, "BULKY_BYTES", 0)
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 400)
+    plans, sample = [], type(inputs.sensor_readings).sample
+
+    def watched(rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(inputs.sensor_readings), "sample", watched)
+    stored = readings.table_rows(readings.from_extract(inputs.sensor_readings), inputs.measure_points)
+    assert sorted(row.raw_value for row in stored.collect()) == [1, 2]
+    assert len(plans) == 1 and "Join" not in plans[0] and "raw_value" not in plans[0]
