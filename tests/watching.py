@@ -23,8 +23,8 @@ def results_of(monkeypatch, owner: object, name: str) -> list:
     """A list that receives whatever the function `name` of a module or object returns from now on."""
     results, function = [], getattr(owner, name)
 
-    def recorded(*arguments):
-        results.append(function(*arguments))
+    def recorded(*arguments, **options):
+        results.append(function(*arguments, **options))
         return results[-1]
 
     monkeypatch.setattr(owner, name, recorded)
