@@ -18,11 +18,12 @@ from mainsight.functions.dates import month_of
 from mainsight.functions.logic import is_true
 from mainsight.operators.core.frames import union_all
 from mainsight.operators.core.lookup import lookup
+from mainsight.operators.core.sieve import sieve
 from mainsight.operators.sensors import flow, readings, status
 from mainsight.plans import nightly, sensor_loads
 from mainsight.plans.runs import Run
 from mainsight.sensor_rules import DEFAULT_RULES, SensorRules
-from mainsight.session import materialize, materialize_as_table
+from mainsight.session import materialize_as_table
 from mainsight.sources.schemas import SCHEMAS
 from mainsight.storage.tables import Table
 from mainsight.storage.warehouse import Warehouse
@@ -221,7 +222,8 @@ def _load_and_revise_days(
     """Load a batch, then replace in `table` the rows of its points and days by `summarise` of their stored readings.
 
     The table is first filled from all stored readings. From then on it follows only this stream's batches. Days
-    before `since` are not summarised.
+    before `since` are not summarised. A sieve passes or drops a point's day as a whole, so the stored readings are
+    summarised where they lie, and only the summaries are joined.
     """
     stored, summaries = run.warehouse.table("readings"), run.warehouse.table(table)
     load = partial(sensor_loads.load_readings, run, batch, points, rules)
@@ -231,10 +233,11 @@ def _load_and_revise_days(
         summaries.replace(_with_month(summarise(stored.read().where(is_wanted))))
         return
     days = readings.valid(readings.from_extract(batch), points, rules).select("point_code", readings.reading_day())
-    _, touched = run.together(load, lambda: materialize(days.where(is_wanted).distinct()))
+    _, touched = run.together(load, lambda: materialize_as_table(days.where(is_wanted).distinct()))
     if pieces := stored.partitions_of(touched):
-        revised = lookup(stored.read(pieces), touched, _POINT_DAY, "left_semi", spread_by="read_at")
-        summaries.replace_groups(_with_month(touched), _with_month(summarise(revised)))
+        likely, _ = sieve(stored.read(pieces), touched)
+        revised = summarise(likely).join(touched, _POINT_DAY, "left_semi")
+        summaries.replace_groups(_with_month(touched), _with_month(revised))
 
 
 def _with_month(days: DataFrame) -> DataFrame:
