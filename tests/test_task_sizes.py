@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainsight.operators.core import ranges
-from mainsight.operators.sensors import readings, series
+from mainsight.operators.quality import sensors
+from mainsight.operators.sensors import readings, series, status
+from mainsight.queries.defaults import AS_OF
 from mainsight.sources.inputs import Inputs
 from tests.building import point, reading
 from tests.comparing import assert_same_rows, rows_of
@@ -17,6 +19,7 @@ UNBUFFERED = 200
 
 REPORTS = {
     "daily_sensor_summary": lambda table, _: series.daily_sensor_summary(table),
+    "point_status": lambda table, points: status.point_status(table, points, AS_OF),
 }
 
 
