@@ -19,6 +19,7 @@ UNBUFFERED = 200
 
 REPORTS = {
     "daily_sensor_summary": lambda table, _: series.daily_sensor_summary(table),
+    "point_rankings": lambda table, _: sensors.point_rankings(table),
     "point_status": lambda table, points: status.point_status(table, points, AS_OF),
     "reading_coverage": lambda table, _: sensors.reading_coverage(table),
 }
